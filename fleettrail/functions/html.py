@@ -13,15 +13,10 @@ _AFTER_NAME = rf"(?:>|\s{_TAG_REST})"
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&amp;": "&"}
 
 
-def opening_tag_count(html: Column, name: str) -> Column:
-    """How many elements of that name the markup opens; 0 for null."""
-    return F.coalesce(F.regexp_count(html, F.lit(f"(?i)<{name}{_AFTER_NAME}")), F.lit(0))
-
-
-def tags_alternate(html: Column, name: str) -> Column:
-    """Whether every element of that name is closed before the next one opens."""
-    slashes = F.regexp_extract_all(html, F.lit(f"(?i)(</?){name}{_AFTER_NAME}"), 1)
-    return F.replace(F.array_join(slashes, ""), F.lit("<</")) == ""
+def tags(html: Column, name: str) -> Column:
+    """The tags whose name matches the pattern ``name``, in order and in lower case: "table", "/table" and so on."""
+    found = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(f"<(?i)(/?(?:{name})){_AFTER_NAME}"), 1)
+    return F.transform(found, lambda tag: F.lower(tag))
 
 
 def element_contents(html: Column, name: str) -> Column:

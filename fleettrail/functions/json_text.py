@@ -2,7 +2,8 @@
 
 Left alone, ``from_json`` ignores whatever follows the first value, takes single quotes, and turns numbers into
 strings and quoted "Infinity" into a number. The feeds need the opposite: a body counts only if all of it is
-JSON, and a value only if it has the right type. Their one liberty, a bare ``NaN``, reads as null.
+JSON, and a value only if it has the right type. A value that does not fit is null and leaves the others intact.
+The feeds' one liberty, a bare ``NaN``, reads as null too.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,56 +14,40 @@ from pyspark.sql import functions as F
 from fleettrail.schemas import ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
-_STARTS_WITH = r"\A[ \t\r\n]*+"
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 _NAN_STAND_IN = r'{"\u0000":"NaN"}'
 
 
-def objects(text: Column, fields: Mapping[str, str]) -> Column:
-    """The structs in a text that is wholly one JSON object or one array of objects; null for any other text.
+def single_object(text: Column, fields: Mapping[str, str]) -> Column:
+    """The struct in a text that is wholly one JSON object; null for any other text."""
+    parsed = _whole(_respell_nan(text, "null"), _loose_type(fields), '{"_seal":%s}', lambda last: last["_seal"])
+    return _once(parsed, lambda item: F.when(item.isNotNull(), _typed(item, fields)))
 
-    A field whose value does not fit its type is null and leaves the others intact.
-    """
-    # The text is parsed as the first of two array items. The second, a checksum of the text, comes out
-    # intact only if the text ends exactly where its first value does.
-    seal = F.hash(text)
-    framed = F.concat(
-        F.lit("["), _as_array(text, nan="null"), F.lit(',[{"_seal":'), seal.cast("string"), F.lit("}]]")
-    )
-    parsed = F.from_json(framed, f"array<array<struct<{ddl(fields)}, _seal int>>>", _STRICT)
 
-    def unframe(frame: Column) -> Column:
-        items = F.get(frame, 0)
-        sealed = F.get(F.get(frame, 1), 0)["_seal"] == seal
-        one_value = ~starts_as_object(text) | (F.size(items) == 1)
-        plain = F.transform(items, lambda item: item.dropFields("_seal"))
-        return F.when(sealed & one_value & ~F.exists(items, F.isnull), plain)
+def objects(text: Column, fields: Mapping[str, str]) -> Column:
+    """The structs in a text that is wholly one JSON object or one array of objects; null for any other text."""
+    kind = f"array<{_loose_type(fields)}>"
+    parsed = _whole(_as_array(text, nan="null"), kind, '[{"_seal":%s}]', lambda last: F.get(last, 0)["_seal"])
+
+    def if_all_objects(items: Column) -> Column:
+        one_value = (F.size(items) == 1) | ~_opens_with(text, "{")
+        return F.when(one_value & ~F.exists(items, F.isnull), F.transform(items, lambda item: _typed(item, fields)))
 
-    return _once(parsed, unframe)
+    return _once(parsed, if_all_objects)
 
 
 def object_texts(text: Column) -> Column:
-    """Like :func:`objects`, but each object stays JSON text, with all its keys and values."""
+    """Like :func:`objects`, but each object stays JSON text on one line, with all its keys and values."""
     items = F.from_json(_as_array(text, nan=_NAN_STAND_IN), "array<string>", _STRICT)
     restored = F.transform(items, lambda item: F.replace(item, F.lit(_NAN_STAND_IN), F.lit("NaN")))
     return F.when(objects(text, {"_any": "int"}).isNotNull(), restored)
 
 
-def object_fields(object_text: Column, fields: Mapping[str, str]) -> Column:
-    """The struct in a text that is known to be one JSON object."""
-    return F.from_json(_respell_nan(object_text, "null"), ddl(fields), _STRICT)
-
-
 def key_count(object_text: Column) -> Column:
     """The number of distinct top-level keys in a text that is known to be one JSON object."""
     return F.size(F.array_distinct(F.json_object_keys(_respell_nan(object_text, "null"))))
 
 
-def starts_as_object(text: Column) -> Column:
-    """Whether the first JSON token of a text opens an object."""
-    return text.rlike(_STARTS_WITH + r"\{")
-
-
 def quoted(text: Column) -> Column:
     """The JSON string that holds a text."""
     in_brackets = F.to_json(F.array(text))
@@ -71,26 +56,53 @@ def quoted(text: Column) -> Column:
 
 def unquoted(text: Column) -> Column:
     """The content of a text that is wholly one JSON string; null for any other text."""
-    seal = F.hash(text).cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
-    content = _once(parsed, lambda frame: F.when(F.get(frame, 1) == seal, F.get(frame, 0)))
-    return F.when(text.rlike(_STARTS_WITH + '"'), content)
-
-
-def string_value(variant: Column) -> Column:
-    """A value parsed as ``variant`` if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+    return F.when(_opens_with(text, '"'), _whole(text, "string", "%s", lambda last: last))
 
 
 def whole_value(variant: Column, integer_type: str) -> Column:
-    """A value parsed as ``variant`` if it is a whole JSON number that fits the type, 1.0 included, else null."""
+    """A field read as ``variant`` if it is a whole JSON number that fits the type, 1.0 included, else null."""
     number = F.to_json(variant).try_cast("decimal(38, 19)")
     return _once(number, lambda exact: F.when(exact == F.floor(exact), exact.try_cast(integer_type)))
 
 
+def _whole(text: Column, kind: str, seal_template: str, read_seal: Callable[[Column], Column]) -> Column:
+    """The value of type ``kind`` in a text; null unless the text ends where that value does.
+
+    The text is parsed as the first of two array items. The second holds a checksum of the text, and comes out
+    intact only if nothing else lies between the two.
+    """
+
+    def parse(bound: Column) -> Column:
+        seal = F.hash(bound).cast("string")
+        before, after = seal_template.split("%s")
+        frame = F.concat(F.lit("["), bound, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
+        pair = F.from_json(frame, f"array<{kind}>", _STRICT)
+        return _once(pair, lambda items: F.when(read_seal(F.get(items, 1)) == seal, F.get(items, 0)))
+
+    return _once(text, parse)
+
+
+def _loose_type(fields: Mapping[str, str]) -> str:
+    """The struct to parse: strings as variants, which remember their JSON type, and room for the checksum."""
+    loose = {name: "variant" if kind == "string" else kind for name, kind in fields.items()}
+    return f"struct<{ddl(loose)}, _seal string>"
+
+
+def _typed(item: Column, fields: Mapping[str, str]) -> Column:
+    def field(name: str, kind: str) -> Column:
+        value = item[name]
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if kind == "string" else value
+
+    return F.struct(*(field(name, kind).alias(name) for name, kind in fields.items()))
+
+
+def _opens_with(text: Column, character: str) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith(character)
+
+
 def _as_array(text: Column, nan: str) -> Column:
     respelt = _respell_nan(text, nan)
-    return F.when(starts_as_object(text), F.concat(F.lit("["), respelt, F.lit("]"))).otherwise(respelt)
+    return F.when(_opens_with(text, "{"), F.concat(F.lit("["), respelt, F.lit("]"))).otherwise(respelt)
 
 
 def _respell_nan(text: Column, spelling: str) -> Column:

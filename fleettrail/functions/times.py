@@ -12,15 +12,17 @@ LAST_SERVICE_SECOND = 2 * DAY_SECONDS - 1
 """A service day may run on to the end of the next calendar day."""
 
 # The feed's date text, like 29FEB2024:00:00:00. The time digits carry no information.
-_FEED_DATE = (
-    r"(?i)\A[0-9]{2}(?:JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)(?!0000)[0-9]{4}(?::[0-9]{2}){3}\z"
-)
+_FEED_DATE = r"\A\d\d\p{Alpha}{3}(?!0000)\d{4}:\d\d:\d\d:\d\d\z"
+_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def service_date(opd_date: Column) -> Column:
     """The day that the feed's date text names; null if it is misspelt or not in the calendar."""
-    return F.when(opd_date.rlike(_FEED_DATE), F.try_to_date(F.substring(opd_date, 1, 9), "ddMMMyyyy"))
+    # A cast is several times faster than a date pattern, and does not depend on the session's time zone.
+    month = F.find_in_set(F.upper(F.substring(opd_date, 3, 3)), F.lit(_MONTHS)).cast("string")
+    iso = F.concat_ws("-", F.substring(opd_date, 6, 4), month, F.substring(opd_date, 1, 2))
+    return F.when(opd_date.rlike(_FEED_DATE), iso.try_cast("date"))
 
 
 def date_token(opd_date: Column) -> Column:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from fleettrail import schemas
 from fleettrail.jobs.warehouse import Warehouse, report
 from fleettrail.operators import motion, quality, trips, validation
-from fleettrail.operators.motion import TRIP_DAY
-from fleettrail.operators.spreading import lookup, spread
+from fleettrail.operators.spreading import lookup
 from fleettrail.operators.validation import DEFAULT_LIMITS, PingLimits
 from fleettrail.session import cached
 from fleettrail.sinks.tables import Counts, new_label
@@ -33,8 +32,9 @@ def load(warehouse: Warehouse, table: str, files: DataFrame, roster: DataFrame |
 
 def load_stop_pages(warehouse: Warehouse, pages: DataFrame, upgrade_placeholders: bool = False) -> Counts:
     """Quarantine malformed pages, and insert the trips that the others describe beyond doubt."""
-    counts = quarantine_pages(warehouse, pages)
-    rows = stop_pages.page_rows(spread(pages)).withColumnRenamed("file_path", "page_path")
+    audited = stop_pages.audit_pages(pages)
+    counts = quarantine_pages(warehouse, audited)
+    rows = stop_pages.page_rows(audited, "file_path", "folder_date").withColumnRenamed("file_path", "page_path")
     with cached(rows.select("folder_date", "page_path", *schemas.STOP_RECORD).distinct()) as records:
         nulls = quality.null_counts(records, list(schemas.STOP_RECORD))
         counts |= records.agg(*(count.alias(f"null_{name}") for name, count in nulls.items())).first().asDict()
@@ -44,18 +44,19 @@ def load_stop_pages(warehouse: Warehouse, pages: DataFrame, upgrade_placeholders
     return report("stop pages loaded", counts)
 
 
-def quarantine_pages(warehouse: Warehouse, pages: DataFrame) -> Counts:
-    """Keep the pages that cannot be parsed safely, with their html and the reason."""
-    bad = stop_pages.bad_pages(pages).withColumnRenamed("body", "html")
+def quarantine_pages(warehouse: Warehouse, audited: DataFrame) -> Counts:
+    """Keep the audited pages that cannot be parsed safely, with their html and the reason."""
+    bad = audited.where(F.col("status") != stop_pages.OK).withColumnRenamed("body", "html")
     return warehouse.bad_pages.upsert(bad, new_label("pages"), pages_quarantined=F.count("*"))
 
 
-def read_ping_files(warehouse: Warehouse, files: DataFrame) -> tuple[str, Counts]:
-    """Parse and keep the files that are new by path or content. Returns the label of their batch, and counts."""
+def read_ping_files(warehouse: Warehouse, files: DataFrame) -> Counts:
+    """Parse and keep the files that are new by path or content."""
     parsed, label, identity = warehouse.ping_files, new_label(_FILES), ["file_path", "digest"]
-    unseen = lookup(files.withColumn("digest", F.xxhash64("body")), parsed.read().select(*identity), identity, "left_anti")
+    digested = files.withColumn("digest", F.xxhash64("body"))
+    unseen = lookup(digested, parsed.read().select(*identity), identity, "left_anti")
     counts = parsed.append(ping_json.parse_files(unseen), label, **ping_json.status_counts())
-    return label, report("ping files read", counts)
+    return report("ping files read", counts)
 
 
 def load_ping_files(
@@ -63,7 +64,7 @@ def load_ping_files(
 ) -> Counts:
     """Load the ping files that have not been loaded before."""
     parsed = warehouse.ping_files
-    _, counts = read_ping_files(warehouse, files)
+    counts = read_ping_files(warehouse, files)
     # Besides this run's files, finish those that an interrupted run read but did not load.
     finished = set(warehouse.breadcrumb.labels())
     for label in parsed.labels():
@@ -95,7 +96,7 @@ def store_pings(
 def merge_trips(warehouse: Warehouse, offers: DataFrame, label: str, upgrade_placeholders: bool = False) -> Counts:
     """Write those of the offered trips, one row each, that change the trip table."""
     offers = _with_nulls(offers, *schemas.MESSAGE_KEY)
-    with warehouse.trip_lock:
+    with warehouse.trip.lock:
         current = warehouse.trip.read(before=label)
         with cached(trips.classify_offers(offers, current, upgrade_placeholders)) as classified:
             totals = classified.selectExpr(

@@ -52,7 +52,8 @@ class Publisher:
 
     def publish_stops(self, responses: DataFrame, topic: FolderTopic | KafkaTopic) -> Counts:
         """Publish the records of each sound page's real trips as one message: a JSON array inside a JSON string."""
-        rows = stop_pages.page_rows(spread(responses).select(*_REQUEST, "body"))
+        pages = stop_pages.audit_pages(responses)
+        rows = stop_pages.page_rows(pages, *_REQUEST)
         in_page_order = F.struct("table_no", "row_no", F.struct(*schemas.STOP_RECORD).alias("record"))
         records = F.col("records")
         # The list gathers the rows of one page, and is smaller than that page.
@@ -67,15 +68,15 @@ class Publisher:
                 F.array_distinct(records["trip_id"]).alias("trip_ids"),
             )
         )
-        fault = F.nullif(stop_pages.page_status(), F.lit(stop_pages.OK))
-        outcomes = responses.withColumn("error", F.coalesce("error", fault))
-        return self._publish(STOPS, messages.orderBy(*_REQUEST), outcomes, topic)
+        outcomes = pages.withColumn("error", F.coalesce("error", F.nullif("status", F.lit(stop_pages.OK))))
+        with cached(pages):
+            return self._publish(STOPS, messages.orderBy(*_REQUEST), outcomes, topic)
 
     def _publish(self, feed: str, messages: DataFrame, outcomes: DataFrame, topic: FolderTopic | KafkaTopic) -> Counts:
         """Send sorted messages, under one timestamp and rising ids, and record the vehicles that failed."""
         failed = outcomes.where("error IS NOT NULL").withColumn("feed", F.lit(feed))
         counts = self.failures.append(failed.hint("rebalance"), new_label(feed), vehicles_skipped=F.count("*"))
         sent = Observation()
-        stamped = messages.withColumns({"published_at": F.localtimestamp(), "message_id": F.monotonically_increasing_id()})
-        topic.publish(stamped.observe(sent, F.count("*").alias("messages_published")))
+        stamps = {"published_at": F.localtimestamp(), "message_id": F.monotonically_increasing_id()}
+        topic.publish(messages.withColumns(stamps).observe(sent, F.count("*").alias("messages_published")))
         return report(f"{feed} published", sent.get | counts)

@@ -1,7 +1,6 @@
 """The tables of a warehouse, from what arrived to what analysts query."""
 
 import logging
-import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +45,6 @@ class Warehouse:
         fact = {**schemas.BREADCRUMB, "origin": "string", "service_date": "date"}
         self.breadcrumb = self.table("breadcrumb", fact, "service_date", key=(*TRIP_DAY, "origin"))
 
-        self.trip_lock = threading.Lock()
-        """Both subscribers add trips, and take turns."""
-
     def table(
         self, name: str, columns: Mapping[str, str], partition_by: str | None = None, key: tuple[str, ...] = ()
     ) -> Table:

@@ -38,5 +38,6 @@ class GroupEffects:
         """Add the ``estimate`` of the target. An unseen group has no effect; a model of no rows gives null."""
         rows = rows.withColumn("estimate", F.lit(self.mean).cast("double"))
         for keys, table in self.effects.items():
-            rows = lookup(rows, table, keys).withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
+            adjusted = lookup(rows, table, keys).withColumn("estimate", F.expr("estimate + coalesce(effect, 0)"))
+            rows = adjusted.drop("effect")
         return rows

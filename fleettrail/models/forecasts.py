@@ -57,7 +57,8 @@ def forecast_hops(stop_events: DataFrame, first_day: datetime.date) -> DataFrame
     later = model.estimate(hops.where(~learning)).withColumn("surprise", F.expr("log_seconds - estimate"))
     paced = ordering.annotate(later, hop_no=position(), surprises=sum_before(F.col("surprise")))
     predicted = f"exp(estimate + surprises / (hop_no - 1 + {_IMAGINED_USUAL_HOPS})) AS predicted_seconds"
-    return paced.selectExpr("service_date", "trip_id", "seq", "from_stop", "to_stop", "seconds AS actual_seconds", predicted)
+    hop = ("service_date", "trip_id", "seq", "from_stop", "to_stop")
+    return paced.selectExpr(*hop, "seconds AS actual_seconds", predicted)
 
 
 def _is_weekend(day: str) -> Column:

@@ -53,14 +53,13 @@ def learn_lines(breadcrumbs: DataFrame, trips: DataFrame, spacing_meters: float
         .where("vertex_no > start OR start = 0")
         .withColumn("share", F.expr("try_divide(vertex_no - start, end - start)"))
     )
-    medians = (
-        F.expr(f"percentile_approx(before.{axis} + share * ({axis} - before.{axis}), 0.5, {_MEDIAN_ACCURACY}) AS {axis}")
-        for axis in "xy"
-    )
+    sampled = {axis: F.expr(f"before.{axis} + share * ({axis} - before.{axis})") for axis in "xy"}
+    medians = (F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY).alias(axis) for axis, value in sampled.items())
     vertices = samples.groupBy(*LINE, "vertex_no").agg(*medians, F.count("*").alias("trips"))
     along = Window.partitionBy(*LINE).orderBy("vertex_no")
     segment = F.coalesce(F.hypot(*(F.col(axis) - F.lag(axis).over(along) for axis in "xy")), F.lit(0.0))
-    return vertices.withColumn("segment", segment).withColumn("meters_along", F.sum("segment").over(along)).drop("segment")
+    measured = vertices.withColumn("segment", segment)
+    return measured.withColumn("meters_along", F.sum("segment").over(along)).drop("segment")
 
 
 def line_strings(lines: DataFrame) -> DataFrame:
@@ -90,7 +89,8 @@ def place_readings(breadcrumbs: DataFrame, trips: DataFrame, lines: DataFrame) -
     copies = lookup(lines, shares, LINE, "inner").selectExpr(
         *LINE, "explode(sequence(0L, shares - 1)) AS share", "vertex_no", "x", "y", "meters_along"
     )
-    paired = points.withColumns(geo.plane_columns()).groupBy(*LINE, "share").cogroup(checkpoint(copies).groupBy(*LINE, "share"))
+    share = [*LINE, "share"]
+    paired = points.withColumns(geo.plane_columns()).groupBy(*share).cogroup(checkpoint(copies).groupBy(*share))
     return paired.applyInArrow(_project, schemas.ddl(_PLACED))
 
 

@@ -25,7 +25,7 @@ def cluster_cells(breadcrumbs: DataFrame, kinds: int = 5, min_points: int = 20,
         .where(F.col("points") >= min_points)
         .sortWithinPartitions(*CELL)
     )
-    if cells.isEmpty():
+    if len(cells.select("shares").distinct().take(2)) < 2:
         return cells.withColumn("cluster_id", F.lit(0))
     vectors = cells.withColumn("features", array_to_vector(F.col("shares")))
     model = KMeans(k=kinds, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_id").fit(vectors)

@@ -1,5 +1,7 @@
 """Trips of one route and direction that ran nose to tail."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from fleettrail.functions import geo, times
 from fleettrail.operators.points import clean_points, on_known_routes
 from fleettrail.operators.spreading import lookup
 
-_BOX = ["route_id", "direction", "box_t", "box_u", "box_v"]
+_LINE = ("route_id", "direction")
+_READING = ("tstamp", "longitude", "latitude")
 
 
-def bunched_trips(breadcrumbs: DataFrame, trips: DataFrame, max_seconds: int = 30, max_meters: float = 150) -> DataFrame:
+def bunched_trips(breadcrumbs: DataFrame, trips: DataFrame, max_seconds: int = 30, max_meters: int = 150) -> DataFrame:
     """Each pair of trips with points that are close in both time and space, and how often they met.
 
     Points are filed in boxes of space and time. A point looks for later points of other trips, and only in the
@@ -21,19 +24,25 @@ def bunched_trips(breadcrumbs: DataFrame, trips: DataFrame, max_seconds: int = 3
     t = times.period_no(F.col("tstamp"), max_seconds)
     u, v = from_axis * F.cos(F.radians("longitude")), from_axis * F.sin(F.radians("longitude"))
 
-    points = on_known_routes(clean_points(breadcrumbs), trips.where("direction IS NOT NULL"))
-    filed = points.withColumns({"box_t": t, "box_u": F.floor(u), "box_v": F.floor(v)}).select(
-        *_BOX, F.col("trip_id").alias("other_trip"), F.struct("tstamp", "longitude", "latitude").alias("other")
+    routed = on_known_routes(clean_points(breadcrumbs), trips.where("direction IS NOT NULL"))
+    points = routed.select("trip_id", *_LINE, *_READING, t.alias("t"), u.alias("u"), v.alias("v"))
+    filed = points.select(
+        _box("t", "floor(u)", "floor(v)"),
+        F.col("trip_id").alias("other_trip"),
+        F.struct(*_LINE, *_READING).alias("other"),
     )
-    looking = points
-    for name, first_box in {"box_t": t, "box_u": F.floor(u - 0.5), "box_v": F.floor(v - 0.5)}.items():
-        looking = looking.withColumn(name, _this_and_next(first_box))
+    around = [
+        _box(f"t + {dt}", f"floor(u - 0.5) + {du}", f"floor(v - 0.5) + {dv}")
+        for dt, du, dv in product((0, 1), repeat=3)
+    ]
+    looking = points.select("trip_id", *_LINE, *_READING, F.explode(F.array(*around)).alias("box"))
 
     # Trips are matched before their points are, so that a crowded trip is never paired with itself.
-    visits = filed.select(*_BOX, "other_trip").distinct()
-    near_others = lookup(looking, visits, _BOX, "inner").where("trip_id <> other_trip")
+    visits = filed.select("box", "other_trip").distinct()
+    near_others = lookup(looking, visits, ["box"], "inner").where("trip_id <> other_trip")
     meetings = (
-        lookup(near_others, filed, [*_BOX, "other_trip"], "inner")
+        lookup(near_others, filed, ["box", "other_trip"], "inner")
+        .where("route_id = other.route_id AND direction = other.direction")
         .where("tstamp < other.tstamp OR (tstamp = other.tstamp AND trip_id < other_trip)")
         .where(times.seconds_between(F.col("tstamp"), F.col("other.tstamp")) <= max_seconds)
         .withColumn("meters", geo.meters_from("other"))
@@ -47,5 +56,6 @@ def bunched_trips(breadcrumbs: DataFrame, trips: DataFrame, max_seconds: int = 3
     )
 
 
-def _this_and_next(box: Column) -> Column:
-    return F.explode(F.array(box, box + 1))
+def _box(*coordinates: str) -> Column:
+    """A box of one route and direction as a single number, which keeps the join narrow."""
+    return F.xxhash64(*_LINE, *map(F.expr, coordinates)).alias("box")

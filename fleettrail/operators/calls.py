@@ -105,7 +105,8 @@ def headways(stop_events: DataFrame, bunched_under_seconds: int = 120) -> DataFr
     Buses are counted per second of arrival first, which bounds the window however busy the stop is.
     """
     stop = ["route_id", "direction", "location_id"]
-    first_calls = reported_calls(stop_events).groupBy(*TRIP_DAY, "location_id").agg(F.min("arrive_time").alias("second"))
+    visits = reported_calls(stop_events).groupBy(*TRIP_DAY, "location_id")
+    first_calls = visits.agg(F.min("arrive_time").alias("second"))
     described = lookup(first_calls, trips.trips_from_pages(stop_events), ["trip_id"], "inner")
     day = Window.partitionBy(*stop, "service_date").orderBy("second")
     # Buses that arrive together have one gap before the first of them, and no wait between them.

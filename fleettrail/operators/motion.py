@@ -1,4 +1,8 @@
-"""From valid pings to timestamps, speeds and the facts of the breadcrumb table."""
+"""From valid pings to timestamps, speeds and the facts of the breadcrumb table.
+
+Trips are sized before they are ordered. Where a function takes ``raw``, the pings as they were before validation,
+it sizes them from that frame's trip column alone, so that nothing is validated twice.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +46,12 @@ def on_a_trip(valid: DataFrame) -> DataFrame:
     return valid.where(f"event_no_trip <> {schemas.NO_TRIP}")
 
 
-def ping_speeds(valid: DataFrame) -> DataFrame:
+def ping_speeds(valid: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Every valid ping with its place in its trip (``seq``), its distance and time from the one before, and speed.
 
     A trip's first ping takes the speed of the second. A ping in the same second as the one before has none.
     """
-    steps, ordering = _steps(valid)
+    steps, ordering = _steps(valid, raw)
     copy_no = F.col("copy_no")
 
     def unless_repeat(name: str, for_repeat: int | None) -> Column:
@@ -67,19 +71,19 @@ def ping_speeds(valid: DataFrame) -> DataFrame:
     )
 
 
-def facts(valid: DataFrame, keep_infinite: bool = False) -> DataFrame:
+def facts(valid: DataFrame, raw: DataFrame | None = None, keep_infinite: bool = False) -> DataFrame:
     """The breadcrumb rows, with their ``service_date``: pings on a trip that have a speed.
 
     A trip has at most one fact per second. With ``keep_infinite``, an odometer that moves within a second gives a
     further fact of infinite speed.
     """
-    steps, _ = _steps(on_a_trip(valid), keep_infinite)
+    steps = _service_steps(valid, raw, keep_infinite)
     return steps.where("speed IS NOT NULL").select(*schemas.BREADCRUMB, "service_date")
 
 
-def gaps(valid: DataFrame, longer_than_seconds: int = 60) -> DataFrame:
+def gaps(valid: DataFrame, raw: DataFrame | None = None, longer_than_seconds: int = 60) -> DataFrame:
     """The silences inside trips, each placed where the bus was last heard."""
-    steps, _ = _steps(on_a_trip(valid))
+    steps = _service_steps(valid, raw)
     return steps.where(F.col("delta_seconds") > longer_than_seconds).select(
         "service_date",
         "trip_id",
@@ -93,9 +97,9 @@ def gaps(valid: DataFrame, longer_than_seconds: int = 60) -> DataFrame:
     )
 
 
-def daily_distances(valid: DataFrame, max_step_seconds: int = 120) -> DataFrame:
+def daily_distances(valid: DataFrame, raw: DataFrame | None = None, max_step_seconds: int = 120) -> DataFrame:
     """Each vehicle's distance per service date by odometer and by GPS, over the steps that a bus can have driven."""
-    steps, _ = _steps(on_a_trip(valid))
+    steps = _service_steps(valid, raw)
     reach = F.col("delta_seconds") * TOP_SPEED
     plausible = (
         F.col("delta_seconds").between(1, max_step_seconds)
@@ -128,10 +132,16 @@ def one_ping_per_second(valid: DataFrame) -> DataFrame:
     return seconds.select("vehicle_id", "service_date", "act_time", "kept.*", "copies", "conflicting")
 
 
-def _steps(valid: DataFrame, keep_infinite: bool = False) -> tuple[DataFrame, Ordering]:
+def _service_steps(valid: DataFrame, raw: DataFrame | None, keep_infinite: bool = False) -> DataFrame:
+    steps, _ = _steps(on_a_trip(valid), None if raw is None else on_a_trip(raw), keep_infinite)
+    return steps
+
+
+def _steps(valid: DataFrame, raw: DataFrame | None, keep_infinite: bool = False) -> tuple[DataFrame, Ordering]:
     """Each distinct ping with its number of ``copies``, the ping ``before`` it, and the step from there."""
     pings = valid.withColumnsRenamed(_RENAMES).select(*TRIP_DAY, *_PING_ORDER)
-    ordering = Ordering.measure(pings, TRIP_DAY, _PING_ORDER)
+    trip_ids = None if raw is None else raw.selectExpr("event_no_trip AS trip_id").where("trip_id <> 0")
+    ordering = Ordering.measure(pings, TRIP_DAY, _PING_ORDER, sizes_from=trip_ids)
     distinct = ordering.colocate(pings).groupBy(*TRIP_DAY, *_PING_ORDER).agg(F.count("*").alias("copies"))
     linked = ordering.annotate(
         distinct,

@@ -4,8 +4,8 @@ A window puts all rows of a key into one task. That suits a trip of a hundred pi
 whole depot reports by default. An :class:`Ordering` therefore counts the keys first:
 
 * If each fits in a task, it is a plain window, and one shuffle serves everything that is done per key.
-* If not, the sort order is cut into slices of about equal size. The window runs inside each slice, and a small
-  table, at most two rows per slice, carries counts, sums and neighbours over the cuts.
+* If not, the rows of the heavy keys are cut into slices of about equal size, at sampled points of the sort order.
+  The window runs inside each slice, and a small table carries counts, sums and neighbours over the cuts.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,10 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleettrail.operators.spreading import computed_once
+
 MAX_GROUP_ROWS_SETTING = "spark.fleettrail.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
-_SLICES_PER_TASK = 16
+_MAX_LISTED_KEYS = 1000
+_SLICES_PER_TASK = 8
 _MAX_SLICES = 32_768
 _SLICE = "_slice"
 
@@ -82,7 +85,9 @@ def running_sum(value: Column) -> WindowValue:
 
 def sum_before(value: Column) -> WindowValue:
     """The sum of a value over the earlier rows; 0 if there are none."""
-    return WindowValue(lambda window: _plus(F.lit(0), _sum_before(value, window)), lambda _: F.sum(value), _sum_before, _plus)
+    return WindowValue(
+        lambda window: F.coalesce(_sum_before(value, window), F.lit(0)), lambda _: F.sum(value), _sum_before, _plus
+    )
 
 
 def total(value: Column) -> WindowValue:
@@ -106,8 +111,10 @@ class Ordering:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    heavy: Column | None = None
+    """Holds for the rows of keys that are too large for one task. None if there are no such keys."""
     cuts: Column | None = None
-    """A constant, sorted array of sort keys at which slices begin, or None if no key needs slicing."""
+    """A constant, sorted array of the sort keys at which slices begin."""
     cut_count: int = 0
 
     @classmethod
@@ -116,28 +123,33 @@ class Ordering:
     ) -> "Ordering":
         """Count the rows of each key, and choose cuts if one has too many. This runs a small Spark job.
 
-        ``sizes_from`` may name a frame that is cheaper to count and has at least as many rows for every key.
-        The cuts only balance the work: :meth:`annotate` is exact for any rows with these columns.
+        ``sizes_from`` may name a frame that is cheaper to count, with at least the first key column and at least
+        as many rows for every key. The cuts only balance the work: :meth:`annotate` is exact for any rows.
         """
-        whole = cls(tuple(keys), tuple(order))
-        sizes = (rows if sizes_from is None else sizes_from).groupBy(*keys).count()
-        spark = rows.sparkSession
-        if sizes.where(F.col("count") > max_group_rows(spark)).isEmpty():
+        whole, spark = cls(tuple(keys), tuple(order)), rows.sparkSession
+        counted = rows if sizes_from is None else sizes_from
+        sizes = counted.groupBy(keys[0], *(key for key in keys[1:] if key in counted.columns)).count()
+        oversized = sizes.where(F.col("count") > max_group_rows(spark))
+        listed = oversized.take(_MAX_LISTED_KEYS + 1)
+        if not listed:
             return whole
+        if len(listed) <= _MAX_LISTED_KEYS:
+            heavy, heavy_rows = F.col(keys[0]).isin({key[0] for key in listed}), sum(key["count"] for key in listed)
+        else:
+            heavy, heavy_rows = F.lit(True), counted.count()
 
         wanted = min(_SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-        sort_keys = rows.select(whole._sort_key().alias("cut"))
-        stride = max(sort_keys.agg(F.approx_count_distinct("cut")).first()[0] // wanted, 1)
-        sample = sort_keys.where(F.xxhash64("cut") % stride == 0).distinct().limit(2 * _MAX_SLICES)
+        sort_keys = rows.where(heavy).select(whole._sort_key().alias("cut"))
+        sample = sort_keys.where(F.xxhash64("cut") % (heavy_rows // wanted + 1) == 0).distinct().limit(2 * _MAX_SLICES)
         # As JSON the cuts enter later plans as one constant, not as thousands of expressions.
         as_json, count = sample.agg(F.to_json(F.collect_list("cut")), F.count("*")).first()
         cuts = F.from_json(F.lit(as_json), f"array<{sort_keys.schema['cut'].dataType.simpleString()}>")
-        return cls(whole.keys, whole.order, F.sort_array(cuts), count)
+        return cls(whole.keys, whole.order, heavy, F.sort_array(cuts), count)
 
     @property
     def is_sliced(self) -> bool:
         """Whether some key is too large for one task."""
-        return self.cuts is not None
+        return self.heavy is not None
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle by key if that is safe, so that a distinct or an aggregate shares the window's shuffle."""
@@ -153,7 +165,7 @@ class Ordering:
             return rows.withColumns({name: value.within(window) for name, value in values.items()})
 
         piece = [*self.keys, _SLICE]
-        sliced = rows.withColumn(_SLICE, self._slice_no())
+        sliced = rows.withColumn(_SLICE, computed_once(F.when(self.heavy, self._slice_no()).otherwise(-1)))
         inside = Window.partitionBy(*piece).orderBy(*self.order)
         local = sliced.withColumns({name: value.within(inside) for name, value in values.items()})
         # A slice shares at most its first and its last key with other slices, which bounds the broadcast.
@@ -166,7 +178,7 @@ class Ordering:
         key = F.struct(*self.keys)
         lower, upper = (F.get(self.cuts, F.col(_SLICE) - back).dropFields(*self.order) for back in (1, 0))
         summaries = (
-            sliced.where((key == lower) | (key == upper))
+            sliced.where(self.heavy & ((key == lower) | (key == upper)))
             .groupBy(*self.keys, _SLICE)
             .agg(*(value.summary(self._sort_key()).alias(name) for name, value in values.items()))
         )

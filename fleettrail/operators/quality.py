@@ -95,7 +95,7 @@ def load_audit(pings: DataFrame, stop_events: DataFrame, roster: DataFrame, stor
         "count_if(reject_reason IS NULL) AS pings_valid",
         "count(reject_reason) AS pings_rejected",
     )
-    fact_totals = motion.facts(valid).selectExpr("count(*) AS facts_loaded")
+    fact_totals = motion.facts(valid, pings).selectExpr("count(*) AS facts_loaded")
     stop_totals = stop_events.selectExpr("count(DISTINCT page_path) AS stop_pages_read", "count(*) AS stop_rows_read")
     sightings = (
         motion.on_a_trip(valid)

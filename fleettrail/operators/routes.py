@@ -26,7 +26,10 @@ def speed_profile(breadcrumbs: DataFrame, trips: DataFrame) -> DataFrame:
     points = with_keys(clean_points(breadcrumbs))
     fractions = {"p15": 0.15, "p50": 0.5, "p85": 0.85}
     percentiles = quantiles.percentiles(points, keys, "speed", fractions, with_keys(usable_rows(breadcrumbs)))
-    return points.groupBy(*keys).agg(*_overview()).join(percentiles, keys)
+    totals = points.groupBy(*keys).agg(
+        F.count("*").alias("points"), F.count_distinct("trip_id").alias("trips"), F.avg("speed").alias("mean_speed")
+    )
+    return totals.join(percentiles, keys)
 
 
 def approximate_quantiles(breadcrumbs: DataFrame, trips: DataFrame, rank_error: float = 0.002) -> DataFrame:
@@ -122,7 +125,3 @@ def speed_outliers(breadcrumbs: DataFrame, trips: DataFrame, min_points: int = 1
                  WHEN trip_speed < route_speed THEN 'slow'
                  ELSE 'fast' END AS verdict""",
     )
-
-
-def _overview() -> list[Column]:
-    return [F.count("*").alias("points"), F.count_distinct("trip_id").alias("trips"), F.avg("speed").alias("mean_speed")]

@@ -11,12 +11,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     There is no broadcast hint, because rosters and trip tables grow with the fleet: Spark broadcasts the table
     while it is under the session's threshold, and beyond that splits the skewed partitions of the join. It only
-    splits a join that neither reuses an earlier partitioning nor lends its own to a later step. Joining on a
-    struct of the keys rules out both.
+    splits a join that neither reuses an earlier partitioning nor lends its own to a later step. Null-safe
+    equality rules out both, because it partitions by expressions derived from the keys.
     """
-    others = [name for name in table.columns if name not in keys]
-    keyed = table.select(F.struct(*keys).alias("_key"), *others)
-    return rows.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    aliases = {key: f"_{key}_looked_up" for key in keys}
+    matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def flag_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -35,3 +35,12 @@ def spread(documents: DataFrame) -> DataFrame:
     """Deal documents out to all cores before a costly parse, if they come from too few files to occupy them."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return documents.repartition(cores) if len(documents.inputFiles()) < cores else documents
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value, to be added as a column of its own.
+
+    Spark would otherwise copy the expression into every later filter that mentions the column. It does not look
+    through a generator, so the value is exploded from a one-item array.
+    """
+    return F.explode(F.array(value))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleettrail import schemas
 from fleettrail.functions import times
 from fleettrail.functions.geo import Area
-from fleettrail.operators.spreading import flag_present
+from fleettrail.operators.spreading import computed_once, flag_present
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,8 @@ def with_rule_inputs(pings: DataFrame, roster: DataFrame) -> DataFrame:
     """Turn NaN into null and add what the rules read besides the ping: ``service_date`` and ``on_roster``."""
     measured = [field for field, kind in schemas.PING.items() if kind == "double"]
     columns = {field: F.expr(f"nanvl({field}, NULL)") for field in measured}
-    columns["service_date"] = times.service_date(F.col("opd_date"))
-    return flag_present(pings.withColumns(columns), listed_vehicles(roster), ["vehicle_id"], "on_roster")
+    dated = pings.withColumns(columns).withColumn("service_date", computed_once(times.service_date(F.col("opd_date"))))
+    return flag_present(dated, listed_vehicles(roster), ["vehicle_id"], "on_roster")
 
 
 def listed_vehicles(roster: DataFrame) -> DataFrame:

@@ -70,13 +70,17 @@ def result_dump_scan(spark: SparkSession, folder: str) -> DataFrame:
     return dump_points(spread(Dataset(spark, folder).table("result_dumps")))
 
 
-def speed_map_export(spark: SparkSession, folder: str, output: str | None = None, whole_only: bool = False) -> DataFrame:
+def speed_map_export(
+    spark: SparkSession, folder: str, output: str | None = None, whole_only: bool = False
+) -> DataFrame:
     """Write each saved query result as a GeoJSON FeatureCollection."""
     dumps = Dataset(spark, folder).table("result_dumps")
     return exports.export_dumps(dumps, f"{output_folder(spark, output)}/maps", whole_only)
 
 
-def geojson_features(spark: SparkSession, folder: str, output: str | None = None, whole_only: bool = False) -> DataFrame:
+def geojson_features(
+    spark: SparkSession, folder: str, output: str | None = None, whole_only: bool = False
+) -> DataFrame:
     """Write the stored facts as GeoJSON point features, one per line."""
     return exports.export_features(_breadcrumbs(spark, folder), f"{output_folder(spark, output)}/features", whole_only)
 

@@ -16,7 +16,9 @@ def speed_forecast(spark: SparkSession, folder: str, first_day: datetime.date =
     return forecasts.forecast_speeds(Dataset(spark, folder).table("stored_breadcrumbs"), first_day)
 
 
-def next_stop_forecast(spark: SparkSession, folder: str, first_day: datetime.date = FIRST_HELD_OUT_STOP_DAY) -> DataFrame:
+def next_stop_forecast(
+    spark: SparkSession, folder: str, first_day: datetime.date = FIRST_HELD_OUT_STOP_DAY
+) -> DataFrame:
     """How many seconds each bus from ``first_day`` on will need to reach its next stop."""
     return forecasts.forecast_hops(Dataset(spark, folder).table("stop_events"), first_day)
 

@@ -17,8 +17,8 @@ CITY_CENTRE = Area(west=-122.70, east=-122.60, south=45.48, north=45.54)
 def ping_file_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The pings in the saved ``.json`` files as typed rows. Every file's status is kept, and the totals logged."""
     warehouse = open_warehouse(spark, output)
-    label, _ = loading.read_ping_files(warehouse, Dataset(spark, folder).table("ping_files"))
-    return ping_json.pings_in(warehouse.ping_files.read_batch(label))
+    loading.read_ping_files(warehouse, Dataset(spark, folder).table("ping_files"))
+    return ping_json.pings_in(warehouse.ping_files.read())
 
 
 def ping_validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +59,12 @@ def ping_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def ping_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid ping in trip order, with its distance and time from the one before and its speed."""
-    return motion.ping_speeds(_valid(spark, folder))
+    return motion.ping_speeds(*_valid_and_raw(spark, folder))
 
 
 def area_speeds_from_pings(spark: SparkSession, folder: str, area: Area = CITY_CENTRE) -> DataFrame:
     """How fast buses move through an area, straight from raw pings. Speeds come from whole trips."""
-    inside = motion.facts(_valid(spark, folder)).where(area.contains())
+    inside = motion.facts(*_valid_and_raw(spark, folder)).where(area.contains())
     return inside.select("service_date", "trip_id", "tstamp", "longitude", "latitude", "speed")
 
 
@@ -75,12 +75,12 @@ def drop_redundant_pings(spark: SparkSession, folder: str) -> DataFrame:
 
 def ping_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Silences of over a minute inside trips, to find dead spots and failing units."""
-    return motion.gaps(_valid(spark, folder))
+    return motion.gaps(*_valid_and_raw(spark, folder))
 
 
 def vehicle_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's daily distance by odometer and by GPS, to expose odometers that distort speeds."""
-    return motion.daily_distances(_valid(spark, folder))
+    return motion.daily_distances(*_valid_and_raw(spark, folder))
 
 
 def trips_from_pings(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +95,8 @@ def _pings_and_roster(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return validation.valid_pings(*_pings_and_roster(spark, folder))
+
+
+def _valid_and_raw(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    raw, roster = _pings_and_roster(spark, folder)
+    return validation.valid_pings(raw, roster), raw

@@ -7,13 +7,14 @@ from fleettrail.operators import bunching, points, routes, tracks
 from fleettrail.operators.despike import despike
 from fleettrail.operators.simplify import simplify
 from fleettrail.plans.maps import DOWNTOWN_CROSSING
+from fleettrail.session import checkpoint
 from fleettrail.sources.datasets import Dataset
 
 
 def trip_track(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered speed points of each route's best-recorded trip."""
     breadcrumbs, trips = _stored(spark, folder)
-    numbered = points.tracks_of(breadcrumbs, points.best_recorded_trips(breadcrumbs, trips))
+    numbered = points.tracks_of(breadcrumbs, checkpoint(points.best_recorded_trips(breadcrumbs, trips)))
     return numbered.select("route_id", "trip_id", "seq", *points.TRACK_ORDER)
 
 

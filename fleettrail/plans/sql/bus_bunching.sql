@@ -7,6 +7,7 @@ FROM (SELECT a.trip_id AS trip_a, b.trip_id AS trip_b, route_id, direction, a.ts
                  + cos(radians(a.latitude)) * cos(radians(b.latitude))
                  * pow(sin(radians(a.longitude - b.longitude) / 2), 2))) AS meters
       FROM routed a JOIN routed b USING (route_id, direction)
-      WHERE a.trip_id < b.trip_id AND b.tstamp BETWEEN a.tstamp - INTERVAL 30 SECONDS AND a.tstamp + INTERVAL 30 SECONDS)
+      WHERE a.trip_id < b.trip_id
+        AND b.tstamp BETWEEN a.tstamp - INTERVAL 30 SECONDS AND a.tstamp + INTERVAL 30 SECONDS)
 WHERE meters <= 150
 GROUP BY ALL

@@ -1,5 +1,6 @@
 -- Every call of a trip at a stop.
-SELECT service_date, trip_id, row_number() OVER (PARTITION BY service_date, trip_id ORDER BY arrival, location_id) AS seq,
+SELECT service_date, trip_id,
+       row_number() OVER (PARTITION BY service_date, trip_id ORDER BY arrival, location_id) AS seq,
        location_id, arrival, reports
 FROM (SELECT page_date AS service_date, try_cast(trip_id AS BIGINT) AS trip_id, location_id,
              page_date + to_seconds(arrive_time) AS arrival, count(*) AS reports

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fleettrail import schemas
 from fleettrail.jobs import loading
 from fleettrail.operators import calls, motion, trips, validation
-from fleettrail.operators.spreading import spread
 from fleettrail.plans.workspace import open_warehouse
 from fleettrail.sources import stop_pages
 from fleettrail.sources.datasets import Dataset
@@ -13,16 +12,17 @@ from fleettrail.sources.datasets import Dataset
 
 def stop_page_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per stop event in the sound HTML pages."""
-    rows = stop_pages.page_rows(spread(Dataset(spark, folder).table("stop_pages")))
+    pages = stop_pages.audit_pages(Dataset(spark, folder).table("stop_pages"))
+    rows = stop_pages.page_rows(pages, "file_path", "folder_date")
     place = ("file_path", "table_no", "row_no", "folder_date", "page_date")
     return rows.select(*place, "trip_id", *schemas.STOP_FIELDS, "extra_cells")
 
 
 def stop_page_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Whether each page can be parsed safely. Those that cannot are written to quarantine."""
-    pages = Dataset(spark, folder).table("stop_pages")
+    pages = stop_pages.audit_pages(Dataset(spark, folder).table("stop_pages"))
     loading.quarantine_pages(open_warehouse(spark, output), pages)
-    return stop_pages.audit_pages(pages).drop("body")
+    return pages.drop("body")
 
 
 def trips_from_stops(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,8 @@ def ambiguous_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Trips seen in pings against trips seen in stop events, to find missing trips and disputed vehicles."""
-    return trips.reconcile_sources(_valid_pings(spark, folder), _stop_events(spark, folder))
+    valid = validation.valid_pings(*Dataset(spark, folder).tables("raw_pings", "vehicle_roster"))
+    return trips.reconcile_sources(valid, _stop_events(spark, folder))
 
 
 def stop_arrival_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +48,12 @@ def stop_arrival_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_arrival_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every call with the position and speed that the bus last reported in the minute before."""
-    return calls.arrival_positions(_stop_events(spark, folder), motion.facts(_valid_pings(spark, folder)))
+    return calls.arrival_positions(_stop_events(spark, folder), _facts(spark, folder))
 
 
 def stop_segment_speeds(spark: SparkSession, folder: str) -> DataFrame:
     """Travel time and speed between each pair of successive stops."""
-    return calls.segment_speeds(_stop_events(spark, folder), motion.facts(_valid_pings(spark, folder)))
+    return calls.segment_speeds(_stop_events(spark, folder), _facts(spark, folder))
 
 
 def stop_headways(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,5 +70,6 @@ def _stop_events(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).table("stop_events")
 
 
-def _valid_pings(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.valid_pings(*Dataset(spark, folder).tables("raw_pings", "vehicle_roster"))
+def _facts(spark: SparkSession, folder: str) -> DataFrame:
+    raw, roster = Dataset(spark, folder).tables("raw_pings", "vehicle_roster")
+    return motion.facts(validation.valid_pings(raw, roster), raw)

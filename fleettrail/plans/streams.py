@@ -1,7 +1,7 @@
 """The streaming jobs, run over saved topics until they have caught up. Each returns the table that it kept."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,9 @@ from fleettrail.operators.trips import FROM_STOPS
 from fleettrail.plans.workspace import open_warehouse
 from fleettrail.sources import feeds
 from fleettrail.sources.datasets import Dataset
+from fleettrail.sources.messages import PINGS, STOPS
 from fleettrail.sources.topics import FolderTopic
-from fleettrail.streaming import runner, subscribers
+from fleettrail.streaming import subscribers
 from fleettrail.streaming.monitors import Monitors, sessions
 from fleettrail.streaming.speed_map import LiveSpeedMap
 
@@ -24,14 +25,14 @@ RESTART_TIMES = ("2024-02-26 16:20:00", "2024-03-04 08:00:00")
 def ping_stream_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Archive every ping message once, unvalidated, under its arrival day."""
     warehouse, stream = open_warehouse(spark, output), Dataset(spark, folder).stream("ping_messages")
-    runner.start(warehouse, "ping_archive", stream, partial(subscribers.archive_pings, warehouse)).awaitTermination()
+    subscribers.archive_only(warehouse, PINGS, stream).awaitTermination()
     return warehouse.ping_archive.read().select("message_id", "ingest_date", *schemas.PING)
 
 
 def stop_stream_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Archive every record of the stop messages under its arrival day."""
     warehouse, stream = open_warehouse(spark, output), Dataset(spark, folder).stream("stop_messages")
-    runner.start(warehouse, "stop_archive", stream, partial(subscribers.archive_stops, warehouse)).awaitTermination()
+    subscribers.archive_only(warehouse, STOPS, stream).awaitTermination()
     return warehouse.stop_archive.read().select("message_id", "record_no", "ingest_date", *schemas.STOP_RECORD)
 
 
@@ -84,7 +85,7 @@ def feed_to_warehouse(spark: SparkSession, folder: str, output: str | None = Non
     """Run the whole live path, from saved responses through both topics; return each trip with its facts."""
     data, warehouse = Dataset(spark, folder), open_warehouse(spark, output)
     roster, publisher = data.table("vehicle_roster"), Publisher(spark, warehouse.root)
-    pings, stops = (FolderTopic(spark, f"{warehouse.root}/topics/{name}") for name in ("pings", "stops"))
+    pings, stops = (FolderTopic(spark, f"{warehouse.root}/topics/{name}") for name in (PINGS, STOPS))
     publisher.publish_stops(feeds.saved_responses(data.table("stop_pages"), roster, ".html"), stops)
     publisher.publish_pings(feeds.saved_responses(data.table("ping_files"), roster, ".json"), pings)
     subscribers.subscribe_to_stops(warehouse, stops.subscribe()).awaitTermination()

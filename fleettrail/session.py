@@ -28,6 +28,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
@@ -36,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fleettrail-"))
     return context.getCheckpointDir()

@@ -10,11 +10,12 @@ the rows that they supersede, and a DataFrame goes on showing the table as it wa
 """
 
 import re
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import takewhile
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,21 +32,17 @@ def new_label(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-class _Batch(NamedTuple):
-    folder: str
-    number: int
+@dataclass(frozen=True, eq=False)
+class _Batch:
     mode: str
     label: str
-
-    @classmethod
-    def at(cls, folder: str) -> "_Batch":
-        number, mode, label = folder.rpartition("batch=")[2].split("_", 2)
-        return cls(folder, int(number), mode, label)
+    folders: dict[str, str]
+    """By partition value."""
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table with one writer at a time.
+    """A table that one application at a time writes to.
 
     Each write returns the named aggregates ``counts`` over its batch. They are gathered while writing, at no
     cost of a further pass.
@@ -58,6 +55,9 @@ class Table:
     key: tuple[str, ...] = ()
     """What :meth:`upsert` goes by. A key may have many rows, but all in one partition."""
     file_format: str = "parquet"
+    lock: threading.RLock = field(default_factory=threading.RLock, init=False, repr=False)
+    """Held during a write. Hold it longer to base a write on what the table holds."""
+    _finished: dict[str, _Batch] = field(default_factory=dict, init=False, repr=False)
 
     def append(self, rows: DataFrame, label: str, **counts: Column) -> Counts:
         """Add rows."""
@@ -71,16 +71,19 @@ class Table:
         """Put rows in place of the partitions that they fall into, or of the whole table if it has none."""
         return self._write(rows, "replace", label, counts)
 
-    def compact(self, partitions: Collection[str] | None = None) -> Counts:
-        """Rewrite partitions as one batch, after which reading them is a plain scan of a few large files."""
-        return self.replace(self.read(partitions), new_label("compact"), rows_written=F.count("*"))
+    def compact(self, min_batches: int = 2) -> None:
+        """Rewrite each partition that is spread over that many batches, so that reading it is one plain scan again."""
+        with self.lock:
+            spread = Counter(value for folders in self._live_folders().values() for value in folders)
+            if crowded := [value for value, batches in spread.items() if batches >= min_batches]:
+                self.replace(self.read(crowded), new_label("compact"))
 
     def read(self, partitions: Collection[str] | None = None, before: str | None = None) -> DataFrame:
         """The current rows, or those from before the batch with a given label. Other partitions are not opened."""
         live = self._live_folders(partitions, before)
-        rows = self._scan([folder for folders in live.values() for folder in folders])
+        rows = self._scan([folder for folders in live.values() for folder in folders.values()])
         # The oldest batch has nothing to supersede.
-        revising = [folder for batch in list(live)[:-1] if batch.mode == "upsert" for folder in live[batch]]
+        revising = [folder for batch in list(live)[:-1] if batch.mode == "upsert" for folder in live[batch].values()]
         if revising:
             revised = self._scan(revising).groupBy(*self.key).agg(F.max("_batch_no").alias("_revised_in"))
             rows = lookup(rows, revised, self.key).where("_revised_in IS NULL OR _batch_no >= _revised_in")
@@ -88,7 +91,7 @@ class Table:
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that were written under a label."""
-        return self._scan(list(self._folders(self._batch(label)).values())).selectExpr(*self.columns)
+        return self._scan(list(self._batch(label).folders.values())).selectExpr(*self.columns)
 
     def labels(self) -> list[str]:
         """The labels of the finished batches, oldest first."""
@@ -96,7 +99,7 @@ class Table:
 
     def partitions_of(self, label: str) -> list[str]:
         """The partition values that a batch wrote."""
-        return list(self._folders(self._batch(label)))
+        return list(self._batch(label).folders)
 
     def has_files(self, partitions: Collection[str] | None = None, before: str | None = None) -> bool:
         """Whether :meth:`read` would have anything to open."""
@@ -117,36 +120,41 @@ class Table:
         observation = Observation()
         if counts:
             rows = rows.observe(observation, *aggregates)
-        begun = [_Batch.at(folder).number for folder in glob(self.spark, f"{self.path}/batch=*")]
         writer = rows.write.format(self.file_format).partitionBy(partitioning)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/batch={max(begun, default=0) + 1:08d}_{mode}_{label}")
+        with self.lock:
+            number = max((int(_name_parts(folder)[0]) for folder in self._begun()), default=0) + 1
+            writer.save(f"{self.path}/batch={number:08d}_{mode}_{label}")
         return observation.get if counts else {}
 
+    def _begun(self) -> list[str]:
+        return glob(self.spark, f"{self.path}/batch=*")
+
     def _batches(self) -> list[_Batch]:
-        markers = glob(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        return [_Batch.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+        """The finished batches, oldest first. They never change, so each is looked into only once."""
+        begun = self._begun()
+        for folder in set(begun).difference(self._finished):
+            contents = glob(self.spark, f"{folder}/{{_SUCCESS,{self.partition_by}=*}}")
+            if f"{folder}/_SUCCESS" in contents:
+                partitions = {path.rpartition("=")[2]: path for path in contents if not path.endswith("/_SUCCESS")}
+                _, mode, label = _name_parts(folder)
+                self._finished[folder] = _Batch(mode, label, partitions if self.partition_by else {"": folder})
+        return [self._finished[folder] for folder in begun if folder in self._finished]
 
     def _batch(self, label: str) -> _Batch:
         return {batch.label: batch for batch in self._batches()}[label]
 
-    def _folders(self, batch: _Batch) -> dict[str, str]:
-        """A batch's folders by partition value."""
-        if not self.partition_by:
-            return {"": batch.folder}
-        folders = glob(self.spark, f"{batch.folder}/{self.partition_by}=*")
-        return {folder.rpartition("=")[2]: folder for folder in folders}
-
-    def _live_folders(self, partitions: Collection[str] | None, before: str | None) -> dict[_Batch, list[str]]:
+    def _live_folders(
+        self, partitions: Collection[str] | None = None, before: str | None = None
+    ) -> dict[_Batch, dict[str, str]]:
         """The wanted folders that no later batch has replaced, newest batch first."""
         live, replaced = {}, set()
         for batch in reversed(list(takewhile(lambda batch: batch.label != before, self._batches()))):
-            folders = self._folders(batch)
-            wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
+            wanted = batch.folders.keys() if partitions is None else batch.folders.keys() & set(partitions)
             if current := sorted(wanted - replaced):
-                live[batch] = [folders[value] for value in current]
+                live[batch] = {value: batch.folders[value] for value in current}
             if batch.mode == "replace":
-                replaced.update(folders)
+                replaced.update(batch.folders)
         return live
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -157,3 +165,8 @@ class Table:
         reader = self.spark.read.format(self.file_format).schema(f"{ddl(self.columns)}, batch string")
         rows = reader.option("basePath", self.path).load(folders)
         return rows.selectExpr(*self.columns, "int(substring_index(batch, '_', 1)) AS _batch_no")
+
+
+def _name_parts(folder: str) -> list[str]:
+    """The number, mode and label in a batch's folder name."""
+    return folder.rpartition("batch=")[2].split("_", 2)

@@ -83,4 +83,5 @@ def saved_responses(files: DataFrame, roster: DataFrame, suffix: str) -> DataFra
     answers = files.select("file_path", "body", F.lit(True).alias("found"))
     # Text compresses so well that its size on disk would tempt Spark into a broadcast.
     answered = requests.join(answers.hint("merge"), "file_path", "left")
-    return answered.select("folder_date", "vehicle_id", "body", F.when(F.col("found").isNull(), "missing").alias("error"))
+    error = F.when(F.col("found").isNull(), "missing")
+    return answered.select("folder_date", "vehicle_id", "body", error.alias("error"))

@@ -9,23 +9,23 @@ from pyspark.sql import functions as F
 
 from fleettrail import schemas
 from fleettrail.functions import json_text
-from fleettrail.sources.ping_json import FEED_KEYS, ping_columns
+from fleettrail.operators.spreading import computed_once
+from fleettrail.sources.ping_json import ping_columns, ping_in
 
 PINGS, STOPS = "pings", "stops"
 
 
 def decode_pings(messages: DataFrame) -> DataFrame:
     """Add the ``content`` of ping messages."""
-    payload = F.col("payload")
-    ping = F.get(json_text.objects(payload, FEED_KEYS), 0)
-    return _with_content(messages, F.when(json_text.starts_as_object(payload), ping))
+    return messages.withColumn("content", ping_in(F.col("payload")))
 
 
 def decode_stops(messages: DataFrame) -> DataFrame:
     """Add the ``content`` of stop messages."""
-    unquoted = _with_content(messages, json_text.unquoted(F.col("payload"))).withColumnRenamed("content", "text")
-    records = json_text.objects(F.col("text"), dict.fromkeys(schemas.STOP_RECORD, "variant"))
-    return _with_content(unquoted, records).drop("text")
+    unquoted = messages.withColumn("text", computed_once(json_text.unquoted(F.col("payload"))))
+    fields = {name: kind if kind == "string" else "variant" for name, kind in schemas.STOP_RECORD.items()}
+    records = json_text.objects(F.col("text"), fields)
+    return unquoted.withColumn("content", computed_once(records)).drop("text")
 
 
 def pings_in(decoded: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def stop_records_in(decoded: DataFrame) -> DataFrame:
 
     def field(name: str, kind: str) -> Column:
         value = F.col(f"record.{name}")
-        return (json_text.string_value(value) if kind == "string" else json_text.whole_value(value, kind)).alias(name)
+        return (value if kind == "string" else json_text.whole_value(value, kind)).alias(name)
 
     return decoded.select("message_id", "published_at", F.posexplode("content").alias("index", "record")).select(
         "message_id",
@@ -58,8 +58,3 @@ def dead_letters_in(decoded: DataFrame, topic: str) -> DataFrame:
 def ingest_date() -> Column:
     """The day under which a message is archived. It is the broker's, so a replay files it under the same day."""
     return F.col("published_at").cast("date").alias("ingest_date")
-
-
-def _with_content(messages: DataFrame, content: Column) -> DataFrame:
-    # Exploding a one-item array keeps later filters from being rewritten in terms of a second parse.
-    return messages.withColumn("content", F.explode(F.array(content)))

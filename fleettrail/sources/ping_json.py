@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleettrail import schemas
 from fleettrail.functions import json_text
-from fleettrail.operators.spreading import spread
+from fleettrail.operators.spreading import computed_once, spread
 
 FEED_KEYS = {name.upper(): kind for name, kind in schemas.PING.items()}
 
@@ -17,9 +17,9 @@ def ping_columns(struct: str) -> list[Column]:
     return [F.col(f"{struct}.{name.upper()}").alias(name) for name in schemas.PING]
 
 
-def ping_in(object_text: Column) -> Column:
-    """The struct of :data:`FEED_KEYS` in a text that is known to hold one JSON object."""
-    return json_text.object_fields(object_text, FEED_KEYS)
+def ping_in(text: Column) -> Column:
+    """A column of its own with the struct of :data:`FEED_KEYS` in a text; null unless that is one JSON object."""
+    return computed_once(json_text.single_object(text, FEED_KEYS))
 
 
 def parse_files(files: DataFrame, as_text: bool = False) -> DataFrame:
@@ -27,8 +27,7 @@ def parse_files(files: DataFrame, as_text: bool = False) -> DataFrame:
     is_json = F.col("file_path").endswith(".json")
     body = F.col("body")
     items = json_text.object_texts(body) if as_text else json_text.objects(body, FEED_KEYS)
-    # Exploding a one-item array keeps later filters from being rewritten in terms of a second parse.
-    parsed = spread(files).withColumn("items", F.explode(F.array(F.when(is_json, items)))).drop("body")
+    parsed = spread(files).withColumn("items", computed_once(F.when(is_json, items))).drop("body")
     status = F.when(~is_json, NOT_JSON).when(F.col("items").isNull(), UNREADABLE).otherwise(READ)
     return parsed.withColumn("status", status)
 
@@ -39,11 +38,6 @@ def pings_in(parsed: DataFrame) -> DataFrame:
     return items.select("file_path", "folder_date", (F.col("index") + 1).alias("item_no"), *ping_columns("ping"))
 
 
-def skipped_files(parsed: DataFrame) -> DataFrame:
-    """The files that gave no pings because they are unreadable or not named ``.json``."""
-    return parsed.where(F.col("status") != READ).drop("items")
-
-
 def status_counts() -> dict[str, Column]:
     """The aggregates that count parsed files by status."""
     return {f"files_{status}": F.count_if(F.col("status") == status) for status in (READ, UNREADABLE, NOT_JSON)}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleettrail import schemas
 from fleettrail.functions import html, times
+from fleettrail.operators.spreading import computed_once, spread
 
 OK = "ok"
 
@@ -13,45 +14,34 @@ _TITLE_PREFIX = "stop data for "
 _HEADING_PREFIX = "Stop events for PDX_TRIP "
 
 
-def page_status() -> Column:
-    """``ok``, or why the tables of a page's ``body`` cannot safely be matched with its headings."""
-    body = F.col("body")
-    tables = html.opening_tag_count(body, "table")
-    return (
-        F.when(tables == 0, "no_table")
-        .when(~html.tags_alternate(body, "table"), "broken_table")
-        .when(tables > html.opening_tag_count(body, "h2"), "missing_heading")
-        .otherwise(OK)
-    )
-
-
 def audit_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``heading_count``, ``table_count`` and ``status``."""
-    body = F.col("body")
-    return pages.withColumns(
-        {
-            "heading_count": html.opening_tag_count(body, "h2"),
-            "table_count": html.opening_tag_count(body, "table"),
-            "status": page_status(),
-        }
-    )
-
+    """Add each page's ``heading_count``, ``table_count`` and ``status``.
 
-def bad_pages(pages: DataFrame) -> DataFrame:
-    """The pages that belong in quarantine, with their ``status``."""
-    return pages.withColumn("status", page_status()).where(F.col("status") != OK)
+    The status is ``ok``, or says why the tables in the page's ``body`` cannot safely be matched with its headings.
+    """
+    outlined = spread(pages).withColumn("tags", computed_once(html.tags(F.col("body"), "h2|table")))
+    counted = outlined.selectExpr(
+        "*",
+        "size(filter(tags, tag -> tag = 'h2')) AS heading_count",
+        "size(filter(tags, tag -> tag = 'table')) AS table_count",
+    )
+    unpaired = "replace(array_join(filter(tags, tag -> tag LIKE '%table'), ''), 'table/table')"
+    status = f"""CASE WHEN table_count = 0 THEN 'no_table'
+                      WHEN {unpaired} <> '' THEN 'broken_table'
+                      WHEN table_count > heading_count THEN 'missing_heading'
+                      ELSE '{OK}' END"""
+    return counted.withColumn("status", F.expr(status)).drop("tags")
 
 
-def page_rows(pages: DataFrame) -> DataFrame:
-    """One typed row per data row of the sound pages. Columns other than ``body`` are passed through.
+def page_rows(audited: DataFrame, *passed: str) -> DataFrame:
+    """One typed row per data row of the sound ones among audited pages, with the page's columns ``passed``.
 
     Fields are found by header name, so column order is irrelevant; other columns are kept in ``extra_cells``.
     """
-    passed = [name for name in pages.columns if name != "body"]
-    rows = _tables(pages.where(page_status() == OK), passed).selectExpr(
-        "* EXCEPT (lines)", "posexplode(slice(lines, 2, size(lines))) AS (row_index, line)"
+    rows = _tables(audited.where(F.col("status") == OK), passed).selectExpr(
+        "* EXCEPT (lines)", "posexplode(slice(lines, 2, array_size(lines))) AS (row_index, line)"
     )
-    rows = rows.withColumn("cells", F.explode(F.array(html.element_contents(F.col("line"), "t[dh]"))))
+    rows = rows.withColumn("cells", computed_once(html.element_contents(F.col("line"), "t[dh]")))
 
     def cell(index: Column) -> Column:
         return html.element_text(F.get("cells", index))
@@ -73,7 +63,7 @@ def page_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def _tables(pages: DataFrame, passed: list[str]) -> DataFrame:
+def _tables(pages: DataFrame, passed: tuple[str, ...]) -> DataFrame:
     """One row per table, with its trip, its ``lines`` of markup, and where its header puts each column."""
     body = F.col("body")
     title = html.element_text(F.get(html.element_contents(body, "h1"), 0))

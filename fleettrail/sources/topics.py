@@ -57,8 +57,8 @@ class KafkaTopic:
     def subscribe(self) -> DataFrame:
         """The stream of all messages that the broker still has, and all future ones."""
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        options = {"subscribe": self.name, "startingOffsets": "earliest", "maxOffsetsPerTrigger": self.max_batch_messages}
-        return from_kafka_records(reader.options(**options).load())
+        reader = reader.options(startingOffsets="earliest", maxOffsetsPerTrigger=self.max_batch_messages)
+        return from_kafka_records(reader.option("subscribe", self.name).load())
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ class Monitors:
         """Deliveries and distinct messages per topic and cycle."""
 
         def in_cycles(stream: DataFrame, topic: str) -> DataFrame:
-            cycle = times.period_start(times.period_no(F.col("published_at"), CYCLE_SECONDS[topic]), CYCLE_SECONDS[topic])
+            seconds = CYCLE_SECONDS[topic]
+            cycle = times.period_start(times.period_no(F.col("published_at"), seconds), seconds)
             return stream.select(F.lit(topic).alias("topic"), cycle.alias("cycle_start"), *MESSAGE_KEY)
 
         deliveries = in_cycles(ping_stream, PINGS).union(in_cycles(stop_stream, STOPS))
@@ -121,13 +122,13 @@ class Monitors:
                 compared = lookup(candidates, table.read(dates).select(*key, rank.alias("passed")), key)
                 table.upsert(compared.where(F.col("passed").isNull() | (rank < F.col("passed"))), label)
 
-        return Monitor(runner.start(self.warehouse, "first_pings", valid, write, self.every), table)
+        return Monitor(runner.start(self.warehouse, "first_pings", valid, write, [table], self.every), table)
 
     def _keep(self, name: str, stream: DataFrame, key: tuple[str, ...] = ()) -> Monitor:
         """Keep a stream's rows in a table: the latest of each key if there is one, else all."""
         table = self.warehouse.table(name, dict(stream.dtypes), key=key)
         write, mode = (table.upsert, "update") if key else (table.append, "append")
-        return Monitor(runner.start(self.warehouse, name, stream, write, self.every, mode), table)
+        return Monitor(runner.start(self.warehouse, name, stream, write, [table], self.every, mode), table)
 
 
 def sessions(activity: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Starting streams whose micro-batches are written to warehouse tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleettrail.jobs.warehouse import Warehouse
+from fleettrail.sinks.tables import Table
+
+BATCHES_BETWEEN_COMPACTIONS = 200
 
 
 def start(
@@ -13,12 +16,15 @@ def start(
     name: str,
     stream: DataFrame,
     write: Callable[[DataFrame, str], object],
+    tables: Sequence[Table],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write(batch, label)`` for each micro-batch, with the progress kept in the warehouse under ``name``.
 
-    A batch that is replayed after a failure gets the same label, so the tables skip what they already have.
+    A batch that is replayed after a failure gets the same label, so the ``tables`` that it writes skip what they
+    already have. Their busy partitions are compacted now and then, which keeps a long run from slowing down.
+
     With ``every``, such as "100 seconds", the query runs until stopped. Without, it ends once it has caught up.
     """
 
@@ -26,6 +32,8 @@ def start(
         # The query's id lives in its checkpoint. Without it, a fresh checkpoint would reuse old labels.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch, f"{name}-{query_id[:8]}-{batch_id}")
+        for table in tables:
+            table.compact(min_batches=BATCHES_BETWEEN_COMPACTIONS)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

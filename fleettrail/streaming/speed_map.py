@@ -1,5 +1,7 @@
 """A live map of speeds by cell and hour."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +22,7 @@ class LiveSpeedMap:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table("speed_map", {**_PLACE, **_SUMS}, key=tuple(_PLACE))
+        self.table = warehouse.table("speed_map", {**_PLACE, **_SUMS, "day": "date"}, "day", tuple(_PLACE))
 
     def follow(
         self, stream: DataFrame, roster: DataFrame, limits: PingLimits = DEFAULT_LIMITS, every: str | None = None
@@ -33,7 +35,9 @@ class LiveSpeedMap:
             loading.refresh_facts(self.warehouse, label)
             self.apply(label)
 
-        return runner.start(self.warehouse, "speed_map", stream, write, every)
+        warehouse = self.warehouse
+        tables = [warehouse.ping_archive, warehouse.dead_letters, warehouse.pings, warehouse.breadcrumb, self.table]
+        return runner.start(warehouse, "speed_map", stream, write, tables, every)
 
     def apply(self, label: str) -> None:
         """Rewrite the cells and hours that the load with this label touched."""
@@ -50,12 +54,13 @@ class LiveSpeedMap:
             }
         )
         # Only the days of the revised trips are read. A service day runs into the next calendar day.
-        dates = self.warehouse.breadcrumb.partitions_of(label)
-        day = F.col("hour_start").cast("date")
-        current = self.table.read().where(day.isin(dates) | F.date_sub(day, 1).isin(dates))
+        dates = map(datetime.date.fromisoformat, self.warehouse.breadcrumb.partitions_of(label))
+        days = {day.fromordinal(min(day.toordinal() + later, day.max.toordinal())) for day in dates for later in (0, 1)}
+        current = self.table.read([day.isoformat() for day in days]).drop("day")
         parts = changes.selectExpr(*_PLACE, *_SUMS, "true AS touched").union(current.selectExpr("*", "false"))
-        summed = parts.groupBy(*_PLACE).agg(*(F.sum(name).alias(name) for name in _SUMS), F.max("touched").alias("touched"))
-        self.table.upsert(summed.where("touched"), label)
+        sums = (F.sum(name).alias(name) for name in _SUMS)
+        summed = parts.groupBy(*_PLACE).agg(*sums, F.max("touched").alias("touched"))
+        self.table.upsert(summed.where("touched").withColumn("day", F.col("hour_start").cast("date")), label)
 
     def read(self) -> DataFrame:
         """The map as it is now."""

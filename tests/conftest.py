@@ -4,6 +4,7 @@ import pytest
 
 from fleettrail.jobs.warehouse import Warehouse
 from fleettrail.session import build_session
+from tests.awkward import awkward_tables, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,16 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -50,7 +50,8 @@ def ping_file(*texts):
 
 
 def stop_record(trip_id="1001", **changes):
-    return {"trip_id": trip_id, "route_number": 15, "vehicle_number": BUS, "service_key": "W", "direction": 1, **changes}
+    usual = {"route_number": 15, "vehicle_number": BUS, "service_key": "W", "direction": 1}
+    return {"trip_id": trip_id, **usual, **changes}
 
 
 def stop_payload(*records):

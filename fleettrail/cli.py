@@ -95,10 +95,12 @@ def to_database(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite what several loads have written to, to speed up reading. No other job may be writing."""
+    """Merge the batches of the main tables and list the files no longer needed. No other job may be writing."""
     warehouse = Warehouse(spark, args.warehouse)
     for table in (warehouse.trip, warehouse.breadcrumb, warehouse.pings):
         table.compact()
+        for pattern in table.replaced_files():
+            print(pattern)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleettrail import schemas
 from fleettrail.functions import times
 from fleettrail.jobs.warehouse import report
 from fleettrail.session import cached
@@ -37,7 +38,7 @@ class DailyArchives:
             report("days compacted", self.files.append(parsed, label, **ping_json.status_counts()))
 
         given = self.files.read_batch(label).select("folder_date", "status")
-        written = _pings_in(self.records.read_batch(label)).select("folder_date", "event_no_trip")
+        written = _pings_in(self.records.read_batch(label), ["event_no_trip"])
         per_day = given.unionByName(written, allowMissingColumns=True).groupBy("folder_date", name)
         return per_day.agg(
             F.count_if(F.col("status") != ping_json.NOT_JSON).alias("json_files"),
@@ -49,9 +50,10 @@ class DailyArchives:
 
     def pings(self) -> DataFrame:
         """The archived records as typed pings with their ``folder_date``, ready to be loaded."""
-        return _pings_in(self.records.read())
+        return _pings_in(self.records.read(), list(schemas.PING))
 
 
-def _pings_in(lines: DataFrame) -> DataFrame:
-    parsed = lines.where("record <> ''").withColumn("ping", ping_json.ping_in(F.col("record")))
-    return parsed.select(times.iso_date_in(F.col("archive_name")).alias("folder_date"), *ping_json.ping_columns("ping"))
+def _pings_in(lines: DataFrame, fields: list[str]) -> DataFrame:
+    parsed = lines.where("record <> ''").withColumn("ping", ping_json.ping_in(F.col("record"), fields))
+    folder_date = times.iso_date_in(F.col("archive_name")).alias("folder_date")
+    return parsed.select(folder_date, *ping_json.ping_columns("ping", fields))

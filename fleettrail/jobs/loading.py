@@ -118,7 +118,7 @@ def refresh_facts(warehouse: Warehouse, label: str) -> Counts:
     """
     valid, dates = _valid_in(warehouse, label), warehouse.pings.partitions_of(label)
     write = warehouse.breadcrumb.append
-    if warehouse.pings.has_files(dates, before=label) or warehouse.breadcrumb.has_files(dates):
+    if warehouse.pings.labels_in(dates) - {label}:
         trip_day = ["event_no_trip", "service_date"]
         known = warehouse.pings.read(dates).where("reject_reason IS NULL")
         valid = lookup(known, valid.select(*trip_day).distinct(), trip_day, "left_semi")

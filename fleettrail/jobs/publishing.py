@@ -48,10 +48,13 @@ class Publisher:
             items = answers.selectExpr(*_REQUEST, "posexplode(items) AS (index, payload)")
             messages = items.selectExpr(*_REQUEST, "index + 1 AS item_no", "payload")
             outcomes = answers.withColumn("error", F.expr("coalesce(error, if(items IS NULL, 'unreadable', NULL))"))
-            return self._publish(PINGS, messages.orderBy(*_REQUEST, "item_no"), outcomes, topic)
+            return self._publish(PINGS, messages.sortWithinPartitions(*_REQUEST, "item_no"), outcomes, topic)
 
     def publish_stops(self, responses: DataFrame, topic: FolderTopic | KafkaTopic) -> Counts:
-        """Publish the records of each sound page's real trips as one message: a JSON array inside a JSON string."""
+        """Publish the records of each sound page's real trips as one message: a JSON array inside a JSON string.
+
+        The earliest message defines a trip, so the messages are ordered by day and then by vehicle.
+        """
         pages = stop_pages.audit_pages(responses)
         rows = stop_pages.page_rows(pages, *_REQUEST)
         in_page_order = F.struct("table_no", "row_no", F.struct(*schemas.STOP_RECORD).alias("record"))
@@ -73,7 +76,10 @@ class Publisher:
             return self._publish(STOPS, messages.orderBy(*_REQUEST), outcomes, topic)
 
     def _publish(self, feed: str, messages: DataFrame, outcomes: DataFrame, topic: FolderTopic | KafkaTopic) -> Counts:
-        """Send sorted messages, under one timestamp and rising ids, and record the vehicles that failed."""
+        """Send messages under one timestamp and rising ids, and record the vehicles that failed.
+
+        The messages must be sorted, so that a retried task gives each of them the same id again.
+        """
         failed = outcomes.where("error IS NOT NULL").withColumn("feed", F.lit(feed))
         counts = self.failures.append(failed.hint("rebalance"), new_label(feed), vehicles_skipped=F.count("*"))
         sent = Observation()

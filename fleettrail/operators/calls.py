@@ -66,6 +66,15 @@ def arrival_positions(stop_events: DataFrame, facts: DataFrame, max_age_seconds:
     return matched.select(*call, "fact.longitude", "fact.latitude", "fact.speed", age.alias("age_seconds"))
 
 
+def stop_locations(stop_events: DataFrame, facts: DataFrame, max_age_seconds: int = 10) -> DataFrame:
+    """Where each stop is: the median position of the buses arriving there, which GPS jumps do not move."""
+    arriving = arrival_positions(stop_events, facts, max_age_seconds).where("age_seconds IS NOT NULL")
+    coordinates = checkpoint(arriving.unpivot("location_id", ["longitude", "latitude"], "axis", "degrees"))
+    medians = quantiles.lower_median(coordinates, ["location_id", "axis"], "degrees")
+    per_stop = medians.groupBy("location_id", F.col("size").alias("sightings"))
+    return per_stop.pivot("axis", ["longitude", "latitude"]).agg(F.max("median"))
+
+
 def segment_speeds(stop_events: DataFrame, facts: DataFrame) -> DataFrame:
     """Travel times, and the speeds read on the way, for each ordered pair of successive stops.
 

@@ -97,6 +97,27 @@ def gaps(valid: DataFrame, raw: DataFrame | None = None, longer_than_seconds: in
     )
 
 
+def dead_spots(
+    valid: DataFrame, raw: DataFrame | None = None, longer_than_seconds: int = 60, min_vehicles: int = 2
+) -> DataFrame:
+    """The map cells in which several vehicles fell silent, with the share of all steps from there that were gaps."""
+    is_gap = F.col("delta_seconds") > longer_than_seconds
+    return (
+        _service_steps(valid, raw)
+        .where("delta_seconds > 0")
+        .select("before.*", "delta_seconds")
+        .withColumns(geo.cell_columns())
+        .groupBy(*geo.CELL)
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(is_gap).alias("gaps"),
+            F.count_distinct(F.when(is_gap, F.col("vehicle_id"))).alias("silent_vehicles"),
+            F.avg(is_gap.cast("int")).alias("gap_share"),
+        )
+        .where(F.col("silent_vehicles") >= min_vehicles)
+    )
+
+
 def daily_distances(valid: DataFrame, raw: DataFrame | None = None, max_step_seconds: int = 120) -> DataFrame:
     """Each vehicle's distance per service date by odometer and by GPS, over the steps that a bus can have driven."""
     steps = _service_steps(valid, raw)

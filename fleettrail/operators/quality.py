@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleettrail import schemas
+from fleettrail.functions import times
 from fleettrail.operators import motion, trips, validation
 from fleettrail.operators.validation import DEFAULT_LIMITS, PingLimits
 
@@ -87,33 +89,56 @@ def roster_coverage(pings: DataFrame, roster: DataFrame, limits: PingLimits = DE
     return counts.withColumn("status", F.expr(status)).drop("listed")
 
 
+def delivery_delays(valid_messages: DataFrame) -> DataFrame:
+    """Per service date, how many messages were published over a minute, an hour and a day after their ping."""
+    delay = times.whole_seconds_between(motion.ping_time(), F.col("published_at"))
+    delays = valid_messages.select("service_date", "message_id", delay.alias("delay")).distinct()
+    spans = {"over_a_minute": 60, "over_an_hour": 3600, "over_a_day": times.DAY_SECONDS}
+    return delays.groupBy("service_date").agg(
+        F.count("*").alias("messages"),
+        *(F.count_if(F.col("delay") > seconds).alias(name) for name, seconds in spans.items()),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+
+
+def service_conflicts(breadcrumbs: DataFrame, stored_trips: DataFrame, day_starts_at_hour: int = 4) -> DataFrame:
+    """The trips whose stored service is not that of the day on which they began.
+
+    Placeholders always say Weekday, and so distort any selection by service. Other conflicts may be holidays.
+    """
+    began_on = F.expr(f"date(min(tstamp) - INTERVAL {day_starts_at_hour} HOURS) AS service_date")
+    dated = stored_trips.join(breadcrumbs.where("trip_id > 0").groupBy("trip_id").agg(began_on), "trip_id")
+    return dated.selectExpr(
+        "trip_id",
+        "service_date",
+        f"route_id <=> {schemas.UNKNOWN_ROUTE} AS is_placeholder",
+        "service_key",
+        "CASE weekday(service_date) WHEN 5 THEN 'Saturday' WHEN 6 THEN 'Sunday' ELSE 'Weekday' END AS calendar_key",
+    ).where("service_key IS DISTINCT FROM calendar_key")
+
+
 def load_audit(pings: DataFrame, stop_events: DataFrame, roster: DataFrame, stored_trips: DataFrame) -> DataFrame:
     """What each stage of a load receives, keeps, offers and adds, as rows of ``measure`` and ``total``."""
-    valid = validation.valid_pings(pings, roster)
-    ping_totals = validation.check_pings(pings, roster).selectExpr(
-        "count(*) AS pings_read",
-        "count_if(reject_reason IS NULL) AS pings_valid",
-        "count(reject_reason) AS pings_rejected",
-    )
-    fact_totals = motion.facts(valid, pings).selectExpr("count(*) AS facts_loaded")
-    stop_totals = stop_events.selectExpr("count(DISTINCT page_path) AS stop_pages_read", "count(*) AS stop_rows_read")
-    sightings = (
-        motion.on_a_trip(valid)
-        .selectExpr("event_no_trip AS trip_id", "'pings' AS source")
-        .union(trips.unambiguous_records(stop_events).selectExpr("trip_id", "'stops'"))
-        .union(stored_trips.selectExpr("trip_id", "'store'"))
-    )
-    known_to = (F.expr(f"max(source = '{source}') AS in_{source}") for source in ("pings", "stops", "store"))
-    trip_totals = (
-        sightings.groupBy("trip_id")
-        .agg(*known_to)
-        .selectExpr(
-            "count_if(in_pings) AS ping_trips_offered",
-            "count_if(in_pings AND NOT in_store) AS ping_trips_new",
-            "count_if(in_stops) AS stop_trips_offered",
-            "count_if(in_stops AND NOT in_store) AS stop_trips_new",
-            "count(*) AS trips_after_load",
-        )
+    checked = validation.check_pings(pings, roster).selectExpr(
+        f"if(reject_reason IS NULL, nullif(event_no_trip, {schemas.NO_TRIP}), NULL) AS trip_id",
+        "if(reject_reason IS NULL, 'valid', 'rejected') AS source",
     )
-    stages = (ping_totals, fact_totals, stop_totals, trip_totals)
+    described = trips.unambiguous_records(stop_events).selectExpr("trip_id", "'described'")
+    sightings = checked.union(described).union(stored_trips.selectExpr("trip_id", "'stored'"))
+    sources = ("valid", "rejected", "described", "stored")
+    per_trip = sightings.groupBy("trip_id").agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
+    stages = [
+        per_trip.selectExpr(
+            "coalesce(sum(valid + rejected), 0) AS pings_read",
+            "coalesce(sum(valid), 0) AS pings_valid",
+            "coalesce(sum(rejected), 0) AS pings_rejected",
+            "count(trip_id) FILTER (WHERE valid > 0) AS ping_trips_offered",
+            "count(trip_id) FILTER (WHERE valid > 0 AND stored = 0) AS ping_trips_new",
+            "count(trip_id) FILTER (WHERE described > 0) AS stop_trips_offered",
+            "count(trip_id) FILTER (WHERE described > 0 AND stored = 0) AS stop_trips_new",
+            "count(trip_id) AS trips_after_load",
+        ),
+        motion.facts(validation.valid_pings(pings, roster), pings).selectExpr("count(*) AS facts_loaded"),
+        stop_events.selectExpr("count(DISTINCT page_path) AS stop_pages_read", "count(*) AS stop_rows_read"),
+    ]
     return reduce(DataFrame.union, (totals.unpivot([], totals.columns, "measure", "total") for totals in stages))

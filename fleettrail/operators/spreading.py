@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleettrail.session import input_file_count
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a ``table`` of any size. Null keys match each other.
@@ -34,7 +36,7 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
 def spread(documents: DataFrame) -> DataFrame:
     """Deal documents out to all cores before a costly parse, if they come from too few files to occupy them."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if len(documents.inputFiles()) < cores else documents
+    return documents.repartition(cores) if input_file_count(documents) < cores else documents
 
 
 def computed_once(value: Column) -> Column:

@@ -67,11 +67,16 @@ class PingLimits:
 DEFAULT_LIMITS = PingLimits()
 
 
-def with_rule_inputs(pings: DataFrame, roster: DataFrame) -> DataFrame:
-    """Turn NaN into null and add what the rules read besides the ping: ``service_date`` and ``on_roster``."""
+def with_rule_inputs(pings: DataFrame, roster: DataFrame | None) -> DataFrame:
+    """Turn NaN into null and add what the rules read besides the ping: ``service_date`` and ``on_roster``.
+
+    Without a roster, every vehicle counts as listed.
+    """
     measured = [field for field, kind in schemas.PING.items() if kind == "double"]
     columns = {field: F.expr(f"nanvl({field}, NULL)") for field in measured}
     dated = pings.withColumns(columns).withColumn("service_date", computed_once(times.service_date(F.col("opd_date"))))
+    if roster is None:
+        return dated.withColumn("on_roster", F.lit(True))
     return flag_present(dated, listed_vehicles(roster), ["vehicle_id"], "on_roster")
 
 
@@ -80,13 +85,13 @@ def listed_vehicles(roster: DataFrame) -> DataFrame:
     return roster.select("vehicle_id").where("vehicle_id IS NOT NULL").distinct()
 
 
-def check_pings(pings: DataFrame, roster: DataFrame, limits: PingLimits = DEFAULT_LIMITS) -> DataFrame:
+def check_pings(pings: DataFrame, roster: DataFrame | None, limits: PingLimits = DEFAULT_LIMITS) -> DataFrame:
     """Every ping with its ``service_date`` and ``reject_reason``: the first rule it fails, null if it is valid."""
     reason = F.coalesce(*(F.when(rule.fails(), rule.name) for rule in limits.rules()))
     return with_rule_inputs(pings, roster).withColumn("reject_reason", reason).drop("on_roster")
 
 
-def valid_pings(pings: DataFrame, roster: DataFrame, limits: PingLimits = DEFAULT_LIMITS) -> DataFrame:
+def valid_pings(pings: DataFrame, roster: DataFrame | None, limits: PingLimits = DEFAULT_LIMITS) -> DataFrame:
     """The pings that pass all rules, with their ``service_date``. As plain filters, the rules reach the scan."""
     passes_all = " AND ".join(f"({rule.condition})" for rule in limits.rules())
     return with_rule_inputs(pings, roster).where(passes_all).drop("on_roster")

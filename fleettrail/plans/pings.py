@@ -7,8 +7,9 @@ from fleettrail import schemas
 from fleettrail.functions.geo import Area
 from fleettrail.jobs import loading
 from fleettrail.operators import motion, quality, trips, validation
+from fleettrail.operators.spreading import spread
 from fleettrail.plans.workspace import open_warehouse
-from fleettrail.sources import ping_json
+from fleettrail.sources import messages, ping_json
 from fleettrail.sources.datasets import Dataset
 
 CITY_CENTRE = Area(west=-122.70, east=-122.60, south=45.48, north=45.54)
@@ -78,6 +79,18 @@ def ping_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return motion.gaps(*_valid_and_raw(spark, folder))
 
 
+def signal_dead_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """The map cells in which several vehicles lost their signal, to tell bad places from bad units."""
+    return motion.dead_spots(*_valid_and_raw(spark, folder))
+
+
+def ping_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each service date's pings took to reach the broker, to know when a day's speeds are final."""
+    received, roster = Dataset(spark, folder).tables("ping_messages", "vehicle_roster")
+    pings = messages.pings_in(messages.decode_pings(spread(received)))
+    return quality.delivery_delays(validation.valid_pings(pings, roster))
+
+
 def vehicle_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's daily distance by odometer and by GPS, to expose odometers that distort speeds."""
     return motion.daily_distances(*_valid_and_raw(spark, folder))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettrail.functions.geo import Area
-from fleettrail.operators import bunching, points, routes, tracks
+from fleettrail.operators import bunching, points, quality, routes, tracks
 from fleettrail.operators.despike import despike
 from fleettrail.operators.simplify import simplify
 from fleettrail.plans.maps import DOWNTOWN_CROSSING
@@ -53,6 +53,11 @@ def vehicle_trip_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.trip_overlaps(*_stored(spark, folder))
 
 
+def trip_service_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored trips whose service, such as a placeholder's Weekday, contradicts the day on which they ran."""
+    return quality.service_conflicts(*_stored(spark, folder))
+
+
 def bus_bunching(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of trips of one route and direction that ran nose to tail."""
     return bunching.bunched_trips(*_stored(spark, folder))

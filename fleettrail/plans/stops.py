@@ -51,6 +51,11 @@ def stop_arrival_positions(spark: SparkSession, folder: str) -> DataFrame:
     return calls.arrival_positions(_stop_events(spark, folder), _facts(spark, folder))
 
 
+def stop_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The coordinates of each stop, which no feed gives, from where buses were when they arrived at it."""
+    return calls.stop_locations(_stop_events(spark, folder), _facts(spark, folder))
+
+
 def stop_segment_speeds(spark: SparkSession, folder: str) -> DataFrame:
     """Travel time and speed between each pair of successive stops."""
     return calls.segment_speeds(_stop_events(spark, folder), _facts(spark, folder))

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -12,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch of the ping subscriber generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The stream monitors remember every message id, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,7 +62,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted, on any file system that Spark can read."""
     filesystem, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.globStatus(path))
+    if not paths:
+        return []
+    # The paths cross from the JVM as one string. A call for each would be slow for a long listing.
+    return sorted(_java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names."""
+    return len(rows._jdf.inputFiles())
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -78,6 +90,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

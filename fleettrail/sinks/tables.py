@@ -101,9 +101,15 @@ class Table:
         """The partition values that a batch wrote."""
         return list(self._batch(label).folders)
 
-    def has_files(self, partitions: Collection[str] | None = None, before: str | None = None) -> bool:
-        """Whether :meth:`read` would have anything to open."""
-        return bool(self._live_folders(partitions, before))
+    def labels_in(self, partitions: Collection[str]) -> set[str]:
+        """The labels of the batches that now make up some partitions."""
+        return {batch.label for batch in self._live_folders(partitions)}
+
+    def replaced_files(self) -> list[str]:
+        """Patterns for the data files that no new reader opens. Whoever runs the storage may expire them."""
+        live = {folder for folders in self._live_folders().values() for folder in folders.values()}
+        written = (folder for batch in self._batches() for folder in batch.folders.values())
+        return [f"{folder}/part-*" for folder in written if folder not in live]
 
     def _write(self, rows: DataFrame, mode: str, label: str, counts: Mapping[str, Column]) -> Counts:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleettrail import schemas
 from fleettrail.operators.quality import roster_days
+from fleettrail.operators.spreading import lookup
 from fleettrail.operators.validation import listed_vehicles
 
 RESPONSE = {"feed": "string", "folder_date": "date", "vehicle_id": "bigint", "body": "string", "error": "string"}
@@ -78,10 +79,9 @@ def fetch(
 
 def saved_responses(files: DataFrame, roster: DataFrame, suffix: str) -> DataFrame:
     """The file ``<day>/<vehicle><suffix>`` as each listed vehicle's response on each day that has any file."""
-    path = F.concat(F.col("folder_date").cast("string"), F.lit("/"), F.col("vehicle_id").cast("string"), F.lit(suffix))
-    requests = roster_days(roster, files, "folder_date").withColumn("file_path", path)
-    answers = files.select("file_path", "body", F.lit(True).alias("found"))
-    # Text compresses so well that its size on disk would tempt Spark into a broadcast.
-    answered = requests.join(answers.hint("merge"), "file_path", "left")
-    error = F.when(F.col("found").isNull(), "missing")
-    return answered.select("folder_date", "vehicle_id", "body", error.alias("error"))
+    name = F.substring_index(F.substring_index("file_path", "/", -1), ".", 1)
+    named = files.withColumn("vehicle_id", name.try_cast("bigint"))
+    daily = named.where(F.col("file_path") == F.concat(F.concat_ws("/", "folder_date", "vehicle_id"), F.lit(suffix)))
+    answered = lookup(daily.drop("file_path"), listed_vehicles(roster), ["vehicle_id"], "left_semi")
+    missing = roster_days(roster, files, "folder_date").join(daily, ["folder_date", "vehicle_id"], "left_anti")
+    return answered.unionByName(missing.withColumn("error", F.lit("missing")), allowMissingColumns=True)

@@ -1,5 +1,7 @@
 """Pings as the feed writes them: JSON objects whose keys are the ping fields in upper case."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,14 @@ FEED_KEYS = {name.upper(): kind for name, kind in schemas.PING.items()}
 READ, UNREADABLE, NOT_JSON = "read", "unreadable", "not_json"
 
 
-def ping_columns(struct: str) -> list[Column]:
-    """The ten ping fields, from a struct column that was parsed with :data:`FEED_KEYS`."""
-    return [F.col(f"{struct}.{name.upper()}").alias(name) for name in schemas.PING]
+def ping_in(text: Column, fields: Iterable[str] = schemas.PING) -> Column:
+    """A column of its own with the given fields of a text, under their feed keys; null unless it is one object."""
+    return computed_once(json_text.single_object(text, {name.upper(): schemas.PING[name] for name in fields}))
 
 
-def ping_in(text: Column) -> Column:
-    """A column of its own with the struct of :data:`FEED_KEYS` in a text; null unless that is one JSON object."""
-    return computed_once(json_text.single_object(text, FEED_KEYS))
+def ping_columns(struct: str, fields: Iterable[str] = schemas.PING) -> list[Column]:
+    """Ping fields under their own names, from a struct column that has them under their feed keys."""
+    return [F.expr(f"{struct}.{name.upper()} AS {name}") for name in fields]
 
 
 def parse_files(files: DataFrame, as_text: bool = False) -> DataFrame:

@@ -2,9 +2,14 @@
 
 Each monitor is a streaming query whose changed rows are written to a table of its own, where they can be read at
 any time. There is no watermark: units upload days late, and every message must count, exactly once.
+
+Spark does not split a skewed join inside a stateful stream, and the default vehicle number is very frequent. So
+pings are aggregated first, and the roster is applied to the aggregates.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleettrail.functions import times
 from fleettrail.jobs.warehouse import Warehouse
 from fleettrail.operators import motion, validation
-from fleettrail.operators.spreading import earliest, lookup
+from fleettrail.operators.spreading import earliest, flag_present, lookup
 from fleettrail.schemas import MESSAGE_KEY, NO_TRIP
 from fleettrail.session import cached
 from fleettrail.sinks.tables import Table
@@ -46,6 +51,7 @@ class Monitors:
 
     warehouse: Warehouse
     every: str | None = None
+    limits: validation.PingLimits = validation.DEFAULT_LIMITS
 
     def dead_letters(self, ping_stream: DataFrame, stop_stream: DataFrame) -> Monitor:
         """The undecodable messages of both topics, each once."""
@@ -78,56 +84,80 @@ class Monitors:
             F.col("gps_longitude").alias("longitude"),
             F.col("gps_latitude").alias("latitude"),
         )
-        valid = _once_each(validation.valid_pings(_pings(ping_stream), roster))
+        valid = _once_each(validation.valid_pings(_pings(ping_stream), None, self.limits))
         newest = valid.groupBy("vehicle_id").agg(F.max(position).alias("newest"), F.count("*").alias("pings"))
         positions = newest.select("vehicle_id", "newest.*", "pings").drop("message_id")
-        return self._keep("vehicle_positions", positions, ("vehicle_id",))
+        return self._keep("vehicle_positions", positions, ("vehicle_id",), partial(_listed_only, roster))
 
     def reject_rates(
         self, ping_stream: DataFrame, roster: DataFrame, length: str = "60 minutes", slide: str = "15 minutes"
     ) -> Monitor:
         """Each vehicle's share of rejected pings in sliding windows of publishing time."""
-        checked = _once_each(validation.check_pings(_pings(ping_stream).where("vehicle_id IS NOT NULL"), roster))
-        counts = checked.groupBy("vehicle_id", F.window("published_at", length, slide)).agg(
-            F.count("*").alias("pings"), F.count("reject_reason").alias("rejected")
-        )
-        rates = counts.selectExpr(
-            "vehicle_id", "window.start AS window_start", "pings", "rejected", "rejected / pings AS reject_rate"
+        checked = validation.check_pings(_pings(ping_stream).where("vehicle_id IS NOT NULL"), None, self.limits)
+        counts = (
+            _once_each(checked)
+            .groupBy("vehicle_id", F.window("published_at", length, slide))
+            .agg(F.count("*").alias("pings"), F.count("reject_reason").alias("faulty"))
         )
-        return self._keep("reject_rates", rates, ("vehicle_id", "window_start"))
+
+        def rates(changed: DataFrame) -> DataFrame:
+            marked = flag_present(changed, validation.listed_vehicles(roster), ["vehicle_id"], "listed")
+            rejected = marked.selectExpr(
+                "vehicle_id", "window.start AS window_start", "pings", "if(listed, faulty, pings) AS rejected"
+            )
+            return rejected.withColumn("reject_rate", F.col("rejected") / F.col("pings"))
+
+        return self._keep("reject_rates", counts, ("vehicle_id", "window_start"), rates)
 
     def vehicle_activity(self, ping_stream: DataFrame, roster: DataFrame) -> Monitor:
         """When each vehicle was heard on each trip, in slots as long as the session gap. See :func:`sessions`."""
         key = ("vehicle_id", "slot", "event_no_trip")
-        timed = _once_each(validation.valid_pings(_pings(ping_stream), roster)).withColumn("tstamp", motion.ping_time())
         slots = (
-            timed.withColumn("slot", times.period_no(F.col("tstamp"), SESSION_GAP_SECONDS))
+            _once_each(validation.valid_pings(_pings(ping_stream), None, self.limits))
+            .withColumn("tstamp", motion.ping_time())
+            .withColumn("slot", times.period_no(F.col("tstamp"), SESSION_GAP_SECONDS))
             .groupBy(*key)
             .agg(F.min("tstamp").alias("first_heard"), F.max("tstamp").alias("last_heard"), F.count("*").alias("pings"))
         )
-        return self._keep("vehicle_activity", slots, key)
+        return self._keep("vehicle_activity", slots, key, partial(_listed_only, roster))
 
     def first_pings(self, ping_stream: DataFrame, roster: DataFrame) -> Monitor:
         """The first published valid ping of each vehicle and second. The table itself remembers what has passed."""
         key = ("vehicle_id", "service_date", "act_time")
-        valid = validation.valid_pings(_pings(ping_stream), roster).select(
-            *key, *MESSAGE_KEY, "event_no_trip", "meters", "gps_longitude", "gps_latitude"
-        )
-        table = self.warehouse.table("first_pings", dict(valid.dtypes), "service_date", key)
+
+        def readings(pings: DataFrame) -> DataFrame:
+            valid = validation.valid_pings(pings, roster, self.limits)
+            return valid.select(*key, *MESSAGE_KEY, "event_no_trip", "meters", "gps_longitude", "gps_latitude")
+
+        stream = _pings(ping_stream)
+        table = self.warehouse.table("first_pings", dict(readings(stream).dtypes), "service_date", key)
 
         def write(batch: DataFrame, label: str) -> None:
-            with cached(earliest(batch, key, MESSAGE_KEY)) as candidates:
-                dates = [day.isoformat() for day in candidates.agg(F.collect_set("service_date")).first()[0]]
+            with cached(earliest(readings(batch), key, MESSAGE_KEY)) as candidates:
+                dates = candidates.selectExpr("collect_set(string(service_date))").first()[0]
                 rank = F.struct(*MESSAGE_KEY)
                 compared = lookup(candidates, table.read(dates).select(*key, rank.alias("passed")), key)
                 table.upsert(compared.where(F.col("passed").isNull() | (rank < F.col("passed"))), label)
 
-        return Monitor(runner.start(self.warehouse, "first_pings", valid, write, [table], self.every), table)
+        return Monitor(runner.start(self.warehouse, "first_pings", stream, write, [table], self.every), table)
+
+    def _keep(
+        self,
+        name: str,
+        stream: DataFrame,
+        key: tuple[str, ...] = (),
+        finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    ) -> Monitor:
+        """Keep a stream's rows, as ``finish`` leaves them, in a table: the latest of each key, or else all."""
+        table = self.warehouse.table(name, dict(finish(stream).dtypes), key=key)
+        save, mode = (table.upsert, "update") if key else (table.append, "append")
+
+        def write(batch: DataFrame, label: str) -> None:
+            # Spark commits the stream's state only as the batch is computed, and a replayed write is skipped.
+            with cached(batch) as changed:
+                changed.count()
+                save(finish(changed), label)
 
-    def _keep(self, name: str, stream: DataFrame, key: tuple[str, ...] = ()) -> Monitor:
-        """Keep a stream's rows in a table: the latest of each key if there is one, else all."""
-        table = self.warehouse.table(name, dict(stream.dtypes), key=key)
-        write, mode = (table.upsert, "update") if key else (table.append, "append")
         return Monitor(runner.start(self.warehouse, name, stream, write, [table], self.every, mode), table)
 
 
@@ -165,3 +195,7 @@ def _pings(stream: DataFrame) -> DataFrame:
 
 def _once_each(pings: DataFrame) -> DataFrame:
     return pings.dropDuplicates(list(MESSAGE_KEY))
+
+
+def _listed_only(roster: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup(rows, validation.listed_vehicles(roster), ["vehicle_id"], "left_semi")

@@ -9,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from fleettrail import plans
 from fleettrail.jobs import loading
+from fleettrail.sinks.tables import Table
 from fleettrail.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from fleettrail.streaming import runner, subscribers
+from fleettrail.streaming.monitors import Monitors
 from fleettrail.streaming.speed_map import LiveSpeedMap
 from tests.support import assert_same_rows, at, by_sql, column, frame, ping_text, roster, stop_payload, stop_record
 
@@ -91,6 +93,18 @@ def test_a_batch_that_fails_midway_is_replayed_without_doubling(spark, warehouse
     assert warehouse.breadcrumb.labels() == written
 
 
+def test_a_monitor_that_fails_after_writing_keeps_its_state(spark, warehouse, topic, monkeypatch):
+    send(topic, {1: ping_text(20), 2: ping_text(10)})
+    with monkeypatch.context() as broken:
+        broken.setattr(Table, "compact", lambda *_, **__: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            Monitors(warehouse).vehicle_positions(topic.subscribe(), roster(spark)).result()
+
+    send(topic, {2: ping_text(10), 3: ping_text(15)})
+    positions = Monitors(warehouse).vehicle_positions(topic.subscribe(), roster(spark)).result()
+    assert positions.select("tstamp", "pings").collect() == [(at(20), 3)]
+
+
 def test_the_speed_map_takes_speeds_back_while_its_tables_are_compacted(spark, warehouse, topic, monkeypatch):
     monkeypatch.setattr(runner, "BATCHES_BETWEEN_COMPACTIONS", 2)
     speed_map = LiveSpeedMap(warehouse)

@@ -45,6 +45,10 @@ def test_compaction_rewrites_only_crowded_partitions(spark, table):
     assert column(table.read(), "text") == list("cdx")
     assert all("compact" in file for file in table.read([str(MONDAY)]).inputFiles())
     assert all("first" in file for file in table.read([str(TUESDAY)]).inputFiles())
+    assert [pattern.partition("batch=")[2] for pattern in table.replaced_files()] == [
+        f"00000001_append_first/day={MONDAY}/part-*",
+        f"00000002_upsert_revision/day={MONDAY}/part-*",
+    ]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, table):

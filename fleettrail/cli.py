@@ -2,6 +2,7 @@
 
 import argparse
 import datetime
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from urllib.parse import urlsplit
@@ -105,7 +106,10 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over a folder of Parquet tables."""
-    _deliver(plans.catalogue()[args.plan](spark, args.dataset), args.save)
+    plan = plans.catalogue()[args.plan]
+    if args.output and "output" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"{args.plan} writes no tables of its own; use --save to keep its result.")
+    _deliver(plan(spark, args.dataset, output=args.output) if args.output else plan(spark, args.dataset), args.save)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -155,6 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(run, "--save", epilog=f"plans:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     options.add_argument("plan", choices=plans.catalogue(), metavar="plan")
     options.add_argument("dataset", help="folder of <table>.parquet")
+    options.add_argument("--output", metavar="FOLDER", help="where the plan writes; scratch space by default")
     return parser
 
 

@@ -97,7 +97,7 @@ def _typed(item: Column, fields: Mapping[str, str]) -> Column:
 
 
 def _opens_with(text: Column, character: str) -> Column:
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith(character)
+    return F.btrim(text, F.lit(" \t\r\n")).startswith(character)
 
 
 def _as_array(text: Column, nan: str) -> Column:

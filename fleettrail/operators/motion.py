@@ -100,7 +100,7 @@ def gaps(valid: DataFrame, raw: DataFrame | None = None, longer_than_seconds: in
 def dead_spots(
     valid: DataFrame, raw: DataFrame | None = None, longer_than_seconds: int = 60, min_vehicles: int = 2
 ) -> DataFrame:
-    """The map cells in which several vehicles fell silent, with the share of all steps from there that were gaps."""
+    """The map cells in which a gap began. If several vehicles fell silent there, the place is to blame."""
     is_gap = F.col("delta_seconds") > longer_than_seconds
     return (
         _service_steps(valid, raw)
@@ -114,7 +114,8 @@ def dead_spots(
             F.count_distinct(F.when(is_gap, F.col("vehicle_id"))).alias("silent_vehicles"),
             F.avg(is_gap.cast("int")).alias("gap_share"),
         )
-        .where(F.col("silent_vehicles") >= min_vehicles)
+        .where("gaps > 0")
+        .withColumn("dead_spot", F.col("silent_vehicles") >= min_vehicles)
     )
 
 

@@ -8,6 +8,7 @@ from fleettrail.functions.geo import Area
 from fleettrail.jobs import loading
 from fleettrail.operators import motion, quality, trips, validation
 from fleettrail.operators.spreading import spread
+from fleettrail.operators.validation import DEFAULT_LIMITS, PingLimits
 from fleettrail.plans.workspace import open_warehouse
 from fleettrail.sources import messages, ping_json
 from fleettrail.sources.datasets import Dataset
@@ -22,9 +23,15 @@ def ping_file_scan(spark: SparkSession, folder: str, output: str | None = None)
     return ping_json.pings_in(warehouse.ping_files.read())
 
 
-def ping_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw ping with the first rule that it fails."""
-    return validation.check_pings(*_pings_and_roster(spark, folder)).drop("service_date")
+def ping_validate(
+    spark: SparkSession, folder: str, output: str | None = None, limits: PingLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Every raw ping with the first rule that it fails. Given ``output``, valid and rejected ones are saved apart."""
+    pings, roster = _pings_and_roster(spark, folder)
+    if output:
+        for name, part in zip(("valid", "rejected"), validation.split_pings(pings, roster, limits)):
+            part.write.parquet(f"{output}/{name}")
+    return validation.check_pings(pings, roster, limits).drop("service_date")
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +87,7 @@ def ping_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signal_dead_spots(spark: SparkSession, folder: str) -> DataFrame:
-    """The map cells in which several vehicles lost their signal, to tell bad places from bad units."""
+    """The map cells in which buses lost their signal, and how many did, to tell bad places from bad units."""
     return motion.dead_spots(*_valid_and_raw(spark, folder))
 
 

@@ -25,12 +25,28 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. They affect speed only, so any other session works too."""
-    builder = SparkSession.builder.appName("fleettrail").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("fleettrail").config(map={**RECOMMENDED_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Give the session some settings for the length of a block, and then restore what it had."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -82,8 +98,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the actions inside the block. Lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    """Keep rows for the actions inside the block. Lineage stays, so lost blocks are recomputed.
+
+    By default Spark would keep every shuffle partition, however empty, and each action would pay a task for it.
+    """
+    with settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,15 +1,19 @@
 """Starting streams whose micro-batches are written to warehouse tables."""
 
+import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleettrail.jobs.warehouse import Warehouse
+from fleettrail.session import is_local, settings
 from fleettrail.sinks.tables import Table
 
 BATCHES_BETWEEN_COMPACTIONS = 200
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start(
     warehouse: Warehouse,
@@ -37,4 +41,17 @@ def start(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()
+    with settings(stream.sparkSession, {_PARTITIONS: _state_partitions(stream.sparkSession)}):
+        return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()
+
+
+def streams_behind(labels: Sequence[str]) -> set[str]:
+    """The names of the streams that gave out any of these labels."""
+    return {found[1] for label in labels if (found := re.fullmatch(r"(.+)-[0-9a-f]{8}-[0-9]+", label))}
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """At most one per core, as each writes files in every batch, unless a cluster has been told how many to use."""
+    configured = int(spark.conf.get(_PARTITIONS))
+    is_deliberate = spark.conf.get(_PARTITIONS, None) is not None and not is_local(spark)
+    return configured if is_deliberate else min(configured, spark.sparkContext.defaultParallelism)

@@ -6,6 +6,9 @@ from fleettrail.jobs.warehouse import Warehouse
 from fleettrail.session import build_session
 from tests.awkward import awkward_tables, write_dataset
 
+# The tests run thousands of tiny jobs, which the JVM's optimizing compiler only slows down.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # The test data spans a change to daylight saving in this zone, which must not move any timestamp.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.driver.extraJavaOptions": "-Duser.timezone=America/Los_Angeles",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone=America/Los_Angeles {QUICK_START}",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }

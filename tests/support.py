@@ -3,7 +3,6 @@
 import datetime
 import json
 import math
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -97,21 +96,6 @@ def by_sql(folder, name):
         return connection.sql(sql.statement(name)).to_arrow_table()
 
 
-@contextmanager
-def settings(spark, values):
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def assert_same_rows(actual, expected):
     """Equal columns and, in any order, equal rows. Floats may differ by what another order of summing causes."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))

@@ -2,7 +2,8 @@ import pytest
 
 from fleettrail.operators import motion, trips, validation
 from fleettrail.operators.ordering import MAX_GROUP_ROWS_SETTING
-from tests.support import column, frame, ping, roster, settings
+from fleettrail.session import settings
+from tests.support import column, frame, ping, roster
 
 # Pings as (seconds, metres), and the speeds that they get.
 TRIPS = {

@@ -10,7 +10,8 @@ from fleettrail import plans
 from fleettrail.operators import ordering
 from fleettrail.operators.ordering import MAX_GROUP_ROWS_SETTING, Ordering
 from fleettrail.operators.spreading import lookup
-from tests.support import assert_same_rows, frame, settings
+from fleettrail.session import settings
+from tests.support import assert_same_rows, frame
 
 COLUMNS = {"key": "bigint", "time": "bigint", "tie": "double", "value": "bigint"}
 

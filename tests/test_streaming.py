@@ -117,6 +117,16 @@ def test_the_speed_map_takes_speeds_back_while_its_tables_are_compacted(spark, w
     assert speed_map.table.labels()[-1].startswith("compact")
 
 
+def test_one_subscriber_can_keep_trips_and_map_but_a_second_is_refused(spark, warehouse, topic):
+    speed_map = LiveSpeedMap(warehouse)
+    send(topic, {1: ping_text(0, 0), 2: ping_text(10, 30)})
+    query = subscribers.subscribe_to_pings(warehouse, topic.subscribe(), roster(spark), after_load=speed_map.apply)
+    query.awaitTermination()
+    assert (column(speed_map.read(), "mean_speed"), column(warehouse.trips(), "trip_id")) == ([3.0], [1001])
+    with pytest.raises(StreamingQueryException, match="already takes its pings"):
+        speed_map.follow(topic.subscribe(), roster(spark)).awaitTermination()
+
+
 def test_both_subscribers_can_run_at_once_on_one_trip_table(spark, warehouse, topic, tmp_path):
     stop_topic = FolderTopic(spark, str(tmp_path / "stops"), max_batch_bytes=1)
     for trip in (1, 2):

@@ -7,7 +7,8 @@ import pytest
 
 from fleettrail.operators.ordering import MAX_GROUP_ROWS_SETTING
 from fleettrail.plans import service
-from tests.support import by_sql, settings
+from fleettrail.session import settings
+from tests.support import by_sql
 
 CASES = pytest.mark.parametrize(
     ("data", "max_group_rows"), [("medium_data", 9999), ("awkward_data", 9999), ("awkward_data", 7)]

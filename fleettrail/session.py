@@ -12,7 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch of the ping subscriber generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The stream monitors remember every message id, which must not live on the heap.
@@ -91,9 +90,14 @@ def input_file_count(rows: DataFrame) -> int:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, in the shared folder so that they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once and cut their lineage, as a table in the shared folder, where they outlive any executor.
+
+    Unlike ``DataFrame.checkpoint``, this tells the planner their true size. Its estimates would otherwise be
+    multiplied by every join of an iteration, until planning took longer than the work.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'checkpoint')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

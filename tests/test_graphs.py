@@ -23,6 +23,12 @@ def test_cells_touch_by_corners_and_across_many_sheets(spark):
     assert sorted(map(tuple, zones.touching_groups(cells).collect())) == expected
 
 
+def test_a_zone_may_wind_through_the_whole_service_area(spark):
+    grid = spark.range(800 * 500).selectExpr("id % 800 AS cell_x", "id DIV 800 AS cell_y")
+    winding = grid.where("cell_y % 2 = 0 OR cell_x = if(cell_y % 4 = 1, 799, 0)")
+    assert zones.touching_groups(winding).groupBy("zone_x", "zone_y").count().collect() == [(0, 0, 200_250)]
+
+
 def test_paths_may_be_long_and_prefer_fewer_links_on_a_tie(spark):
     chain = [(stop, stop + 1, 10) for stop in range(20)]
     others = [(0, 2, 20), (0, 14, 141), (5, 0, 1)]

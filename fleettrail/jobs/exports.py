@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fleettrail import schemas
 from fleettrail.functions import geojson
 from fleettrail.functions.numbers import all_finite
-from fleettrail.operators.ordering import Ordering, position
-from fleettrail.operators.points import TRACK_ORDER
+from fleettrail.operators.ordering import Ordering, in_order
+from fleettrail.operators.points import TRACK_ORDER, numbered_once
 from fleettrail.operators.spreading import spread
 from fleettrail.session import checkpoint
 from fleettrail.sources.result_dumps import dump_points
@@ -36,17 +36,17 @@ def export_trips(breadcrumbs: DataFrame, path: str, max_features: int = 5_000_00
     A document is a single value, which Spark limits to 2 GB. A trip with more than ``max_features`` points
     therefore goes on in further documents, numbered by ``part``.
     """
-    rows = breadcrumbs.select(*schemas.BREADCRUMB).where((F.col("trip_id") > 0) & all_finite(*_POINT))
-    ordering = Ordering.measure(rows, ["trip_id"], TRACK_ORDER, sizes_from=breadcrumbs.where("trip_id > 0"))
-    parts = (
-        ordering.annotate(ordering.colocate(rows).distinct(), seq=position())
-        .groupBy("trip_id", F.expr(f"(seq - 1) DIV {max_features} + 1 AS part"))
-        .agg(
+
+    def gather(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        per_part = numbered_once(rows, ordering).groupBy("trip_id", F.expr(f"(seq - 1) DIV {max_features} + 1 AS part"))
+        return per_part.agg(
             F.sort_array(F.collect_list(F.struct(*TRACK_ORDER))).alias("points"),
             F.count("*").alias("feature_count"),
             F.array(F.min("longitude"), F.min("latitude"), F.max("longitude"), F.max("latitude")).alias("bbox"),
         )
-    )
+
+    real = breadcrumbs.select(*schemas.BREADCRUMB).where("trip_id > 0")
+    parts = in_order(real.where(all_finite(*_POINT)), ["trip_id"], TRACK_ORDER, gather, sizes_from=real)
     sharded = parts.withColumn("shard", _shard(F.col("trip_id"))).hint("rebalance", "shard")
     documents = sharded.sortWithinPartitions("shard", "trip_id").withColumns(
         {"geojson": geojson.feature_collection(F.col("points")), "speeds": F.col("points.speed")}

@@ -10,7 +10,8 @@ from fleettrail.functions.speeds import TOP_SPEED
 from fleettrail.models.effects import GroupEffects
 from fleettrail.operators import calls
 from fleettrail.operators.cells import cell_points
-from fleettrail.operators.ordering import position, sum_before
+from fleettrail.operators.motion import TRIP_DAY
+from fleettrail.operators.ordering import Ordering, in_order, position, sum_before
 from fleettrail.session import checkpoint
 
 _BLOCK_CELLS = 3
@@ -40,8 +41,7 @@ def forecast_hops(stop_events: DataFrame, first_day: datetime.date) -> DataFrame
     On a log scale, where delays are factors, the prediction adds up the effects of the time of the week and of the
     stretch of road, and then how much slower than predicted this trip's earlier hops were.
     """
-    ordered, ordering = calls.ordered_calls(stop_events)
-    hops = checkpoint(calls.hops(ordered).drop("next", "arrival", "reports")).withColumns(
+    hops = checkpoint(calls.hops(calls.ordered_calls(stop_events)).drop("next", "arrival", "reports")).withColumns(
         {
             "weekend": _is_weekend("service_date"),
             "hour": F.expr("arrive_time DIV 3600"),
@@ -55,11 +55,15 @@ def forecast_hops(stop_events: DataFrame, first_day: datetime.date) -> DataFrame
     model = GroupEffects.fit(hops.where(learning), "log_seconds", groupings)
 
     later = model.estimate(hops.where(~learning)).withColumn("surprise", F.expr("log_seconds - estimate"))
-    paced = ordering.annotate(later, hop_no=position(), surprises=sum_before(F.col("surprise")))
+    paced = in_order(later, TRIP_DAY, ["seq"], _with_pace, sizes_from=hops.where(~learning))
     predicted = f"exp(estimate + surprises / (hop_no - 1 + {_IMAGINED_USUAL_HOPS})) AS predicted_seconds"
     hop = ("service_date", "trip_id", "seq", "from_stop", "to_stop")
     return paced.selectExpr(*hop, "seconds AS actual_seconds", predicted)
 
 
+def _with_pace(hops: DataFrame, ordering: Ordering) -> DataFrame:
+    return ordering.annotate(hops, hop_no=position(), surprises=sum_before(F.col("surprise")))
+
+
 def _is_weekend(day: str) -> Column:
     return F.weekday(day) >= 5

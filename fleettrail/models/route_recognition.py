@@ -5,9 +5,8 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.functions import geo
 from fleettrail.functions.geo import CELL
-from fleettrail.operators.points import ordered_points
+from fleettrail.operators.cells import cell_points
 from fleettrail.operators.spreading import earliest, lookup
 from fleettrail.schemas import UNKNOWN_ROUTE
 from fleettrail.session import checkpoint
@@ -24,8 +23,9 @@ def recognise_routes(
     The model is a nearest-centroid classifier. A route's profile says how many of its earlier trips visited each
     cell, and a trip gets the route whose profile has the greatest cosine with its own set of cells.
     """
-    points, _ = ordered_points(breadcrumbs)
-    seen = points.groupBy("trip_id").agg(F.count("*").alias("points"), F.min("tstamp").cast("date").alias("began"))
+    per_visit = cell_points(breadcrumbs).groupBy("trip_id", *CELL)
+    visits = checkpoint(per_visit.agg(F.count("*").alias("points"), F.min("tstamp").cast("date").alias("began")))
+    seen = visits.groupBy("trip_id").agg(F.sum("points").alias("points"), F.min("began").alias("began"))
     role = (
         F.when(F.col("route_id") == UNKNOWN_ROUTE, "placeholder")
         .when(F.col("began") < first_day, "learning")
@@ -33,8 +33,7 @@ def recognise_routes(
     )
     eligible = seen.where(F.col("points") >= min_points).join(trips.where("route_id IS NOT NULL"), "trip_id")
     roles = checkpoint(eligible.select("trip_id", role.alias("trip_role"), "route_id"))
-    visits = points.withColumns(geo.cell_columns()).select("trip_id", *CELL).distinct()
-    visits = checkpoint(lookup(visits, roles, ["trip_id"], "inner"))
+    visits = lookup(visits, roles, ["trip_id"], "inner")
 
     learning = F.col("trip_role") == "learning"
     votes = lookup(visits.where(~learning).select("trip_id", *CELL), _profiles(visits.where(learning)), CELL, "inner")

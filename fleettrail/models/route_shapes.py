@@ -13,7 +13,7 @@ from fleettrail import schemas
 from fleettrail.functions import geo
 from fleettrail.operators.cells import speed_sums
 from fleettrail.operators.despike import despike
-from fleettrail.operators.ordering import Ordering, max_group_rows, previous, running_sum
+from fleettrail.operators.ordering import Ordering, in_order, max_group_rows, previous, running_sum
 from fleettrail.operators.points import clean_points, on_known_routes
 from fleettrail.operators.spreading import lookup
 from fleettrail.session import checkpoint
@@ -108,11 +108,14 @@ def _on_lines(rows: DataFrame, trips: DataFrame) -> DataFrame:
 
 def _steps(breadcrumbs: DataFrame, trips: DataFrame) -> DataFrame:
     """Each point that is no GPS jump, with the point ``before`` it, that ``step`` and the distance ``driven``."""
+
+    def measure(points: DataFrame, ordering: Ordering) -> DataFrame:
+        linked = ordering.annotate(points.select("trip_id", "seq", "x", "y"), before=previous("x", "y"))
+        stepped = linked.withColumn("step", F.expr("coalesce(hypot(x - before.x, y - before.y), 0)"))
+        return ordering.annotate(stepped, driven=running_sum(F.col("step")))
+
     sound = despike(_on_lines(breadcrumbs, trips)).where("accepted").withColumns(geo.plane_columns())
-    ordering = Ordering.measure(sound, ["trip_id"], ["seq"], sizes_from=breadcrumbs.where("trip_id > 0"))
-    linked = ordering.annotate(sound.select("trip_id", "seq", "x", "y"), before=previous("x", "y"))
-    stepped = linked.withColumn("step", F.expr("coalesce(hypot(x - before.x, y - before.y), 0)"))
-    return ordering.annotate(stepped, driven=running_sum(F.col("step")))
+    return in_order(sound, ["trip_id"], ["seq"], measure, sizes_from=breadcrumbs.where("trip_id > 0"))
 
 
 def _project(points: pa.Table, vertices: pa.Table) -> pa.Table:

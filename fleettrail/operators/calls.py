@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleettrail.functions import codes, speeds, times
 from fleettrail.operators import graphs, quantiles, trips
 from fleettrail.operators.motion import TRIP_DAY
-from fleettrail.operators.ordering import Ordering, following, position
+from fleettrail.operators.ordering import Ordering, following, in_order, position
 from fleettrail.operators.spreading import lookup
 from fleettrail.session import checkpoint
 
@@ -23,19 +23,20 @@ def reported_calls(stop_events: DataFrame) -> DataFrame:
     )
 
 
-def ordered_calls(stop_events: DataFrame) -> tuple[DataFrame, Ordering]:
-    """Each call once, with ``reports``, ``arrival``, ``seq`` and the ``next`` call; and the ordering of calls."""
-    reported = reported_calls(stop_events)
-    ordering = Ordering.measure(reported, TRIP_DAY, _CALL_ORDER)
-    distinct = ordering.colocate(reported).groupBy(*TRIP_DAY, *_CALL_ORDER).agg(F.count("*").alias("reports"))
-    numbered = ordering.annotate(distinct, seq=position(), next=following(*_CALL_ORDER))
-    return numbered.withColumn("arrival", times.timestamp_at(F.col("service_date"), F.col("arrive_time"))), ordering
+def ordered_calls(stop_events: DataFrame) -> DataFrame:
+    """Each call once, with its ``reports``, ``arrival`` and ``seq``, and the ``next`` call."""
+
+    def link(reported: DataFrame, ordering: Ordering) -> DataFrame:
+        distinct = reported.groupBy(*reported.columns).agg(F.count("*").alias("reports"))
+        return ordering.annotate(distinct, seq=position(), next=following(*_CALL_ORDER))
+
+    calls = in_order(reported_calls(stop_events), TRIP_DAY, _CALL_ORDER, link)
+    return calls.withColumn("arrival", times.timestamp_at(F.col("service_date"), F.col("arrive_time")))
 
 
 def arrivals(stop_events: DataFrame) -> DataFrame:
     """Each call with its arrival timestamp, its place in its trip and the number of reports behind it."""
-    calls, _ = ordered_calls(stop_events)
-    return calls.select("service_date", "trip_id", "seq", "location_id", "arrival", "reports")
+    return ordered_calls(stop_events).select("service_date", "trip_id", "seq", "location_id", "arrival", "reports")
 
 
 def hops(calls: DataFrame) -> DataFrame:
@@ -81,8 +82,7 @@ def segment_speeds(stop_events: DataFrame, facts: DataFrame) -> DataFrame:
     Hops and facts are merged on one timeline per trip and day, where each fact belongs to the hop that began last
     before it. A timeline holds at most one hop and one fact per second of the service day, which bounds the window.
     """
-    calls, _ = ordered_calls(stop_events)
-    departures = hops(calls).selectExpr(
+    departures = hops(ordered_calls(stop_events)).selectExpr(
         *TRIP_DAY, "arrive_time AS second", "struct(from_stop, to_stop, seconds, next.arrive_time AS until) AS hop"
     )
     second = times.whole_seconds_between(F.col("service_date").cast("timestamp_ntz"), F.col("tstamp"))
@@ -137,8 +137,7 @@ def headways(stop_events: DataFrame, bunched_under_seconds: int = 120) -> DataFr
 
 def reach_times(stop_events: DataFrame, max_seconds: int = 1200) -> DataFrame:
     """The stops within ``max_seconds`` of riding from the busiest stop, by the median time of each link."""
-    calls, _ = ordered_calls(stop_events)
-    calls = checkpoint(calls.select(*_CALL_ORDER, "next"))
+    calls = checkpoint(ordered_calls(stop_events).select(*_CALL_ORDER, "next"))
     busiest = calls.groupBy("location_id").count().orderBy(F.desc("count"), "location_id").limit(1)
     medians = quantiles.lower_median(hops(calls), ["from_stop", "to_stop"], "seconds")
     links = medians.selectExpr("from_stop AS source", "to_stop AS target", "median AS cost")

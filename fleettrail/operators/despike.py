@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from fleettrail.functions.geo import EARTH_RADIUS_METERS
 from fleettrail.functions.speeds import TOP_SPEED
 from fleettrail.operators.kernels import Kernel, map_groups
-from fleettrail.operators.ordering import max_group_rows, position, total
-from fleettrail.operators.points import ordered_points
+from fleettrail.operators.ordering import Ordering, max_group_rows, position, total
+from fleettrail.operators.points import along_tracks
 from fleettrail.operators.spreading import earliest
 from fleettrail.session import checkpoint
 
@@ -31,8 +31,11 @@ _TESTED = (
 def despike(breadcrumbs: DataFrame, slack_meters: float = 50.0, top_speed: float = TOP_SPEED) -> DataFrame:
     """Every clean point, ``accepted`` if a bus can have reached it from the point ``anchor_seq``."""
     kernel = partial(_test_chains, slack_meters=slack_meters, top_speed=top_speed)
-    points, ordering = ordered_points(breadcrumbs)
-    block_rows = max_group_rows(breadcrumbs.sparkSession)
+    return along_tracks(breadcrumbs, partial(_test_trips, kernel=kernel))
+
+
+def _test_trips(points: DataFrame, ordering: Ordering, kernel: Kernel) -> DataFrame:
+    block_rows = max_group_rows(points.sparkSession)
     numbered = ordering.annotate(points, seq=position(), size=total(F.lit(1)))
     numbered = numbered.withColumn("block", F.expr(f"(seq - 1) DIV {block_rows}"))
     if not ordering.is_sliced:

@@ -4,13 +4,15 @@ Trips are sized before they are ordered. Where a function takes ``raw``, the pin
 it sizes them from that frame's trip column alone, so that nothing is validated twice.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail import schemas
 from fleettrail.functions import geo, times
 from fleettrail.functions.speeds import TOP_SPEED
-from fleettrail.operators.ordering import Ordering, following, max_group_rows, previous, running_sum
+from fleettrail.operators.ordering import Analysis, Ordering, following, in_order, max_group_rows, previous, running_sum
 
 TRIP_DAY = ("trip_id", "service_date")
 """Speeds are worked out within one trip on one service date, as trip ids are used again on other dates."""
@@ -51,13 +53,12 @@ def ping_speeds(valid: DataFrame, raw: DataFrame | None = None) -> DataFrame:
 
     A trip's first ping takes the speed of the second. A ping in the same second as the one before has none.
     """
-    steps, ordering = _steps(valid, raw)
     copy_no = F.col("copy_no")
 
     def unless_repeat(name: str, for_repeat: int | None) -> Column:
         return F.when(copy_no == 1, F.col(name)).otherwise(for_repeat).alias(name)
 
-    return _one_row_per_copy(steps, ordering).select(
+    return _in_trip_order(valid, raw, _steps_with_copies).select(
         "service_date",
         "trip_id",
         (F.col("pings_so_far") - F.col("copies") + copy_no).alias("seq"),
@@ -155,16 +156,19 @@ def one_ping_per_second(valid: DataFrame) -> DataFrame:
 
 
 def _service_steps(valid: DataFrame, raw: DataFrame | None, keep_infinite: bool = False) -> DataFrame:
-    steps, _ = _steps(on_a_trip(valid), None if raw is None else on_a_trip(raw), keep_infinite)
-    return steps
+    raw = None if raw is None else on_a_trip(raw)
+    return _in_trip_order(on_a_trip(valid), raw, partial(_steps, keep_infinite=keep_infinite))
 
 
-def _steps(valid: DataFrame, raw: DataFrame | None, keep_infinite: bool = False) -> tuple[DataFrame, Ordering]:
-    """Each distinct ping with its number of ``copies``, the ping ``before`` it, and the step from there."""
+def _in_trip_order(valid: DataFrame, raw: DataFrame | None, analyse: Analysis) -> DataFrame:
     pings = valid.withColumnsRenamed(_RENAMES).select(*TRIP_DAY, *_PING_ORDER)
     trip_ids = None if raw is None else raw.selectExpr("event_no_trip AS trip_id").where("trip_id <> 0")
-    ordering = Ordering.measure(pings, TRIP_DAY, _PING_ORDER, sizes_from=trip_ids)
-    distinct = ordering.colocate(pings).groupBy(*TRIP_DAY, *_PING_ORDER).agg(F.count("*").alias("copies"))
+    return in_order(pings, TRIP_DAY, _PING_ORDER, analyse, sizes_from=trip_ids)
+
+
+def _steps(pings: DataFrame, ordering: Ordering, keep_infinite: bool = False) -> DataFrame:
+    """Each distinct ping with its number of ``copies``, the ping ``before`` it, and the step from there."""
+    distinct = pings.groupBy(*pings.columns).agg(F.count("*").alias("copies"))
     linked = ordering.annotate(
         distinct,
         before=previous("act_time", "meters", "longitude", "latitude", "vehicle_id"),
@@ -177,7 +181,7 @@ def _steps(valid: DataFrame, raw: DataFrame | None, keep_infinite: bool = False)
     # The second ping of a trip that starts with copies is a copy, and has no speed to lend to the first.
     speed = F.when(F.col("before").isNotNull(), speed_in).when(F.col("copies") == 1, speed_out)
     columns = {"tstamp": ping_time(), "delta_meters": meters, "delta_seconds": seconds, "speed": speed}
-    return linked.withColumns(columns), ordering
+    return linked.withColumns(columns)
 
 
 def _speed(meters: Column, seconds: Column, keep_infinite: bool) -> Column:
@@ -185,13 +189,14 @@ def _speed(meters: Column, seconds: Column, keep_infinite: bool) -> Column:
     return F.coalesce(speed, F.when(meters != 0, meters * float("inf"))) if keep_infinite else speed
 
 
-def _one_row_per_copy(steps: DataFrame, ordering: Ordering) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered by ``copy_no``. A huge heap is dealt out in blocks first."""
+def _steps_with_copies(pings: DataFrame, ordering: Ordering) -> DataFrame:
+    """Each step ``copies`` times, numbered by ``copy_no``. A huge heap is dealt out in blocks first."""
+    steps = _steps(pings, ordering)
     if not ordering.is_sliced:
         return steps.withColumn("copy_no", F.expr("explode(sequence(1L, copies))"))
     block = max_group_rows(steps.sparkSession)
     blocks = steps.withColumn("first_copy", F.expr(f"explode(sequence(1L, copies, {block}L))"))
     tasks = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartition(tasks, *TRIP_DAY, "pings_so_far", "first_copy").withColumn(
-        "copy_no", F.expr(f"explode(sequence(first_copy, least(first_copy + {block - 1}, copies)))")
-    )
+    dealt = blocks.repartition(tasks, *TRIP_DAY, "pings_so_far", "first_copy")
+    copy_no = F.expr(f"explode(sequence(first_copy, least(first_copy + {block - 1}, copies)))")
+    return dealt.withColumn("copy_no", copy_no).drop("first_copy")

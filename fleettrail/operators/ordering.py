@@ -1,11 +1,11 @@
 """Window functions that stay exact and parallel when one key holds a large share of the rows.
 
 A window puts all rows of a key into one task. That suits a trip of a hundred pings, but not the trip id that a
-whole depot reports by default. An :class:`Ordering` therefore counts the keys first:
+whole depot reports by default. :func:`in_order` therefore counts the keys first, and treats them in two ways:
 
-* If each fits in a task, it is a plain window, and one shuffle serves everything that is done per key.
-* If not, the rows of the heavy keys are cut into slices of about equal size, at sampled points of the sort order.
-  The window runs inside each slice, and a small table carries counts, sums and neighbours over the cuts.
+* Keys that fit in a task get a plain window, and one shuffle serves everything that is done per key.
+* Heavy keys are cut into slices of about equal size, at sampled points of the sort order. The window runs inside
+  each slice, and a small table carries counts, sums and neighbours over the cuts.
 """
 
 from collections.abc import Callable, Sequence
@@ -107,53 +107,28 @@ def max_before(value: Column) -> WindowValue:
 
 @dataclass(frozen=True, eq=False)
 class Ordering:
-    """The rows of each key in ascending order. Keys must not be null."""
+    """Computes window values over the rows of each key, in ascending order. :func:`in_order` hands these out."""
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    heavy: Column | None = None
-    """Holds for the rows of keys that are too large for one task. None if there are no such keys."""
+    keys: Sequence[str]
+    order: Sequence[str]
     cuts: Column | None = None
-    """A constant, sorted array of the sort keys at which slices begin."""
+    """A constant, sorted array of the sort keys at which slices begin. Any cuts give the same, exact result."""
     cut_count: int = 0
 
-    @classmethod
-    def measure(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes_from: DataFrame | None = None
-    ) -> "Ordering":
-        """Count the rows of each key, and choose cuts if one has too many. This runs a small Spark job.
-
-        ``sizes_from`` may name a frame that is cheaper to count, with at least the first key column and at least
-        as many rows for every key. The cuts only balance the work: :meth:`annotate` is exact for any rows.
-        """
-        whole, spark = cls(tuple(keys), tuple(order)), rows.sparkSession
-        counted = rows if sizes_from is None else sizes_from
-        sizes = counted.groupBy(keys[0], *(key for key in keys[1:] if key in counted.columns)).count()
-        oversized = sizes.where(F.col("count") > max_group_rows(spark))
-        listed = oversized.take(_MAX_LISTED_KEYS + 1)
-        if not listed:
-            return whole
-        if len(listed) <= _MAX_LISTED_KEYS:
-            heavy, heavy_rows = F.col(keys[0]).isin({key[0] for key in listed}), sum(key["count"] for key in listed)
-        else:
-            heavy, heavy_rows = F.lit(True), counted.count()
-
-        wanted = min(_SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-        sort_keys = rows.where(heavy).select(whole._sort_key().alias("cut"))
-        sample = sort_keys.where(F.xxhash64("cut") % (heavy_rows // wanted + 1) == 0).distinct().limit(2 * _MAX_SLICES)
+    @property
+    def is_sliced(self) -> bool:
+        """Whether keys may be too large for one task."""
+        return self.cuts is not None
+
+    def sliced_for(self, rows: DataFrame, row_count: int) -> "Ordering":
+        """This ordering with cuts that divide some rows evenly, given about how many they are."""
+        wanted = min(_SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+        sort_keys = rows.select(self._sort_key().alias("cut"))
+        sample = sort_keys.where(F.xxhash64("cut") % (row_count // wanted + 1) == 0).distinct().limit(2 * _MAX_SLICES)
         # As JSON the cuts enter later plans as one constant, not as thousands of expressions.
         as_json, count = sample.agg(F.to_json(F.collect_list("cut")), F.count("*")).first()
         cuts = F.from_json(F.lit(as_json), f"array<{sort_keys.schema['cut'].dataType.simpleString()}>")
-        return cls(whole.keys, whole.order, heavy, F.sort_array(cuts), count)
-
-    @property
-    def is_sliced(self) -> bool:
-        """Whether some key is too large for one task."""
-        return self.heavy is not None
-
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by key if that is safe, so that a distinct or an aggregate shares the window's shuffle."""
-        return rows if self.is_sliced else rows.repartition(*self.keys)
+        return Ordering(self.keys, self.order, F.sort_array(cuts), count)
 
     def annotate(self, rows: DataFrame, **values: WindowValue) -> DataFrame:
         """Add a column for each window value.
@@ -165,7 +140,7 @@ class Ordering:
             return rows.withColumns({name: value.within(window) for name, value in values.items()})
 
         piece = [*self.keys, _SLICE]
-        sliced = rows.withColumn(_SLICE, computed_once(F.when(self.heavy, self._slice_no()).otherwise(-1)))
+        sliced = rows.withColumn(_SLICE, computed_once(self._slice_no()))
         inside = Window.partitionBy(*piece).orderBy(*self.order)
         local = sliced.withColumns({name: value.within(inside) for name, value in values.items()})
         # A slice shares at most its first and its last key with other slices, which bounds the broadcast.
@@ -178,7 +153,7 @@ class Ordering:
         key = F.struct(*self.keys)
         lower, upper = (F.get(self.cuts, F.col(_SLICE) - back).dropFields(*self.order) for back in (1, 0))
         summaries = (
-            sliced.where(self.heavy & ((key == lower) | (key == upper)))
+            sliced.where((key == lower) | (key == upper))
             .groupBy(*self.keys, _SLICE)
             .agg(*(value.summary(self._sort_key()).alias(name) for name, value in values.items()))
         )
@@ -199,6 +174,32 @@ class Ordering:
         return F.struct(*self.keys, *self.order)
 
 
+Analysis = Callable[[DataFrame, Ordering], DataFrame]
+"""Work that treats each key on its own, given all rows of some keys and the ordering to use on them."""
+
+
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], analyse: Analysis, sizes_from: DataFrame | None = None
+) -> DataFrame:
+    """Apply an analysis to the ordinary keys and to the heavy ones, and unite the results. Keys must not be null.
+
+    Counting the keys runs a small Spark job at once. ``sizes_from`` may name a frame that is cheaper to count,
+    with at least the first key column and at least as many rows for every key.
+    """
+    plain, counted = Ordering(keys, order), rows if sizes_from is None else sizes_from
+    sizes = counted.groupBy(keys[0], *(key for key in keys[1:] if key in counted.columns)).count()
+    oversized = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).take(_MAX_LISTED_KEYS + 1)
+    if not oversized:
+        return analyse(rows.repartition(*keys), plain)
+    if len(oversized) > _MAX_LISTED_KEYS:
+        return analyse(rows, plain.sliced_for(rows, counted.count()))
+
+    is_heavy = F.col(keys[0]).isin({key[0] for key in oversized})
+    heavy, ordinary = rows.where(is_heavy), rows.where(~is_heavy).repartition(*keys)
+    sliced = plain.sliced_for(heavy, sum(key["count"] for key in oversized))
+    return analyse(ordinary, plain).unionByName(analyse(heavy, sliced))
+
+
 def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 

@@ -10,7 +10,7 @@ from fleettrail import schemas
 from fleettrail.functions import speeds, times
 from fleettrail.functions.geo import Area
 from fleettrail.functions.numbers import all_finite
-from fleettrail.operators.ordering import Ordering, position
+from fleettrail.operators.ordering import Analysis, Ordering, in_order, position
 from fleettrail.operators.spreading import earliest, lookup
 
 TRACK_ORDER = ("tstamp", "longitude", "latitude", "speed")
@@ -40,11 +40,15 @@ def clean_points(breadcrumbs: DataFrame) -> DataFrame:
     return usable_rows(breadcrumbs).distinct()
 
 
-def ordered_points(breadcrumbs: DataFrame) -> tuple[DataFrame, Ordering]:
-    """The clean points, and the ordering that walks along each trip's track."""
-    usable = usable_rows(breadcrumbs)
-    ordering = Ordering.measure(usable, ["trip_id"], TRACK_ORDER, sizes_from=breadcrumbs.where("trip_id > 0"))
-    return ordering.colocate(usable).distinct(), ordering
+def along_tracks(breadcrumbs: DataFrame, analyse: Analysis) -> DataFrame:
+    """Apply an analysis to the clean points of each trip, in the order of its track."""
+    return in_order(
+        usable_rows(breadcrumbs),
+        ["trip_id"],
+        TRACK_ORDER,
+        lambda rows, ordering: analyse(rows.distinct(), ordering),
+        sizes_from=breadcrumbs.where("trip_id > 0"),
+    )
 
 
 def on_known_routes(rows: DataFrame, trips: DataFrame) -> DataFrame:
@@ -77,8 +81,12 @@ def select_points(breadcrumbs: DataFrame, trips: DataFrame, selection: Selection
 def tracks_of(breadcrumbs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The distinct rows with a finite speed of the ``chosen`` trips, numbered along each track by ``seq``."""
     rows = lookup(breadcrumbs.select(*schemas.BREADCRUMB).where(all_finite("speed")), chosen, ["trip_id"], "inner")
-    ordering = Ordering.measure(rows, ["trip_id"], TRACK_ORDER)
-    return ordering.annotate(ordering.colocate(rows).distinct(), seq=position())
+    return in_order(rows, ["trip_id"], TRACK_ORDER, numbered_once)
+
+
+def numbered_once(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """The analysis that drops repeated rows and numbers the rest by ``seq``."""
+    return ordering.annotate(rows.distinct(), seq=position())
 
 
 def best_recorded_trips(breadcrumbs: DataFrame, trips: DataFrame) -> DataFrame:

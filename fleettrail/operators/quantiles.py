@@ -1,7 +1,7 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here values are counted and
-then ranked by an :class:`Ordering`, so a large group is spread over the cluster.
+then ranked through :func:`in_order`, so a large group is spread over the cluster.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.operators.ordering import Ordering, running_sum, total
+from fleettrail.operators.ordering import Ordering, in_order, running_sum, total
 
 
 def percentiles(
@@ -26,22 +26,27 @@ def percentiles(
         below, above = _value_at(F.floor(place), value), _value_at(F.ceil(place), value)
         return below + (above - below) * F.max(place - F.floor(place))
 
-    ranked = _ranked_values(rows, keys, value, sizes_from)
-    return ranked.groupBy(*keys).agg(*(interpolated(fraction).alias(name) for name, fraction in fractions.items()))
+    picks = [interpolated(fraction).alias(name) for name, fraction in fractions.items()]
+    return _pick_by_rank(rows, keys, value, picks, sizes_from)
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, sizes_from: DataFrame | None = None) -> DataFrame:
     """Per key, its number of rows (``size``) and the middle value, or the lower of the two (``median``)."""
     middle = _value_at(F.floor((F.col("size") - 1) / 2), value)
-    ranked = _ranked_values(rows, keys, value, sizes_from)
-    return ranked.groupBy(*keys).agg(middle.alias("median"), F.max("size").alias("size"))
+    return _pick_by_rank(rows, keys, value, [middle.alias("median"), F.max("size").alias("size")], sizes_from)
 
 
-def _ranked_values(rows: DataFrame, keys: Sequence[str], value: str, sizes_from: DataFrame | None) -> DataFrame:
-    """Each distinct value of a key, with the number of rows up to it (``reach``) and in all (``size``)."""
-    ordering = Ordering.measure(rows, keys, [value], sizes_from)
-    counted = ordering.colocate(rows).groupBy(*keys, value).count()
-    return ordering.annotate(counted, reach=running_sum(F.col("count")), size=total(F.col("count")))
+def _pick_by_rank(
+    rows: DataFrame, keys: Sequence[str], value: str, picks: Sequence[Column], sizes_from: DataFrame | None
+) -> DataFrame:
+    """Aggregate each key's distinct values, given the number of rows up to each (``reach``) and in all (``size``)."""
+
+    def rank_and_pick(part: DataFrame, ordering: Ordering) -> DataFrame:
+        counted = part.groupBy(*keys, value).count()
+        ranked = ordering.annotate(counted, reach=running_sum(F.col("count")), size=total(F.col("count")))
+        return ranked.groupBy(*keys).agg(*picks)
+
+    return in_order(rows, keys, [value], rank_and_pick, sizes_from)
 
 
 def _value_at(place: Column, value: str) -> Column:

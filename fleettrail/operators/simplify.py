@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fleettrail.functions import geo
 from fleettrail.operators.kernels import map_groups
-from fleettrail.operators.ordering import max_group_rows, position, total
-from fleettrail.operators.points import ordered_points
+from fleettrail.operators.ordering import Ordering, max_group_rows, position
+from fleettrail.operators.points import along_tracks
 from fleettrail.schemas import ddl
 from fleettrail.session import checkpoint
 
@@ -24,19 +24,20 @@ _SPAN = ["trip_id", "first_seq", "last_seq"]
 
 def simplify(breadcrumbs: DataFrame, tolerance_meters: float = 25.0) -> DataFrame:
     """The points of each track that are needed to draw it within the tolerance, with their original ``seq``."""
-    kernel = partial(_keep_vertices, tolerance=tolerance_meters)
-    points, ordering = ordered_points(breadcrumbs)
-    numbered = ordering.annotate(points, seq=position(), size=total(F.lit(1))).withColumns(geo.plane_columns())
+    return along_tracks(breadcrumbs, partial(_simplify_trips, tolerance=tolerance_meters))
+
+
+def _simplify_trips(points: DataFrame, ordering: Ordering, tolerance: float) -> DataFrame:
+    kernel = partial(_keep_vertices, tolerance=tolerance)
+    numbered = ordering.annotate(points, seq=position()).withColumns(geo.plane_columns())
     columns = [*_VERTEX, "x", "y"]
     if not ordering.is_sliced:
         return map_groups(numbered.select(*columns), ["trip_id"], "seq", kernel, ddl(_VERTEX))
 
-    limit = max_group_rows(breadcrumbs.sparkSession)
+    limit = max_group_rows(points.sparkSession)
     numbered = checkpoint(numbered)
-    short, long = numbered.where(f"size <= {limit}"), numbered.where(f"size > {limit}")
-    pieces = _points_in(_split_spans(long, limit, tolerance_meters), long, limit)
+    pieces = _points_in(_split_spans(numbered, limit, tolerance), numbered, limit)
     spans = pieces.selectExpr(*columns, "a.seq AS first_seq", "b.seq AS last_seq")
-    spans = spans.union(short.selectExpr(*columns, "1L", "size"))
     return map_groups(spans.repartition(*_SPAN), _SPAN, "seq", kernel, ddl(_VERTEX)).distinct()
 
 

@@ -4,35 +4,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions import geo, times
-from fleettrail.operators.ordering import Ordering, max_before, previous, running_sum
-from fleettrail.operators.points import ordered_points
+from fleettrail.operators.ordering import Ordering, in_order, max_before, previous, running_sum
+from fleettrail.operators.points import along_tracks
 from fleettrail.operators.spreading import lookup
 
 
 def trip_summaries(breadcrumbs: DataFrame, trips: DataFrame) -> DataFrame:
     """When each trip ran, how far and how fast, with its stored route and vehicle."""
-    points, ordering = ordered_points(breadcrumbs)
-    summaries = (
-        ordering.annotate(points, before=previous("longitude", "latitude"))
-        .groupBy("trip_id")
-        .agg(
+
+    def summarize(points: DataFrame, ordering: Ordering) -> DataFrame:
+        linked = ordering.annotate(points, before=previous("longitude", "latitude"))
+        return linked.groupBy("trip_id").agg(
             *_span(),
             F.count("*").alias("points"),
             F.avg("speed").alias("mean_speed"),
             F.max("speed").alias("max_speed"),
             F.coalesce(F.sum(geo.meters_from("before")), F.lit(0.0)).alias("gps_meters"),
         )
-    )
+
+    summaries = along_tracks(breadcrumbs, summarize)
     return trips.select("trip_id", "route_id", "vehicle_id").join(summaries, "trip_id", "right")
 
 
 def runs(breadcrumbs: DataFrame, belongs: Column, max_gap_seconds: int) -> DataFrame:
     """The points that satisfy ``belongs``, with a ``run_no`` that counts each trip's unbroken runs of them."""
-    points, ordering = ordered_points(breadcrumbs)
-    linked = ordering.annotate(points.withColumn("belongs", belongs), before=previous("tstamp", "belongs"))
     gap = times.seconds_between(F.col("before.tstamp"), F.col("tstamp"))
     opens_run = F.when(F.col("before.belongs") & (gap <= max_gap_seconds), 0).otherwise(1)
-    return ordering.annotate(linked.where("belongs"), run_no=running_sum(opens_run)).drop("belongs", "before")
+
+    def number_runs(points: DataFrame, ordering: Ordering) -> DataFrame:
+        linked = ordering.annotate(points.withColumn("belongs", belongs), before=previous("tstamp", "belongs"))
+        return ordering.annotate(linked.where("belongs"), run_no=running_sum(opens_run))
+
+    return along_tracks(breadcrumbs, number_runs).drop("belongs", "before")
 
 
 def area_passes(breadcrumbs: DataFrame, area: geo.Area, max_gap_seconds: int = 300) -> DataFrame:
@@ -73,16 +76,18 @@ def standstills(
 def resample(breadcrumbs: DataFrame, tick_seconds: int = 30, max_gap_seconds: int = 120) -> DataFrame:
     """Each track on a regular clock, interpolated over short gaps. ``observed`` marks ticks that hit a point."""
     values = ("longitude", "latitude", "speed")
-    points, ordering = ordered_points(breadcrumbs)
-    least = points.groupBy("trip_id", "tstamp").agg(F.min(F.struct(*values)).alias("least"))
-    linked = ordering.annotate(least.select("trip_id", "tstamp", "least.*"), before=previous("tstamp", *values))
+
+    def link_moments(points: DataFrame, ordering: Ordering) -> DataFrame:
+        least = points.groupBy("trip_id", "tstamp").agg(F.min(F.struct(*values)).alias("least"))
+        return ordering.annotate(least.select("trip_id", "tstamp", "least.*"), before=previous("tstamp", *values))
 
     # Each point answers for the ticks after the point before it, up to its own time.
     now, then, tick, gap = F.col("tstamp"), F.col("before.tstamp"), F.col("tick"), F.col("gap")
     bridged = gap <= max_gap_seconds
     first, last = (times.period_no(end, tick_seconds) for end in (F.when(bridged, then).otherwise(now), now))
     ticks = (
-        linked.withColumn("gap", times.seconds_between(then, now))
+        along_tracks(breadcrumbs, link_moments)
+        .withColumn("gap", times.seconds_between(then, now))
         .withColumn("tick_no", F.explode(F.sequence(first, last)))
         .withColumn("tick", times.period_start(F.col("tick_no"), tick_seconds))
         .where((tick == now) | (bridged & (tick > then)))
@@ -104,19 +109,18 @@ def trip_overlaps(breadcrumbs: DataFrame, trips: DataFrame) -> DataFrame:
     events = lookup(spans, driven, ["trip_id"], "inner").selectExpr(
         *trip, "posexplode(array(started_at, ended_at)) AS (is_end, moment)"
     )
-    ordering = Ordering.measure(events, ["vehicle_id"], ["moment", "is_end", "trip_id"], driven.union(driven))
     is_end = F.col("is_end")
-    swept = ordering.annotate(
-        events,
-        begun=running_sum(1 - is_end),
-        ended=running_sum(is_end),
-        busy_until=max_before(F.when(is_end == 0, F.col("ended_at"))),
-    )
     layover = times.whole_seconds_between(F.col("busy_until"), F.col("started_at"))
-    return swept.groupBy(*trip).agg(
-        F.expr("sum(if(is_end = 1, begun, -ended)) - 1").alias("overlapping_trips"),
-        F.max(F.when(is_end == 0, layover)).alias("layover_seconds"),
-    )
+
+    def sweep(part: DataFrame, ordering: Ordering) -> DataFrame:
+        busy_until = max_before(F.when(is_end == 0, F.col("ended_at")))
+        swept = ordering.annotate(part, begun=running_sum(1 - is_end), ended=running_sum(is_end), busy_until=busy_until)
+        return swept.groupBy(*trip).agg(
+            F.expr("sum(if(is_end = 1, begun, -ended)) - 1").alias("overlapping_trips"),
+            F.max(F.when(is_end == 0, layover)).alias("layover_seconds"),
+        )
+
+    return in_order(events, ["vehicle_id"], ["moment", "is_end", "trip_id"], sweep, sizes_from=driven.union(driven))
 
 
 def _span() -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleettrail import plans
 from fleettrail.operators import ordering
-from fleettrail.operators.ordering import MAX_GROUP_ROWS_SETTING, Ordering
+from fleettrail.operators.ordering import MAX_GROUP_ROWS_SETTING, in_order
 from fleettrail.operators.spreading import lookup
 from fleettrail.session import settings
 from tests.support import assert_same_rows, frame
@@ -21,34 +21,36 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-def window_values():
+def with_every_value(rows, order):
     value = F.col("value")
-    return {
-        "place": ordering.position(),
-        "before": ordering.previous("time", "value"),
-        "after": ordering.following("value"),
-        "so_far": ordering.running_sum(value),
-        "earlier": ordering.sum_before(value),
-        "in_all": ordering.total(value),
-        "record": ordering.max_before(F.when(value % 7 == 0, value)),
-    }
+    annotated = order.annotate(
+        rows,
+        place=ordering.position(),
+        before=ordering.previous("time", "value"),
+        after=ordering.following("value"),
+        so_far=ordering.running_sum(value),
+        earlier=ordering.sum_before(value),
+        in_all=ordering.total(value),
+        record=ordering.max_before(F.when(value % 7 == 0, value)),
+    )
+    return annotated.withColumn("sliced", F.lit(order.is_sliced))
 
 
 @pytest.mark.parametrize("keys", [[1] * 900 + list(range(300)) * 3, list(range(1100)) * 5], ids=["one", "countless"])
-def test_slicing_heavy_keys_changes_no_result(spark, keys):
+def test_only_heavy_keys_are_sliced_and_no_result_changes(spark, keys):
     dice = random.Random(1)
     rows = frame(spark, COLUMNS, [(key, dice.randrange(20), dice.random(), dice.randrange(999)) for key in keys])
-    whole = Ordering.measure(rows, ["key"], ["time", "tie"])
+    whole = in_order(rows, ["key"], ["time", "tie"], with_every_value)
     with settings(spark, {MAX_GROUP_ROWS_SETTING: 4}):
-        sliced = Ordering.measure(rows, ["key"], ["time", "tie"])
-    assert sliced.is_sliced and not whole.is_sliced
-    assert_same_rows(sliced.annotate(rows, **window_values()), whole.annotate(rows, **window_values()))
+        sliced = in_order(rows, ["key"], ["time", "tie"], with_every_value)
+    assert whole.where("sliced").isEmpty()
+    assert_same_rows(sliced, whole.withColumn("sliced", F.expr("count(*) OVER (PARTITION BY key) > 4")))
 
 
 def test_a_key_is_spread_over_all_tasks_even_if_its_rows_share_one_instant(spark):
-    rows = spark.range(200_000).selectExpr("1L AS key", "0L AS time", "double(id) AS tie")
+    rows = spark.range(200_000).selectExpr("1L AS key", "0L AS time", "double(id) AS tie", "id AS value")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 16}):
-        numbered = Ordering.measure(rows, ["key"], ["time", "tie"]).annotate(rows, place=ordering.position())
+        numbered = in_order(rows, ["key"], ["time", "tie"], with_every_value)
         tasks = numbered.where("place = tie + 1").groupBy(F.spark_partition_id()).count().collect()
     assert sum(task["count"] for task in tasks) == 200_000
     assert max(task["count"] for task in tasks) < 40_000

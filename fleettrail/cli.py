@@ -66,7 +66,8 @@ def subscribe(spark: SparkSession, args: argparse.Namespace) -> None:
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of stop pages into trip, or of ping files into breadcrumb."""
     roster = read_roster(spark, args.roster) if args.roster else None
-    loading.load(Warehouse(spark, args.warehouse), args.table, read_files(spark, args.input, args.month), roster)
+    files = read_files(spark, args.input, args.month)
+    loading.load(Warehouse(spark, args.warehouse), args.table, files, roster, args.upgrade_placeholders)
 
 
 def merge_days(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,6 +75,12 @@ def merge_days(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(DailyArchives(spark, args.output).compact(read_files(spark, args.input, args.month)), args.save)
 
 
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load one day's merged archive, unless it has been replayed before."""
+    pings, roster = DailyArchives(spark, args.archives).pings(args.day), read_roster(spark, args.roster)
+    loading.load_pings(Warehouse(spark, args.warehouse), pings, roster, label=f"archive-{args.day}")
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a SQL query over the tables breadcrumb and trip."""
     rows = Warehouse(spark, args.warehouse).sql(args.query)
@@ -136,7 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--stops", metavar="TOPIC", help=_TOPIC_HELP)
     options.add_argument("--once", action="store_true", help="stop after catching up")
 
-    options = command(load, "--warehouse", "--month")
+    options = command(load, "--warehouse", "--month", "--upgrade-placeholders")
     options.add_argument("table", choices=["trip", "breadcrumb"])
     options.add_argument("input", help="folder of files, or of day folders")
     options.add_argument("--roster", help="text file with one vehicle id per line; needed for breadcrumb")
@@ -145,6 +152,10 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("input", help="folder to read")
         options.add_argument("output", help="folder to write")
 
+    options = command(replay, "--warehouse", "--roster")
+    options.add_argument("archives", help="folder that merge-days wrote")
+    options.add_argument("day", type=datetime.date.fromisoformat)
+
     options = command(sql, "--warehouse", "--save", "--whole-only")
     options.add_argument("query")
     options.add_argument("--geojson", metavar="FOLDER", help="write longitude, latitude and speed as map features")

@@ -1,5 +1,7 @@
 """Merging each day's many small ping files into one archive."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from fleettrail.session import cached
 from fleettrail.sinks.tables import Table, new_label
 from fleettrail.sources import ping_json
 
+_NAME_PREFIX = "breadcrumbs_"
+
 
 class DailyArchives:
     """One archive per day, named ``breadcrumbs_<date>``.
@@ -29,7 +33,7 @@ class DailyArchives:
         Records are kept as they are: nothing is validated and repeats stay.
         """
         label = new_label("run")
-        name = F.expr("concat('breadcrumbs_', coalesce(string(folder_date), 'undated')) AS archive_name")
+        name = F.expr(f"concat('{_NAME_PREFIX}', coalesce(string(folder_date), 'undated')) AS archive_name")
         with cached(ping_json.parse_files(files, as_text=True)) as parsed:
             # A day without records gets a blank line, so that its earlier archive is replaced all the same.
             barren = parsed.groupBy("folder_date").agg(F.expr("count_if(size(items) > 0) AS fruitful"))
@@ -48,9 +52,9 @@ class DailyArchives:
             F.count_distinct("event_no_trip").alias("trip_count"),
         )
 
-    def pings(self) -> DataFrame:
-        """The archived records as typed pings with their ``folder_date``, ready to be loaded."""
-        return _pings_in(self.records.read(), list(schemas.PING))
+    def pings(self, day: datetime.date | None = None) -> DataFrame:
+        """The records of one day's archive, or of all, as typed pings with their ``folder_date``."""
+        return _pings_in(self.records.read([f"{_NAME_PREFIX}{day}"] if day else None), list(schemas.PING))
 
 
 def _pings_in(lines: DataFrame, fields: list[str]) -> DataFrame:

@@ -19,10 +19,16 @@ from fleettrail.sources import ping_json, stop_pages
 _FILES = "files"
 
 
-def load(warehouse: Warehouse, table: str, files: DataFrame, roster: DataFrame | None = None) -> Counts:
+def load(
+    warehouse: Warehouse,
+    table: str,
+    files: DataFrame,
+    roster: DataFrame | None = None,
+    upgrade_placeholders: bool = False,
+) -> Counts:
     """Load saved files: stop pages into ``trip``, or ping files, which need the roster, into ``breadcrumb``."""
     if table == "trip":
-        return load_stop_pages(warehouse, files)
+        return load_stop_pages(warehouse, files, upgrade_placeholders)
     if table != "breadcrumb":
         raise ValueError(f"There is no table {table!r}; load 'trip' or 'breadcrumb'.")
     if roster is None:

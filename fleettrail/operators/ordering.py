@@ -10,6 +10,8 @@ whole depot reports by default. :func:`in_order` therefore counts the keys first
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -150,12 +152,13 @@ class Ordering:
 
     def _carried(self, sliced: DataFrame, values: dict[str, WindowValue]) -> DataFrame:
         """For each slice of a key that is cut, what it needs from the key's other slices."""
-        key = F.struct(*self.keys)
-        lower, upper = (F.get(self.cuts, F.col(_SLICE) - back).dropFields(*self.order) for back in (1, 0))
+        borders = F.transform(F.array(F.col(_SLICE) - 1, F.col(_SLICE)), lambda index: F.get(self.cuts, index))
+        is_cut = F.exists(borders, lambda cut: reduce(and_, (cut[key] == F.col(key) for key in self.keys)))
         summaries = (
-            sliced.where((key == lower) | (key == upper))
-            .groupBy(*self.keys, _SLICE)
+            sliced.groupBy(*self.keys, _SLICE)
             .agg(*(value.summary(self._sort_key()).alias(name) for name, value in values.items()))
+            .withColumn("_is_cut", computed_once(is_cut))
+            .where("_is_cut")
         )
         window = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = F.struct(*(value.across(F.col(name), window).alias(name) for name, value in values.items()))

@@ -56,9 +56,11 @@ def test_from_the_feeds_to_the_warehouse(cli, warehouse):
     assert_loaded(warehouse)
 
 
-def test_merging_days_and_mapping_dumps(cli, spark, tmp_path):
+def test_merging_days_and_mapping_dumps(cli, spark, warehouse, tmp_path):
     cli("merge-days", "@/saved pings", "@/merged", "--save=@/days")
     assert spark.read.parquet(str(tmp_path / "days")).first()[1:] == ("breadcrumbs_2024-03-01", 1, 1, 0, 3, 1)
+    cli("replay", "@/merged", "2024-03-01", "--roster=@/roster.txt", "--warehouse=@/warehouse")
+    assert column(warehouse.breadcrumbs(), "speed") == [10, 10, 11.4]
     cli("map-dumps", "@/dumps", "@/maps", "--whole-only")
     (document,) = tmp_path.glob("maps/map_path=west.geojson/part-*")
     assert len(json.loads(document.read_text())["features"]) == 1
@@ -69,6 +71,12 @@ def test_running_a_plan(cli, small_data, capsys):
     assert "valid" in capsys.readouterr().out
 
 
+def test_a_plan_can_keep_what_it_writes(cli, spark, small_data, tmp_path):
+    cli("run", "ping_validate", small_data, "--output=@", "--save=@/all")
+    valid, rejected, checked = (spark.read.parquet(str(tmp_path / name)) for name in ("valid", "rejected", "all"))
+    assert 0 < rejected.count() == checked.count() - valid.count()
+
+
 def test_files_are_named_and_dated_from_the_folder_given(cli, spark, tmp_path):
     for root, month in ((f"{tmp_path}/saved pings/", None), (f"{tmp_path}/pages", "2024-03")):
         file = read_files(spark, root, month).orderBy("file_path").first()

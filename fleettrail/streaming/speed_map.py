@@ -1,7 +1,5 @@
 """A live map of speeds by cell and hour."""
 
-import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +8,7 @@ from fleettrail.functions import geo, speeds, times
 from fleettrail.jobs import loading
 from fleettrail.jobs.warehouse import Warehouse
 from fleettrail.operators.validation import DEFAULT_LIMITS, PingLimits
+from fleettrail.session import cached
 from fleettrail.streaming import runner, subscribers
 
 _PLACE = {"cell_x": "bigint", "cell_y": "bigint", "hour_start": "timestamp_ntz"}
@@ -53,16 +52,17 @@ class LiveSpeedMap:
                 "speed_sum": (F.col("sign") * F.col("speed")).cast("decimal(18, 16)"),
             }
         )
-        # Only the days of the revised trips are read. A service day runs into the next calendar day.
-        dates = map(datetime.date.fromisoformat, self.warehouse.breadcrumb.partitions_of(label))
-        days = {day.fromordinal(min(day.toordinal() + later, day.max.toordinal())) for day in dates for later in (0, 1)}
-        current = self.table.read([day.isoformat() for day in days]).drop("day")
-        parts = changes.selectExpr(*_PLACE, *_SUMS, "true AS touched").union(current.selectExpr("*", "false"))
-        sums = (F.sum(name).alias(name) for name in _SUMS)
-        summed = parts.groupBy(*_PLACE).agg(*sums, F.max("touched").alias("touched"))
-        self.table.upsert(summed.where("touched").withColumn("day", F.col("hour_start").cast("date")), label)
+        with cached(_add_up(changes)) as touched:
+            days = touched.selectExpr("collect_set(string(day))").first()[0]
+            current = self.table.read(days).join(touched, list(_PLACE), "left_semi")
+            self.table.upsert(_add_up(touched.unionByName(current)), label)
 
     def read(self) -> DataFrame:
         """The map as it is now."""
         shown = self.table.read().where("points > 0")
         return shown.selectExpr(*_PLACE, "points", "slow_points", "double(speed_sum) / points AS mean_speed")
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    summed = parts.groupBy(*_PLACE).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    return summed.withColumn("day", F.col("hour_start").cast("date"))

@@ -84,6 +84,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(_java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
 
+def change_suffix(spark: SparkSession, pattern: str, old: str, new: str) -> None:
+    """Give files that were just written the ending of their real format, which Spark's writers cannot be told."""
+    for location in glob(spark, pattern + old):
+        filesystem, path = _locate(spark, location)
+        if not filesystem.rename(path, _locate(spark, location.removesuffix(old) + new)[1]):
+            raise OSError(f"Could not give {location} the ending {new}.")
+
+
 def input_file_count(rows: DataFrame) -> int:
     """How many files a DataFrame reads, without fetching their names."""
     return len(rows._jdf.inputFiles())

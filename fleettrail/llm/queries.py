@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettrail.llm import decontamination, near_duplicates, packing, personal_data, quality
+from fleettrail.llm import chat, decontamination, near_duplicates, packing, personal_data, quality, toxicity, url_filter
 from fleettrail.llm.corpus import read_table
 from fleettrail.llm.span_candidates import KINDS
+from fleettrail.llm.token_counts import TokenLedger
 from fleettrail.llm.tokens import Vocabulary
 from fleettrail.operators.spreading import spread
+from fleettrail.session import scratch_folder
+
+TOXIC_FROM = 0.7
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +23,13 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, tokens and bytes by source, language and tokenizer version, from committing all to a new ledger."""
+    ledger = TokenLedger(spark, scratch_folder(spark, "token-ledger"), [Vocabulary.load(spark)])
+    ledger.commit("whole-corpus", read_table(spark, folder, "documents"))
+    return ledger.totals()
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = packing.cut_into_pieces(read_table(spark, folder, "documents"), Vocabulary.load(spark))
@@ -31,6 +42,25 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.find_groups(read_table(spark, folder, "documents"), similarity)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, by a model that has not seen the labels of the ``held_out`` third."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit(documents, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the default rules allow or block each page's URL, and which rule decided."""
+    return url_filter.judge(read_table(spark, folder, "pages"), url_filter.rule_table(spark)).drop("url")
+
+
+def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as ChatML, with the repairs that its order of roles needed."""
+    return chat.render(read_table(spark, folder, "conversations"))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those that are certain."""
     documents = spread(read_table(spark, folder, "documents").select("doc_id", "text"))

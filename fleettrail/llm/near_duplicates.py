@@ -3,59 +3,31 @@
 1. Documents with equal sets collapse into one representative.
 2. Each representative is compared with its best neighbour in the forest, and with the most central document of its
    largest branch. Two comparisons per document connect nearly all of a group, however large it is.
-3. All other neighbours are compared, unless they are connected by now.
-4. Neighbours do not cover every pair of a crowded branch. Wherever such a branch still holds several groups, an exact
-   prefix filter looks for the links between them. Going deep into a tree therefore loses no link.
+3. In sparse branches, all other neighbours are compared, unless they are connected by now.
+4. Neighbours do not cover every pair of a crowded branch. Wherever one still holds several groups, an exact search
+   (:mod:`fleettrail.llm.crowds`) finds the links between them. Going deep into a tree therefore loses no link.
 
 Every link is confirmed on the two full sets of shingles.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleettrail.llm.crowds import links_between_groups
 from fleettrail.llm.expressions import unused_name
 from fleettrail.llm.forest import Forest
-from fleettrail.llm.words import utf8_texts, window_hashes, word_hashes
+from fleettrail.llm.shingles import Similarity
+from fleettrail.llm.words import utf8_texts
 from fleettrail.operators.graphs import connected_components
 from fleettrail.operators.spreading import lookup, spread
 from fleettrail.session import checkpoint
 
 _MAX_BROADCAST_IDS = 2_000_000
-_POSTINGS_AT_ONCE = 500_000
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are linked if the Jaccard similarity of their sets of shingles is at least ``percent``.
-
-    Words are separated by ASCII white space and have A to Z in lower case. A text of fewer words than a shingle is one
-    shingle, and a text without words has an empty set and is linked with nothing.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-
-    def hashed_set(self, text: bytes) -> np.ndarray:
-        """The sorted 64-bit hashes of a text's distinct shingles."""
-        words = text.lower().split()
-        hashes = np.sort(window_hashes(word_hashes(words), max(1, min(self.shingle_words, len(words)))))
-        return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
-
-    def links(self, text: bytes, other: bytes) -> bool:
-        """Whether two texts are linked, judged on the words themselves."""
-        ours, theirs = self._shingles(text), self._shingles(other)
-        shared = len(ours & theirs)
-        return shared > 0 and 100 * shared >= self.percent * (len(ours) + len(theirs) - shared)
-
-    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
 
 
 def find_groups(documents: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()) -> DataFrame:
@@ -67,7 +39,7 @@ def find_groups(documents: DataFrame, similarity: Similarity = Similarity(), for
     """
     signed = checkpoint(_sign(documents, similarity, forest))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = linkable.groupBy("digest_high", "digest_low").agg(
+    sets = linkable.groupBy("digest_high", "digest_low", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")
     )
     sets = checkpoint(sets)
@@ -77,8 +49,9 @@ def find_groups(documents: DataFrame, similarity: Similarity = Similarity(), for
 
     groups = connected_components(_confirmed(_likeliest_pairs(leaves, sets), texts, similarity))
     grouped = checkpoint(_with_group(leaves, "doc_id", groups, "group"))
-    remaining = _unconnected_neighbours(grouped, groups).unionByName(_stray_pairs(grouped, texts, similarity))
-    bridges = _confirmed(remaining, texts, similarity)
+    in_sparse_branches = _unconnected_neighbours(grouped.where("NOT crowded"), groups)
+    in_crowds = links_between_groups(grouped.where("crowded"), sets, texts, similarity)
+    bridges = _confirmed(in_sparse_branches.unionByName(in_crowds), texts, similarity)
     bridges = _with_group(_with_group(bridges, "a", groups, "a"), "b", groups, "b")
     merged = connected_components(bridges)
 
@@ -138,68 +111,6 @@ def _unconnected_neighbours(grouped: DataFrame, groups: DataFrame) -> DataFrame:
     return _with_group(pairs, "b", groups, "other_group").where("group <> other_group").select("a", "b")
 
 
-def _stray_pairs(grouped: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs that include every link between different groups of a crowded branch.
-
-    A stray is a document outside its branch's largest group, so every such link has a stray at one end. Take the
-    stray's shingles from the rarest on. If a partner lacks the first ``skipped`` of them, that bounds its size, and
-    before long no size is left. So only rare shingles are looked up, and never within a group.
-    """
-    crowds = grouped.where("crowded").select("branch", "doc_id", "group")
-    shares = crowds.groupBy("branch", "group").count().groupBy("branch")
-    hosts = shares.agg(F.max_by("group", F.struct("count", "group")).alias("host"), F.count("*").alias("groups"))
-    unsettled = lookup(crowds, hosts.where("groups > 1"), ["branch"], "inner")
-    members = unsettled.groupBy("doc_id", "group").agg(F.expr("any(group <> host) AS is_stray"))
-    postings = checkpoint(_postings(texts.join(checkpoint(members), "doc_id"), similarity))
-
-    spans = postings.groupBy("shingle").agg(
-        F.sum(F.size("holders")).alias("frequency"), F.min(F.array_min("holders.size")).alias("least_size")
-    )
-    strays = postings.selectExpr("shingle", "group AS own_group", "inline(filter(holders, holder -> holder.is_stray))")
-    rarest_first = Window.partitionBy("doc_id").orderBy("frequency", "shingle")
-    percent = similarity.percent
-    probes = (
-        lookup(strays, spans, ["shingle"])
-        .withColumn("skipped", F.dense_rank().over(rarest_first) - 1)
-        .withColumn("min_size", F.expr(f"({percent} * size + 99) DIV 100"))
-        .withColumn("max_size", F.expr(f"100 * (size - skipped) DIV {percent} - skipped"))
-        .where("frequency > 1 AND size - skipped >= min_size AND least_size <= max_size")
-        .selectExpr("shingle", "own_group", "doc_id AS a", "min_size", "max_size")
-    )
-    partners = "explode(filter(holders, holder -> holder.size BETWEEN min_size AND max_size).doc_id) AS b"
-    return lookup(postings, probes, ["shingle"], "inner").where("group <> own_group").selectExpr("a", partners)
-
-
-def _postings(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``holders`` of each ``shingle`` within each ``group``, in as many rows as it takes to keep the lists short."""
-
-    def invert(documents: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
-        sizes = np.array([len(shingles) for shingles in sets])
-        shingles, owners = np.concatenate(sets).view(np.int64), np.repeat(np.arange(len(sets)), sizes)
-        groups = documents["group"].to_numpy()[owners]
-        order = np.lexsort((shingles, groups))
-        shingles, groups, owners = shingles[order], groups[order], owners[order]
-        is_first = np.ones(len(order), bool)
-        is_first[1:] = (shingles[1:] != shingles[:-1]) | (groups[1:] != groups[:-1])
-        firsts = np.flatnonzero(is_first)
-        facts = documents.select(["doc_id", "is_stray"]).append_column("size", pa.array(sizes)).to_struct_array()
-        holders = pa.ListArray.from_arrays(np.append(firsts, len(order)).astype(np.int32), facts.take(owners))
-        return pa.record_batch({"shingle": shingles[firsts], "group": groups[firsts], "holders": holders})
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets, held = [], 0
-            for end, text in enumerate(utf8_texts(batch["text"]), 1):
-                sets.append(similarity.hashed_set(text))
-                held += len(sets[-1])
-                if held >= _POSTINGS_AT_ONCE or end == len(batch):
-                    yield invert(batch[end - len(sets) : end], sets)
-                    sets, held = [], 0
-
-    holder = "struct<doc_id: bigint, is_stray: boolean, size: bigint>"
-    return members.mapInArrow(post, f"shingle bigint, group bigint, holders array<{holder}>")
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are linked."""
 

@@ -6,9 +6,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from fleettrail.llm import near_duplicates, queries
+from fleettrail.llm import crowds, near_duplicates, queries
 from fleettrail.llm.forest import Forest
-from fleettrail.llm.near_duplicates import Similarity
+from fleettrail.llm.shingles import Similarity
 from tests.llm.support import ODD_TEXTS, document_rows, documents, prose, saved_texts, table, words, write_corpus
 from tests.support import column, frame
 
@@ -50,7 +50,8 @@ def test_groups_equal_those_of_all_pairs(spark, medium_data, tmp_path):
 
 
 @pytest.mark.parametrize("size", [2, 5])
-def test_no_link_is_lost_in_crowded_branches(spark, size):
+def test_no_link_is_lost_in_crowded_branches(spark, monkeypatch, size):
+    monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 3_000)
     shared_opening = [" ".join(words(30, 3) + words(extra % 12, 100 + extra)) for extra in range(120)]
     texts = crowd(400, 1) + crowd(40, 2) + shared_opening
     forest = Forest(region_size=2, slice_size=16)

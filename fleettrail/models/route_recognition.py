@@ -11,9 +11,6 @@ from fleettrail.operators.spreading import earliest, lookup
 from fleettrail.schemas import UNKNOWN_ROUTE
 from fleettrail.session import checkpoint
 
-_MIN_EVIDENCE = 0.02
-"""A cell is evidence for a route that has this share of its weight. A depot that all routes use tells nothing."""
-
 
 def recognise_routes(
     breadcrumbs: DataFrame, trips: DataFrame, first_day: datetime.date, min_points: int = 10
@@ -21,7 +18,8 @@ def recognise_routes(
     """Predict the route of placeholders, and of the trips from ``first_day`` on, which show how well that works.
 
     The model is a nearest-centroid classifier. A route's profile says how many of its earlier trips visited each
-    cell, and a trip gets the route whose profile has the greatest cosine with its own set of cells.
+    cell, and a trip gets the route whose profile has the greatest cosine with its own set of cells. A cell counts the
+    less the more routes share it, so a depot decides only when nothing else does.
     """
     per_visit = cell_points(breadcrumbs).groupBy("trip_id", *CELL)
     visits = checkpoint(per_visit.agg(F.count("*").alias("points"), F.min("tstamp").cast("date").alias("began")))
@@ -45,11 +43,9 @@ def recognise_routes(
 
 
 def _profiles(visits: DataFrame) -> DataFrame:
-    """The ``weight`` of each cell in each route's profile of unit length. Decimals add up alike in any order."""
+    """The ``weight`` of each cell as evidence for each route. Decimals add up alike in any order."""
     counts = checkpoint(visits.groupBy("route_id", *CELL).count())
     lengths = counts.groupBy("route_id").agg(F.expr("sqrt(sum(pow(count, 2))) AS length"))
-    weights = lookup(counts, lengths, ["route_id"], "inner").selectExpr(
-        "route_id", *CELL, "CAST(count / length AS decimal(8, 7)) AS weight"
-    )
-    crowding = weights.groupBy(*CELL).agg(F.sum("weight").alias("all_weight"))
-    return lookup(weights, crowding, CELL, "inner").where(f"weight >= {_MIN_EVIDENCE} * all_weight").drop("all_weight")
+    crowding = counts.groupBy(*CELL).agg(F.count("*").alias("routes"))
+    measured = lookup(lookup(counts, lengths, ["route_id"], "inner"), crowding, CELL, "inner")
+    return measured.selectExpr("route_id", *CELL, "CAST(count / length / sqrt(routes) AS decimal(18, 17)) AS weight")

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettrail import schemas
-from fleettrail.functions import geo
-from fleettrail.operators.cells import speed_sums
+from fleettrail.functions import geo, speeds
 from fleettrail.operators.despike import despike
 from fleettrail.operators.ordering import Ordering, in_order, max_group_rows, previous, running_sum
 from fleettrail.operators.points import clean_points, on_known_routes
@@ -20,10 +19,6 @@ from fleettrail.session import checkpoint
 
 LINE = ("route_id", "direction")
 
-_MAX_SEGMENTS = 1000
-"""A very long line gets longer segments, not more of them."""
-
-_LENGTH_TOLERANCE = 0.15
 _MEDIAN_ACCURACY = 200
 _PLACED = {
     "route_id": "bigint",
@@ -35,16 +30,21 @@ _PLACED = {
 }
 
 
-def learn_lines(breadcrumbs: DataFrame, trips: DataFrame, spacing_meters: float = 50.0) -> DataFrame:
-    """The vertices of each line: ``vertex_no``, plane coordinates ``x`` and ``y``, ``meters_along`` and ``trips``."""
+def learn_lines(
+    breadcrumbs: DataFrame, trips: DataFrame, spacing_meters: float = 50.0, length_tolerance: float = 0.15
+) -> DataFrame:
+    """The vertices of each line: ``vertex_no``, plane coordinates ``x`` and ``y``, ``meters_along`` and ``trips``.
+
+    A trip whose length is off the usual by more than ``length_tolerance`` is only counted, in ``trips_left_out``.
+    """
     steps = checkpoint(_steps(breadcrumbs, trips))
-    lengths = _on_lines(steps.groupBy("trip_id").agg(F.max("driven").alias("length")), trips).where("length > 0")
-    usual = lengths.groupBy(*LINE).agg(F.percentile_approx("length", 0.5, _MEDIAN_ACCURACY).alias("usual"))
-    typical = (
-        lookup(lengths, usual, LINE, "inner")
-        .where(f"abs(length - usual) <= {_LENGTH_TOLERANCE} * usual")
-        .withColumn("segments", F.expr(f"least(ceil(usual / {spacing_meters}), {_MAX_SEGMENTS})"))
-    )
+    lengths = checkpoint(_on_lines(steps.groupBy("trip_id").agg(F.max("driven").alias("length")), trips))
+    moving = lengths.where("length > 0").groupBy(*LINE)
+    usual = moving.agg(F.percentile_approx("length", 0.5, _MEDIAN_ACCURACY).alias("usual"))
+    compared = lookup(lengths, checkpoint(usual), LINE, "inner")
+    is_typical = F.abs(F.col("length") - F.col("usual")) <= length_tolerance * F.col("usual")
+    left_out = compared.groupBy(*LINE).agg(F.count_if(~is_typical).alias("trips_left_out"))
+    typical = compared.where(is_typical).withColumn("segments", F.ceil(F.col("usual") / spacing_meters))
     # Each step supplies the samples that fall on it.
     samples = (
         lookup(steps.where("step > 0"), typical, ["trip_id"], "inner")
@@ -58,12 +58,12 @@ def learn_lines(breadcrumbs: DataFrame, trips: DataFrame, spacing_meters: float
     vertices = samples.groupBy(*LINE, "vertex_no").agg(*medians, F.count("*").alias("trips"))
     along = Window.partitionBy(*LINE).orderBy("vertex_no")
     segment = F.coalesce(F.hypot(*(F.col(axis) - F.lag(axis).over(along) for axis in "xy")), F.lit(0.0))
-    measured = vertices.withColumn("segment", segment)
+    measured = vertices.join(left_out, list(LINE)).withColumn("segment", segment)
     return measured.withColumn("meters_along", F.sum("segment").over(along)).drop("segment")
 
 
 def line_strings(lines: DataFrame) -> DataFrame:
-    """Each line as a GeoJSON LineString, with its length and the number of trips that it was learned from."""
+    """Each line as a GeoJSON LineString, with its length and how many trips it was learned from and without."""
     place = F.array(F.col("x") / geo.METERS_PER_DEGREE_EAST, F.col("y") / geo.METERS_PER_DEGREE_NORTH)
     coordinates = F.sort_array(F.collect_list(F.struct("vertex_no", place.alias("place"))))["place"]
     return lines.groupBy(*LINE).agg(
@@ -71,6 +71,7 @@ def line_strings(lines: DataFrame) -> DataFrame:
         F.count("*").alias("vertices"),
         F.max("meters_along").alias("line_meters"),
         F.to_json(F.struct(F.lit("LineString").alias("type"), coordinates.alias("coordinates"))).alias("geojson"),
+        F.max("trips_left_out").alias("trips_left_out"),
     )
 
 
@@ -95,11 +96,20 @@ def place_readings(breadcrumbs: DataFrame, trips: DataFrame, lines: DataFrame) -
 
 
 def speeds_by_distance(placed: DataFrame, stretch_meters: int = 200, max_off_meters: float = 100.0) -> DataFrame:
-    """Speeds on each stretch of each line, from the placed readings that lie close to it."""
+    """Speeds on each stretch of each line, from the placed readings that lie close to it.
+
+    The other readings are counted in ``points_left_out``; those without a line under a null ``from_meters``.
+    """
     start = (F.floor(F.col("meters_along") / stretch_meters) * stretch_meters).alias("from_meters")
-    stretches = placed.where(F.col("meters_off") <= max_off_meters).groupBy(*LINE, start)
-    summed = stretches.agg(F.count_distinct("trip_id").alias("trips"), *speed_sums())
-    return summed.withColumn("mean_speed", F.expr("speed_sum / points")).drop("speed_sum")
+    is_close = F.col("meters_off") <= max_off_meters
+    masked = placed.withColumns({name: F.when(is_close, F.col(name)) for name in ("trip_id", "speed")})
+    return masked.groupBy(*LINE, start).agg(
+        F.count_distinct("trip_id").alias("trips"),
+        F.count("speed").alias("points"),
+        F.count_if(speeds.is_slow()).alias("slow_points"),
+        F.avg("speed").alias("mean_speed"),
+        F.count_if(F.isnull("speed")).alias("points_left_out"),
+    )
 
 
 def _on_lines(rows: DataFrame, trips: DataFrame) -> DataFrame:

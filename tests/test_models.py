@@ -120,5 +120,30 @@ def test_readings_are_placed_along_their_line(corner_route):
     assert (len(readings), len(on_line)) == (corner_route[0].count(), len(readings) - 2)
     assert readings.meters_along[readings.route_id == 302].isna().all()
     assert np.abs(on_line.meters_along - 100 * on_line.speed).max() < 45
-    stretches = column(route_shapes.speeds_by_distance(placed, stretch_meters=1010), "mean_speed", "from_meters")
-    assert stretches == pytest.approx([5, 15], abs=0.7)
+    unplaced, *stretches = route_shapes.speeds_by_distance(placed, stretch_meters=1010).orderBy("from_meters").collect()
+    assert [stretch.mean_speed for stretch in stretches] == pytest.approx([5, 15], abs=0.7)
+    assert (unplaced.route_id, unplaced.points, unplaced.points_left_out) == (302, 0, 1)
+    assert sum(stretch.points_left_out for stretch in stretches) == 1
+
+
+@pytest.mark.parametrize(("tolerance", "used_and_left_out"), [(0.15, (11, 1)), (0.9, (12, 0))])
+def test_trips_of_unusual_length_are_counted(corner_route, tolerance, used_and_left_out):
+    lines = route_shapes.line_strings(route_shapes.learn_lines(*corner_route, length_tolerance=tolerance))
+    assert lines.select("trips", "trips_left_out").collect() == [used_and_left_out]
+
+
+def test_a_line_of_eighty_kilometres_keeps_its_spacing(spark):
+    points = [(at(20 * step), 45.1 + 400 * step / 111_000, -122.6, 20.0, 1) for step in range(201)]
+    stored = frame(spark, "stored_breadcrumbs", points), frame(spark, "stored_trips", [(1, 301, 1, "Weekday", "Out")])
+    spacings = np.diff(column(route_shapes.learn_lines(*stored), "meters_along"))
+    assert len(spacings) >= 1600 and spacings == pytest.approx(50, abs=0.1)
+
+
+def test_a_street_that_sixty_routes_share_still_points_to_one_of_them(spark):
+    routes_and_places = [(route, 45.5) for route in range(1, 61)] + [(99, 45.9)] * 3 + [(-1, 45.5)]
+    trips = [(trip, route, 1, "Weekday", "Out") for trip, (route, _) in enumerate(routes_and_places, 1)]
+    places = {trip: north for trip, (_, north) in enumerate(routes_and_places, 1)}
+    points = [(at(second), north, -122.6, 5.0, trip) for trip, north in places.items() for second in range(10)]
+    stored = frame(spark, "stored_breadcrumbs", points), frame(spark, "stored_trips", trips)
+    (route,) = column(route_recognition.recognise_routes(*stored, datetime.date(2025, 1, 1)), "predicted_route_id")
+    assert 1 <= route <= 60

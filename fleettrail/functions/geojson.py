@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 FEATURE_SCHEMA = "type string, geometry struct<type:string, coordinates:array<double>>, properties struct<speed:double>"
 
+MAX_DOCUMENT_BYTES = 2**31 - 2**16
+"""A document is a single value, which Spark limits to 2 GB."""
+
+_LONGEST_FEATURE = 170
+
 
 def point_feature(longitude: Column, latitude: Column, speed: Column) -> Column:
     """A Point feature whose only property is its speed."""
@@ -14,6 +19,13 @@ def point_feature(longitude: Column, latitude: Column, speed: Column) -> Column:
 
 
 def feature_collection(points: Column) -> Column:
-    """The FeatureCollection document for an array of structs with longitude, latitude and speed."""
+    """The whole FeatureCollection for an array of structs with longitude, latitude and speed.
+
+    A document beyond :data:`MAX_DOCUMENT_BYTES` fails the job.
+    """
     features = F.transform(points, lambda point: point_feature(point["longitude"], point["latitude"], point["speed"]))
-    return F.to_json(F.struct(F.lit("FeatureCollection").alias("type"), features.alias("features")))
+    length = F.aggregate(features, F.lit(0).cast("bigint"), lambda total, item: total + F.length(F.to_json(item)) + 1)
+    is_too_long = (F.size(points) > MAX_DOCUMENT_BYTES // _LONGEST_FEATURE) & (length > MAX_DOCUMENT_BYTES)
+    refusal = "A GeoJSON document cannot exceed 2 GB. Choose a finer key, or use geojson_features (one per line)."
+    document = F.to_json(F.struct(F.lit("FeatureCollection").alias("type"), features.alias("features")))
+    return F.when(is_too_long, F.raise_error(refusal)).otherwise(document)

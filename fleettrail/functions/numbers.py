@@ -11,9 +11,10 @@ ASCII_SPACE = " \t\n\r\f\v"
 _DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def all_finite(*names: str) -> Column:
+def all_finite(*columns: str | Column) -> Column:
     """Whether none of the columns is infinite or NaN. Spark ranks NaN above every number, so a range will do."""
-    return reduce(and_, (F.col(name).between(-sys.float_info.max, sys.float_info.max) for name in names))
+    values = (F.col(column) if isinstance(column, str) else column for column in columns)
+    return reduce(and_, (value.between(-sys.float_info.max, sys.float_info.max) for value in values))
 
 
 def trimmed(text: Column) -> Column:

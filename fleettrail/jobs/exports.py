@@ -1,67 +1,67 @@
 """GeoJSON exports for the speed map. Each writes to a path that must not exist yet."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail import schemas
 from fleettrail.functions import geojson
 from fleettrail.functions.numbers import all_finite
-from fleettrail.operators.ordering import Ordering, in_order
-from fleettrail.operators.points import TRACK_ORDER, numbered_once
-from fleettrail.operators.spreading import spread
+from fleettrail.operators.spreading import computed_once, spread
 from fleettrail.session import checkpoint
-from fleettrail.sources.result_dumps import dump_points
+from fleettrail.sources.result_dumps import points_in
 
 _POINT = ("longitude", "latitude", "speed")
-_SHARDS = 16
-_TRIP_DOCUMENT = (
-    "trip_id bigint, part bigint, geojson string, feature_count bigint, speeds array<double>, bbox array<double>, "
-    "shard bigint"
-)
 
 
 def export_features(points: DataFrame, path: str, whole_only: bool = False) -> DataFrame:
     """Write one Point feature per line, which suits any number of points, and return the features written."""
-    kept = points.where(all_finite(*_POINT))
-    if whole_only:
-        kept = kept.where("speed = rint(speed)")
     feature = geojson.point_feature(*map(F.col, _POINT))
-    kept.select(feature.alias("feature")).select("feature.*").write.json(path)
+    _mappable(points, whole_only).select(feature.alias("feature")).select("feature.*").write.json(path)
     return points.sparkSession.read.schema(geojson.FEATURE_SCHEMA).json(path)
 
 
-def export_trips(breadcrumbs: DataFrame, path: str, max_features: int = 5_000_000) -> DataFrame:
-    """Write one FeatureCollection per trip, its distinct points in time order, and return the documents.
+def export_collections(
+    points: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    whole_only: bool = False,
+    distinct: bool = False,
+) -> DataFrame:
+    """Write one whole FeatureCollection for each key, and return them with ``feature_count``, ``speeds`` and ``bbox``.
 
-    A document is a single value, which Spark limits to 2 GB. A trip with more than ``max_features`` points
-    therefore goes on in further documents, numbered by ``part``.
+    Features follow the columns ``order``, and then position and speed. The documents are rows of Parquet files that
+    are sorted by key, so a filter on the key skips all but the one that holds it. There is a single shuffle.
     """
+    if not keys:
+        raise ValueError("Name at least one key column; export_features writes a map of all points.")
+    point = F.struct(*dict.fromkeys([*order, *_POINT]))
+    dealt = _mappable(points, whole_only).repartitionByRange(*keys)
+    per_key = (dealt.distinct() if distinct else dealt).groupBy(*keys)
+    gathered = per_key.agg(F.sort_array(F.collect_list(point)).alias("_points"))
+    corners = (extreme(f"_points.{axis}") for extreme in (F.array_min, F.array_max) for axis in _POINT[:2])
+    documents = gathered.sortWithinPartitions(*keys).select(
+        *keys,
+        geojson.feature_collection(F.col("_points")).alias("geojson"),
+        F.size("_points").cast("bigint").alias("feature_count"),
+        F.col("_points.speed").alias("speeds"),
+        F.array(*corners).alias("bbox"),
+    )
+    documents.write.parquet(path)
+    return points.sparkSession.read.schema(documents.schema).parquet(path)
 
-    def gather(rows: DataFrame, ordering: Ordering) -> DataFrame:
-        per_part = numbered_once(rows, ordering).groupBy("trip_id", F.expr(f"(seq - 1) DIV {max_features} + 1 AS part"))
-        return per_part.agg(
-            F.sort_array(F.collect_list(F.struct(*TRACK_ORDER))).alias("points"),
-            F.count("*").alias("feature_count"),
-            F.array(F.min("longitude"), F.min("latitude"), F.max("longitude"), F.max("latitude")).alias("bbox"),
-        )
 
+def export_trips(breadcrumbs: DataFrame, path: str) -> DataFrame:
+    """Write one FeatureCollection per real trip, with its distinct points in time order."""
     real = breadcrumbs.select(*schemas.BREADCRUMB).where("trip_id > 0")
-    parts = in_order(real.where(all_finite(*_POINT)), ["trip_id"], TRACK_ORDER, gather, sizes_from=real)
-    sharded = parts.withColumn("shard", _shard(F.col("trip_id"))).hint("rebalance", "shard")
-    documents = sharded.sortWithinPartitions("shard", "trip_id").withColumns(
-        {"geojson": geojson.feature_collection(F.col("points")), "speeds": F.col("points.speed")}
-    )
-    documents.drop("points").write.partitionBy("shard").parquet(path)
-    return read_trip_documents(breadcrumbs.sparkSession, path)
+    return export_collections(real, path, ["trip_id"], ["tstamp"], distinct=True)
 
 
-def read_trip_documents(spark: SparkSession, path: str, trip_id: int | None = None) -> DataFrame:
-    """What :func:`export_trips` wrote, or one trip of it, which is found by its shard and the files' sort order."""
-    documents = spark.read.schema(_TRIP_DOCUMENT).parquet(path)
-    if trip_id is not None:
-        wanted = F.lit(trip_id).cast("bigint")
-        documents = documents.where((F.col("shard") == _shard(wanted)) & (F.col("trip_id") == wanted))
-    return documents.drop("shard")
+def save_as_files(documents: DataFrame, keys: Sequence[str], path: str) -> None:
+    """Write each ``geojson`` as a file that a map page can load, in folders named for its key."""
+    spread(documents.select(*keys, "geojson")).write.partitionBy(*keys).text(path)
 
 
 def export_dumps(dumps: DataFrame, path: str, whole_only: bool = False) -> DataFrame:
@@ -69,17 +69,11 @@ def export_dumps(dumps: DataFrame, path: str, whole_only: bool = False) -> DataF
 
     With ``whole_only``, only speeds that the dump writes without a fraction are kept.
     """
-    points = dump_points(spread(dumps))
+    points = points_in(F.col("body"))
     if whole_only:
-        points = points.where("whole_speed")
-    lines = points.select("file_path", F.struct("line_no", *_POINT, "whole_speed").alias("point"))
-    # The list gathers the lines of one dump, and is no larger than that dump. The added null keeps empty dumps.
-    per_dump = (
-        lines.unionByName(dumps.select("file_path"), allowMissingColumns=True)
-        .groupBy("file_path")
-        .agg(F.sort_array(F.collect_list("point")).alias("points"))
-    )
-    maps = per_dump.select(
+        points = F.filter(points, lambda point: point["whole_speed"])
+    maps = spread(dumps).select("file_path", computed_once(points).alias("points"))
+    maps = maps.select(
         "file_path",
         F.concat(F.regexp_replace("file_path", r"\.tsv\z", ""), F.lit(".geojson")).alias("map_path"),
         geojson.feature_collection(F.col("points")).alias("geojson"),
@@ -90,9 +84,10 @@ def export_dumps(dumps: DataFrame, path: str, whole_only: bool = False) -> DataF
         F.expr("if(size(points) > 0, array(points[0].longitude, points[0].latitude), NULL) AS first_point"),
     )
     maps = checkpoint(maps)
-    spread(maps.select("map_path", "geojson")).write.partitionBy("map_path").text(path)
+    save_as_files(maps, ["map_path"], path)
     return maps
 
 
-def _shard(trip_id: Column) -> Column:
-    return F.pmod(F.xxhash64(trip_id), F.lit(_SHARDS))
+def _mappable(points: DataFrame, whole_only: bool) -> DataFrame:
+    finite = points.where(all_finite(*_POINT))
+    return finite.where("speed = rint(speed)") if whole_only else finite

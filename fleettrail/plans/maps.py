@@ -1,11 +1,13 @@
 """Selections, summaries and exports for the speed map."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettrail.functions.geo import Area
 from fleettrail.jobs import exports
+from fleettrail.jobs.warehouse import run_sql
 from fleettrail.operators import cells, points, zones
 from fleettrail.operators.points import Selection
 from fleettrail.operators.spreading import spread
@@ -18,6 +20,9 @@ DOWNTOWN_CROSSING = Area(west=-122.655, east=-122.645, south=45.506, north=45.51
 MAIN_ROUTE_EVENING_PEAK = Selection(
     route_id=301, service_key="Weekday", direction="Out", hours=(datetime.time(16), datetime.time(18))
 )
+READINGS_ON_KNOWN_ROUTES = """
+    SELECT *, date(tstamp) AS reading_date FROM breadcrumb JOIN trip USING (trip_id) WHERE route_id <> -1
+"""
 
 
 def speeds_in_area(spark: SparkSession, folder: str, area: Area = DOWNTOWN_CROSSING) -> DataFrame:
@@ -87,7 +92,21 @@ def geojson_features(
 
 def geojson_trip_collections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write one GeoJSON FeatureCollection per stored trip."""
-    return exports.export_trips(_breadcrumbs(spark, folder), f"{output_folder(spark, output)}/trips").drop("part")
+    return exports.export_trips(_breadcrumbs(spark, folder), f"{output_folder(spark, output)}/trips")
+
+
+def sql_map_export(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    query: str = READINGS_ON_KNOWN_ROUTES,
+    keys: Sequence[str] = ("route_id", "direction", "reading_date"),
+    order: Sequence[str] = ("tstamp", "trip_id"),
+    whole_only: bool = False,
+) -> DataFrame:
+    """Write any SQL result as one GeoJSON FeatureCollection per key; by default per route, direction and day."""
+    points = run_sql(query, *Dataset(spark, folder).tables("stored_breadcrumbs", "stored_trips"))
+    return exports.export_collections(points, f"{output_folder(spark, output)}/collections", keys, order, whole_only)
 
 
 def _breadcrumbs(spark: SparkSession, folder: str) -> DataFrame:

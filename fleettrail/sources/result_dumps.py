@@ -1,6 +1,6 @@
 """Query results saved from a SQL console: padded ``longitude | latitude | speed`` lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions import numbers
@@ -8,18 +8,31 @@ from fleettrail.functions import numbers
 _FIELDS = ("longitude", "latitude", "speed")
 
 
-def dump_points(dumps: DataFrame) -> DataFrame:
-    """The speed points in each dump's ``body``, with their ``line_no`` and whether the speed is written whole.
+def points_in(body: Column) -> Column:
+    """The array of a dump's speed points, each with its ``line_no`` and whether the speed is written whole.
 
     The first and last lines are the header and footer. Any other line counts if it begins with three finite numbers.
     """
-    lines = dumps.select("file_path", F.split(F.regexp_replace("body", r"\n\z", ""), "\n").alias("lines"))
-    inner = lines.selectExpr("file_path", "posexplode(slice(lines, 2, greatest(size(lines) - 2, 0))) AS (index, line)")
-    texts = (numbers.trimmed(F.get(F.split("line", r"\|"), place)).alias(name) for place, name in enumerate(_FIELDS))
-    points = inner.select("file_path", "index", F.inline(F.array(F.struct(*texts)))).select(
-        "file_path",
-        (F.col("index") + 2).alias("line_no"),
-        *(numbers.decimal_number(F.col(name)).alias(name) for name in _FIELDS),
-        numbers.is_integer_text(F.col("speed")).alias("whole_speed"),
-    )
-    return points.where(numbers.all_finite(*_FIELDS))
+
+    def fields_of(line: Column) -> Column:
+        return F.transform(F.split(line, r"\|", len(_FIELDS) + 1), lambda text: numbers.trimmed(text))
+
+    def point(fields: Column, index: Column) -> Column:
+        values = (numbers.decimal_number(F.get(fields, place)).alias(name) for place, name in enumerate(_FIELDS))
+        is_whole = numbers.is_integer_text(F.get(fields, _FIELDS.index("speed")))
+        return F.struct((index + 1).alias("line_no"), *values, is_whole.alias("whole_speed"))
+
+    def inner(points: Column) -> Column:
+        def counts(candidate: Column) -> Column:
+            is_sound = numbers.all_finite(*(candidate[name] for name in _FIELDS))
+            return candidate["line_no"].between(2, F.size(points) - 1) & is_sound
+
+        return F.filter(points, counts)
+
+    lines = F.split(F.regexp_replace(F.coalesce(body, F.lit("")), r"\n\z", ""), "\n")
+    return F.transform(F.array(F.transform(F.transform(lines, fields_of), point)), inner)[0]
+
+
+def dump_points(dumps: DataFrame) -> DataFrame:
+    """One row for each of the :func:`points_in` each dump's ``body``."""
+    return dumps.select("file_path", F.inline(points_in(F.col("body"))))

@@ -4,9 +4,13 @@ from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
+from fleettrail.functions import geojson
 from fleettrail.jobs import exports
+from fleettrail.operators.ordering import MAX_GROUP_ROWS_SETTING
 from fleettrail.plans import maps
+from fleettrail.session import settings
 from tests.support import at, by_sql, column, frame
 
 DATASETS = pytest.mark.parametrize("data", ["awkward_data", "medium_data"])
@@ -52,11 +56,46 @@ def test_every_trip_becomes_one_document(spark, request, data):
     assert not expected
 
 
-def test_an_oversized_trip_goes_on_in_further_documents_and_is_found_by_its_id(spark, tmp_path):
+@DATASETS
+@pytest.mark.parametrize("whole_only", [False, True])
+def test_every_route_direction_and_day_becomes_one_document(spark, request, data, whole_only):
+    folder = request.getfixturevalue(data)
+    trips = {trip["trip_id"]: trip for trip in pq.read_table(f"{folder}/stored_trips.parquet").to_pylist()}
+    finite = by_sql(folder, "finite_rows").select(["tstamp", "trip_id", "longitude", "latitude", "speed"]).to_pylist()
+    expected = {}
+    for tstamp, trip_id, *point in sorted(tuple(row.values()) for row in finite):
+        trip = trips.get(trip_id, {})
+        if trip.get("route_id") not in (None, -1) and (point[2].is_integer() or not whole_only):
+            expected.setdefault((trip["route_id"], trip["direction"], tstamp.date()), []).append(point)
+    exported = maps.sql_map_export(spark, folder, whole_only=whole_only).collect()
+    for row in exported:
+        points = expected.pop(row[:3])
+        east, north, speeds = zip(*points)
+        assert json.loads(row.geojson) == collection(points)
+        assert row[4:] == (len(points), list(speeds), [min(east), min(north), max(east), max(north)])
+    assert exported and not expected
+
+
+@pytest.fixture
+def two_trips(spark):
     rows = [(at(second), 45.5, -122.6, float(second), trip) for trip in (1, 2) for second in range(5)]
-    path = str(tmp_path / "trips")
-    exports.export_trips(frame(spark, "stored_breadcrumbs", rows), path, max_features=3)
-    assert column(exports.read_trip_documents(spark, path, trip_id=2), "speeds", "part") == [[0, 1, 2], [3, 4]]
+    return frame(spark, "stored_breadcrumbs", rows)
+
+
+def test_a_trip_of_any_size_is_one_document_that_is_found_by_its_id(spark, two_trips, tmp_path):
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: 2}):
+        exports.export_trips(two_trips, str(tmp_path / "trips"))
+    assert column(spark.read.parquet(str(tmp_path / "trips")).where("trip_id = 2"), "speeds") == [[0, 1, 2, 3, 4]]
+
+
+def test_a_document_that_no_value_can_hold_is_refused(two_trips, tmp_path, monkeypatch):
+    monkeypatch.setattr(geojson, "MAX_DOCUMENT_BYTES", 600)
+    exports.export_trips(two_trips, str(tmp_path / "fitting"))
+    monkeypatch.setattr(geojson, "MAX_DOCUMENT_BYTES", 400)
+    with pytest.raises(PySparkException, match="use geojson_features"):
+        exports.export_trips(two_trips, str(tmp_path / "oversized"))
+    with pytest.raises(ValueError, match="at least one key"):
+        exports.export_collections(two_trips, str(tmp_path / "keyless"), keys=[])
 
 
 def test_features_can_be_limited_to_whole_speeds(spark, tmp_path):

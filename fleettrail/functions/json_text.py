@@ -6,6 +6,7 @@ JSON, and a value only if it has the right type. A value that does not fit is nu
 The feeds' one liberty, a bare ``NaN``, reads as null too.
 """
 
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -15,7 +16,11 @@ from fleettrail.schemas import ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
-_NAN_STAND_IN = r'{"\u0000":"NaN"}'
+_UP_TO_HUGE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{0})(?:[0-9.]++|[^"]))*+)({0})'.format(
+    r"-?[0-9.]++[eE][+-]?[0-9]{3,}+"
+)
+# What the parser would not hand back as it was written travels through it inside an object like this.
+_STAND_IN = r'{"\u0000":"%s"}'
 
 
 def single_object(text: Column, fields: Mapping[str, str]) -> Column:
@@ -38,8 +43,10 @@ def objects(text: Column, fields: Mapping[str, str]) -> Column:
 
 def object_texts(text: Column) -> Column:
     """Like :func:`objects`, but each object stays JSON text on one line, with all its keys and values."""
-    items = F.from_json(_as_array(text, nan=_NAN_STAND_IN), "array<string>", _STRICT)
-    restored = F.transform(items, lambda item: F.replace(item, F.lit(_NAN_STAND_IN), F.lit("NaN")))
+    shielded = F.regexp_replace(text, _UP_TO_HUGE_NUMBER, "$1" + _STAND_IN.replace("\\", "\\\\") % "$2")
+    safe = F.when(text.rlike("[eE][+-]?[0-9]{3}"), shielded).otherwise(text)
+    items = F.from_json(_once(safe, lambda bound: _as_array(bound, nan=_STAND_IN % "NaN")), "array<string>", _STRICT)
+    restored = F.transform(items, lambda item: F.regexp_replace(item, re.escape(_STAND_IN) % '([^"]++)', "$1"))
     return F.when(objects(text, {"_any": "int"}).isNotNull(), restored)
 
 

@@ -14,7 +14,7 @@ NAN = object()
 TRICKY = [
     *(None, "", " ", "null", "NaN", "5", '"x"', "[]", "{}", " \n[ ]\t", "[[]]", "[{},]", "{},{}", "[{}],[{}]", "[{}]]"),
     *('{"I":1} x', "[{}] x", "[{},null]", '[{},"{}"]', "{'I':1}", '{"I":01}', "\ufeff{}"),
-    *('{"D":Infinity}', '{"D":-NaN}'),
+    *('{"D":Infinity}', '{"D":-NaN}', '{"a":1e999,"b":[-2.5E+400,NaN,1e-999,10],"S":"1e999"}'),
     *('{"D":NaN,"S":"NaN \\" NaN","I":NaN}', '{"D":"NaN","S":NaN}', '{"D":"Infinity"}', '{"S":"a\tb"}', '{"S":"\\q"}'),
     *('{"I":9223372036854775807}', '{"I":9223372036854775808,"D":1}', '{"I":1.0,"D":1e2,"S":5}', '{"i":1,"\\u0049":2}'),
     *('{"I":"1","D":[1],"S":{"S":"x"}}', '{"I":"","D":"","S":""}', '{},{"_seal":0}]', '"a","b"', '"a"]', ' "a" '),

@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 from fleettrail.operators.ordering import Ordering, in_order, running_sum, total
 
 
-def percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
-    sizes_from: DataFrame | None = None,
-) -> DataFrame:
-    """Per key, a column for each named fraction, interpolated linearly between neighbouring values."""
+def percentiles(counts: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+    """Per key, a column for each named fraction, interpolated linearly. Each row stands for ``count`` equal values."""
 
     def interpolated(fraction: float) -> Column:
         place = (F.col("size") - 1) * fraction
@@ -27,13 +21,14 @@ def percentiles(
         return below + (above - below) * F.max(place - F.floor(place))
 
     picks = [interpolated(fraction).alias(name) for name, fraction in fractions.items()]
-    return _pick_by_rank(rows, keys, value, picks, sizes_from)
+    return _pick_by_rank(counts, keys, value, picks, None)
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, sizes_from: DataFrame | None = None) -> DataFrame:
     """Per key, its number of rows (``size``) and the middle value, or the lower of the two (``median``)."""
     middle = _value_at(F.floor((F.col("size") - 1) / 2), value)
-    return _pick_by_rank(rows, keys, value, [middle.alias("median"), F.max("size").alias("size")], sizes_from)
+    picks = [middle.alias("median"), F.max("size").alias("size")]
+    return _pick_by_rank(rows.withColumn("count", F.lit(1)), keys, value, picks, sizes_from)
 
 
 def _pick_by_rank(
@@ -42,7 +37,7 @@ def _pick_by_rank(
     """Aggregate each key's distinct values, given the number of rows up to each (``reach``) and in all (``size``)."""
 
     def rank_and_pick(part: DataFrame, ordering: Ordering) -> DataFrame:
-        counted = part.groupBy(*keys, value).count()
+        counted = part.groupBy(*keys, value).agg(F.sum("count").alias("count"))
         ranked = ordering.annotate(counted, reach=running_sum(F.col("count")), size=total(F.col("count")))
         return ranked.groupBy(*keys).agg(*picks)
 

@@ -7,7 +7,7 @@ from fleettrail.functions import speeds
 from fleettrail.functions.geo import CELL
 from fleettrail.operators import quantiles
 from fleettrail.operators.cells import cell_points, speed_sums
-from fleettrail.operators.points import clean_points, on_known_routes, usable_rows
+from fleettrail.operators.points import clean_points, on_known_routes
 from fleettrail.operators.spreading import lookup
 from fleettrail.session import checkpoint
 
@@ -19,17 +19,14 @@ def speed_profile(breadcrumbs: DataFrame, trips: DataFrame) -> DataFrame:
     """Mean speed and exact percentiles by route, direction, service and hour of day."""
     keys = ["route_id", "direction", "service_key", "hour_of_day"]
     described = trips.dropna(subset=["direction", "service_key"])
-
-    def with_keys(rows: DataFrame) -> DataFrame:
-        return on_known_routes(rows, described).withColumn("hour_of_day", F.hour("tstamp"))
-
-    points = with_keys(clean_points(breadcrumbs))
-    fractions = {"p15": 0.15, "p50": 0.5, "p85": 0.85}
-    percentiles = quantiles.percentiles(points, keys, "speed", fractions, with_keys(usable_rows(breadcrumbs)))
-    totals = points.groupBy(*keys).agg(
-        F.count("*").alias("points"), F.count_distinct("trip_id").alias("trips"), F.avg("speed").alias("mean_speed")
+    points = on_known_routes(clean_points(breadcrumbs), described).withColumn("hour_of_day", F.hour("tstamp"))
+    counts = checkpoint(points.groupBy(*keys, "trip_id", "speed").count())
+    totals = counts.groupBy(*keys).agg(
+        F.sum("count").alias("points"),
+        F.count_distinct("trip_id").alias("trips"),
+        F.expr("sum(speed * count) / sum(count) AS mean_speed"),
     )
-    return totals.join(percentiles, keys)
+    return totals.join(quantiles.percentiles(counts, keys, "speed", {"p15": 0.15, "p50": 0.5, "p85": 0.85}), keys)
 
 
 def approximate_quantiles(breadcrumbs: DataFrame, trips: DataFrame, rank_error: float = 0.002) -> DataFrame:

@@ -7,6 +7,7 @@ from fleettrail.functions import geo, times
 from fleettrail.operators.ordering import Ordering, in_order, max_before, previous, running_sum
 from fleettrail.operators.points import along_tracks
 from fleettrail.operators.spreading import lookup
+from fleettrail.session import checkpoint
 
 
 def trip_summaries(breadcrumbs: DataFrame, trips: DataFrame) -> DataFrame:
@@ -42,8 +43,9 @@ def area_passes(breadcrumbs: DataFrame, area: geo.Area, max_gap_seconds: int = 3
     """Every pass of a trip through an area, with its times, mean speed and whether it headed east or west."""
     place = F.struct("tstamp", "longitude")
     eastward = F.max(place)["longitude"] - F.min(place)["longitude"]
+    visitors = checkpoint(breadcrumbs.where(area.contains()).select("trip_id").distinct())
     return (
-        runs(breadcrumbs, area.contains(), max_gap_seconds)
+        runs(lookup(breadcrumbs, visitors, ["trip_id"], "left_semi"), area.contains(), max_gap_seconds)
         .groupBy("trip_id", F.col("run_no").alias("pass_no"))
         .agg(
             F.min("tstamp").alias("entered_at"),

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleettrail import plans
@@ -84,3 +85,23 @@ def test_track_analyses_shuffle_once(spark, small_data, capsys, name):
 @pytest.mark.parametrize("name", ["map_point_sample", "slowest_route_cells"])
 def test_rankings_are_cut_down_before_their_shuffle(spark, small_data, capsys, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(plans.catalogue()[name](spark, small_data), capsys))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans", "exchanges"),
+    [
+        ("area_passes", "stored_breadcrumbs", 2, 2),
+        ("geojson_trip_collections", "stored_breadcrumbs", 1, 1),
+        ("route_speed_profile", "stored_breadcrumbs", 1, 5),
+        ("speed_map_export", "result_dumps", 1, 1),
+        ("sql_map_export", "stored_breadcrumbs", 1, 1),
+    ],
+)
+def test_plans_pass_over_their_table_no_more_than_needed(spark, small_data, monkeypatch, name, table, scans, exchanges):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (written.append(writer._df), write(writer, path)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        result = plans.catalogue()[name](spark, small_data)
+        steps = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in [*written, result])
+    assert steps.count(f"{table}.parquet") == scans
+    assert steps.count("- Exchange") <= exchanges

@@ -1,11 +1,21 @@
-"""Plain files on any file system that Spark can read."""
+"""Plain files in a tree of folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.functions import times
 from fleettrail.functions.numbers import trimmed
-from fleettrail.session import glob
+from fleettrail.session import checkpoint, glob
+
+# Hadoop's names for file systems that PyArrow knows by another.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BATCH_BYTES = 16 * 2**20
 
 
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
@@ -15,22 +25,76 @@ def read_roster(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
-    """Every file under a folder, as its relative ``file_path``, its ``folder_date`` and its ``body``.
+    """Every file under a folder, as its relative ``file_path``, its ``folder_date``, its ``body`` and the ``root``.
 
-    The date is the first yyyy-MM-dd in the relative path, null if there is none. For day folders that are named
-    by the day of the month alone, give ``month`` as yyyy-MM. Spark skips hidden files and files of no length.
+    The date is the first yyyy-MM-dd in the relative path, or its first folders of the form year/month/day, or else
+    null. For day folders that are named by the day of the month alone, give ``month`` as yyyy-MM.
+
+    Spark's own readers skip empty files and names that begin with ``_`` or ``.``, and gather all paths in one place.
+    So tasks list and read the tree through PyArrow instead, one level of folders at a time.
     """
     found = glob(spark, root)
     if len(found) != 1:
         raise FileNotFoundError(f"{root} does not name one folder.")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(found[0])
-    relative = F.substring(F.col("path"), len(found[0].rstrip("/")) + 2, 2**31 - 1)
-    dated = relative
-    if month:
-        day = F.regexp_extract(relative, r"\A([0-9]{1,2})/", 1)
-        dated = F.concat(F.lit(f"{month}-"), F.lpad(day, 2, "0"))
-    return files.select(
-        relative.alias("file_path"),
-        times.iso_date_in(dated).alias("folder_date"),
+    locate = partial(_locate, found[0])
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+    levels, folders = [], spark.range(0, 1, 1, 1).selectExpr("'' AS file_path")
+    while not folders.isEmpty():
+        levels.append(checkpoint(folders.mapInArrow(partial(_list, locate), "file_path string, is_folder boolean")))
+        folders = levels[-1].where("is_folder").repartition(tasks, "file_path")
+    paths = reduce(DataFrame.union, levels).where("NOT is_folder").repartition(tasks, "file_path")
+    return paths.mapInArrow(partial(_read, locate), "file_path string, content binary").select(
+        "file_path",
+        _date_in(F.col("file_path"), month).alias("folder_date"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        F.lit(found[0]).alias("root"),
     )
+
+
+def folder_of(file_path: Column) -> Column:
+    """A path up to its last slash; empty for a file at the top."""
+    return F.regexp_extract(file_path, r"(?s)\A(.*)/", 1)
+
+
+def _date_in(file_path: Column, month: str | None) -> Column:
+    if month:
+        day = F.regexp_extract(file_path, r"\A([0-9]{1,2})/", 1)
+        return times.iso_date_in(F.concat(F.lit(f"{month}-"), F.lpad(day, 2, "0")))
+    nested = F.regexp_extract(file_path, r"(?:\A|/)([1-9][0-9]{3}/[0-9]{1,2}/[0-9]{1,2})/", 1)
+    return F.coalesce(times.iso_date_in(file_path), F.translate(nested, "/", "-").try_cast("date"))
+
+
+def _locate(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder as Hadoop spells it, which escapes nothing, and its path there with a final slash."""
+    parts = urlsplit(root)
+    filesystem, top = fs.FileSystem.from_uri(f"{_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}/")
+    path = root.removeprefix(f"{parts.scheme}:").removeprefix(f"//{parts.netloc}")
+    return filesystem, f"{top.rstrip('/')}{path.rstrip('/')}/"
+
+
+def _list(locate: Callable[[], tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = locate()
+    for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
+        if entries := filesystem.get_file_info(fs.FileSelector(root + folder)):
+            paths = [entry.path.removeprefix(root) for entry in entries]
+            are_folders = [entry.type == fs.FileType.Directory for entry in entries]
+            yield pa.record_batch({"file_path": paths, "is_folder": are_folders})
+
+
+def _read(locate: Callable[[], tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A file that has gone since it was listed, or may not be opened, has no content and so counts as unreadable."""
+    filesystem, root = locate()
+    for batch in batches:
+        paths, contents, held = batch["file_path"], [], 0
+        for end, path in enumerate(paths.to_pylist(), 1):
+            try:
+                with filesystem.open_input_stream(root + path, compression=None) as file:
+                    contents.append(file.read())
+            except (FileNotFoundError, PermissionError):
+                contents.append(None)
+            held += len(contents[-1] or b"")
+            if held >= _BATCH_BYTES or end == len(paths):
+                own = paths[end - len(contents) : end]
+                yield pa.record_batch({"file_path": own, "content": pa.array(contents, pa.binary())})
+                contents, held = [], 0

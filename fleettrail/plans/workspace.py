@@ -1,9 +1,12 @@
 """Where the plans write."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 from fleettrail.jobs.warehouse import Warehouse
 from fleettrail.session import scratch_folder
+from fleettrail.sinks.database import Database, embedded_url
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -14,3 +17,8 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def open_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
     """The warehouse in the caller's folder, or else an empty one in scratch space."""
     return Warehouse(spark, output_folder(spark, output))
+
+
+def open_database(spark: SparkSession, url: str | None) -> Database:
+    """The database at the caller's URL or at FLEETTRAIL_DB_URL, or else a trial one inside this process."""
+    return Database(spark, url or os.environ.get("FLEETTRAIL_DB_URL") or embedded_url(spark))

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail import plans
-from fleettrail.jobs import exports, loading
+from fleettrail.jobs import day_trees, exports, loading
 from fleettrail.jobs.compaction import DailyArchives
 from fleettrail.jobs.publishing import Publisher
 from fleettrail.jobs.warehouse import Warehouse, report
-from fleettrail.session import build_session
+from fleettrail.session import build_session, scratch_folder
 from fleettrail.sinks.database import Database
 from fleettrail.sources.folders import read_files, read_roster
 from fleettrail.sources.messages import PINGS, STOPS
@@ -63,6 +63,21 @@ def subscribe(spark: SparkSession, args: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def sync_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the warehouse and a database up to date from both topics. Credentials are as for to-database."""
+    streams = (_topic(spark, address).subscribe() for address in (args.pings, args.stops))
+    every = None if args.once else f"{CYCLE_SECONDS[PINGS]} seconds"
+    warehouse, roster = Warehouse(spark, args.warehouse), read_roster(spark, args.roster)
+    query = subscribers.subscribe_to_both(warehouse, *streams, roster, every=every, database=Database(spark, args.url))
+    query.awaitTermination()
+
+
+def load_trees(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a tree of stop pages and then one of ping files, and tell what each of their folders gave."""
+    trees, roster = (read_files(spark, root) for root in (args.stops, args.pings)), read_roster(spark, args.roster)
+    _deliver(day_trees.load_trees(Warehouse(spark, args.warehouse), *trees, roster), args.save)
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of stop pages into trip, or of ping files into breadcrumb."""
     roster = read_roster(spark, args.roster) if args.roster else None
@@ -84,7 +99,11 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a SQL query over the tables breadcrumb and trip."""
     rows = Warehouse(spark, args.warehouse).sql(args.query)
-    if args.geojson:
+    if args.geojson and args.key:
+        table = f"{scratch_folder(spark, 'maps')}/collections"
+        documents = exports.export_collections(rows, table, args.key, args.order, args.whole_only)
+        exports.save_as_files(documents, args.key, args.geojson)
+    elif args.geojson:
         exports.export_features(rows, args.geojson, args.whole_only)
     else:
         _deliver(rows, args.save)
@@ -99,13 +118,15 @@ def map_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
 def to_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy trips and facts into a database. Credentials come from FLEETTRAIL_DB_USER and FLEETTRAIL_DB_PASSWORD."""
     warehouse = Warehouse(spark, args.warehouse)
-    report("database loaded", Database(spark, args.url).load(warehouse.trips(), warehouse.breadcrumb.read(args.dates)))
+    report("database loaded", Database(spark, args.url).load(warehouse.trips(), warehouse.breadcrumbs(args.dates)))
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the batches of the main tables and list the files no longer needed. No other job may be writing."""
     warehouse = Warehouse(spark, args.warehouse)
-    for table in (warehouse.trip, warehouse.breadcrumb, warehouse.pings):
+    archives = (warehouse.ping_archive_by_minute, warehouse.stop_archive_by_minute)
+    indexes = (warehouse.breadcrumb_by_trip, warehouse.pings_by_trip, *archives)
+    for table in (warehouse.trip, *(table for index in indexes for table in (index.table, index.entries))):
         table.compact()
         for pattern in table.replaced_files():
             print(pattern)
@@ -143,6 +164,16 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--stops", metavar="TOPIC", help=_TOPIC_HELP)
     options.add_argument("--once", action="store_true", help="stop after catching up")
 
+    options = command(sync_database, "--warehouse", "--roster")
+    options.add_argument("pings", help=_TOPIC_HELP)
+    options.add_argument("stops", help=_TOPIC_HELP)
+    options.add_argument("url", help="JDBC URL")
+    options.add_argument("--once", action="store_true", help="stop after catching up")
+
+    options = command(load_trees, "--warehouse", "--roster", "--save")
+    options.add_argument("stops", help="tree of day folders with stop pages")
+    options.add_argument("pings", help="tree of day folders with ping files")
+
     options = command(load, "--warehouse", "--month", "--upgrade-placeholders")
     options.add_argument("table", choices=["trip", "breadcrumb"])
     options.add_argument("input", help="folder of files, or of day folders")
@@ -159,14 +190,16 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(sql, "--warehouse", "--save", "--whole-only")
     options.add_argument("query")
     options.add_argument("--geojson", metavar="FOLDER", help="write longitude, latitude and speed as map features")
+    options.add_argument("--key", nargs="+", metavar="COLUMN", help="with --geojson, write one whole map per key")
+    options.add_argument("--order", nargs="+", default=[], metavar="COLUMN", help="the order of each map's features")
 
     options = command(to_database, "--warehouse")
     options.add_argument("url", help="JDBC URL")
-    options.add_argument("--dates", nargs="+", metavar="DATE", help="append only these service dates' facts")
+    options.add_argument("--dates", nargs="+", metavar="DATE", help="replace only these service dates' facts")
 
     command(compact, "--warehouse")
 
-    listing = "\n".join(f"  {name}: {plan.__doc__}" for name, plan in plans.catalogue().items())
+    listing = "\n".join(f"  {name}: {plan.__doc__.splitlines()[0]}" for name, plan in plans.catalogue().items())
     options = command(run, "--save", epilog=f"plans:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     options.add_argument("plan", choices=plans.catalogue(), metavar="plan")
     options.add_argument("dataset", help="folder of <table>.parquet")

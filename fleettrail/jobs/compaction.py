@@ -1,6 +1,7 @@
 """Merging each day's many small ping files into one archive."""
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +31,19 @@ class DailyArchives:
     def compact(self, files: DataFrame) -> DataFrame:
         """Write, or replace, the archive of every day among the files, and return what each now holds.
 
-        Records are kept as they are: nothing is validated and repeats stay.
+        Records are kept as they are: nothing is validated and repeats stay. An archive that is there already gets
+        only the records that it lacks, so any reader of the folder sees each once. Only if a day has lost records is
+        its archive written anew; nothing is deleted, so the superseded files are then logged for expiry.
         """
         label = new_label("run")
         name = F.expr(f"concat('{_NAME_PREFIX}', coalesce(string(folder_date), 'undated')) AS archive_name")
         with cached(ping_json.parse_files(files, as_text=True)) as parsed:
-            # A day without records gets a blank line, so that its earlier archive is replaced all the same.
-            barren = parsed.groupBy("folder_date").agg(F.expr("count_if(size(items) > 0) AS fruitful"))
-            blanks = barren.where("fruitful = 0").select(F.lit(""), name)
-            self.records.replace(parsed.select(F.explode("items").alias("record"), name).union(blanks), label)
+            names = [row.archive_name for row in parsed.select(name).distinct().collect()]
+            self._bring_up_to_date(names, parsed.select(F.explode("items").alias("record"), name), label)
             report("days compacted", self.files.append(parsed, label, **ping_json.status_counts()))
 
         given = self.files.read_batch(label).select("folder_date", "status")
-        written = _pings_in(self.records.read_batch(label), ["event_no_trip"])
+        written = _pings_in(self.records.read(names), ["event_no_trip"])
         per_day = given.unionByName(written, allowMissingColumns=True).groupBy("folder_date", name)
         return per_day.agg(
             F.count_if(F.col("status") != ping_json.NOT_JSON).alias("json_files"),
@@ -56,6 +57,25 @@ class DailyArchives:
         """The records of one day's archive, or of all, as typed pings with their ``folder_date``."""
         return _pings_in(self.records.read([f"{_NAME_PREFIX}{day}"] if day else None), list(schemas.PING))
 
+    def _bring_up_to_date(self, names: list[str], records: DataFrame, label: str) -> None:
+        held = self.records.read(names)
+        if held.isEmpty():
+            self.records.append(records, label)
+            return
+        signed = records.selectExpr("*", "1 AS sign").union(held.where("record <> ''").selectExpr("*", "-1"))
+        balance = signed.groupBy("record", "archive_name").agg(F.sum("sign").alias("lacking"))
+        with cached(balance.where("lacking <> 0")) as differences:
+            shrunk = differences.where("lacking < 0").selectExpr("collect_set(archive_name)").first()[0]
+            has_shrunk = F.col("archive_name").isin(shrunk)
+            self.records.append(differences.where(~has_shrunk).selectExpr("*", "explode(sequence(1L, lacking))"), label)
+        if shrunk:
+            kept = records.where(has_shrunk)
+            # A day without records gets a blank line, so that its earlier archive is replaced all the same.
+            blanks = records.sparkSession.range(1).select(F.explode(F.lit(shrunk)).alias("archive_name"))
+            blanks = blanks.subtract(kept.select("archive_name").distinct()).withColumn("record", F.lit(""))
+            self.records.replace(kept.unionByName(blanks), f"{label}-anew")
+            logging.getLogger("fleettrail").warning("superseded archives: %s", " ".join(self.records.replaced_files()))
+
 
 def _pings_in(lines: DataFrame, fields: list[str]) -> DataFrame:
     parsed = lines.where("record <> ''").withColumn("ping", ping_json.ping_in(F.col("record"), fields))

@@ -4,19 +4,25 @@ A load is a chain of steps that share one label. Each step reads what the step b
 if its own batch is there, so a load that was cut short is finished by running it again.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail import schemas
-from fleettrail.jobs.warehouse import Warehouse, report
+from fleettrail.functions import times
+from fleettrail.jobs.warehouse import FILE_KEY, WITHDRAWN, Warehouse, report
 from fleettrail.operators import motion, quality, trips, validation
 from fleettrail.operators.spreading import lookup
 from fleettrail.operators.validation import DEFAULT_LIMITS, PingLimits
-from fleettrail.session import cached
+from fleettrail.session import cached, checkpoint
 from fleettrail.sinks.tables import Counts, new_label
 from fleettrail.sources import ping_json, stop_pages
+from fleettrail.sources.folders import folder_of
 
 _FILES = "files"
+_VERSION = ["file_path", "digest"]
 
 
 def load(
@@ -38,15 +44,34 @@ def load(
 
 def load_stop_pages(warehouse: Warehouse, pages: DataFrame, upgrade_placeholders: bool = False) -> Counts:
     """Quarantine malformed pages, and insert the trips that the others describe beyond doubt."""
-    audited = stop_pages.audit_pages(pages)
+    with parsed_pages(pages) as (audited, records):
+        return load_parsed_pages(warehouse, audited, records, upgrade_placeholders)
+
+
+@contextmanager
+def parsed_pages(pages: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The audited pages, and each page's distinct stop records with their number of ``reports``, both computed once.
+
+    A record's ``folder_date`` is text here: a folder without a date is a day of its own, and goes by its path.
+    """
+    day = F.coalesce(F.col("folder_date").cast("string"), folder_of(F.col("file_path"))).alias("folder_date")
+    with cached(stop_pages.audit_pages(pages)) as audited:
+        rows = stop_pages.page_rows(audited, "file_path", "folder_date")
+        alike = rows.groupBy(day, F.col("file_path").alias("page_path"), *schemas.STOP_RECORD)
+        with cached(alike.agg(F.count("*").alias("reports"))) as records:
+            yield audited, records
+
+
+def load_parsed_pages(
+    warehouse: Warehouse, audited: DataFrame, records: DataFrame, upgrade_placeholders: bool = False
+) -> Counts:
+    """Load what :func:`parsed_pages` gives."""
     counts = quarantine_pages(warehouse, audited)
-    rows = stop_pages.page_rows(audited, "file_path", "folder_date").withColumnRenamed("file_path", "page_path")
-    with cached(rows.select("folder_date", "page_path", *schemas.STOP_RECORD).distinct()) as records:
-        nulls = quality.null_counts(records, list(schemas.STOP_RECORD))
-        counts |= records.agg(*(count.alias(f"null_{name}") for name, count in nulls.items())).first().asDict()
-        kept = trips.unambiguous_records(records)
-        counts["stop_records_kept"] = kept.count()
-        counts |= merge_trips(warehouse, trips.trips_from_records(kept), new_label("pages"), upgrade_placeholders)
+    nulls = quality.null_counts(records, list(schemas.STOP_RECORD))
+    counts |= records.agg(*(count.alias(f"null_{name}") for name, count in nulls.items())).first().asDict()
+    kept = trips.unambiguous_records(records)
+    counts["stop_records_kept"] = kept.count()
+    counts |= merge_trips(warehouse, trips.trips_from_records(kept), new_label("pages"), upgrade_placeholders)
     return report("stop pages loaded", counts)
 
 
@@ -57,46 +82,65 @@ def quarantine_pages(warehouse: Warehouse, audited: DataFrame) -> Counts:
 
 
 def read_ping_files(warehouse: Warehouse, files: DataFrame) -> Counts:
-    """Parse and keep the files that are new by path or content."""
-    parsed, label, identity = warehouse.ping_files, new_label(_FILES), ["file_path", "digest"]
-    digested = files.withColumn("digest", F.xxhash64("body"))
-    unseen = lookup(digested, parsed.read().select(*identity), identity, "left_anti")
-    counts = parsed.append(ping_json.parse_files(unseen), label, **ping_json.status_counts())
+    """Parse and keep the files that are new or have changed. A tree that was merely moved is neither."""
+    parsed = warehouse.ping_files
+    unseen = lookup(_digested(files), parsed.read().select(*_VERSION), _VERSION, "left_anti")
+    counts = parsed.upsert(ping_json.parse_files(unseen), new_label(_FILES), **ping_json.status_counts())
     return report("ping files read", counts)
 
 
+def stored_versions(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Files that have been read, as the warehouse keeps them: with ``status`` and ``items`` in place of their bodies."""
+    return lookup(warehouse.ping_files.read(), checkpoint(_digested(files).select(*_VERSION)), _VERSION, "left_semi")
+
+
 def load_ping_files(
     warehouse: Warehouse, files: DataFrame, roster: DataFrame, limits: PingLimits = DEFAULT_LIMITS
 ) -> Counts:
-    """Load the ping files that have not been loaded before."""
+    """Load the ping files that have not been loaded before. A file that has changed replaces its earlier pings."""
     parsed = warehouse.ping_files
     counts = read_ping_files(warehouse, files)
     # Besides this run's files, finish those that an interrupted run read but did not load.
     finished = set(warehouse.breadcrumb.labels())
     for label in parsed.labels():
         if label.startswith(_FILES) and label not in finished:
-            loaded = load_pings(warehouse, ping_json.pings_in(parsed.read_batch(label)), roster, label, limits)
+            pings = ping_json.pings_in(parsed.read_batch(label), "root")
+            loaded = load_pings(warehouse, pings, roster, label, limits, _withdrawn_by(warehouse, label))
             counts |= {name: counts.get(name, 0) + count for name, count in loaded.items()}
     return counts
 
 
 def load_pings(
-    warehouse: Warehouse, pings: DataFrame, roster: DataFrame, label: str, limits: PingLimits = DEFAULT_LIMITS
+    warehouse: Warehouse,
+    pings: DataFrame,
+    roster: DataFrame,
+    label: str,
+    limits: PingLimits = DEFAULT_LIMITS,
+    withdrawn: DataFrame | None = None,
 ) -> Counts:
     """Validate pings, insert a placeholder for each new trip, and then bring the facts of their trips up to date."""
-    counts = store_pings(warehouse, pings, roster, label, limits)
-    counts |= merge_trips(warehouse, trips.placeholders(_valid_in(warehouse, label), ["file_path"]), label)
+    counts = store_pings(warehouse, pings, roster, label, limits, withdrawn)
+    valid = warehouse.pings.read_batch(label).where("reject_reason IS NULL")
+    counts |= merge_trips(warehouse, trips.placeholders(valid, ["file_path"]), label)
     counts |= refresh_facts(warehouse, label)
     return report("pings loaded", counts)
 
 
 def store_pings(
-    warehouse: Warehouse, pings: DataFrame, roster: DataFrame, label: str, limits: PingLimits = DEFAULT_LIMITS
+    warehouse: Warehouse,
+    pings: DataFrame,
+    roster: DataFrame,
+    label: str,
+    limits: PingLimits = DEFAULT_LIMITS,
+    withdrawn: DataFrame | None = None,
 ) -> Counts:
-    """Check pings and store them with their verdicts."""
-    checked = validation.check_pings(_with_nulls(pings, "file_path"), roster, limits)
-    kept, removed = F.expr("count_if(reject_reason IS NULL)"), F.count("reject_reason")
-    return warehouse.pings.append(checked, label, pings_kept=kept, pings_removed=removed)
+    """Check pings and store them with their verdicts, in place of those of the ``withdrawn`` files, dates and trips."""
+    rows, write = validation.check_pings(_with_nulls(pings, *FILE_KEY), roster, limits), warehouse.pings.append
+    if withdrawn is not None:
+        marks = withdrawn.withColumn("reject_reason", F.lit(WITHDRAWN))
+        rows, write = rows.unionByName(marks, allowMissingColumns=True), warehouse.pings.upsert
+    kept, removed = F.count_if(F.isnull("reject_reason")), F.count_if(F.col("reject_reason") != WITHDRAWN)
+    return write(rows, label, pings_kept=kept, pings_removed=removed)
 
 
 def merge_trips(warehouse: Warehouse, offers: DataFrame, label: str, upgrade_placeholders: bool = False) -> Counts:
@@ -117,28 +161,37 @@ def merge_trips(warehouse: Warehouse, offers: DataFrame, label: str, upgrade_pla
 
 
 def refresh_facts(warehouse: Warehouse, label: str) -> Counts:
-    """Write the facts of every trip that has a valid ping in a stored batch.
+    """Write the facts of every trip to which a stored batch adds a valid ping, or from which it withdraws any.
 
     A late ping changes its neighbours' speeds, so such a trip is worked out anew from all its pings, and its new
-    facts supersede the old. Other trips are not rewritten, and other service dates are not read.
+    facts supersede the old. Other trips are not rewritten, and batches without these trips are not read.
     """
-    valid, dates = _valid_in(warehouse, label), warehouse.pings.partitions_of(label)
-    write = warehouse.breadcrumb.append
-    if warehouse.pings.labels_in(dates) - {label}:
-        trip_day = ["event_no_trip", "service_date"]
-        known = warehouse.pings.read(dates).where("reject_reason IS NULL")
-        valid = lookup(known, valid.select(*trip_day).distinct(), trip_day, "left_semi")
-        write = warehouse.breadcrumb.upsert
-    facts = motion.facts(valid).withColumn("origin", F.lit(trips.FROM_PINGS))
-    return write(facts, label, rows_loaded=F.count("*"))
+
+    def facts_of(pings: DataFrame) -> DataFrame:
+        return motion.facts(pings).withColumn("origin", F.lit(trips.FROM_PINGS))
+
+    arrived = motion.on_a_trip(warehouse.pings.read_batch(label))
+    valid, marks = arrived.where("reject_reason IS NULL"), arrived.where(F.col("reject_reason") == WITHDRAWN)
+    trip_day = ["event_no_trip", "service_date"]
+    touched = valid.union(marks).select(*trip_day).distinct()
+    earlier = warehouse.pings_by_trip.rows_near(touched, label)
+    if earlier is None:
+        return warehouse.breadcrumb.append(facts_of(valid), label, rows_loaded=F.count("speed"))
+
+    standing = lookup(earlier.where("reject_reason IS NULL"), marks.select(*FILE_KEY), FILE_KEY, "left_anti")
+    # A trip may be left without facts. A row without a time then supersedes those that it had.
+    voided = marks.selectExpr("event_no_trip AS trip_id", "service_date", f"'{trips.FROM_PINGS}' AS origin")
+    with cached(lookup(standing, touched, trip_day, "left_semi").unionByName(valid)) as pings:
+        facts = facts_of(pings).unionByName(voided, allowMissingColumns=True)
+        return warehouse.breadcrumb.upsert(facts, label, rows_loaded=F.count("speed"))
 
 
 def revised_facts(warehouse: Warehouse, label: str) -> tuple[DataFrame, DataFrame]:
     """The facts that a load superseded, and those that it wrote in their place."""
-    table = warehouse.breadcrumb
-    written = table.read_batch(label)
-    earlier = table.read(table.partitions_of(label), before=label)
-    return lookup(earlier, written.select(*table.key).distinct(), table.key, "left_semi"), written
+    written, key = warehouse.breadcrumb.read_batch(label), warehouse.breadcrumb.key
+    earlier = warehouse.breadcrumb_by_trip.rows_near(written, label)
+    superseded = written.limit(0) if earlier is None else lookup(earlier, written.select(*key).distinct(), key, "left_semi")
+    return superseded.where("tstamp IS NOT NULL"), written.where("tstamp IS NOT NULL")
 
 
 def fact_changes(warehouse: Warehouse, label: str) -> DataFrame:
@@ -157,11 +210,23 @@ def fact_changes(warehouse: Warehouse, label: str) -> DataFrame:
     )
 
 
-def _valid_in(warehouse: Warehouse, label: str) -> DataFrame:
-    return warehouse.pings.read_batch(label).where("reject_reason IS NULL")
+def _digested(files: DataFrame) -> DataFrame:
+    return _with_nulls(files, "root").withColumn("digest", F.xxhash64("body"))
+
+
+def _withdrawn_by(warehouse: Warehouse, label: str) -> DataFrame | None:
+    """The trips and dates in the earlier versions of a batch's files; None if there are none."""
+    parsed = warehouse.ping_files
+    if parsed.labels()[0] == label:
+        return None
+    replaced = lookup(parsed.read(before=label), parsed.read_batch(label).select(*FILE_KEY), FILE_KEY, "left_semi")
+    if replaced.isEmpty():
+        return None
+    service_date = times.service_date(F.col("opd_date")).alias("service_date")
+    return ping_json.pings_in(replaced, "root").select(*FILE_KEY, "event_no_trip", service_date).distinct()
 
 
 def _with_nulls(rows: DataFrame, *optional: str) -> DataFrame:
     """Fill in the provenance columns that only some sources have."""
-    kinds = {**schemas.MESSAGE, "file_path": "string"}
+    kinds = {**schemas.MESSAGE, **dict.fromkeys(FILE_KEY, "string")}
     return rows.withColumns({name: F.lit(None).cast(kinds[name]) for name in optional if name not in rows.columns})

@@ -22,11 +22,20 @@ STOP_MESSAGE = {**_REQUEST, "payload": "string", "record_count": "bigint", "trip
 
 
 class Publisher:
-    """Turns feed responses into messages. What it fetched and which vehicles it skipped is kept in a folder."""
+    """Turns feed responses into messages. What it fetched, sent and skipped is kept in a folder.
+
+    A vehicle's messages of a day get their ids and time once, are saved in an outbox, and are sent from there.
+    Publishing them again is therefore an exact redelivery, which subscribers ignore.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.responses = Table(spark, f"{folder}/responses", feeds.RESPONSE)
-        self.failures = Table(spark, f"{folder}/failures", {"feed": "string", **_REQUEST, "error": "string"})
+        failure = {"feed": "string", **_REQUEST, "error": "string"}
+        self.failures = Table(spark, f"{folder}/failures", failure, key=("feed", *_REQUEST))
+        self.outboxes = {
+            feed: Table(spark, f"{folder}/outbox_{feed}", {**columns, **schemas.MESSAGE}, "folder_date")
+            for feed, columns in ((PINGS, PING_MESSAGE), (STOPS, STOP_MESSAGE))
+        }
 
     def collect(
         self,
@@ -48,7 +57,7 @@ class Publisher:
             items = answers.selectExpr(*_REQUEST, "posexplode(items) AS (index, payload)")
             messages = items.selectExpr(*_REQUEST, "index + 1 AS item_no", "payload")
             outcomes = answers.withColumn("error", F.expr("coalesce(error, if(items IS NULL, 'unreadable', NULL))"))
-            return self._publish(PINGS, messages.sortWithinPartitions(*_REQUEST, "item_no"), outcomes, topic)
+            return self._publish(PINGS, messages, outcomes, topic)
 
     def publish_stops(self, responses: DataFrame, topic: FolderTopic | KafkaTopic) -> Counts:
         """Publish the records of each sound page's real trips as one message: a JSON array inside a JSON string.
@@ -73,16 +82,29 @@ class Publisher:
         )
         outcomes = pages.withColumn("error", F.coalesce("error", F.nullif("status", F.lit(stop_pages.OK))))
         with cached(pages):
-            return self._publish(STOPS, messages.orderBy(*_REQUEST), outcomes, topic)
+            return self._publish(STOPS, messages, outcomes, topic)
 
     def _publish(self, feed: str, messages: DataFrame, outcomes: DataFrame, topic: FolderTopic | KafkaTopic) -> Counts:
-        """Send messages under one timestamp and rising ids, and record the vehicles that failed.
-
-        The messages must be sorted, so that a retried task gives each of them the same id again.
-        """
+        """Save the messages that are not in the outbox yet, send them all from there, and record who failed."""
+        outbox, label = self.outboxes[feed], new_label(feed)
         failed = outcomes.where("error IS NOT NULL").withColumn("feed", F.lit(feed))
-        counts = self.failures.append(failed.hint("rebalance"), new_label(feed), vehicles_skipped=F.count("*"))
+        counts = self.failures.upsert(failed.hint("rebalance"), label, vehicles_skipped=F.count("*"))
+
+        request = list(_REQUEST)
+        days = outcomes.selectExpr("collect_set(string(folder_date))").first()[0] if outbox.labels() else []
+        saved = outbox.read(days).join(outcomes.select(*request), request, "left_semi")
+        unsaved = messages.join(saved.select(*request).distinct(), request, "left_anti")
+        # Sorted, a retried task gives each message the same id again. Stop messages must be in order across tasks too.
+        ordered = unsaved.orderBy(*request) if feed == STOPS else unsaved.sortWithinPartitions(*request, "item_no")
+        stamps = {"published_at": F.localtimestamp(), "message_id": _next_id(outbox) + F.monotonically_increasing_id()}
+        outbox.append(ordered.withColumns(stamps), label)
+
         sent = Observation()
-        stamps = {"published_at": F.localtimestamp(), "message_id": F.monotonically_increasing_id()}
-        topic.publish(messages.withColumns(stamps).observe(sent, F.count("*").alias("messages_published")))
+        topic.publish(outbox.read_batch(label).unionByName(saved).observe(sent, F.count("*").alias("messages_published")))
         return report(f"{feed} published", sent.get | counts)
+
+
+def _next_id(outbox: Table) -> int:
+    """Ids rise from batch to batch, so the last batch that has any messages has the greatest."""
+    last = next(filter(outbox.partitions_of, reversed(outbox.labels())), None)
+    return outbox.read_batch(last).agg(F.max("message_id")).first()[0] + 1 if last else 0

@@ -1,7 +1,7 @@
 """The tables of a warehouse, from what arrived to what analysts query."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from fleettrail import schemas
 from fleettrail.operators.motion import TRIP_DAY
 from fleettrail.operators.trips import FROM_STORE
+from fleettrail.sinks.batch_index import BatchIndex
 from fleettrail.sinks.tables import Counts, Table
 from fleettrail.sources.ping_json import FEED_KEYS
 
+FILE_KEY = ("root", "file_path")
+"""A saved file is known by its full path."""
+
+WITHDRAWN = "withdrawn"
+"""Not a ping's verdict but a mark: a file had pings of this trip and date, and a new version has replaced it."""
+
 _FILE = {"file_path": "string", "folder_date": "date", "status": "string"}
 _MESSAGE_KEY = {name: schemas.MESSAGE[name] for name in schemas.MESSAGE_KEY}
 
@@ -24,26 +31,31 @@ class Warehouse:
         self.root = root
 
         # What arrived, unvalidated.
-        parsed = {"digest": "bigint", "items": f"array<struct<{schemas.ddl(FEED_KEYS)}>>"}
-        self.ping_files = self.table("ping_files", {**_FILE, **parsed})
+        parsed = {"root": "string", "digest": "bigint", "items": f"array<struct<{schemas.ddl(FEED_KEYS)}>>"}
+        self.ping_files = self.table("ping_files", {**_FILE, **parsed}, key=FILE_KEY)
         ping_message = {**schemas.MESSAGE, **schemas.PING, "ingest_date": "date"}
         self.ping_archive = self.table("ping_archive", ping_message, "ingest_date")
         stop_record = {**_MESSAGE_KEY, "record_no": "int", **schemas.STOP_RECORD, "ingest_date": "date"}
         self.stop_archive = self.table("stop_archive", stop_record, "ingest_date")
+        self.ping_archive_by_minute = BatchIndex(self.ping_archive, schemas.PUBLISHING_MINUTE)
+        self.stop_archive_by_minute = BatchIndex(self.stop_archive, schemas.PUBLISHING_MINUTE)
 
         # What could not be read.
         self.dead_letters = self.table("dead_letters", {"topic": "string", **schemas.MESSAGE, "reason": "string"})
         self.bad_pages = self.table("bad_pages", {**_FILE, "html": "string"}, key=("file_path",))
+        self.file_statuses = self.table("file_statuses", _FILE, key=("file_path",))
 
         # Every ping with its verdict, by service date, which is where a late ping finds its neighbours.
-        checked = {**schemas.PING, "file_path": "string", "reject_reason": "string", "service_date": "date"}
-        self.pings = self.table("pings", checked, "service_date")
+        checked = {**schemas.PING, **dict.fromkeys([*FILE_KEY, "reject_reason"], "string"), "service_date": "date"}
+        self.pings = self.table("pings", checked, "service_date", key=(*FILE_KEY, "service_date"))
+        self.pings_by_trip = BatchIndex(self.pings, "event_no_trip")
 
         # What analysts query.
         provenance = {"origin": "string", "change": "string", **_MESSAGE_KEY}
         self.trip = self.table("trip", {**schemas.TRIP, **provenance}, key=("trip_id",))
         fact = {**schemas.BREADCRUMB, "origin": "string", "service_date": "date"}
         self.breadcrumb = self.table("breadcrumb", fact, "service_date", key=(*TRIP_DAY, "origin"))
+        self.breadcrumb_by_trip = BatchIndex(self.breadcrumb, "trip_id")
 
     def table(
         self, name: str, columns: Mapping[str, str], partition_by: str | None = None, key: tuple[str, ...] = ()
@@ -65,9 +77,9 @@ class Warehouse:
         """The current trips."""
         return self.trip.read().select(*schemas.TRIP)
 
-    def breadcrumbs(self) -> DataFrame:
-        """The current facts, with their ``service_date``."""
-        return self.breadcrumb.read().drop("origin")
+    def breadcrumbs(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The current facts, with their ``service_date``. A row without a time only marks a trip that lost its facts."""
+        return self.breadcrumb.read(dates).where("tstamp IS NOT NULL").drop("origin")
 
     def fact_totals(self, *keys: str) -> DataFrame:
         """The number of current facts per key, and their extremes in time and speed."""

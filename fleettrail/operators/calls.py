@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleettrail.functions import codes, speeds, times
 from fleettrail.operators import graphs, quantiles, trips
 from fleettrail.operators.motion import TRIP_DAY
-from fleettrail.operators.ordering import Ordering, following, in_order, position
+from fleettrail.operators.ordering import Ordering, following, in_order, max_before, position, previous
 from fleettrail.operators.spreading import lookup
 from fleettrail.session import checkpoint
 
@@ -108,6 +108,40 @@ def segment_speeds(stop_events: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def dwell_times(stop_events: DataFrame, valid: DataFrame, max_delay_seconds: int = 60) -> DataFrame:
+    """How long buses stand at each stop, and how long they then drive to their next.
+
+    Calls and pings are merged on one timeline per trip and day, where a ping belongs to the latest call at or before
+    it. A call is measured if its first ping comes within ``max_delay_seconds``. The bus stood until the last ping before
+    its odometer first moved; if that is the first ping, it is not known to have stood at all.
+    """
+    calls = ordered_calls(stop_events).selectExpr(
+        *TRIP_DAY, "arrive_time AS second", "seq", "struct(seq, location_id, arrive_time, next.arrive_time AS until) AS own"
+    )
+    seconds = valid.groupBy(F.col("event_no_trip").alias("trip_id"), "service_date", F.col("act_time").alias("second"))
+    timeline = calls.unionByName(seconds.agg(F.min("meters").alias("meters")), allowMissingColumns=True)
+    timeline = checkpoint(timeline.where("trip_id > 0").withColumn("is_ping", F.isnull("seq")))
+
+    def stands(events: DataFrame, ordering: Ordering) -> DataFrame:
+        linked = ordering.annotate(events, latest=max_before(F.col("own")), before=previous("second", "meters"))
+        return linked.groupBy(*TRIP_DAY, F.coalesce("own", "latest").alias("call")).agg(
+            F.expr("min(second) FILTER (WHERE is_ping) AS first_heard"),
+            F.expr("coalesce(min(before.second) FILTER (WHERE before.meters <> meters), max(second)) AS stood_until"),
+        )
+
+    dwell = F.expr(f"""CASE WHEN first_heard - call.arrive_time <= {max_delay_seconds}
+                            THEN if(stood_until > first_heard, stood_until - call.arrive_time, 0) END""")
+    measured = in_order(timeline, TRIP_DAY, ["second", "is_ping", "seq"], stands).where("call IS NOT NULL")
+    return measured.groupBy("call.location_id").agg(
+        F.count("*").alias("calls"),
+        F.count(dwell).alias("measured_calls"),
+        F.count_if(dwell > 0).alias("standing_calls"),
+        F.avg(dwell).alias("mean_dwell_seconds"),
+        F.max(dwell).alias("max_dwell_seconds"),
+        F.avg(F.expr("call.until - call.arrive_time") - dwell).alias("mean_drive_seconds"),
+    )
+
+
 def headways(stop_events: DataFrame, bunched_under_seconds: int = 120) -> DataFrame:
     """The time between successive buses of a route and direction at each stop.
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from fleettrail import schemas
 from fleettrail.functions.geo import Area
-from fleettrail.jobs import loading
+from fleettrail.jobs.warehouse import report
 from fleettrail.operators import motion, quality, trips, validation
 from fleettrail.operators.spreading import spread
 from fleettrail.operators.validation import DEFAULT_LIMITS, PingLimits
 from fleettrail.plans.workspace import open_warehouse
+from fleettrail.sinks.tables import new_label
 from fleettrail.sources import messages, ping_json
 from fleettrail.sources.datasets import Dataset
 
@@ -18,9 +19,10 @@ CITY_CENTRE = Area(west=-122.70, east=-122.60, south=45.48, north=45.54)
 
 def ping_file_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The pings in the saved ``.json`` files as typed rows. Every file's status is kept, and the totals logged."""
-    warehouse = open_warehouse(spark, output)
-    loading.read_ping_files(warehouse, Dataset(spark, folder).table("ping_files"))
-    return ping_json.pings_in(warehouse.ping_files.read())
+    parsed = ping_json.parse_files(Dataset(spark, folder).table("ping_files"))
+    statuses = open_warehouse(spark, output).file_statuses
+    report("ping files read", statuses.upsert(parsed, new_label("scan"), **ping_json.status_counts()))
+    return ping_json.pings_in(parsed)
 
 
 def ping_validate(

@@ -6,6 +6,7 @@ from fleettrail import schemas
 from fleettrail.jobs import loading
 from fleettrail.operators import calls, motion, trips, validation
 from fleettrail.plans.workspace import open_warehouse
+from fleettrail.session import cached, checkpoint
 from fleettrail.sources import stop_pages
 from fleettrail.sources.datasets import Dataset
 
@@ -20,9 +21,9 @@ def stop_page_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_page_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Whether each page can be parsed safely. Those that cannot are written to quarantine."""
-    pages = stop_pages.audit_pages(Dataset(spark, folder).table("stop_pages"))
-    loading.quarantine_pages(open_warehouse(spark, output), pages)
-    return pages.drop("body")
+    with cached(stop_pages.audit_pages(Dataset(spark, folder).table("stop_pages"))) as pages:
+        loading.quarantine_pages(open_warehouse(spark, output), pages)
+        return checkpoint(pages.drop("body"))
 
 
 def trips_from_stops(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +62,12 @@ def stop_segment_speeds(spark: SparkSession, folder: str) -> DataFrame:
     return calls.segment_speeds(_stop_events(spark, folder), _facts(spark, folder))
 
 
+def stop_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long buses stand at each stop and how long they then drive, to tell boarding delay from traffic delay."""
+    valid = validation.valid_pings(*Dataset(spark, folder).tables("raw_pings", "vehicle_roster"))
+    return calls.dwell_times(_stop_events(spark, folder), valid)
+
+
 def stop_headways(spark: SparkSession, folder: str) -> DataFrame:
     """The time between successive buses of a route and direction at each stop."""
     return calls.headways(_stop_events(spark, folder))

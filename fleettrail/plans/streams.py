@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from fleettrail import schemas
 from fleettrail.jobs.publishing import Publisher
 from fleettrail.operators.trips import FROM_STOPS
-from fleettrail.plans.workspace import open_warehouse
+from fleettrail.plans.workspace import open_database, open_warehouse
+from fleettrail.session import checkpoint
 from fleettrail.sources import feeds
 from fleettrail.sources.datasets import Dataset
 from fleettrail.sources.messages import PINGS, STOPS
 from fleettrail.sources.topics import FolderTopic
 from fleettrail.streaming import subscribers
 from fleettrail.streaming.monitors import Monitors, sessions
+from fleettrail.streaming.slowdowns import SlowdownAlerts
 from fleettrail.streaming.speed_map import LiveSpeedMap
 
 RESTART_TIMES = ("2024-02-26 16:20:00", "2024-03-04 08:00:00")
@@ -70,17 +72,36 @@ def ping_stream_resume(
     topic = FolderTopic(spark, f"{warehouse.root}/topics/pings")
     summaries = []
     for run_no, (start, end) in enumerate(pairwise([None, *restarts, None]), start=1):
-        arrivals = data.table("ping_messages")
-        if start:
-            arrivals = arrivals.where(F.col("published_at") >= F.lit(start).cast("timestamp_ntz"))
-        if end:
-            arrivals = arrivals.where(F.col("published_at") < F.lit(end).cast("timestamp_ntz"))
-        topic.publish(arrivals)
+        topic.publish(_published_between(data.table("ping_messages"), start, end))
         subscribers.subscribe_to_pings(warehouse, topic.subscribe(), data.table("vehicle_roster")).awaitTermination()
         summaries.append(warehouse.fact_totals("service_date", "trip_id").select(F.lit(run_no).alias("run_no"), "*"))
     return reduce(DataFrame.union, summaries)
 
 
+def stream_database_sync(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    url: str | None = None,
+    restarts: Sequence[str] = RESTART_TIMES,
+) -> DataFrame:
+    """Keep a database current from both topics, restarting at given times; return what it holds after each run."""
+    data, warehouse, database = Dataset(spark, folder), open_warehouse(spark, output), open_database(spark, url)
+    warehouse.adopt_trips(data.table("stored_trips"))
+    database.load(warehouse.trips(), warehouse.breadcrumbs())
+    topics = {name: FolderTopic(spark, f"{warehouse.root}/topics/{name}") for name in ("ping_messages", "stop_messages")}
+    held = []
+    for run_no, (start, end) in enumerate(pairwise([None, *restarts, None]), start=1):
+        for name, topic in topics.items():
+            topic.publish(_published_between(data.table(name), start, end))
+        streams = (topic.subscribe() for topic in topics.values())
+        query = subscribers.subscribe_to_both(warehouse, *streams, data.table("vehicle_roster"), database=database)
+        query.awaitTermination()
+        rows = database.trips().join(database.breadcrumbs(), "trip_id", "left")
+        held.append(checkpoint(rows.select(F.lit(run_no).alias("run_no"), "*")))
+    return reduce(DataFrame.union, held)
+
+
 def feed_to_warehouse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the whole live path, from saved responses through both topics; return each trip with its facts."""
     data, warehouse = Dataset(spark, folder), open_warehouse(spark, output)
@@ -101,6 +122,13 @@ def stream_speed_map(spark: SparkSession, folder: str, output: str | None = None
     return speed_map.read()
 
 
+def stream_slowdown_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The trips that for ten minutes ran at under half the speed that the stored history has for where they were."""
+    alerts = SlowdownAlerts(open_warehouse(spark, output), Dataset(spark, folder).table("stored_breadcrumbs"))
+    alerts.follow(*_pings_and_roster(spark, folder)).awaitTermination()
+    return alerts.read()
+
+
 def stream_dead_letters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine the undecodable messages of both topics in one table."""
     return _monitors(spark, output).dead_letters(*_both(Dataset(spark, folder))).result()
@@ -118,7 +146,7 @@ def stream_redundant_pings(spark: SparkSession, folder: str, output: str | None
 
 def stream_vehicle_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each vehicle's last known position and trip."""
-    return _monitors(spark, output).vehicle_positions(*_pings_and_roster(spark, folder)).result()
+    return _monitors(spark, output).vehicle_positions(*_pings_and_roster(spark, folder)).result().drop("message_id")
 
 
 def stream_reject_rates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -131,6 +159,12 @@ def stream_vehicle_sessions(spark: SparkSession, folder: str, output: str | None
     return sessions(_monitors(spark, output).vehicle_activity(*_pings_and_roster(spark, folder)).result())
 
 
+def _published_between(messages: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    if start:
+        messages = messages.where(F.col("published_at") >= F.lit(start).cast("timestamp_ntz"))
+    return messages.where(F.col("published_at") < F.lit(end).cast("timestamp_ntz")) if end else messages
+
+
 def _monitors(spark: SparkSession, output: str | None) -> Monitors:
     return Monitors(open_warehouse(spark, output))
 

@@ -14,11 +14,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One micro-batch of the ping subscriber generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The stream monitors remember every message id, which must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column costs milliseconds each, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

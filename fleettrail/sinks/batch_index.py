@@ -1,0 +1,51 @@
+"""Finding the few earlier batches of a table that a new batch has to be compared with."""
+
+from itertools import takewhile
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleettrail.sinks.tables import Table
+
+
+class BatchIndex:
+    """For each day of a table and each value of an integer expression, the batches that hold such rows.
+
+    With it a micro-batch opens the batches of its own trips or minutes, not all of a day's. A batch is entered when
+    it is first needed, so a table that is written once pays nothing, and a crash cannot leave the index behind.
+    """
+
+    def __init__(self, table: Table, key: str):
+        self.table, self._day, self._key = table, table.partition_by, key
+        columns = {"key": "bigint", "labels": "array<string>", self._day: "date"}
+        self.entries = Table(table.spark, f"{table.path}_index", columns, self._day)
+
+    def rows_near(self, rows: DataFrame, label: str) -> DataFrame | None:
+        """The table as it was before a label, cut down to the batches that share a day and key with some rows.
+
+        Returns None if there is no such batch. Only the rows of those keys can be relied on to be current.
+        """
+        earlier = list(takewhile(lambda written: written != label, self.table.labels()))
+        if not earlier:
+            return None
+        entered = set(self.entries.labels())
+        for missing in (written for written in earlier if written not in entered):
+            self._enter(missing)
+
+        wanted = self._keys_in(rows)
+        days = self._days_in(wanted)
+        found = self.entries.read(days).join(wanted, [self._day, "key"], "left_semi")
+        labels = {row.label for row in found.selectExpr("explode(labels) AS label").distinct().collect()}
+        return None if labels.isdisjoint(earlier) else self.table.read(days, before=label, among=labels)
+
+    def _enter(self, label: str) -> None:
+        added = self._keys_in(self.table.read_batch(label)).withColumn("labels", F.lit([label]))
+        known = self.entries.read(self.table.partitions_of(label))
+        merged = known.unionByName(added).groupBy(self._day, "key")
+        self.entries.replace(merged.agg(F.flatten(F.collect_list("labels")).alias("labels")), label)
+
+    def _keys_in(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(self._day, f"bigint({self._key}) AS key").dropna().distinct()
+
+    def _days_in(self, rows: DataFrame) -> list[str]:
+        return rows.selectExpr(f"collect_set(string({self._day}))").first()[0]

@@ -2,7 +2,7 @@
 
 A table is an ordinary partitioned folder in which every write gets a subfolder of its own::
 
-    breadcrumb/batch=00000002_upsert_late-pings/service_date=2024-02-29/part-00000.parquet
+    breadcrumb/batch=00000002/write=upsert_late-pings/service_date=2024-02-29/part-00000.parquet
 
 A batch counts once Spark has left its ``_SUCCESS`` marker, so readers never see half a write. A batch's label
 is written only once, so repeating a step is harmless. No file is ever changed or deleted: newer batches hide
@@ -57,7 +57,7 @@ class Table:
     file_format: str = "parquet"
     lock: threading.RLock = field(default_factory=threading.RLock, init=False, repr=False)
     """Held during a write. Hold it longer to base a write on what the table holds."""
-    _finished: dict[str, _Batch] = field(default_factory=dict, init=False, repr=False)
+    _finished: dict[int, _Batch] = field(default_factory=dict, init=False, repr=False)
 
     def append(self, rows: DataFrame, label: str, **counts: Column) -> Counts:
         """Add rows."""
@@ -78,9 +78,12 @@ class Table:
             if crowded := [value for value, batches in spread.items() if batches >= min_batches]:
                 self.replace(self.read(crowded), new_label("compact"))
 
-    def read(self, partitions: Collection[str] | None = None, before: str | None = None) -> DataFrame:
-        """The current rows, or those from before the batch with a given label. Other partitions are not opened."""
+    def read(
+        self, partitions: Collection[str] | None = None, before: str | None = None, among: Collection[str] | None = None
+    ) -> DataFrame:
+        """The current rows, or those from before a label. Only the given partitions and labels are opened."""
         live = self._live_folders(partitions, before)
+        live = {batch: folders for batch, folders in live.items() if among is None or batch.label in among}
         rows = self._scan([folder for folders in live.values() for folder in folders.values()])
         # The oldest batch has nothing to supersede.
         revising = [folder for batch in list(live)[:-1] if batch.mode == "upsert" for folder in live[batch].values()]
@@ -101,10 +104,6 @@ class Table:
         """The partition values that a batch wrote."""
         return list(self._batch(label).folders)
 
-    def labels_in(self, partitions: Collection[str]) -> set[str]:
-        """The labels of the batches that now make up some partitions."""
-        return {batch.label for batch in self._live_folders(partitions)}
-
     def replaced_files(self) -> list[str]:
         """Patterns for the data files that no new reader opens. Whoever runs the storage may expire them."""
         live = {folder for folders in self._live_folders().values() for folder in folders.values()}
@@ -129,23 +128,25 @@ class Table:
         writer = rows.write.format(self.file_format).partitionBy(partitioning)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         with self.lock:
-            number = max((int(_name_parts(folder)[0]) for folder in self._begun()), default=0) + 1
-            writer.save(f"{self.path}/batch={number:08d}_{mode}_{label}")
+            writer.save(f"{self.path}/batch={self._catch_up():08d}/write={mode}_{label}")
         return observation.get if counts else {}
 
-    def _begun(self) -> list[str]:
-        return glob(self.spark, f"{self.path}/batch=*")
+    def _catch_up(self) -> int:
+        """Note newly finished batches and return the next free number. The table is listed only until one is known."""
+        number = max(list(self._finished), default=0) + 1
+        listed = [] if self._finished else glob(self.spark, f"{self.path}/batch=*")
+        last = int(listed[-1].rpartition("=")[2]) if listed else 0
+        while (begun := glob(self.spark, f"{self.path}/batch={number:08d}/write=*")) or number <= last:
+            for folder in (folder for folder in begun if glob(self.spark, f"{folder}/_SUCCESS")):
+                paths = glob(self.spark, f"{folder}/{self.partition_by}=*") if self.partition_by else [folder]
+                folders = {path.removeprefix(folder).rpartition("=")[2]: path for path in paths}
+                self._finished.setdefault(number, _Batch(*folder.rpartition("write=")[2].split("_", 1), folders))
+            number += 1
+        return number
 
     def _batches(self) -> list[_Batch]:
-        """The finished batches, oldest first. They never change, so each is looked into only once."""
-        begun = self._begun()
-        for folder in set(begun).difference(self._finished):
-            contents = glob(self.spark, f"{folder}/{{_SUCCESS,{self.partition_by}=*}}")
-            if f"{folder}/_SUCCESS" in contents:
-                partitions = {path.rpartition("=")[2]: path for path in contents if not path.endswith("/_SUCCESS")}
-                _, mode, label = _name_parts(folder)
-                self._finished[folder] = _Batch(mode, label, partitions if self.partition_by else {"": folder})
-        return [self._finished[folder] for folder in begun if folder in self._finished]
+        self._catch_up()
+        return [self._finished[number] for number in sorted(self._finished)]
 
     def _batch(self, label: str) -> _Batch:
         return {batch.label: batch for batch in self._batches()}[label]
@@ -168,11 +169,6 @@ class Table:
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
             return self.spark.range(1).selectExpr(*nulls, "0 AS _batch_no").limit(0)
-        reader = self.spark.read.format(self.file_format).schema(f"{ddl(self.columns)}, batch string")
+        reader = self.spark.read.format(self.file_format).schema(f"{ddl(self.columns)}, batch int, write string")
         rows = reader.option("basePath", self.path).load(folders)
-        return rows.selectExpr(*self.columns, "int(substring_index(batch, '_', 1)) AS _batch_no")
-
-
-def _name_parts(folder: str) -> list[str]:
-    """The number, mode and label in a batch's folder name."""
-    return folder.rpartition("batch=")[2].split("_", 2)
+        return rows.selectExpr(*self.columns, "batch AS _batch_no")

@@ -15,6 +15,16 @@ from fleettrail.sources.ping_json import ping_columns, ping_in
 PINGS, STOPS = "pings", "stops"
 
 
+def with_topics(pings: DataFrame, stops: DataFrame) -> DataFrame:
+    """The messages of both topics, each with its ``topic``."""
+    return pings.withColumn("topic", F.lit(PINGS)).unionByName(stops.withColumn("topic", F.lit(STOPS)))
+
+
+def of_topic(messages: DataFrame, topic: str) -> DataFrame:
+    """One topic's share of what :func:`with_topics` gives."""
+    return messages.where(F.col("topic") == topic).drop("topic")
+
+
 def decode_pings(messages: DataFrame) -> DataFrame:
     """Add the ``content`` of ping messages."""
     return messages.withColumn("content", ping_in(F.col("payload")))

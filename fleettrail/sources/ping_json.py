@@ -34,10 +34,11 @@ def parse_files(files: DataFrame, as_text: bool = False) -> DataFrame:
     return parsed.withColumn("status", status)
 
 
-def pings_in(parsed: DataFrame) -> DataFrame:
-    """One typed row per ping of the parsed files, numbered within its file by ``item_no``."""
-    items = parsed.select("file_path", "folder_date", F.posexplode("items").alias("index", "ping"))
-    return items.select("file_path", "folder_date", (F.col("index") + 1).alias("item_no"), *ping_columns("ping"))
+def pings_in(parsed: DataFrame, *passed: str) -> DataFrame:
+    """One typed row per ping of the parsed files, numbered within its file by ``item_no``, with any ``passed`` columns."""
+    file = ("file_path", "folder_date", *passed)
+    items = parsed.select(*file, F.posexplode("items").alias("index", "ping"))
+    return items.select(*file, (F.col("index") + 1).alias("item_no"), *ping_columns("ping"))
 
 
 def status_counts() -> dict[str, Column]:

@@ -1,17 +1,14 @@
 """Live views of the topics and the fleet.
 
-Each monitor is a streaming query whose changed rows are written to a table of its own, where they can be read at
-any time. There is no watermark: units upload days late, and every message must count, exactly once.
-
-Spark does not split a skewed join inside a stateful stream, and the default vehicle number is very frequent. So
-pings are aggregated first, and the roster is applied to the aggregates.
+Each monitor is a streaming query that keeps a table of its own, which can be read at any time. There is no watermark:
+units upload days late, and every message must count, exactly once. Nor is there streaming state, which would then grow
+for ever. Redeliveries are recognised in a table of message ids by day, and a batch rewrites only the rows it touches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,18 +16,22 @@ from fleettrail.functions import times
 from fleettrail.jobs.warehouse import Warehouse
 from fleettrail.operators import motion, validation
 from fleettrail.operators.spreading import earliest, flag_present, lookup
-from fleettrail.schemas import MESSAGE_KEY, NO_TRIP
+from fleettrail.schemas import MESSAGE_KEY, NO_TRIP, PUBLISHING_MINUTE
 from fleettrail.session import cached
+from fleettrail.sinks.batch_index import BatchIndex
 from fleettrail.sinks.tables import Table
 from fleettrail.sources import messages
 from fleettrail.sources.messages import PINGS, STOPS
 from fleettrail.streaming import runner
+from fleettrail.streaming.rollups import merge_into
 
 CYCLE_SECONDS = {PINGS: 100, STOPS: 60}
 """How often each subscriber normally wakes."""
 
 SESSION_GAP_SECONDS = 600
 
+_MESSAGE_ID = {"topic": "string", "published_at": "timestamp_ntz", "message_id": "bigint"}
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -42,7 +43,7 @@ class Monitor:
     def result(self) -> DataFrame:
         """Wait for the query to end, and return its table."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.table.read().drop("day")
 
 
 @dataclass(frozen=True)
@@ -55,71 +56,64 @@ class Monitors:
 
     def dead_letters(self, ping_stream: DataFrame, stop_stream: DataFrame) -> Monitor:
         """The undecodable messages of both topics, each once."""
-        pings = messages.dead_letters_in(messages.decode_pings(ping_stream), PINGS)
-        stops = messages.dead_letters_in(messages.decode_stops(stop_stream), STOPS)
-        return self._keep("undecodable", pings.union(stops).dropDuplicates(["topic", *MESSAGE_KEY]))
+
+        def undecodable(arrivals: DataFrame) -> DataFrame:
+            pings, stops = (messages.of_topic(arrivals.where("NOT is_known"), topic) for topic in (PINGS, STOPS))
+            dead_pings = messages.dead_letters_in(messages.decode_pings(pings), PINGS)
+            return dead_pings.union(messages.dead_letters_in(messages.decode_stops(stops), STOPS))
+
+        return self._keep("undecodable", messages.with_topics(ping_stream, stop_stream), undecodable, "published_at")
 
     def message_counts(self, ping_stream: DataFrame, stop_stream: DataFrame) -> Monitor:
         """Deliveries and distinct messages per topic and cycle."""
 
-        def in_cycles(stream: DataFrame, topic: str) -> DataFrame:
-            seconds = CYCLE_SECONDS[topic]
-            cycle = times.period_start(times.period_no(F.col("published_at"), seconds), seconds)
-            return stream.select(F.lit(topic).alias("topic"), cycle.alias("cycle_start"), *MESSAGE_KEY)
+        def tallies(arrivals: DataFrame) -> DataFrame:
+            starts = {topic: _period_of("published_at", seconds) for topic, seconds in CYCLE_SECONDS.items()}
+            cycle = F.when(F.col("topic") == PINGS, starts[PINGS]).otherwise(starts[STOPS])
+            return arrivals.withColumns({"cycle_start": cycle, "messages": (~F.col("is_known")).cast("int")})
 
-        deliveries = in_cycles(ping_stream, PINGS).union(in_cycles(stop_stream, STOPS))
-        # Streams cannot count distinct values, so the first deliveries are counted as rows of their own.
-        tallies = deliveries.selectExpr("*", "false AS is_message").union(deliveries.distinct().selectExpr("*", "true"))
-        counts = tallies.groupBy("topic", "cycle_start").agg(
-            F.expr("count_if(NOT is_message) AS deliveries"), F.expr("count_if(is_message) AS messages")
-        )
-        return self._keep("message_counts", counts, ("topic", "cycle_start"))
+        stream = messages.with_topics(ping_stream, stop_stream).drop("payload")
+        sums = ["sum(deliveries) AS deliveries", "sum(messages) AS messages"]
+        return self._keep("message_counts", stream, tallies, "cycle_start", ("topic", "cycle_start"), sums)
 
     def vehicle_positions(self, ping_stream: DataFrame, roster: DataFrame) -> Monitor:
-        """Each vehicle's newest valid position and its number of valid pings."""
-        position = F.struct(
-            motion.ping_time().alias("tstamp"),
-            "message_id",
-            F.col("event_no_trip").alias("trip_id"),
-            F.col("gps_longitude").alias("longitude"),
-            F.col("gps_latitude").alias("latitude"),
-        )
-        valid = _once_each(validation.valid_pings(_pings(ping_stream), None, self.limits))
-        newest = valid.groupBy("vehicle_id").agg(F.max(position).alias("newest"), F.count("*").alias("pings"))
-        positions = newest.select("vehicle_id", "newest.*", "pings").drop("message_id")
-        return self._keep("vehicle_positions", positions, ("vehicle_id",), partial(_listed_only, roster))
+        """Each vehicle's newest valid position, the message that brought it, and its number of valid pings."""
+
+        def positions(arrivals: DataFrame) -> DataFrame:
+            names = {"event_no_trip": "trip_id", "gps_longitude": "longitude", "gps_latitude": "latitude"}
+            return self._new_valid_pings(arrivals, roster).withColumnsRenamed(names)
+
+        position = ("tstamp", "trip_id", "longitude", "latitude", "message_id")
+        newest = [f"max_by({name}, struct(tstamp, message_id)) AS {name}" for name in position]
+        aggregates = [*newest, "sum(pings) AS pings"]
+        return self._keep("vehicle_positions", _as_topic(ping_stream), positions, None, ("vehicle_id",), aggregates)
 
     def reject_rates(
         self, ping_stream: DataFrame, roster: DataFrame, length: str = "60 minutes", slide: str = "15 minutes"
     ) -> Monitor:
         """Each vehicle's share of rejected pings in sliding windows of publishing time."""
-        checked = validation.check_pings(_pings(ping_stream).where("vehicle_id IS NOT NULL"), None, self.limits)
-        counts = (
-            _once_each(checked)
-            .groupBy("vehicle_id", F.window("published_at", length, slide))
-            .agg(F.count("*").alias("pings"), F.count("reject_reason").alias("faulty"))
-        )
 
-        def rates(changed: DataFrame) -> DataFrame:
-            marked = flag_present(changed, validation.listed_vehicles(roster), ["vehicle_id"], "listed")
-            rejected = marked.selectExpr(
-                "vehicle_id", "window.start AS window_start", "pings", "if(listed, faulty, pings) AS rejected"
+        def verdicts(arrivals: DataFrame) -> DataFrame:
+            checked = validation.check_pings(_new_pings(arrivals).where("vehicle_id IS NOT NULL"), roster, self.limits)
+            return checked.withColumn("window", F.window("published_at", length, slide)).selectExpr(
+                "vehicle_id", "window.start AS window_start", "1 AS pings", "int(reject_reason IS NOT NULL) AS rejected"
             )
-            return rejected.withColumn("reject_rate", F.col("rejected") / F.col("pings"))
 
-        return self._keep("reject_rates", counts, ("vehicle_id", "window_start"), rates)
+        key = ("vehicle_id", "window_start")
+        rates = ["sum(pings) AS pings", "sum(rejected) AS rejected", "sum(rejected) / sum(pings) AS reject_rate"]
+        return self._keep("reject_rates", _as_topic(ping_stream), verdicts, "window_start", key, rates)
 
     def vehicle_activity(self, ping_stream: DataFrame, roster: DataFrame) -> Monitor:
         """When each vehicle was heard on each trip, in slots as long as the session gap. See :func:`sessions`."""
+
+        def heard(arrivals: DataFrame) -> DataFrame:
+            moments = {"first_heard": F.col("tstamp"), "last_heard": F.col("tstamp")}
+            slot = _period_of("tstamp", SESSION_GAP_SECONDS)
+            return self._new_valid_pings(arrivals, roster).withColumns({"slot": slot, **moments})
+
         key = ("vehicle_id", "slot", "event_no_trip")
-        slots = (
-            _once_each(validation.valid_pings(_pings(ping_stream), None, self.limits))
-            .withColumn("tstamp", motion.ping_time())
-            .withColumn("slot", times.period_no(F.col("tstamp"), SESSION_GAP_SECONDS))
-            .groupBy(*key)
-            .agg(F.min("tstamp").alias("first_heard"), F.max("tstamp").alias("last_heard"), F.count("*").alias("pings"))
-        )
-        return self._keep("vehicle_activity", slots, key, partial(_listed_only, roster))
+        spans = ["min(first_heard) AS first_heard", "max(last_heard) AS last_heard", "sum(pings) AS pings"]
+        return self._keep("vehicle_activity", _as_topic(ping_stream), heard, "slot", key, spans)
 
     def first_pings(self, ping_stream: DataFrame, roster: DataFrame) -> Monitor:
         """The first published valid ping of each vehicle and second. The table itself remembers what has passed."""
@@ -131,13 +125,15 @@ class Monitors:
 
         stream = _pings(ping_stream)
         table = self.warehouse.table("first_pings", dict(readings(stream).dtypes), "service_date", key)
+        by_minute = BatchIndex(table, "act_time DIV 60")
 
         def write(batch: DataFrame, label: str) -> None:
             with cached(earliest(readings(batch), key, MESSAGE_KEY)) as candidates:
-                dates = candidates.selectExpr("collect_set(string(service_date))").first()[0]
-                rank = F.struct(*MESSAGE_KEY)
-                compared = lookup(candidates, table.read(dates).select(*key, rank.alias("passed")), key)
-                table.upsert(compared.where(F.col("passed").isNull() | (rank < F.col("passed"))), label)
+                if (passed := by_minute.rows_near(candidates, label)) is not None:
+                    rank = F.struct(*MESSAGE_KEY)
+                    compared = lookup(candidates, passed.select(*key, rank.alias("passed")), key)
+                    candidates = compared.where(F.col("passed").isNull() | (rank < F.col("passed")))
+                table.upsert(candidates, label)
 
         return Monitor(runner.start(self.warehouse, "first_pings", stream, write, [table], self.every), table)
 
@@ -145,20 +141,42 @@ class Monitors:
         self,
         name: str,
         stream: DataFrame,
+        rows_from: Callable[[DataFrame], DataFrame],
+        dated_by: str | None,
         key: tuple[str, ...] = (),
-        finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+        aggregates: Sequence[str] = (),
     ) -> Monitor:
-        """Keep a stream's rows, as ``finish`` leaves them, in a table: the latest of each key, or else all."""
-        table = self.warehouse.table(name, dict(finish(stream).dtypes), key=key)
-        save, mode = (table.upsert, "update") if key else (table.append, "append")
+        """Keep the rows that a stream's messages give: all of them, or one per ``key``, merged by ``aggregates``.
+
+        ``rows_from`` gets each message of a batch once, with its ``deliveries`` there and whether it ``is_known`` from
+        an earlier one. The table is partitioned by the day of the column ``dated_by``.
+        """
+
+        def combine(rows: DataFrame) -> DataFrame:
+            merged = rows.groupBy(*key).agg(*map(F.expr, aggregates)) if key else rows
+            return merged.withColumn("day", F.col(dated_by).cast("date")) if dated_by else merged
+
+        shape = combine(rows_from(stream.selectExpr("*", "1L AS deliveries", "false AS is_known")))
+        table = self.warehouse.table(name, dict(shape.dtypes), dated_by and "day", key)
+        seen = self.warehouse.table(f"{name}_seen", {**_MESSAGE_ID, "ingest_date": "date"}, "ingest_date")
+        seen_by_minute = BatchIndex(seen, PUBLISHING_MINUTE)
 
         def write(batch: DataFrame, label: str) -> None:
-            # Spark commits the stream's state only as the batch is computed, and a replayed write is skipped.
-            with cached(batch) as changed:
-                changed.count()
-                save(finish(changed), label)
+            distinct = batch.groupBy(*batch.columns, messages.ingest_date()).agg(F.count("*").alias("deliveries"))
+            with cached(distinct) as delivered:
+                known = seen_by_minute.rows_near(delivered, label)
+                arrivals = flag_present(delivered, seen.read([]) if known is None else known, _MESSAGE_ID, "is_known")
+                seen.append(arrivals.where("NOT is_known"), label)
+                if key:
+                    merge_into(table, rows_from(arrivals), combine, label)
+                else:
+                    table.append(combine(rows_from(arrivals)), label)
+
+        return Monitor(runner.start(self.warehouse, name, stream, write, [table], self.every), table)
 
-        return Monitor(runner.start(self.warehouse, name, stream, write, [table], self.every, mode), table)
+    def _new_valid_pings(self, arrivals: DataFrame, roster: DataFrame) -> DataFrame:
+        valid = validation.valid_pings(_new_pings(arrivals), roster, self.limits)
+        return valid.withColumns({"tstamp": motion.ping_time(), "pings": F.lit(1)})
 
 
 def sessions(activity: DataFrame) -> DataFrame:
@@ -193,9 +211,13 @@ def _pings(stream: DataFrame) -> DataFrame:
     return messages.pings_in(messages.decode_pings(stream)).drop("payload")
 
 
-def _once_each(pings: DataFrame) -> DataFrame:
-    return pings.dropDuplicates(list(MESSAGE_KEY))
+def _new_pings(arrivals: DataFrame) -> DataFrame:
+    return _pings(arrivals.where("NOT is_known"))
+
+
+def _as_topic(ping_stream: DataFrame) -> DataFrame:
+    return ping_stream.withColumn("topic", F.lit(PINGS))
 
 
-def _listed_only(roster: DataFrame, rows: DataFrame) -> DataFrame:
-    return lookup(rows, validation.listed_vehicles(roster), ["vehicle_id"], "left_semi")
+def _period_of(name: str, seconds: int) -> Column:
+    return times.period_start(times.period_no(F.col(name), seconds), seconds)

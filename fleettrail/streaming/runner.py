@@ -22,12 +22,11 @@ def start(
     write: Callable[[DataFrame, str], object],
     tables: Sequence[Table],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write(batch, label)`` for each micro-batch, with the progress kept in the warehouse under ``name``.
 
-    A batch that is replayed after a failure gets the same label, so the ``tables`` that it writes skip what they
-    already have. Their busy partitions are compacted now and then, which keeps a long run from slowing down.
+    A batch that is replayed after a failure gets the same label, so the tables that it writes skip what they
+    already have. The busy partitions of ``tables`` are compacted now and then, which keeps reading them cheap.
 
     With ``every``, such as "100 seconds", the query runs until stopped. Without, it ends once it has caught up.
     """
@@ -39,9 +38,9 @@ def start(
         for table in tables:
             table.compact(min_batches=BATCHES_BETWEEN_COMPACTIONS)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    writer = stream.writeStream.foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with settings(stream.sparkSession, {_PARTITIONS: _state_partitions(stream.sparkSession)}):
+    with settings(stream.sparkSession, {_PARTITIONS: _batch_partitions(stream.sparkSession)}):
         return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()
 
 
@@ -50,8 +49,8 @@ def streams_behind(labels: Sequence[str]) -> set[str]:
     return {found[1] for label in labels if (found := re.fullmatch(r"(.+)-[0-9a-f]{8}-[0-9]+", label))}
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """At most one per core, as each writes files in every batch, unless a cluster has been told how many to use."""
+def _batch_partitions(spark: SparkSession) -> int:
+    """At most one per core, as micro-batches are small, unless a cluster has been told how many to use."""
     configured = int(spark.conf.get(_PARTITIONS))
     is_deliberate = spark.conf.get(_PARTITIONS, None) is not None and not is_local(spark)
     return configured if is_deliberate else min(configured, spark.sparkContext.defaultParallelism)

@@ -2,67 +2,37 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from fleettrail.functions import geo, speeds, times
-from fleettrail.jobs import loading
+from fleettrail.functions import speeds, times
 from fleettrail.jobs.warehouse import Warehouse
-from fleettrail.operators.validation import DEFAULT_LIMITS, PingLimits
-from fleettrail.session import cached
-from fleettrail.streaming import runner, subscribers
+from fleettrail.streaming.rollups import EXACT_SUM, FactRollup
 
 _PLACE = {"cell_x": "bigint", "cell_y": "bigint", "hour_start": "timestamp_ntz"}
-# Decimals add up exactly, so a speed that is taken back leaves no trace.
-_SUMS = {"points": "bigint", "slow_points": "bigint", "speed_sum": "decimal(38, 16)"}
+_SUMS = {"points": "bigint", "slow_points": "bigint", "speed_sum": EXACT_SUM}
 
 
-class LiveSpeedMap:
-    """When late pings revise a trip, its old speeds are subtracted from the map and its new ones added."""
+class LiveSpeedMap(FactRollup):
+    """The points, slow points and mean speed of each cell and hour."""
 
     def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.table = warehouse.table("speed_map", {**_PLACE, **_SUMS, "day": "date"}, "day", tuple(_PLACE))
+        table = warehouse.table("speed_map", {**_PLACE, **_SUMS, "day": "date"}, "day", tuple(_PLACE))
+        super().__init__(warehouse, "speed_map", table)
 
-    def follow(
-        self, stream: DataFrame, roster: DataFrame, limits: PingLimits = DEFAULT_LIMITS, every: str | None = None
-    ) -> StreamingQuery:
-        """Keep facts and map up to date from the ping topic, without a trip table."""
-
-        def write(batch: DataFrame, label: str) -> None:
-            pings = subscribers.archive_pings(self.warehouse, batch, label)
-            loading.store_pings(self.warehouse, pings, roster, label, limits)
-            loading.refresh_facts(self.warehouse, label)
-            self.apply(label)
-
-        warehouse = self.warehouse
-        tables = [warehouse.ping_archive, warehouse.dead_letters, warehouse.pings, warehouse.breadcrumb, self.table]
-        return runner.start(warehouse, "speed_map", stream, write, tables, every)
+    def read(self) -> DataFrame:
+        """The map as it is now."""
+        shown = self.table.read().where("points > 0")
+        return shown.selectExpr(*_PLACE, "points", "slow_points", "double(speed_sum) / points AS mean_speed")
 
-    def apply(self, label: str) -> None:
-        """Rewrite the cells and hours that the load with this label touched."""
-        superseded, written = loading.revised_facts(self.warehouse, label)
-        signed = superseded.withColumn("sign", F.lit(-1)).union(written.withColumn("sign", F.lit(1)))
-        hour = times.period_start(times.period_no(F.col("tstamp"), 3600), 3600)
-        changes = signed.where(speeds.is_plausible()).withColumns(
+    def _terms(self, facts: DataFrame) -> DataFrame:
+        return facts.withColumns(
             {
-                **geo.cell_columns(),
-                "hour_start": hour,
+                "hour_start": times.period_start(times.period_no(F.col("tstamp"), 3600), 3600),
                 "points": F.col("sign"),
                 "slow_points": F.col("sign") * speeds.is_slow().cast("int"),
                 "speed_sum": (F.col("sign") * F.col("speed")).cast("decimal(18, 16)"),
             }
         )
-        with cached(_add_up(changes)) as touched:
-            days = touched.selectExpr("collect_set(string(day))").first()[0]
-            current = self.table.read(days).join(touched, list(_PLACE), "left_semi")
-            self.table.upsert(_add_up(touched.unionByName(current)), label)
-
-    def read(self) -> DataFrame:
-        """The map as it is now."""
-        shown = self.table.read().where("points > 0")
-        return shown.selectExpr(*_PLACE, "points", "slow_points", "double(speed_sum) / points AS mean_speed")
-
 
-def _add_up(parts: DataFrame) -> DataFrame:
-    summed = parts.groupBy(*_PLACE).agg(*(F.sum(name).alias(name) for name in _SUMS))
-    return summed.withColumn("day", F.col("hour_start").cast("date"))
+    def _add_up(self, terms: DataFrame) -> DataFrame:
+        summed = terms.groupBy(*_PLACE).agg(*(F.sum(name).alias(name) for name in _SUMS))
+        return summed.withColumn("day", F.col("hour_start").cast("date"))

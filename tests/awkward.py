@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from fleettrail.schemas import STOP_FIELDS
 from fleettrail.sources.datasets import TABLES
-from tests.support import arrow_table, ping, ping_file, stop_page, stop_payload, stop_record, stop_table
+from tests.support import arrow_table, ping, ping_file, ping_text, stop_page, stop_payload, stop_record, stop_table
 
 NAN, INF = float("nan"), float("inf")
 TRIPS = [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 2**62]
@@ -49,7 +49,7 @@ def write_dataset(folder, tables):
 
 def awkward_tables(seed=5):
     dice = random.Random(seed)
-    return {
+    tables = {
         "vehicle_roster": [(bus,) for bus in [*BUSES, 2902, None, 5555]],
         "raw_pings": _with_repeats(dice, [{**_ping(dice), "ingest_date": dice.choice(DAYS)} for _ in range(900)]),
         "ping_files": _ping_files(dice),
@@ -61,6 +61,19 @@ def awkward_tables(seed=5):
         "stored_breadcrumbs": _breadcrumbs(dice),
         "result_dumps": _dumps(),
     }
+    return {name: rows + _slow_night_trip().get(name, []) for name, rows in tables.items()}
+
+
+def _slow_night_trip():
+    """A fast street, and a trip that crawls along it just after midnight under two service dates at once."""
+    night = datetime.datetime(2024, 3, 10)
+    history = [(night + datetime.timedelta(seconds=9 * step), 45.701, -122.65, 12.0, 777) for step in range(10)]
+    pings = [
+        ping_text(start + 10 * step, 20 * step, event_no_trip=778, opd_date=date, gps_latitude=45.701)
+        for date, start in (("09MAR2024:00:00:00", 86_400), ("10MAR2024:00:00:00", 5))
+        for step in range(3)
+    ]
+    return {"stored_breadcrumbs": history, "ping_messages": [(9_000 + n, night, text) for n, text in enumerate(pings)]}
 
 
 def _spoil(dice, row, faults, chance):

@@ -43,6 +43,10 @@ def test_from_saved_files_to_a_map_and_a_database(cli, spark, warehouse, tmp_pat
     (line,) = [line for file in tmp_path.glob("map/part-*") for line in file.read_text().splitlines()]
     assert json.loads(line)["properties"] == {"speed": 11.4}
 
+    cli("sql", query, "--geojson=@/maps", "--warehouse=@/warehouse", "--key", "route_id", "direction")
+    (document,) = tmp_path.glob("maps/route_id=15/direction=Back/part-*")
+    assert json.loads(document.read_text())["features"] == [json.loads(line)]
+
     url = embedded_url(spark)
     cli("to-database", url, "--warehouse=@/warehouse", "--dates", "2024-02-29")
     assert column(Database(spark, url).trip_readings(), "readings") == [3]
@@ -56,6 +60,19 @@ def test_from_the_feeds_to_the_warehouse(cli, warehouse):
     assert_loaded(warehouse)
 
 
+def test_from_the_feeds_to_a_database(cli, spark, warehouse):
+    shared, url = ("--roster=@/roster.txt", "--warehouse=@/warehouse"), embedded_url(spark)
+    cli("publish", "pings", "file://@/saved%20pings/2024-03-01/{vehicle}.json", "@/ping-topic", *shared)
+    cli("publish", "stops", "file://@/pages/1/{vehicle}.html", "@/stop-topic", *shared)
+    cli("sync-database", "@/ping-topic", "@/stop-topic", url, "--once", *shared)
+    assert Database(spark, url).trip_readings().select("route_id", "readings").collect() == [(15, 3)]
+
+
+def test_loading_two_trees_at_once(cli, warehouse):
+    cli("load-trees", "@/pages", "@/saved pings", "--roster=@/roster.txt", "--warehouse=@/warehouse")
+    assert_loaded(warehouse)
+
+
 def test_merging_days_and_mapping_dumps(cli, spark, warehouse, tmp_path):
     cli("merge-days", "@/saved pings", "@/merged", "--save=@/days")
     assert spark.read.parquet(str(tmp_path / "days")).first()[1:] == ("breadcrumbs_2024-03-01", 1, 1, 0, 3, 1)

@@ -6,7 +6,9 @@ import pytest
 
 from fleettrail.jobs import loading
 from fleettrail.jobs.compaction import DailyArchives
+from fleettrail.jobs.day_trees import load_trees
 from fleettrail.jobs.repair import repair_breadcrumbs
+from fleettrail.sources.folders import read_files
 from tests.support import BUS, DAY, at, column, frame, ping, ping_file, ping_text, roster, stop_page, stop_table
 
 MORNING = (f"{DAY}/a.json", DAY, ping_file(ping_text(0, 0), ping_text(10, 107), ping_text(7, -1)))
@@ -22,6 +24,13 @@ def pages(spark, *bodies):
     return frame(spark, "ping_files", [(f"{DAY}/{number}.html", DAY, body) for number, body in enumerate(bodies)])
 
 
+def tree(spark, root, files):
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text)
+    return read_files(spark, str(root))
+
+
 def test_a_ping_load_reports_its_stages_and_adds_nothing_twice(warehouse):
     files = MORNING, (f"{DAY}/cut.json", DAY, "[{"), (f"{DAY}/notes.txt", DAY, ping_text())
     assert load_files(warehouse, *files) == {
@@ -52,6 +61,59 @@ def test_an_interrupted_ping_load_is_finished_by_the_next(warehouse, monkeypatch
     assert warehouse.trips().count() == 1
 
 
+def test_a_rewritten_file_replaces_its_earlier_pings(warehouse):
+    def speeds_after(*pings):
+        load_files(warehouse, (f"{DAY}/a.json", DAY, ping_file(*pings)))
+        return column(warehouse.breadcrumbs(), "speed", "tstamp")
+
+    first, second, third = ping_text(0, 0), ping_text(10, 100), ping_text(20, 150)
+    assert speeds_after(first, second) == [10, 10]
+    assert speeds_after(first, second, third) == [10, 10, 5]
+    assert speeds_after(ping_text(event_no_trip=7, opd_date="01MAR2024:00:00:00")) == []
+    assert speeds_after(first, second) == [10, 10]
+    load_files(warehouse, (f"{DAY}/b.json", DAY, ping_text(5, 20)))
+    warehouse.breadcrumb.compact()
+    assert column(warehouse.breadcrumbs(), "speed", "tstamp") == [4, 4, 16]
+
+
+def test_files_of_one_name_in_two_trees_are_two_files_unless_they_are_equal(spark, warehouse, tmp_path):
+    for root, text in (("depot", ping_text(0, 0)), ("garage", ping_text(10, 100)), ("moved", ping_text(0, 0))):
+        loading.load(warehouse, "breadcrumb", tree(spark, tmp_path / root, {"a.json": text}), roster(spark))
+    assert column(warehouse.breadcrumbs(), "speed") == [10, 10]
+
+
+def test_a_new_day_is_an_append_even_if_both_loads_have_a_bad_date(spark, warehouse, tmp_path):
+    for label, date in (("first", "29FEB2024:00:00:00"), ("second", "01MAR2024:00:00:00")):
+        pings = [ping(0, 0, opd_date=date), ping(5, 5, opd_date=date), ping(opd_date="31FEB2024:00:00:00")]
+        loading.load_pings(warehouse, frame(spark, "raw_pings", pings), roster(spark), label)
+    assert list(tmp_path.glob("warehouse/breadcrumb/*/write=append_second"))
+
+
+def test_a_real_tree_gives_the_same_as_its_files_in_a_table(spark, tmp_path):
+    bodies = {"2024/2/29/1.json": ping_text(), "2024/2/29/2.json": "", "2024/2/29/_3.json": ping_text(5)}
+    bodies |= {"2024/2/29/.4 [é%20].gz": "text", "_old/2024-02-28/1.json": ""}
+    rows = [(path, DAY.replace(day=28) if "28" in path else DAY, body) for path, body in bodies.items()]
+    real = tree(spark, tmp_path / "a #tree", bodies)
+    assert sorted(real.drop("root").collect()) == sorted(rows)
+    days = DailyArchives(spark, str(tmp_path / "merged")).compact(real).orderBy("folder_date").collect()
+    assert [day[2:6] for day in days] == [(1, 0, 1, 0), (3, 1, 1, 2)]
+
+
+def test_folders_without_dates_are_days_of_their_own_in_byte_order(spark, warehouse, tmp_path):
+    saved = {"9/a.html": stop_page(stop_table(1001, ROW, ROW), stop_table(2, ROW)), "9/empty.html": ""}
+    saved["10/a.html"] = stop_page(stop_table(1001, (BUS, 77, 1, "W", 3600, 1)))
+    pings = {"x/y/_a.json": MORNING[2], "x/y/notes.txt": "", "b.json": ping_file(STRAGGLER[2], ping_text(event_no_trip=3))}
+    trees = tree(spark, tmp_path / "stops", saved), tree(spark, tmp_path / "pings", pings)
+    for _ in range(2):
+        assert sorted(load_trees(warehouse, *trees, roster(spark)).collect()) == [
+            ("pings", "", 1, 0, 2, 2, 1, 0),
+            ("pings", "x/y", 2, 1, 3, 1, 0, 0),
+            ("stops", "10", 1, 0, 1, 1, 1, 3),
+            ("stops", "9", 2, 1, 3, 2, 1, 0),
+        ]
+    assert column(warehouse.trips(), "route_id", "trip_id") == [15, -1, 77]
+
+
 def test_late_pings_touch_neither_adopted_rows_nor_other_dates(spark, warehouse):
     warehouse.adopt_breadcrumbs(frame(spark, "stored_breadcrumbs", [(at(0), 45.51, -122.65, 99.0, 1001)]))
     next_day = {"opd_date": "01MAR2024:00:00:00"}
@@ -105,6 +167,13 @@ def test_compacting_a_day_again_replaces_its_archive(spark, tmp_path):
     assert column(archives.pings(), "folder_date") == [other_day]
 
 
+def test_a_plain_reader_sees_each_record_once_after_a_day_is_compacted_again(spark, tmp_path):
+    repeat = (f"{DAY}/c.json", DAY, STRAGGLER[2])
+    for files, records in (([MORNING], 3), ([MORNING], 3), ([MORNING, STRAGGLER, repeat], 5)):
+        days = DailyArchives(spark, str(tmp_path)).compact(frame(spark, "ping_files", files))
+        assert column(days, "record_count") == [spark.read.json(str(tmp_path / "archives")).count()] == [records]
+
+
 def test_repair_reports_each_reason_and_has_nothing_left_to_do(spark, tmp_path):
     rows = [(at(0), 45.5, -122.6, speed, trip) for speed, trip in [(1.0, 5), (1.0, 5), (float("inf"), 5), (1.0, -1)]]
     trips = frame(spark, "stored_trips", [])

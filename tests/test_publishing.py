@@ -11,10 +11,11 @@ import pytest
 
 from fleettrail import schemas
 from fleettrail.jobs.publishing import Publisher
-from fleettrail.plans import loads
+from fleettrail.plans import loads, streams
 from fleettrail.sources.feeds import FetchPolicy
 from fleettrail.sources.topics import FolderTopic
-from tests.support import DAY, by_sql, ping_file, ping_text, roster
+from tests.awkward import write_dataset
+from tests.support import BUS, DAY, by_sql, column, ping_file, ping_text, roster, stop_page, stop_table
 
 DATASETS = pytest.mark.parametrize("data", ["awkward_data", "medium_data"])
 
@@ -76,6 +77,34 @@ def test_feeds_are_asked_once_and_failing_vehicles_are_reported(spark, tmp_path)
     assert topic.published().select("message_id").distinct().count() == 2
 
 
+def test_the_live_fetch_saves_a_body_or_a_failure_for_each_vehicle_and_feed(spark, tmp_path):
+    (tmp_path / "pings-1").write_text("[]")
+    (tmp_path / "stops-2").write_text("<html>")
+    folder = write_dataset(tmp_path, {"vehicle_roster": [(1,), (2,), (2,), (None,)]})
+    urls = (f"{tmp_path.as_uri()}/{feed}-{{vehicle}}" for feed in ("pings", "stops"))
+    loads.live_feed_fetch(spark, folder, str(tmp_path / "kept"), *urls, DAY)
+    assert sorted(Publisher(spark, str(tmp_path / "kept")).responses.read().collect()) == [
+        ("pings", DAY, 1, "[]", None),
+        ("pings", DAY, 2, None, "FileNotFoundError"),
+        ("stops", DAY, 1, None, "FileNotFoundError"),
+        ("stops", DAY, 2, "<html>", None),
+    ]
+
+
+def test_publishing_a_day_again_changes_no_table_and_days_share_no_id(spark, warehouse, tmp_path):
+    page = stop_page(stop_table(1001, (BUS, 15, 1, "W", 3600, 1)))
+    bodies = {DAY: ping_file(ping_text(0, 0), ping_text(10, 100)), DAY.replace(month=3): ping_text(20, 150)}
+    for days, speeds in (([DAY], [10, 10]), ([DAY], [10, 10]), (list(bodies), [10, 10, 5])):
+        tables = {"vehicle_roster": [(BUS,), (1,)], "stop_pages": [(f"{day}/{BUS}.html", day, page) for day in days]}
+        folder = write_dataset(tmp_path, tables | {"ping_files": [(f"{day}/{BUS}.json", day, bodies[day]) for day in days]})
+        streams.feed_to_warehouse(spark, folder, warehouse.root)
+        assert column(warehouse.breadcrumbs(), "speed", "tstamp") == speeds
+        for archive, expected in ((warehouse.ping_archive, len(speeds)), (warehouse.stop_archive, len(days))):
+            ids = column(archive.read(), "message_id")
+            assert len(ids) == len(set(ids)) == expected
+        assert Publisher(spark, warehouse.root).failures.read().count() == 2 * len(days)
+
+
 @pytest.mark.parametrize(
     ("answers", "outcome"),
     [([503, TimeoutError(), b"[]"], ("[]", None)), ([404], (None, "HTTP 404")), ([429, 500, 503], (None, "HTTP 503"))],

@@ -9,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from fleettrail import plans
 from fleettrail.jobs import loading
+from fleettrail.sinks.database import Database, embedded_url
 from fleettrail.sinks.tables import Table
 from fleettrail.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from fleettrail.streaming import runner, subscribers
 from fleettrail.streaming.monitors import Monitors
+from fleettrail.streaming.slowdowns import SlowdownAlerts
 from fleettrail.streaming.speed_map import LiveSpeedMap
 from tests.support import assert_same_rows, at, by_sql, column, frame, ping_text, roster, stop_payload, stop_record
 
@@ -26,6 +28,7 @@ STREAM_PLANS = [
     "stream_message_counts",
     "stream_redundant_pings",
     "stream_reject_rates",
+    "stream_slowdown_alerts",
     "stream_speed_map",
     "stream_vehicle_positions",
     "stream_vehicle_sessions",
@@ -37,7 +40,7 @@ def after_restarts(spark, awkward_data, tmp_path_factory):
     """The future result of each plan when its messages arrive shuffled, in three runs."""
 
     def run(name, folder):
-        for table in ("vehicle_roster", "stored_trips"):
+        for table in ("vehicle_roster", "stored_trips", "stored_breadcrumbs"):
             pq.write_table(pq.read_table(f"{awkward_data}/{table}.parquet"), folder / f"{table}.parquet")
         for run_no in range(3):
             for topic in ("ping_messages.parquet", "stop_messages.parquet"):
@@ -142,6 +145,66 @@ def test_both_subscribers_can_run_at_once_on_one_trip_table(spark, warehouse, to
     assert column(warehouse.trips(), "route_id", "trip_id") == [-1, 15, 15]
 
 
+def test_a_batch_opens_no_more_files_late_in_the_day_than_early(spark, warehouse, topic, monkeypatch):
+    # Each batch ends one trip, begins the next, and delivers the last message of the batch before again.
+    for batch in range(1, 22):
+        minutes = range(2 * batch - 1, 2 * batch + 2)
+        send(topic, {60 * minute: ping_text(minute, minute, event_no_trip=(minute + 1) // 2) for minute in minutes})
+
+    scan, opened = Table._scan, [set()]
+
+    def watched_scan(table, folders):
+        rows = scan(table, folders)
+        opened[-1].update([] if table is warehouse.trip else rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", watched_scan)
+    stream = topic.subscribe()
+    query = subscribers.subscribe_to_pings(warehouse, stream, roster(spark), after_load=lambda _: opened.append(set()))
+    query.awaitTermination()
+    counts = list(map(len, opened[:-1]))
+    assert len(counts) == 21 and max(counts[5:]) <= max(counts[:5])
+    assert column(warehouse.breadcrumbs(), "speed") == [1] * 42
+
+
+@pytest.mark.parametrize("name", ["message_counts", "reject_rates", "vehicle_activity", "vehicle_positions"])
+def test_monitors_keep_no_streaming_state(spark, warehouse, topic, name):
+    send(topic, {number: ping_text(number) for number in range(50)})
+    second = topic.subscribe() if name == "message_counts" else roster(spark)
+    monitor = getattr(Monitors(warehouse), name)(topic.subscribe(), second)
+    assert not monitor.result().isEmpty()
+    assert [progress.stateOperators for progress in monitor.query.recentProgress] == [[]]
+
+
+def test_a_late_ping_withdraws_an_alert(spark, warehouse, topic):
+    history = frame(spark, "stored_breadcrumbs", [(at(second), 45.51, -122.65, 10.0, 1) for second in range(10)])
+    alerts = SlowdownAlerts(warehouse, history)
+    for pings, expected in (({n: ping_text(10 * n, 10 * n) for n in range(5)}, [1]), ({9: ping_text(41, 80)}, [])):
+        send(topic, pings)
+        alerts.follow(topic.subscribe(), roster(spark)).awaitTermination()
+        assert column(alerts.read(), "mean_speed") == expected
+
+
+def test_a_database_that_fails_in_mid_batch_catches_up_without_doubling(spark, warehouse, topic, tmp_path, monkeypatch):
+    database, stop_topic = Database(spark, embedded_url(spark), connections=2), FolderTopic(spark, f"{tmp_path}/stops")
+
+    def run():
+        streams = topic.subscribe(), stop_topic.subscribe()
+        subscribers.subscribe_to_both(warehouse, *streams, roster(spark), database=database).awaitTermination()
+
+    send(topic, {1: ping_text(0, 0), 2: ping_text(10, 107)})
+    send(stop_topic, {})
+    with monkeypatch.context() as broken:
+        broken.setattr(Database, "_replace_facts", lambda *_, **__: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            run()
+    send(topic, {2: ping_text(10, 107), 3: ping_text(5, 50)})
+    send(stop_topic, {1: stop_payload(stop_record())})
+    run()
+    assert column(database.breadcrumbs(), "speed", "tstamp") == [10, 10, 11.4]
+    assert column(database.trips(), "route_id") == [15]
+
+
 def test_messages_survive_the_kafka_encoding(spark):
     messages = frame(spark, "ping_messages", [(2**62, at(0.000001), "迂回"), (2, at(5), None)])
     on_the_wire = to_kafka_records(messages).selectExpr("binary(key) AS key", "binary(value) AS value")

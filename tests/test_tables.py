@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fleettrail.session import glob
+from fleettrail.sinks import tables
 from fleettrail.sinks.tables import Table
 from tests.support import column, frame
 
@@ -46,8 +48,8 @@ def test_compaction_rewrites_only_crowded_partitions(spark, table):
     assert all("compact" in file for file in table.read([str(MONDAY)]).inputFiles())
     assert all("first" in file for file in table.read([str(TUESDAY)]).inputFiles())
     assert [pattern.partition("batch=")[2] for pattern in table.replaced_files()] == [
-        f"00000001_append_first/day={MONDAY}/part-*",
-        f"00000002_upsert_revision/day={MONDAY}/part-*",
+        f"00000001/write=append_first/day={MONDAY}/part-*",
+        f"00000002/write=upsert_revision/day={MONDAY}/part-*",
     ]
 
 
@@ -63,7 +65,7 @@ def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, ta
 def test_files_without_a_success_marker_are_not_read(spark, table):
     rows = frame(spark, COLUMNS, [(1, "x", MONDAY)])
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).partitionBy("day")
-    writer.parquet(f"{table.path}/batch=00000002_append_cut-short")
+    writer.parquet(f"{table.path}/batch=00000002/write=append_cut-short")
     assert table.labels() == ["first"]
     table.append(rows, "cut-short")
     assert column(table.read(), "text") == list("abcdx")
@@ -72,3 +74,12 @@ def test_files_without_a_success_marker_are_not_read(spark, table):
 def test_a_label_cannot_leave_the_folder(spark, table):
     with pytest.raises(ValueError, match="label"):
         table.append(table.read(), "../elsewhere")
+
+
+def test_a_table_is_listed_once_and_still_sees_what_others_add(spark, table, monkeypatch):
+    table.labels()
+    Table(spark, table.path, COLUMNS, "day").append(frame(spark, COLUMNS, [(4, "e", MONDAY)]), "second")
+    patterns = []
+    monkeypatch.setattr(tables, "glob", lambda session, pattern: patterns.append(pattern) or glob(session, pattern))
+    assert column(table.read(), "text") == list("abcde")
+    assert not any("batch=*" in pattern or "batch=00000001" in pattern for pattern in patterns)

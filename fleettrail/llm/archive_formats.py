@@ -50,7 +50,8 @@ def _arc_records(stream: BinaryIO) -> Iterator[dict]:
             number = _block(stream, int(description["length"]))["block"].split(b" ", 1)[0]
             version, is_lost = {b"1": 1, b"2": 2}.get(number), False
         elif header := version and line.rstrip()[-1:].isdigit() and _ARC_HEADERS[version].fullmatch(line):
-            fields = {name: value.decode(errors="replace") for name, value in header.groupdict().items() if value != b"-"}
+            given = ((name, value) for name, value in header.groupdict().items() if value != b"-")
+            fields = {name: value.decode(errors="replace") for name, value in given}
             yield {**fields, "arc_version": version, "offset": offset, **_block(stream, int(fields["length"]))}
             is_lost = False
         elif not is_lost:

@@ -95,7 +95,8 @@ def to_warc_records(
     Only digests are grouped, and map-side first, so a payload may be repeated any number of times.
     """
     digits = F.rpad("archive_date", 14, "0")
-    is_date = F.try_to_date(F.left(digits, F.lit(8)), "yyyyMMdd").isNotNull() & digits.rlike(r"([01]\d|2[0-3])([0-5]\d){2}$")
+    has_clock = digits.rlike(r"([01]\d|2[0-3])([0-5]\d){2}$")
+    is_date = has_clock & F.try_to_date(F.left(digits, F.lit(8)), "yyyyMMdd").isNotNull()
     date = F.regexp_replace(digits, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6Z")
     records = arc.where("payload IS NOT NULL").withColumns(
         {
@@ -126,7 +127,8 @@ def to_warc_records(
         "Content-Type": F.when(F.col("is_http"), "application/http; msgtype=response").otherwise(F.col("content_type")),
     }
     header = F.concat_ws("\r\n", *(F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()))
-    return records.join(revisits, "record_id", "left").withColumn("block", block).select(header.alias("header"), "block")
+    completed = records.join(revisits, "record_id", "left").withColumn("block", block)
+    return completed.select(header.alias("header"), "block")
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
@@ -153,7 +155,7 @@ def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) ->
 
     contents = records.select("header", "block").mapInArrow(fill_files, "content binary").selectExpr("string(content)")
     contents.write.options(lineSep="\0", maxRecordsPerFile=1, compression="none").text(folder)
-    change_suffix(records.sparkSession, f"{folder}/part-*", ".txt", ".warc.gz")
+    change_suffix(records.sparkSession, folder, ".txt", ".warc.gz")
 
 
 def _read(files: DataFrame, parse: Callable[[bytes], Iterator[dict]], fields: str) -> DataFrame:
@@ -185,12 +187,13 @@ def _split_block(block: bytes) -> dict:
 
 
 def _revisits(records: DataFrame, precedence: Column) -> DataFrame:
-    """The ``record_id`` of each record that repeats a payload, with its ``original``. Saving it makes its size known."""
+    """The id of each record that repeats a payload, with its ``original``. Saving them makes their size known."""
     own = F.struct(precedence.alias("precedence"), "record_id", "uri", "date")
     digests = checkpoint(records.select("payload_digest", own.alias("own")))
     firsts = digests.groupBy("payload_digest").agg(F.min("own").alias("original"), F.count("*").alias("copies"))
     repeats = lookup(digests, firsts.where("copies > 1"), ["payload_digest"], "inner")
-    return checkpoint(repeats.where("own.record_id <> original.record_id").select("own.record_id", "original").distinct())
+    later = repeats.where("own.record_id <> original.record_id")
+    return checkpoint(later.select("own.record_id", "original").distinct())
 
 
 def _name_based_id(name: Column) -> Column:

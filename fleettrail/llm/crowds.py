@@ -56,7 +56,7 @@ def _in_blocks(crowds: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _postings(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Partial counts of the ``holders`` of each shingle in each block, with their least size and the strays among them."""
+    """Partial counts of the ``holders`` of each shingle in each block, with their least size and their strays."""
 
     def invert(documents: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(shingles) for shingles in sets])

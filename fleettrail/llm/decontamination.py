@@ -5,7 +5,6 @@ and every hit is verified on the words themselves. The corpus is never shuffled.
 """
 
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np

@@ -33,7 +33,8 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def take_in_earlier(values: Column, level: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(values, lambda value, place: combine(value, F.ifnull(F.get(values, place - stride), F.lit(0))))
+        earlier = F.concat(F.array_repeat(F.lit(0), stride), values)
+        return F.slice(F.zip_with(values, earlier, lambda own, other: combine(own, other)), 1, F.size(values))
 
     def scan(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1), values, take_in_earlier)

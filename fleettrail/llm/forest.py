@@ -62,7 +62,8 @@ class Forest:
         in_tree = Window.partitionBy("branch", slice_no).orderBy("path", "doc_id")
 
         def with_prefix(other: Column) -> Column:
-            return F.struct(other.doc_id.alias("doc_id"), self._common_prefix(F.col("path"), other.path).alias("prefix"))
+            prefix = self._common_prefix(F.col("path"), other.path)
+            return F.struct(other.doc_id.alias("doc_id"), prefix.alias("prefix"))
 
         ahead = F.collect_list(F.struct("doc_id", "path")).over(in_tree.rowsBetween(1, self.region_size))
         # A node is too large for a region if it holds some document and the one a whole region further on.
@@ -89,4 +90,5 @@ class Forest:
     def _common_prefix(self, path: Column, other: Column) -> Column:
         """How many levels two documents of one branch have in common."""
         sizes = (_BYTES_PER_LEVEL * levels for levels in range(1, self.max_depth - self.min_depth + 1))
-        return sum(((path.substr(1, size) == other.substr(1, size)).cast("int") for size in sizes), F.lit(self.min_depth))
+        agreeing = ((path.substr(1, size) == other.substr(1, size)).cast("int") for size in sizes)
+        return sum(agreeing, F.lit(self.min_depth))

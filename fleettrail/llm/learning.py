@@ -1,4 +1,4 @@
-"""Small classifiers, fitted to a table that Spark has reduced to one row of counts for each distinct set of features."""
+"""Small classifiers, fitted to examples that Spark has reduced to counts for each distinct set of features."""
 
 from dataclasses import dataclass
 

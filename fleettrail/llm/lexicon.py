@@ -82,6 +82,7 @@ class Lexicon:
                 if edits < node.most_edits:
                     reached += ((child, edits + 1) for child in node.children.values())
         if (key := frozenset(best.items())) not in self._states:
-            ends = ((edits, node.term) for node, edits in best.items() if node.term and edits <= allowed_edits(node.term))
+            terms = ((edits, node.term) for node, edits in best.items() if node.term)
+            ends = ((edits, term) for edits, term in terms if edits <= allowed_edits(term))
             self._states[key] = _State(best, min(ends, default=None))
         return self._states[key]

@@ -126,7 +126,9 @@ def _substitute(sizes: list[int], count: int, members: Mapping[int, deque], capa
         filled = [
             ((*lengths, *drawn), share) for lengths, wanted in filled for drawn, share in _draw(members[size], wanted)
         ]
-    return (Layout(share, tuple(Counter(lengths).items()), capacity - sum(lengths)) for lengths, share in filled if lengths)
+    for lengths, share in filled:
+        if lengths:
+            yield Layout(share, tuple(Counter(lengths).items()), capacity - sum(lengths))
 
 
 def _draw(queue: deque[tuple[int, int]], wanted: int) -> Iterator[tuple[tuple[int, ...], int]]:

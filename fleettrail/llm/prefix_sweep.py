@@ -17,7 +17,7 @@ from fleettrail.operators.ordering import Ordering, running_sum
 from fleettrail.session import checkpoint
 
 _BITS_PER_WORD = 62
-_PUSH, _PROBE = 0, 1
+_BOUNDARY, _PROBE = 0, 1
 
 
 def enclosing_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -32,12 +32,11 @@ def enclosing_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     words = [f"stack_{word}" for word in range(len(known) // _BITS_PER_WORD + 1)]
 
     # No UTF-8 text has the byte FF, so a prefix followed by it sorts after all of its keys and before any other.
-    start = F.col("prefix").cast("binary")
-    ends = F.array(*(F.struct(at.alias("at"), F.lit(sign).alias("sign")) for at, sign in ((start, 1), (_beyond(start), -1))))
-    boundaries = sized.select((F.array_position(levels, F.col("level")) - 1).cast("int").alias("bit"), F.inline(ends))
+    ends = F.expr("stack(2, binary(prefix), 1, concat(binary(prefix), X'FF'), -1) AS (at, sign)")
+    boundaries = sized.select((F.array_position(levels, F.col("level")) - 1).cast("int").alias("bit"), ends)
     change = f"sign * shiftleft(1L, bit % {_BITS_PER_WORD})"
     changes = [f"if(bit DIV {_BITS_PER_WORD} = {number}, {change}, 0) AS {word}" for number, word in enumerate(words)]
-    boundaries = boundaries.selectExpr("at", f"{_PUSH} AS kind", "0L AS tiebreak", *changes)
+    boundaries = boundaries.selectExpr("at", f"{_BOUNDARY} AS kind", "0L AS tiebreak", *changes)
     # The tiebreak lets cuts fall between the probes of one very frequent key.
     points = probes.selectExpr("binary(key) AS at", f"{_PROBE} AS kind", "xxhash64(row) AS tiebreak", "row")
     events = points.unionByName(boundaries, allowMissingColumns=True).fillna(0, words).withColumn("sweep", F.lit(0))
@@ -55,7 +54,3 @@ def enclosing_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     stack = F.transform(F.filter(levels, is_open), spelled_out)
     return swept.where(F.col("kind") == _PROBE).select("row", stack.alias("stack"))
-
-
-def _beyond(prefix: Column) -> Column:
-    return F.concat(prefix, F.lit(b"\xff"))

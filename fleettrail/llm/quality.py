@@ -88,7 +88,7 @@ def ablations(entries: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     """For each ``rule`` that some document fails, what it costs under a policy.
 
     ``n_failed`` documents fail it. ``n_regained`` of them, with ``words_regained`` words, would be kept if that rule
-    alone were dropped. ``always_with`` names the rules that all of them fail too, and ``ever_with`` those that any does.
+    alone were dropped. ``always_with`` names the rules that all of them fail too, and ``ever_with`` those that some do.
     """
     bits, bit = F.col("failure_bits"), F.col("bit")
     each_rule = F.create_map(*(F.lit(part) for rule in RULES for part in (rule, mask(rule))))
@@ -112,7 +112,8 @@ def ablations(entries: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
 def compare_policies(entries: DataFrame, before: Policy, after: Policy) -> DataFrame:
     """The documents and words for each pair of verdicts ``kept_before`` and ``kept_after`` that occurs."""
     bits = F.col("failure_bits")
-    verdicts = _patterns(entries).groupBy(before.keeps(bits).alias("kept_before"), after.keeps(bits).alias("kept_after"))
+    kept = before.keeps(bits).alias("kept_before"), after.keeps(bits).alias("kept_after")
+    verdicts = _patterns(entries).groupBy(*kept)
     return verdicts.agg(F.sum("n_documents").alias("n_documents"), F.sum("n_words").alias("n_words"))
 
 

@@ -164,5 +164,6 @@ def _features(span: Column) -> Column:
             span.after.rlike(_UNIT_AFTER),
         )
 
-    bits = F.aggregate(let(_digits(span.value), facts), F.lit(0).cast("bigint"), lambda a, fact: 2 * a + fact.cast("int"))
+    no_bits = F.lit(0).cast("bigint")
+    bits = F.aggregate(let(_digits(span.value), facts), no_bits, lambda high, fact: 2 * high + fact.cast("int"))
     return F.shiftleft(bits, len(GENERATORS)) + F.call_function("shiftleft", F.lit(1), span.generator)

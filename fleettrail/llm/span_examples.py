@@ -19,15 +19,19 @@ _ALPHABETS = {
     "X": string.ascii_uppercase + "234567",
     "x": string.ascii_letters + string.digits,
 }
+_EMAILS = ("{a5}.{d2}@{a6}.example", "{a6} [at] {a5} [dot] example", "{a4}(at){a7}.test")
+_ADDRESSES = ("192.0.2.{n2}", "2001:db8::{h4}:{h3}", "2001:db8:{h4}:{h2}:{h4}:{h4}:{h3}:{h4}")
 _PHONES = ("({n3}) {n3}-{d4}", "{n3}-{n3}-{d4}", "{n3}.{n3}.{d4}")
 _LOOSE_NUMBERS = ("0{n2} {d7}", "0{n1} {d2} {d2} {d2} {d2}", "{n3} {d3} {d3}", "{n3}-{d4}", "0{n3}/{d6}")
 _DATES = ("19{d2}-0{n1}-1{d1}", "1{d1}.0{n1}.19{d2}", "0{n1}/2{d1}/19{d2}")
 _DIGESTS = ("{h18}", "{h32}", "{h40}")
+_SERIALS = (*_PHONES, *_LOOSE_NUMBERS, "{d15}", "{d3}-{d2}-{d4}")
+_LONG_NAMES = ("{A18}", "{a7}_{a5}_{a6}", "{a8}{A1}{a9}", "{a5}/{a6}/{a7}", "{a9}", "{h6}")
 
 # The kind, or None for look-alikes; the words that may lead up to a value; and the forms of the value.
 _TEMPLATES = (
-    ("email", ("", "write to ", "Contact: "), ("{a5}.{d2}@{a6}.example", "{a6} [at] {a5} [dot] example", "{a4}(at){a7}.test")),
-    ("ip", ("", "logged in from ", "host="), ("192.0.2.{n2}", "2001:db8::{h4}:{h3}", "2001:db8:{h4}:{h2}:{h4}:{h4}:{h3}:{h4}")),
+    ("email", ("", "write to ", "Contact: "), _EMAILS),
+    ("ip", ("", "logged in from ", "host="), _ADDRESSES),
     ("card", ("", "card number ", "paid with Visa "), ("4{d15}", "5{d3} {d4} {d4} {d4}")),
     ("card", ("Amex ", "card: ", "Karte "), ("37{d13}", "34{d2} {d6} {d5}", "36{d12}")),
     ("phone", ("", "", "call me on ", "Tel. "), ("+1 ({n3}) 555-{d4}", "+{n2} {n3} {d7}", *_PHONES)),
@@ -39,12 +43,12 @@ _TEMPLATES = (
     ("bank_account", ("", "IBAN ", "transfer to "), ("DE00 {d4} {d4} {d4} {d4} {d2}", "GB00{A4}{d14}")),
     ("birth_date", ("born on ", "date of birth: ", "DOB ", "geboren am "), _DATES),
     ("address", ("", "lives at ", "send it to "), ("{n3} {A1}{a6} Street", "{n2} {A1}{a4} {A1}{a5} Road")),
-    (None, ("order ", "invoice no. ", "serial ", "part #", "tracking "), (*_PHONES, *_LOOSE_NUMBERS, "{d15}", "{d3}-{d2}-{d4}")),
+    (None, ("order ", "invoice no. ", "serial ", "part #", "tracking "), _SERIALS),
     (None, ("", "", "about ", "$"), ("{d4}", "{d8}", "{d13}", "{d22}", "{n2} {d3} {d3}", "{n3}.{d2}", "19{d2}-20{d2}")),
     (None, ("", "published ", "Date: "), (*_DATES, "1{d1}:3{d1}:4{d1}")),
     (None, ("", "version ", "build "), ("{n1}.{d1}.{n4}.{n3}", "{n1}.{d2}.{d2}", "ISBN 978-{d1}-{d2}-{d6}-{d1}")),
     (None, ("", "commit ", "checksum: ", "id="), (*_DIGESTS, "{h8}-{h4}-{h4}-{h4}-{h12}")),
-    (None, ("", "see ", "Note: ", "colour="), ("{A18}", "{a7}_{a5}_{a6}", "{a8}{A1}{a9}", "{a5}/{a6}/{a7}", "{a9}", "{h6}")),
+    (None, ("", "see ", "Note: ", "colour="), _LONG_NAMES),
     (None, ("", "model "), ("{A2}{d12}", "{A2}{d2} {A4} {d4}")),
     (None, ("", "in ", "chapter "), ("20{d2} {A1}{a5} {A1}{a7}", "{n2} {A1}{a4} {A1}{a3} {A1}{a6}")),
 )

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 from typing import NamedTuple
 
 START = "start"
@@ -27,7 +26,7 @@ class Step(NamedTuple):
     merged: bool
 
 
-@dataclass(frozen=True)
+@dataclass
 class TurnAutomaton:
     """Legal orders of turns, and the price of each kind of edit. A state is the role that spoke last."""
 
@@ -40,6 +39,10 @@ class TurnAutomaton:
     relabel_cost: int = 5
     unknown_role_cost: int = 1
 
+    def __post_init__(self) -> None:
+        self._routes = self._shortest_routes()
+        self._steps = self._possible_steps()
+
     def costs(self, roles: Sequence[str | None]) -> list[list[float]]:
         """The least cost of getting through some turns from each state to each state, in the order of ``follows``."""
         reached = [self._forward(roles, entry)[0] for entry in self.follows]
@@ -50,8 +53,8 @@ class TurnAutomaton:
         states = list(self.follows)
         totals, origins = [0 if state == START else math.inf for state in states], []
         for part in costs:
-            ways = [min((total + part[old][new], old) for old, total in enumerate(totals)) for new in range(len(states))]
-            totals, came_from = zip(*ways)
+            arriving = ([total + cost for total, cost in zip(totals, column)] for column in zip(*part))
+            totals, came_from = zip(*((min(ways), ways.index(min(ways))) for ways in arriving))
             origins.append(came_from)
         path = [min(range(len(states)), key=lambda place: totals[place] + self._ending_cost(states[place]))]
         for came_from in reversed(origins[1:]):
@@ -88,8 +91,7 @@ class TurnAutomaton:
             trail.append(choices)
         return totals, trail
 
-    @cached_property
-    def _routes(self) -> dict[str, dict[str, tuple[str, ...]]]:
+    def _shortest_routes(self) -> dict[str, dict[str, tuple[str, ...]]]:
         """From each state, the shortest run of one or more turns that ends with each role."""
         routes = {}
         for state in self.follows:
@@ -99,8 +101,7 @@ class TurnAutomaton:
                     queue += [(*route, role) for role in self.follows[route[-1]]]
         return routes
 
-    @cached_property
-    def _steps(self) -> dict[str, dict[str | None, list[Step]]]:
+    def _possible_steps(self) -> dict[str, dict[str | None, list[Step]]]:
         """The ways to take a turn in each state, by its given role, which is None if unknown."""
 
         def ways(state: str, given: str | None) -> list[Step]:

@@ -65,8 +65,9 @@ def test_the_earliest_capture_keeps_a_repeated_payload(spark, tmp_path):
         payloads = (b"x" * 99, b"y" * 100)
         return [record(1, f"http://{year}.example/", HTTP + payload, f"{year}0101000000") for payload in payloads]
 
-    contents = {name: b"".join([description(1), *captures(year)]) for name, year in (("a", 2001), ("b", 1999), ("c", 2000))}
-    records = converted(spark, tmp_path / "warc", **contents).withColumn("year", F.expr("left(headers['warc-date'], 4)"))
+    years = {"a": 2001, "b": 1999, "c": 2000}
+    contents = {name: b"".join([description(1), *captures(year)]) for name, year in years.items()}
+    records = converted(spark, tmp_path / "warc", **contents).selectExpr("*", "left(headers['warc-date'], 4) AS year")
     index = archives.payload_index(records, "year").orderBy("payload_bytes", "year")
     assert index.select("record_type", "refers_to", "payload_bytes", "digest_matches").collect() == [
         *[("response", None, 99, True)] * 3,
@@ -88,7 +89,8 @@ def test_damage_is_reported_and_the_records_around_it_are_kept(spark, tmp_path):
         "empty": b"",
         "null": None,
     }
-    assert archives.read_arc(files(spark, **contents)).orderBy("path", "problem").select("path", "problem").collect() == [
+    problems = archives.read_arc(files(spark, **contents)).select("path", "problem")
+    assert problems.orderBy("path", "problem").collect() == [
         ("cut", "truncated"),
         ("future", "unknown version"),
         ("garbled", None),
@@ -115,7 +117,7 @@ def test_files_are_bounded_and_hold_one_gzip_member_per_record(spark, tmp_path):
             rest = unzipping.unused_data
     assert len(written) == 2
     assert [member.partition(b"\r\n\r\n")[2] for member in members] == [block + b"\r\n\r\n" for block in blocks]
-    assert archives.read_warc(archives.archive_files(spark, str(tmp_path / "warc"))).where("problem IS NULL").count() == 5
+    assert column(archives.read_warc(archives.archive_files(spark, str(tmp_path / "warc"))), "problem") == [None] * 5
 
 
 def test_no_files_give_no_records(spark, tmp_path):

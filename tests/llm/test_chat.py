@@ -30,7 +30,7 @@ def cheapest_by_search(given):
                 if any(LEGAL.fullmatch(result + end) for end in ("", "a", "ua")):
                     reached[result] = min(total, reached.get(result, total))
         costs = reached
-    return min(cost + 4 * len(end) for spoken, cost in costs.items() for end in fillers if LEGAL.fullmatch(spoken + end))
+    return min(costs[spoken] + 4 * len(end) for spoken, end in product(costs, fillers) if LEGAL.fullmatch(spoken + end))
 
 
 def parsed(text):
@@ -49,7 +49,7 @@ def test_every_short_sequence_gets_the_cheapest_repair():
 
 def test_merges_relabels_and_insertions_are_rendered(spark):
     shapes = ["sua", "uua", "uuua", "au"]
-    rows = [(conv, turn, ROLES[role], f"t{turn}") for conv, shape in enumerate(shapes) for turn, role in enumerate(shape)]
+    rows = [(conv, n, ROLES[role], f"t{n}") for conv, shape in enumerate(shapes) for n, role in enumerate(shape)]
     rendered = chat.render(table(spark, "conversations", rows[::-1])).orderBy("conv_id").collect()
     assert [parsed(row.text) for row in rendered] == [
         [("system", "t0"), ("user", "t1"), ("assistant", "t2")],
@@ -58,7 +58,8 @@ def test_merges_relabels_and_insertions_are_rendered(spark):
         [("user", ""), ("assistant", "t0"), ("user", "t1"), ("assistant", "")],
     ]
     assert [row[-4:] for row in rendered] == [(0, 0, 0, 0), (1, 0, 0, 3), (0, 1, 0, 5), (0, 0, 2, 8)]
-    assert [[row.text[start:end] for start, end in row.loss_spans] for row in rendered] == [["t2"], ["t2"], ["t1", "t3"], ["t0"]]
+    trained = [[row.text[start:end] for start, end in row.loss_spans] for row in rendered]
+    assert trained == [["t2"], ["t2"], ["t1", "t3"], ["t0"]]
 
 
 def test_odd_rows_have_a_defined_rendering(spark):
@@ -74,7 +75,8 @@ def test_odd_rows_have_a_defined_rendering(spark):
 
 def test_a_conversation_in_many_parts_costs_the_same_as_in_one(spark):
     roles = random.Random(1).choices(list(ROLES.values()), k=3_000)
-    rows = [(1, turn, role, f"t{turn}") for turn, role in enumerate(roles)] + [(2, 0, "user", "tie"), (2, 0, "user", "too")]
+    rows = [(1, turn, role, f"t{turn}") for turn, role in enumerate(roles)]
+    rows += [(2, 0, "user", "tie"), (2, 0, "user", "too")]
     turns = table(spark, "conversations", rows)
     whole, tied = chat.render(turns).orderBy("conv_id").collect()
     with settings(spark, {MAX_GROUP_ROWS_SETTING: 100}):

@@ -8,7 +8,17 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fleettrail.llm import decontamination, queries
-from tests.llm.support import ODD_TEXTS, document_rows, documents, prose, saved_rows, saved_texts, table, words, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    document_rows,
+    documents,
+    prose,
+    saved_rows,
+    saved_texts,
+    table,
+    words,
+    write_corpus,
+)
 from tests.support import column
 
 
@@ -60,7 +70,8 @@ def test_equal_hashes_of_different_words_are_no_hit(monkeypatch):
 def test_contaminated_documents_go_and_small_leaks_can_be_cut(spark):
     items = table(spark, "benchmark", [(None, "What is 2 + 2?")])
     leaky = f"{prose(100, 1)} “é” WHAT is 2+2? {prose(100, 2)}"
-    docs = documents(spark, ["what is 2 2", leaky, None, "clean"]).withColumns(dict.fromkeys(["n_hit", "_overlap"], F.lit(1)))
+    clashing = dict.fromkeys(["n_hit", "_overlap"], F.lit("own"))
+    docs = documents(spark, ["what is 2 2", leaky, None, "clean"]).withColumns(clashing)
     kept = decontamination.decontaminate(docs.union(docs), items)
     assert kept.columns == docs.columns
     assert column(kept, "text", "doc_id") == [leaky, leaky, None, None, "clean", "clean"]

@@ -74,7 +74,7 @@ def test_regions_go_deeper_only_where_a_tree_is_dense(spark):
 def test_deduplicating_keeps_the_least_id_with_all_its_columns(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_IDS", broadcast_limit)
     text = prose(100, 1)
-    rows = [(5, text), (-3, text + " more"), (-3, text + " more"), (9, text.upper()), (None, text), (7, None), (8, None)]
+    rows = [(5, text), *[(-3, text + " more")] * 2, (9, text.upper()), (None, text), (7, None), (8, None)]
     docs = table(spark, "documents", rows).withColumns(dict.fromkeys(["kept", "_chosen_id"], F.lit("own")))
     kept = near_duplicates.deduplicate(docs)
     assert kept.columns == docs.columns

@@ -61,7 +61,8 @@ def test_assembled_sequences_give_the_documents_back(spark, ids_of):
 
 
 def test_repeated_rows_and_one_very_common_length_all_get_places(spark):
-    pieces = spark.range(6_000).selectExpr("nullif(id % 2000, 5) AS doc_id", "0 AS piece", "if(id % 2 = 0, 7, id % 20) AS length")
+    ids, lengths = "nullif(id % 2000, 5) AS doc_id", "if(id % 2 = 0, 7, id % 20) AS length"
+    pieces = spark.range(6_000).selectExpr(ids, "0 AS piece", lengths)
     packed = packing.pack(pieces.withColumns(dict.fromkeys(["offset", "_rank"], F.lit("own"))), capacity=20).collect()
     assert len(packed) == 6_000 and {piece["_rank"] for piece in packed} == {"own"}
     sequence_lengths(packed, 20)
@@ -96,4 +97,5 @@ def test_a_plan_for_a_trillion_pieces_is_small_and_nearly_full():
     histogram = {length: chance.randrange(10**9, 2 * 10**9) // (1 + length // 600) for length in range(1, 1025)}
     layouts = plan_layouts(histogram, 1024, 256, 1 / 8)
     assert len(layouts) < 4_000
-    assert sum(layout.count * layout.free for layout in layouts) < 0.006 * 1024 * sum(layout.count for layout in layouts)
+    room = 1024 * sum(layout.count for layout in layouts)
+    assert sum(layout.count * layout.free for layout in layouts) < 0.006 * room

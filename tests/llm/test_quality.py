@@ -46,7 +46,8 @@ def counted(text):
 def test_measurements_equal_plain_counting(spark, medium_data, tmp_path):
     repetitive = ["a a a", "a a a a", "a b c x a b c", "x\nx\r\nx\n \n ", " ".join(words(150_000, 1, vocabulary=90))]
     texts = [*ODD_TEXTS, *repetitive, *JUNK.values(), prose(50, 1), *saved_texts(medium_data)]
-    rows = queries.quality_ledger(spark, write_corpus(tmp_path, documents=document_rows(texts))).orderBy("doc_id").collect()
+    folder = write_corpus(tmp_path, documents=document_rows(texts))
+    rows = queries.quality_ledger(spark, folder).orderBy("doc_id").collect()
     assert [row[1:7] for row in rows] == list(map(counted, texts))
     assert not any(row.kept and row.base_failed for row in rows)
 
@@ -60,7 +61,8 @@ def test_each_rule_catches_its_junk_and_none_catches_prose(spark):
 
 
 def test_the_verdicts_agree_with_the_labels(spark, medium_data):
-    labelled = queries.quality_ledger(spark, medium_data).join(spark.read.parquet(f"{medium_data}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{medium_data}/labels.parquet")
+    labelled = queries.quality_ledger(spark, medium_data).join(labels, "doc_id")
     assert labelled.where("NOT base_failed AND kept <> (quality = 1)").count() == 0
 
 
@@ -84,9 +86,11 @@ def test_ablations_equal_running_the_policy_without_each_rule(spark, tmp_path):
     assert "some_repeated_lines" in report["repeated_lines"].always_with
     assert report["bullet_list"][4:] == ([], ["no_sentences"])
 
-    changes = {row[:2]: row.n_documents for row in quality.compare_policies(stored, BASE_POLICY, CURRENT_POLICY).collect()}
+    compared = quality.compare_policies(stored, BASE_POLICY, CURRENT_POLICY)
+    changes = {row[:2]: row.n_documents for row in compared.collect()}
     assert changes == {(True, True): 6, (True, False): 6, (False, False): 3}
-    assert set(quality.apply_policy(stored, Policy(7, fatal=0)).select("kept", "policy_version").collect()) == {(True, 7)}
+    lenient = quality.apply_policy(stored, Policy(7, fatal=0))
+    assert set(lenient.select("kept", "policy_version").collect()) == {(True, 7)}
 
 
 def test_filtering_keeps_repeated_rows_and_columns_of_any_name(spark):

@@ -62,7 +62,7 @@ def test_inserts_revisions_and_deletes_end_in_the_recount(spark, tmp_path, token
     texts = [*ODD_TEXTS, prose(20, 1), prose(3_000, 2)]
     for batch in range(4):
         ids = [*chance.choices(range(15), k=10), None]
-        upserts = [(doc_id, chance.choice(texts), chance.choice(["en", None]), chance.choice(["a", None]), 0) for doc_id in ids]
+        upserts = [(doc_id, *map(chance.choice, (texts, ["en", None], ["a", None])), 0) for doc_id in ids]
         upserts, deletes = upserts + upserts[:1], [(doc_id,) for doc_id in chance.sample(range(20), 4)]
         touched = {row[0] for row in upserts + deletes} - {None}
         corpus = [row for row in corpus if row[0] not in touched] + upserts

@@ -1,4 +1,4 @@
-"""Toxicity by held-out accuracy, and the automata against plain edit distance. The insults are made up for the tests."""
+"""Toxicity by held-out accuracy, and the automata against edit distance. The insults are made up for the tests."""
 
 import os
 import random
@@ -38,7 +38,8 @@ def test_the_automata_find_the_nearest_term(terms, others):
 
 
 def test_abuse_scores_high_however_spelled_and_quotation_does_not(spark):
-    abusive = ["You idiot!", "you are a stupid m0r0n", "what a worthles, pathetik loozer", '"Fine," you idiot', "idiot$$$"]
+    abusive = ["You idiot!", "you are a stupid m0r0n", "what a worthles, pathetik loozer"]
+    abusive += ['"Fine," you idiot', "idiot$$$"]
     harmless = [
         'The letter read "go away, you idiot" and was unsigned.',
         "The word moron was once a medical term.",
@@ -61,12 +62,14 @@ def test_new_terms_are_learned_and_ordinary_neighbours_are_not_misspellings(spar
         planted = chance.choices(["grobnak", "snarfle", "drekkit"], k=3) if doc_id % 5 == 0 else ["closer", "laser"]
         texts.append(" ".join(chance.sample([*words(80, doc_id, vocabulary=500), *planted], 80 + len(planted))))
     heap = [f"{prose(40, 0)} grobnak grobnak"] * 150
-    labels = [(doc_id, 1, int(doc_id % 5 == 0 or doc_id >= 300)) for doc_id in range(451)] + [(1, None, None), (0, 1, 1)]
+    labels = [(doc_id, 1, int(doc_id % 5 == 0 or doc_id >= 300)) for doc_id in range(451)]
+    labels += [(1, None, None), (0, 1, 1)]
     model = toxicity.fit(documents(spark, [*texts, *heap, None]), table(spark, "labels", labels))
 
     assert set(model.learned_terms[:3]) == {"grobnak", "snarfle", "drekkit"}
     endings = ["snarfle grobnak", "grobnack snarffle drekit", "closer laser closer laser", ""]
-    assert [score >= 0.7 for score in scores(spark, model, [f"{prose(40, 0)} {end}" for end in endings])] == [1, 1, 0, 0]
+    judged = scores(spark, model, [f"{prose(40, 0)} {end}" for end in endings])
+    assert [score >= 0.7 for score in judged] == [True, True, False, False]
 
 
 def test_held_out_documents_are_judged_well(spark):
@@ -75,7 +78,7 @@ def test_held_out_documents_are_judged_well(spark):
     rows = judged.where("held_out").collect()
     caught = sum(row.toxic and row.predicted for row in rows)
     assert sum(row.predicted and not row.toxic for row in rows) <= 0.03 * caught
-    # Junk keeps the label of the text that it was made from, but often none of its insults, so it cannot be missed.
+    # Junk keeps the label of the text that it was made from, but often none of its insults, so it is left aside.
     assert sum(row.toxic and row.quality and not row.predicted for row in rows) <= 0.05 * caught
 
 

@@ -45,7 +45,8 @@ def test_the_default_rules_judge_every_page(spark, medium_data, tmp_path):
     urls = [*ODD_URLS, *(row[1] for row in saved_rows(medium_data, "pages"))]
     judged = queries.url_verdicts(spark, write_corpus(tmp_path, pages=list(enumerate(urls)))).orderBy("page_id")
     assert [row[1:] for row in judged.collect()] == [by_every_rule(url, url_filter.DEFAULT_RULES) for url in urls]
-    assert not re.search("Python|Arrow|NestedLoop|Cartesian|RDD", judged._jdf.queryExecution().executedPlan().toString())
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|NestedLoop|Cartesian|RDD", plan)
 
 
 def test_deeply_nested_rules_and_one_very_common_url(spark):
@@ -71,7 +72,7 @@ def test_the_stack_may_be_deeper_than_one_word_of_bits(spark):
 
 def test_ports_do_not_get_round_a_rule_and_odd_rows_have_their_verdicts(spark):
     rules = url_filter.rule_table(spark, [("allow", "Good.test", None), ("block", None, "/"), ("maybe", "test", "/")])
-    rows = [(None, "http://good.test"), (1, "http://me@good.test.:80/"), (1, "http://me@good.test.:80/"), (2, "http://test/")]
+    rows = [(None, "http://good.test"), *[(1, "http://me@good.test.:80/")] * 2, (2, "http://test/")]
     pages = table(spark, "pages", rows).withColumns(dict.fromkeys(["host", "row", "key"], F.lit("own")))
     judged = url_filter.judge(pages, rules, default_verdict="block").orderBy("page_id")
     assert judged.select("rule", "verdict").collect() == [("good.test", "allow"), (None, "allow"), (None, "block")]

@@ -90,7 +90,7 @@ def read_ping_files(warehouse: Warehouse, files: DataFrame) -> Counts:
 
 
 def stored_versions(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Files that have been read, as the warehouse keeps them: with ``status`` and ``items`` in place of their bodies."""
+    """Files that have been read, as the warehouse keeps them: with ``status`` and ``items``, and no ``body``."""
     return lookup(warehouse.ping_files.read(), checkpoint(_digested(files).select(*_VERSION)), _VERSION, "left_semi")
 
 
@@ -190,7 +190,8 @@ def revised_facts(warehouse: Warehouse, label: str) -> tuple[DataFrame, DataFram
     """The facts that a load superseded, and those that it wrote in their place."""
     written, key = warehouse.breadcrumb.read_batch(label), warehouse.breadcrumb.key
     earlier = warehouse.breadcrumb_by_trip.rows_near(written, label)
-    superseded = written.limit(0) if earlier is None else lookup(earlier, written.select(*key).distinct(), key, "left_semi")
+    earlier = written.limit(0) if earlier is None else earlier
+    superseded = lookup(earlier, written.select(*key).distinct(), key, "left_semi")
     return superseded.where("tstamp IS NOT NULL"), written.where("tstamp IS NOT NULL")
 
 

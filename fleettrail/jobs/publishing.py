@@ -100,7 +100,8 @@ class Publisher:
         outbox.append(ordered.withColumns(stamps), label)
 
         sent = Observation()
-        topic.publish(outbox.read_batch(label).unionByName(saved).observe(sent, F.count("*").alias("messages_published")))
+        outgoing = outbox.read_batch(label).unionByName(saved)
+        topic.publish(outgoing.observe(sent, F.count("*").alias("messages_published")))
         return report(f"{feed} published", sent.get | counts)
 
 

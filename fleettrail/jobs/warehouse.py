@@ -78,7 +78,7 @@ class Warehouse:
         return self.trip.read().select(*schemas.TRIP)
 
     def breadcrumbs(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The current facts, with their ``service_date``. A row without a time only marks a trip that lost its facts."""
+        """The current facts, with their ``service_date``, and without the marks of trips that lost all theirs."""
         return self.breadcrumb.read(dates).where("tstamp IS NOT NULL").drop("origin")
 
     def fact_totals(self, *keys: str) -> DataFrame:

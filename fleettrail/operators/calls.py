@@ -112,12 +112,11 @@ def dwell_times(stop_events: DataFrame, valid: DataFrame, max_delay_seconds: int
     """How long buses stand at each stop, and how long they then drive to their next.
 
     Calls and pings are merged on one timeline per trip and day, where a ping belongs to the latest call at or before
-    it. A call is measured if its first ping comes within ``max_delay_seconds``. The bus stood until the last ping before
-    its odometer first moved; if that is the first ping, it is not known to have stood at all.
+    it. A call is measured if its first ping comes within ``max_delay_seconds``. The bus stood until the last ping
+    before its odometer first moved; if that is the first ping, it is not known to have stood at all.
     """
-    calls = ordered_calls(stop_events).selectExpr(
-        *TRIP_DAY, "arrive_time AS second", "seq", "struct(seq, location_id, arrive_time, next.arrive_time AS until) AS own"
-    )
+    own = "struct(seq, location_id, arrive_time, next.arrive_time AS until) AS own"
+    calls = ordered_calls(stop_events).selectExpr(*TRIP_DAY, "arrive_time AS second", "seq", own)
     seconds = valid.groupBy(F.col("event_no_trip").alias("trip_id"), "service_date", F.col("act_time").alias("second"))
     timeline = calls.unionByName(seconds.agg(F.min("meters").alias("meters")), allowMissingColumns=True)
     timeline = checkpoint(timeline.where("trip_id > 0").withColumn("is_ping", F.isnull("seq")))

@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     edges = checkpoint(edges.distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = checkpoint(_small_star(_large_star(edges)), replacing=edges)
     return edges
 
 
@@ -36,6 +36,7 @@ def shortest_paths(links: DataFrame, origins: DataFrame, max_cost: int) -> DataF
 
     paths = origins.selectExpr("origin", "origin AS node", "0L AS cost", "0 AS links", "true AS improved")
     extended = F.expr("struct(cost + extra_cost AS cost, links + extra_links AS links, extra_links > 0 AS improved)")
+    saved = None
     while not paths.where("improved").isEmpty():
         for _ in range(_STEPS_PER_CHECKPOINT):
             paths = (
@@ -45,7 +46,7 @@ def shortest_paths(links: DataFrame, origins: DataFrame, max_cost: int) -> DataF
                 .agg(F.min(extended).alias("best"))
                 .select("origin", "node", "best.*")
             )
-        paths = checkpoint(paths)
+        paths = saved = checkpoint(paths, replacing=saved)
     return paths.drop("improved")
 
 

@@ -89,7 +89,8 @@ def stream_database_sync(
     data, warehouse, database = Dataset(spark, folder), open_warehouse(spark, output), open_database(spark, url)
     warehouse.adopt_trips(data.table("stored_trips"))
     database.load(warehouse.trips(), warehouse.breadcrumbs())
-    topics = {name: FolderTopic(spark, f"{warehouse.root}/topics/{name}") for name in ("ping_messages", "stop_messages")}
+    names = ("ping_messages", "stop_messages")
+    topics = {name: FolderTopic(spark, f"{warehouse.root}/topics/{name}") for name in names}
     held = []
     for run_no, (start, end) in enumerate(pairwise([None, *restarts, None]), start=1):
         for name, topic in topics.items():

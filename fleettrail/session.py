@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. They affect speed only, so any other session works too."""
@@ -79,12 +82,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(_java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
 
-def change_suffix(spark: SparkSession, pattern: str, old: str, new: str) -> None:
-    """Give files that were just written the ending of their real format, which Spark's writers cannot be told."""
-    for location in glob(spark, pattern + old):
-        filesystem, path = _locate(spark, location)
-        if not filesystem.rename(path, _locate(spark, location.removesuffix(old) + new)[1]):
-            raise OSError(f"Could not give {location} the ending {new}.")
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that were just written the ending of their real format, which Spark cannot be told."""
+    filesystem, path = _locate(spark, folder)
+    for written in (status.getPath() for status in filesystem.listStatus(path)):
+        if (location := written.toString()).endswith(old):
+            if not filesystem.rename(written, _locate(spark, location.removesuffix(old) + new)[1]):
+                raise OSError(f"Could not give {location} the ending {new}.")
 
 
 def input_file_count(rows: DataFrame) -> int:
@@ -92,15 +96,22 @@ def input_file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute rows once and cut their lineage, as a table in the shared folder, where they outlive any executor.
 
     Unlike ``DataFrame.checkpoint``, this tells the planner their true size. Its estimates would otherwise be
-    multiplied by every join of an iteration, until planning took longer than the work.
+    multiplied by every join of an iteration, until planning took longer than the work. An iteration names its
+    previous checkpoint in ``replacing``, whose scratch folder is then given up.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'checkpoint')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "checkpoint")
+    rows.write.parquet(f"{folder}/rows")
+    saved = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _checkpoint_folders[saved] = folder
+    if replacing is not None:
+        filesystem, path = _locate(spark, _checkpoint_folders.pop(replacing))
+        filesystem.delete(path, True)
+    return saved
 
 
 @contextmanager

@@ -35,7 +35,7 @@ def parse_files(files: DataFrame, as_text: bool = False) -> DataFrame:
 
 
 def pings_in(parsed: DataFrame, *passed: str) -> DataFrame:
-    """One typed row per ping of the parsed files, numbered within its file by ``item_no``, with any ``passed`` columns."""
+    """One typed row per ping of the parsed files, numbered in its file by ``item_no``, with ``passed`` columns."""
     file = ("file_path", "folder_date", *passed)
     items = parsed.select(*file, F.posexplode("items").alias("index", "ping"))
     return items.select(*file, (F.col("index") + 1).alias("item_no"), *ping_columns("ping"))

@@ -37,7 +37,8 @@ class SlowdownAlerts(FactRollup):
         self._is_alert = (F.col("readings") >= min_readings) & is_slow
 
         self.usual_speeds = warehouse.table("usual_speeds", {**dict.fromkeys(CELL, "bigint"), "usual_speed": "double"})
-        cells = cell_points(history).groupBy(*CELL).agg(F.avg("speed").alias("usual_speed"), F.count("*").alias("points"))
+        per_cell = cell_points(history).groupBy(*CELL)
+        cells = per_cell.agg(F.avg("speed").alias("usual_speed"), F.count("*").alias("points"))
         self.usual_speeds.append(cells.where(F.col("points") >= min_cell_points), "history")
 
     def read(self) -> DataFrame:

@@ -102,7 +102,8 @@ def test_a_real_tree_gives_the_same_as_its_files_in_a_table(spark, tmp_path):
 def test_folders_without_dates_are_days_of_their_own_in_byte_order(spark, warehouse, tmp_path):
     saved = {"9/a.html": stop_page(stop_table(1001, ROW, ROW), stop_table(2, ROW)), "9/empty.html": ""}
     saved["10/a.html"] = stop_page(stop_table(1001, (BUS, 77, 1, "W", 3600, 1)))
-    pings = {"x/y/_a.json": MORNING[2], "x/y/notes.txt": "", "b.json": ping_file(STRAGGLER[2], ping_text(event_no_trip=3))}
+    pings = {"x/y/_a.json": MORNING[2], "x/y/notes.txt": ""}
+    pings["b.json"] = ping_file(STRAGGLER[2], ping_text(event_no_trip=3))
     trees = tree(spark, tmp_path / "stops", saved), tree(spark, tmp_path / "pings", pings)
     for _ in range(2):
         assert sorted(load_trees(warehouse, *trees, roster(spark)).collect()) == [

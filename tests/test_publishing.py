@@ -96,7 +96,8 @@ def test_publishing_a_day_again_changes_no_table_and_days_share_no_id(spark, war
     bodies = {DAY: ping_file(ping_text(0, 0), ping_text(10, 100)), DAY.replace(month=3): ping_text(20, 150)}
     for days, speeds in (([DAY], [10, 10]), ([DAY], [10, 10]), (list(bodies), [10, 10, 5])):
         tables = {"vehicle_roster": [(BUS,), (1,)], "stop_pages": [(f"{day}/{BUS}.html", day, page) for day in days]}
-        folder = write_dataset(tmp_path, tables | {"ping_files": [(f"{day}/{BUS}.json", day, bodies[day]) for day in days]})
+        tables["ping_files"] = [(f"{day}/{BUS}.json", day, bodies[day]) for day in days]
+        folder = write_dataset(tmp_path, tables)
         streams.feed_to_warehouse(spark, folder, warehouse.root)
         assert column(warehouse.breadcrumbs(), "speed", "tstamp") == speeds
         for archive, expected in ((warehouse.ping_archive, len(speeds)), (warehouse.stop_archive, len(days))):

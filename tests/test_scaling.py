@@ -99,7 +99,7 @@ def test_rankings_are_cut_down_before_their_shuffle(spark, small_data, capsys, n
 )
 def test_plans_pass_over_their_table_no_more_than_needed(spark, small_data, monkeypatch, name, table, scans, exchanges):
     written, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (written.append(writer._df), write(writer, path)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (written.append(self._df), write(self, path)))
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         result = plans.catalogue()[name](spark, small_data)
         steps = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in [*written, result])

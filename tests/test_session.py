@@ -22,3 +22,16 @@ def test_settings_are_restored(spark):
     with session.settings(spark, {"spark.sql.shuffle.partitions": 99, "spark.fleettrail.maxGroupRows": 1}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "99"
     assert spark.conf.getAll == before
+
+
+def test_an_iteration_gives_up_only_its_own_previous_checkpoint(spark, tmp_path):
+    first = session.checkpoint(spark.range(3))
+    (file, *_) = first.inputFiles()
+    assert session.checkpoint(first.where("id > 0"), replacing=first).count() == 2
+    assert not session.glob(spark, file)
+
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    theirs = spark.read.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(KeyError):
+        session.checkpoint(theirs, replacing=theirs)
+    assert theirs.count() == 3

@@ -19,6 +19,16 @@ _BYTES_PER_LEVEL = 2
 _SHINGLES_AT_ONCE = 512
 
 
+def minhash(shingles: np.ndarray, permutations: np.ndarray) -> bytes:
+    """Sixteen bits of the least permuted value of a set of 64-bit hashes, for each permutation."""
+    values = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(permutations), 2**32 - 1, np.uint32)
+    for start in range(0, len(values), _SHINGLES_AT_ONCE):
+        permuted = np.multiply.outer(permutations, values[start : start + _SHINGLES_AT_ONCE])
+        np.minimum(least, permuted.min(axis=1), out=least)
+    return least.astype("<u2").tobytes()
+
+
 @dataclass(frozen=True)
 class Forest:
     """The shape of a forest.
@@ -39,16 +49,6 @@ class Forest:
         """One odd multiplier for each value of a signature. Each permutes the 32-bit integers."""
         return np.random.default_rng(self.seed).integers(2**32, size=self.trees * self.min_depth, dtype=np.uint32) | 1
 
-    @staticmethod
-    def signature(shingles: np.ndarray, permutations: np.ndarray) -> bytes:
-        """Sixteen bits of the least permuted value of a set of 64-bit hashes, for each permutation."""
-        values = (shingles >> np.uint64(32)).astype(np.uint32)
-        least = np.full(len(permutations), 2**32 - 1, np.uint32)
-        for start in range(0, len(values), _SHINGLES_AT_ONCE):
-            permuted = np.multiply.outer(permutations, values[start : start + _SHINGLES_AT_ONCE])
-            np.minimum(least, permuted.min(axis=1), out=least)
-        return least.astype("<u2").tobytes()
-
     def leaves(self, signatures: DataFrame) -> DataFrame:
         """For rows of ``(doc_id, signature)``, one row for each tree in which a document shares its ``branch``.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleettrail.llm.crowds import links_between_groups
 from fleettrail.llm.expressions import unused_name
-from fleettrail.llm.forest import Forest
+from fleettrail.llm.forest import Forest, minhash
 from fleettrail.llm.shingles import Similarity
 from fleettrail.llm.words import utf8_texts
 from fleettrail.operators.graphs import connected_components
@@ -64,8 +64,17 @@ def find_groups(documents: DataFrame, similarity: Similarity = Similarity(), for
 
 
 def deduplicate(documents: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()) -> DataFrame:
-    """The documents that :func:`find_groups` keeps, with all their columns. Rows that share a kept id all stay."""
-    return _join_ids(documents, find_groups(documents, similarity, forest).where("NOT kept"), "left_anti")
+    """The documents that :func:`find_groups` keeps, with all their columns.
+
+    Of rows with the same id and text one stays. Rows without an id all stay.
+    """
+    per_id = find_groups(documents, similarity, forest).groupBy("doc_id")
+    verdicts = per_id.agg(F.max("kept").alias("kept"), F.count("doc_id").alias("rows"))
+    affected = checkpoint(verdicts.where("NOT kept OR rows > 1"))
+    untouched = _join_ids(documents, affected, "left_anti")
+    if affected.where("kept").isEmpty():
+        return untouched
+    return untouched.union(_join_ids(documents, affected.where("kept"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _sign(documents: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -78,7 +87,7 @@ def _sign(documents: DataFrame, similarity: Similarity, forest: Forest) -> DataF
             for shingles in map(similarity.hashed_set, utf8_texts(batch["text"])):
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                signatures.append(forest.signature(shingles, permutations))
+                signatures.append(minhash(shingles, permutations))
             halves = np.frombuffer(b"".join(digests), np.int64)
             columns = {"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64())}
             columns |= {"digest_high": halves[0::2], "digest_low": halves[1::2]}

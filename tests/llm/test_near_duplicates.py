@@ -78,4 +78,4 @@ def test_deduplicating_keeps_the_least_id_with_all_its_columns(spark, monkeypatc
     docs = table(spark, "documents", rows).withColumns(dict.fromkeys(["kept", "_chosen_id"], F.lit("own")))
     kept = near_duplicates.deduplicate(docs)
     assert kept.columns == docs.columns
-    assert column(kept, "doc_id") == [None, -3, -3, 7, 8]
+    assert column(kept, "doc_id") == [None, -3, 7, 8]

@@ -33,7 +33,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert restored == {0: clean, 1: private.replace("jo@mail.example", "[EMAIL]")}
 
 
-@pytest.mark.parametrize(("stage", "rows_left"), list(zip(corpus_pipeline.STAGES, [3, 10, 11, 11, 11])))
+@pytest.mark.parametrize(("stage", "rows_left"), list(zip(corpus_pipeline.STAGES, [3, 9, 11, 11, 11])))
 def test_stages_take_odd_rows_and_columns_of_any_name(spark, tmp_path, stage, rows_left):
     rows = [*document_rows(ODD_TEXTS), (None, prose(60, 1)), (20, prose(60, 2)), (20, prose(60, 2))]
     clashing = ["kept", "n_words", "component_id", "group", "spans", "contaminated", "length", "ids", "a.b"]

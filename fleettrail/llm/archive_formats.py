@@ -12,7 +12,6 @@ _ARC_START = rb"(?P<url>.+?) (?P<ip_address>[^ ]+) (?P<archive_date>\d{14}|\d{12
 _ARC_VERSION_2 = rb"(?P<result_code>\d{1,3}|-) (?P<checksum>[^ ]+) (?P<location>[^ ]+) (?:\d+|-) [^ ]+ "
 _ARC_LENGTH = rb"(?P<length>\d{1,10})\r?\n"
 _ARC_HEADERS = {1: re.compile(_ARC_START + _ARC_LENGTH), 2: re.compile(_ARC_START + _ARC_VERSION_2 + _ARC_LENGTH)}
-_ARC_DESCRIPTION = re.compile(rb"filedesc://.* " + _ARC_LENGTH)
 
 _READ_AT_ONCE = 2**24
 
@@ -43,22 +42,26 @@ def _guarded(parse: Callable[[BinaryIO], Iterator[dict]], content: bytes) -> Ite
 
 
 def _arc_records(stream: BinaryIO) -> Iterator[dict]:
-    """Each file description names the version of the records after it. After a bad line, the next header is sought."""
+    """A file's first record describes it and names the version of the rest. After a bad line, a header is sought."""
     version, is_lost = None, False
     for offset, line in _lines(stream):
-        if description := _ARC_DESCRIPTION.fullmatch(line):
-            number = _block(stream, int(description["length"]))["block"].split(b" ", 1)[0]
-            version, is_lost = {b"1": 1, b"2": 2}.get(number), False
-        elif header := version and line.rstrip()[-1:].isdigit() and _ARC_HEADERS[version].fullmatch(line):
-            given = ((name, value) for name, value in header.groupdict().items() if value != b"-")
-            fields = {name: value.decode(errors="replace") for name, value in given}
-            yield {**fields, "arc_version": version, "offset": offset, **_block(stream, int(fields["length"]))}
+        if line.startswith(b"filedesc://") and (header := _ARC_HEADERS[2].match(line) or _ARC_HEADERS[1].match(line)):
+            description = _arc_record(header, stream)
+            version, is_lost = {b"1": 1, b"2": 2}.get(description["block"].split(b" ", 1)[0]), False
+            yield {**description, "arc_version": version, "offset": offset}
+        elif header := version and line.rstrip()[-1:].isdigit() and _ARC_HEADERS[version].match(line):
+            yield {**_arc_record(header, stream), "arc_version": version, "offset": offset}
             is_lost = False
         elif not is_lost:
             yield {"offset": offset, "problem": "unreadable header" if version else "unknown version"}
             is_lost = True
 
 
+def _arc_record(header: re.Match, stream: BinaryIO) -> dict:
+    given = {name: value.decode(errors="replace") for name, value in header.groupdict().items() if value != b"-"}
+    return given | _block(stream, int(header["length"]))
+
+
 def _warc_records(stream: BinaryIO) -> Iterator[dict]:
     is_lost = False
     for offset, line in _lines(stream):

@@ -87,10 +87,10 @@ def to_warc_records(
     """The WARC ``header`` and ``block`` of every ARC record that has a payload.
 
     The record id is a name-based UUID of the file's path and the offset, so converting again gives the same ids, and a
-    file that is given twice gives the same records twice. ARC dates are UTC; an impossible one becomes 1970. An HTTP
-    exchange is a ``response`` and anything else a ``resource``. Of whole responses with equal payloads of at least
-    ``min_revisit_bytes``, only the first by ``precedence`` (the capture date by default, then the id) keeps its
-    payload. The others become ``revisit`` records that refer to it.
+    file that is given twice gives the same records twice. ARC dates are UTC; an impossible one becomes 1970. A file's
+    description is a ``warcinfo``, an HTTP exchange a ``response`` and anything else a ``resource``. Of whole responses
+    with equal payloads of at least ``min_revisit_bytes``, only the first by ``precedence`` (the capture date by
+    default, then the id) keeps its payload. The others become ``revisit`` records that refer to it.
 
     Only digests are grouped, and map-side first, so a payload may be repeated any number of times.
     """
@@ -98,24 +98,26 @@ def to_warc_records(
     has_clock = digits.rlike(r"([01]\d|2[0-3])([0-5]\d){2}$")
     is_date = has_clock & F.try_to_date(F.left(digits, F.lit(8)), "yyyyMMdd").isNotNull()
     date = F.regexp_replace(digits, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6Z")
+    url = F.coalesce("url", F.lit("about:blank"))
     records = arc.where("payload IS NOT NULL").withColumns(
         {
             "record_id": _name_based_id(F.concat_ws("#", "path", "offset")),
             "date": F.when(is_date, date).otherwise("1970-01-01T00:00:00Z"),
-            "uri": F.replace(F.replace("url", F.lit(" "), F.lit("%20")), F.lit("\r"), F.lit("%0D")),
+            "uri": F.replace(F.replace(url, F.lit(" "), F.lit("%20")), F.lit("\r"), F.lit("%0D")),
             "is_http": F.length("http_headers") > 0,
         }
     )
     shareable = records.where(F.col("is_http") & F.isnull("problem") & (F.length("payload") >= min_revisit_bytes))
     revisits = _revisits(shareable, F.col("date") if precedence is None else precedence)
 
-    is_revisit = F.col("original").isNotNull()
+    is_revisit, is_capture = F.col("original").isNotNull(), ~F.col("uri").startswith("filedesc://")
+    kind = F.when(is_revisit, "revisit").when(F.col("is_http"), "response").when(is_capture, "resource")
     block = F.when(is_revisit, F.col("http_headers")).otherwise(F.concat("http_headers", "payload"))
     fields = {
-        "WARC-Type": F.when(is_revisit, "revisit").when(F.col("is_http"), "response").otherwise("resource"),
+        "WARC-Type": kind.otherwise("warcinfo"),
         "WARC-Record-ID": F.col("record_id"),
         "WARC-Date": F.col("date"),
-        "WARC-Target-URI": F.coalesce("uri", F.lit("about:blank")),
+        "WARC-Target-URI": F.when(is_capture, F.col("uri")),
         "WARC-IP-Address": F.nullif(F.col("ip_address"), F.lit("0.0.0.0")),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
         "WARC-Refers-To": F.col("original.record_id"),

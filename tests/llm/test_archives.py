@@ -42,8 +42,10 @@ def test_records_keep_their_bytes_and_gain_the_fields_of_warc(spark, tmp_path, v
         record(version, "dns:b.example", b"", date="199602301421", kind="text/dns"),
     ]
     content = b"".join(map(gzip.compress, members) if version == 2 else members)
-    page, name = converted(spark, tmp_path / "warc", old=content).orderBy("offset").collect()
+    about, page, name = converted(spark, tmp_path / "warc", old=content).orderBy("offset").collect()
 
+    assert (about.headers["warc-type"], about.headers["content-type"]) == ("warcinfo", "text/plain")
+    assert about.payload.startswith(b"%d 0 Test" % version) and "warc-target-uri" not in about.headers
     assert (page.http_headers, page.payload) == (HTTP, PAGE)
     assert page.headers == {
         "warc-type": "response",
@@ -68,7 +70,7 @@ def test_the_earliest_capture_keeps_a_repeated_payload(spark, tmp_path):
     years = {"a": 2001, "b": 1999, "c": 2000}
     contents = {name: b"".join([description(1), *captures(year)]) for name, year in years.items()}
     records = converted(spark, tmp_path / "warc", **contents).selectExpr("*", "left(headers['warc-date'], 4) AS year")
-    index = archives.payload_index(records, "year").orderBy("payload_bytes", "year")
+    index = archives.payload_index(records, "year").where("record_type <> 'warcinfo'").orderBy("payload_bytes", "year")
     assert index.select("record_type", "refers_to", "payload_bytes", "digest_matches").collect() == [
         *[("response", None, 99, True)] * 3,
         ("response", None, 100, True),
@@ -89,7 +91,8 @@ def test_damage_is_reported_and_the_records_around_it_are_kept(spark, tmp_path):
         "empty": b"",
         "null": None,
     }
-    problems = archives.read_arc(files(spark, **contents)).select("path", "problem")
+    records = archives.read_arc(files(spark, **contents))
+    problems = records.where("NOT url <=> 'filedesc://old.arc'").select("path", "problem")
     assert problems.orderBy("path", "problem").collect() == [
         ("cut", "truncated"),
         ("future", "unknown version"),
@@ -98,7 +101,8 @@ def test_damage_is_reported_and_the_records_around_it_are_kept(spark, tmp_path):
         ("torn", None),
         ("torn", "broken compression"),
     ]
-    kept = converted(spark, tmp_path / "warc", **contents).selectExpr("payload", "headers['warc-truncated']")
+    responses = converted(spark, tmp_path / "warc", **contents).where("headers['warc-type'] <> 'warcinfo'")
+    kept = responses.selectExpr("payload", "headers['warc-truncated']")
     assert kept.orderBy("payload").collect() == [(b"fi", "unspecified"), (b"fine", None), (b"fine", None)]
 
 
@@ -115,9 +119,9 @@ def test_files_are_bounded_and_hold_one_gzip_member_per_record(spark, tmp_path):
             members.append(unzipping.decompress(rest))
             assert unzipping.eof
             rest = unzipping.unused_data
-    assert len(written) == 2
-    assert [member.partition(b"\r\n\r\n")[2] for member in members] == [block + b"\r\n\r\n" for block in blocks]
-    assert column(archives.read_warc(archives.archive_files(spark, str(tmp_path / "warc"))), "problem") == [None] * 5
+    assert len(written) == 2 and b"WARC-Type: warcinfo" in members[0]
+    assert [member.partition(b"\r\n\r\n")[2] for member in members[1:]] == [block + b"\r\n\r\n" for block in blocks]
+    assert column(archives.read_warc(archives.archive_files(spark, str(tmp_path / "warc"))), "problem") == [None] * 6
 
 
 def test_no_files_give_no_records(spark, tmp_path):

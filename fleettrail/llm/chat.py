@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleettrail.llm.expressions import or_empty
+from fleettrail.llm.expressions import constant, or_empty
 from fleettrail.llm.turn_repair import START, TurnAutomaton
 from fleettrail.operators.ordering import Ordering, in_order, sum_before, total
+from fleettrail.operators.spreading import lookup
 from fleettrail.session import checkpoint
 
 PART_BYTES = 2**20
@@ -24,6 +25,7 @@ PART_BYTES = 2**20
 # Other names that chat logs give the roles.
 _ALIASES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "function": "tool"}
 _BYTES_PER_TURN = 64
+_TURN_ORDER = ("turn", "role", "digest")
 _RENDERED = (
     "part bigint, text string, roles array<string>, loss_spans array<struct<start: bigint, end: bigint>>, "
     "n_turns bigint, n_merged bigint, n_relabelled bigint, n_inserted bigint, repair_cost bigint"
@@ -59,7 +61,17 @@ def render(
     A null text is empty. Roles are trimmed, lower-cased and translated by the format's aliases; a null or unknown role
     is given the one that fits best. Turns without a ``conv_id`` form one conversation. Other columns are ignored.
     """
-    parts = checkpoint(_parts(turns, chat_format, part_bytes))
+    cleaned = _cleaned(turns, chat_format.aliases)
+    sizes = cleaned.groupBy("key").agg(F.sum("size").alias("size"))
+    long_keys = checkpoint(sizes.where(F.col("size") > part_bytes).select("key"))
+    short = lookup(cleaned, long_keys, ["key"], "left_anti").repartition("conv_id").groupBy("conv_id")
+    parts = short.agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "text"))).alias("turns"))
+    parts = parts.selectExpr("*", "0L AS part", "true AS is_last", f"'{START}' AS entry", "string(NULL) AS leave")
+    if not long_keys.isEmpty():
+        cut = checkpoint(_cut_into_parts(lookup(cleaned, long_keys, ["key"], "left_semi"), part_bytes))
+        placed = cut.join(_states_at_cuts(cut, automaton), ["key", "part"])
+        parts = parts.unionByName(placed.drop("key"))
+
     schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_RENDERED)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
@@ -68,34 +80,34 @@ def render(
             rendered = [_render_part(part, automaton, chat_format) for part in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rendered, arrow_schema)
 
-    cut = parts.where("NOT (part = 0 AND is_last)")
-    placed = cut.join(_states_at_cuts(cut, automaton), ["key", "part"])
-    whole = parts.where("part = 0 AND is_last")
-    return whole.unionByName(placed, allowMissingColumns=True).mapInArrow(render_parts, schema)
+    return parts.mapInArrow(render_parts, schema)
 
 
-def _parts(turns: DataFrame, chat_format: ChatFormat, part_bytes: int) -> DataFrame:
-    """The ordered ``turns`` of each ``part``, under a ``key`` that is never null."""
-    role = F.lower(F.trim(or_empty("role")))
-    aliases = F.create_map(*(F.lit(name) for pair in {"": "", **chat_format.aliases}.items() for name in pair))
-    cleaned = turns.select(
+def _cleaned(turns: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """The turns without null roles and texts, each with its ``size`` and a ``key`` that is never null."""
+    role, text = F.lower(F.trim(or_empty("role"))), or_empty("text")
+    return turns.select(
         F.to_json(F.struct("conv_id")).alias("key"),
         "conv_id",
         "turn",
-        F.coalesce(F.try_element_at(aliases, role), role).alias("role"),
-        or_empty("text").alias("text"),
+        F.coalesce(F.try_element_at(constant(dict(aliases), "map<string, string>"), role), role).alias("role"),
+        text.alias("text"),
+        F.xxhash64(text).alias("digest"),
+        (F.octet_length(text).cast("bigint") + _BYTES_PER_TURN).alias("size"),
     )
-    size = F.octet_length("text").cast("bigint") + _BYTES_PER_TURN
+
+
+def _cut_into_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The ordered ``turns`` of each ``part``, and whether it ``is_last``."""
 
     def gather(rows: DataFrame, order: Ordering) -> DataFrame:
-        placed = order.annotate(rows, before=sum_before(size), whole=total(size))
+        placed = order.annotate(rows, before=sum_before(F.col("size")), whole=total(F.col("size")))
         return placed.groupBy("key", "conv_id", F.expr(f"before DIV {part_bytes}").alias("part")).agg(
-            F.sort_array(F.collect_list(F.struct("before", "role", "text"))).alias("turns"),
-            F.max(F.col("before") + size == F.col("whole")).alias("is_last"),
+            F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "text"))).alias("turns"),
+            F.expr("max(before + size = whole) AS is_last"),
         )
 
-    distinct = cleaned.distinct().withColumn("digest", F.xxhash64("text"))
-    return in_order(distinct, ["key"], ["turn", "role", "digest"], gather, sizes_from=cleaned)
+    return in_order(checkpoint(turns.distinct()), ["key"], _TURN_ORDER, gather)
 
 
 def _states_at_cuts(parts: DataFrame, automaton: TurnAutomaton) -> DataFrame:
@@ -116,7 +128,7 @@ def _states_at_cuts(parts: DataFrame, automaton: TurnAutomaton) -> DataFrame:
 
 def _render_part(part: dict, automaton: TurnAutomaton, chat_format: ChatFormat) -> dict:
     """A turn is closed only when the next one opens, so that the following part can still merge into it."""
-    state, given = part["entry"] or START, [turn["role"] for turn in part["turns"]]
+    state, given = part["entry"], [turn["role"] for turn in part["turns"]]
     steps = automaton.repair(given, state, part["leave"])
     pieces, roles, loss_spans, length = [], [], [], 0
 

@@ -39,22 +39,25 @@ class Vocabulary:
 
     def encoder(self) -> Encoder:
         """A function from a whole text to its unsigned 32-bit ids, without added special tokens. Make one per task."""
-        tokenizer = Tokenizer.from_str(self.definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        faster = _as_ranks(json.loads(self.definition.value))
+        definition = self.definition.value
+        if not (faster := _as_ranks(json.loads(definition))):
+            return _general_encoder(definition)
 
         def encode(text: str) -> np.ndarray:
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-        def encode_faster(text: str) -> np.ndarray:
             try:
                 return faster.encode_to_numpy(text, allowed_special="all")
             except ValueError:
                 # Its regular expression engine gives up on about a million blanks in a row.
-                return encode(text)
+                return _general_encoder(definition)(text)
+
+        return encode
+
 
-        return encode_faster if faster else encode
+def _general_encoder(definition: str) -> Encoder:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def _as_ranks(definition: dict) -> tiktoken.Encoding | None:

@@ -72,7 +72,8 @@ def fit(examples: DataFrame, miss_cost: float = 2.0, max_patterns: int = 50_000)
             errors = np.where(chances >= threshold, totals - positives, miss_cost * positives)
             return errors[own].sum(), abs(threshold - 1 / (1 + miss_cost))
 
-        return min((step / 20 for step in range(1, 20)), key=cost)
+        # Nearer to 0 or 1, a single odd example could decide the threshold.
+        return min((percent / 100 for percent in range(20, 85, 5)), key=cost)
 
     return SpanModel(trees, slope, intercept, {kind: cheapest_threshold(kind) for kind in KINDS})
 

@@ -91,6 +91,7 @@ _FORMATS = (
     "^(?:AKIA|ASIA|gh[pous]_|sk[-_]|xox[bp]-|AIza)",
     r"^\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$",
     r"^\(?0[1-9]",
+    r"^(?:[0-9]{4}([./-])[0-9]{2}\1[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\2[0-9]{4})\b",
     r"\.",
     "-",
     " ",
@@ -102,7 +103,7 @@ _DIGIT_COUNTS = (1, 7, 10, 13, 20)
 _CUES = (
     "call|phone|tel|mobile|cell|fax|reach|contact|whatsapp|telefon|téléphone|teléfono",
     "card|visa|mastercard|amex|karte|carte|tarjeta",
-    "password|passwd|pwd|secret|token|key|bearer|passwort|contraseña",
+    "password|passwd|pwd|secret|token|(?:api|access|private).?key|bearer|passwort|contraseña",
     "ssn|social security|tax id|passport",
     "born|birth|birthday|dob|geboren|née?|nacid[oa]",
     "order|invoice|serial|isbn|sku|ref|part|ticket|tracking|version|release|build|commit|checksum|sha|page|chapter",

@@ -46,9 +46,10 @@ _TEMPLATES = (
     (None, ("order ", "invoice no. ", "serial ", "part #", "tracking "), _SERIALS),
     (None, ("", "", "about ", "$"), ("{d4}", "{d8}", "{d13}", "{d22}", "{n2} {d3} {d3}", "{n3}.{d2}", "19{d2}-20{d2}")),
     (None, ("", "published ", "Date: "), (*_DATES, "1{d1}:3{d1}:4{d1}")),
+    (None, ("", "logged at ", "call ended "), tuple(date + " 1{d1}:3{d1}" for date in _DATES)),
     (None, ("", "version ", "build "), ("{n1}.{d1}.{n4}.{n3}", "{n1}.{d2}.{d2}", "ISBN 978-{d1}-{d2}-{d6}-{d1}")),
     (None, ("", "commit ", "checksum: ", "id="), (*_DIGESTS, "{h8}-{h4}-{h4}-{h4}-{h12}")),
-    (None, ("", "see ", "Note: ", "colour="), _LONG_NAMES),
+    (None, ("", "see ", "Note: ", "colour=", "key="), _LONG_NAMES),
     (None, ("", "model "), ("{A2}{d12}", "{A2}{d2} {A4} {d4}")),
     (None, ("", "in ", "chapter "), ("20{d2} {A1}{a5} {A1}{a7}", "{n2} {A1}{a4} {A1}{a3} {A1}{a6}")),
 )

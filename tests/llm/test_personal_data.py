@@ -70,6 +70,7 @@ def test_format_and_context_decide_what_else_is_redacted(spark):
         "fixed in commit e3b3ed3cc8548923d6 ok": None,
         "she was born on 12.03.1985": "she was born on [BIRTH_DATE]",
         "the shop opened on 12.03.1985": None,
+        "saved 2002-10-27 12:00:00 with key=str.lower": None,
         "jo [at] mail [dot] example": "[EMAIL]",
         "pay GB82WEST12345698765432 today": "pay [BANK_ACCOUNT] today",
         "Licensed under CC BY-NC 4.0, 1999-2024.": None,

@@ -29,6 +29,10 @@ SEED_TERMS = (
     *"abruti connard crétin imbécile salaud".split(),
     *"cabrón estúpido gilipollas idiota imbécil".split(),
 )
+# Everyday words that are one edit away from a seed term.
+_ORDINARY_WORDS = frozenset(
+    "batch birch botch butch idiom laser loner looser lose loses lover lower moon mormon morn salad salud".split()
+)
 
 _TOKEN = re.compile(r"[\w@$*]+")
 _UNMASKED = str.maketrans("013457@$", "oieastas")
@@ -37,7 +41,8 @@ _CACHED_TOKENS = 500_000
 
 # The log-odds that a word is abusive before its own labelled uses are counted.
 _SEED_ODDS, _ORDINARY_ODDS = 4.0, -7.0
-_BELIEF_PER_EDIT = 0.7
+# What a misspelling keeps of the belief in its term. Few misspellings change the first letter.
+_BELIEF_PER_EDIT, _BELIEF_WITH_OTHER_INITIAL = 0.7, 0.1
 _TOXIC_SHARE_OF_USES = 0.95
 
 _WINDOW_WORDS = 8
@@ -161,7 +166,7 @@ class _Reader:
                 prior = _SEED_ODDS if term in self._seeds else _ORDINARY_ODDS
                 belief = self._updated(prior, term, None if edits else own_label)
                 if edits:
-                    inherited = max(belief * _BELIEF_PER_EDIT**edits, 1e-9)
+                    inherited = max(belief * _chance_of_misspelling(word, term, edits), 1e-9)
                     belief = self._updated(math.log(inherited / (1 - inherited)), word, own_label)
                 if belief > 1e-3:
                     beliefs[token] = belief
@@ -179,6 +184,12 @@ def _unmasked(token: str) -> str:
     return token.rstrip("*$").lstrip("*").translate(_UNMASKED) if not token.isalpha() else token
 
 
+def _chance_of_misspelling(word: str, term: str, edits: int) -> float:
+    if word in _ORDINARY_WORDS:
+        return 0.0
+    return _BELIEF_PER_EDIT**edits * (1.0 if word[0] == term[0] else _BELIEF_WITH_OTHER_INITIAL)
+
+
 def _chance_of_abuse(text: str, tokens: list[str], starts: list[int], place: int) -> float:
     """Whether the term at a place is used and not just mentioned, judged by the window of words around it."""
     first = place - _WINDOW_WORDS

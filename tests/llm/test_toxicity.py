@@ -46,6 +46,7 @@ def test_abuse_scores_high_however_spelled_and_quotation_does_not(spark):
         "> you idiot\nPlease keep it civil.",
         "He is not stupid.",
         "A scrum on the lawn.",
+        "Move your batch closer and lower.",
     ]
     assert all(score >= 0.7 for score in scores(spark, ToxicityModel(), abusive))
     assert all(0 < score < 0.5 for score in scores(spark, ToxicityModel(), [*harmless, *ODD_TEXTS]))

@@ -4,16 +4,16 @@
 """
 
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleettrail.llm.expressions import unused_name
+from fleettrail.llm.expressions import constant, unused_name
 from fleettrail.llm.packing_plan import Layout, plan_layouts
 from fleettrail.llm.tokens import Vocabulary
-from fleettrail.operators.ordering import Ordering, position
 from fleettrail.operators.spreading import spread
 from fleettrail.session import checkpoint
 
@@ -23,6 +23,7 @@ END_OF_DOCUMENT = 2
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 _PIECES_PER_BATCH = 1024
+_SHARES = 32_768
 _SLOT = "length: bigint, first_rank: bigint, last_rank: bigint, each: bigint, first_sequence: bigint, offset: bigint"
 
 
@@ -62,10 +63,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 256, small_s
     """Add to every piece its ``sequence_id`` and its ``offset`` there, so that few sequences hold them all.
 
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity; any other length raises ValueError.
-    Further columns are carried along. Sequences are numbered from 0 and have no gaps. Pieces of equal length take
-    their places in the order of ``doc_id`` and ``piece``, and repeated rows each get a place of their own.
+    Further columns are carried along. Sequences are numbered from 0 and have no gaps. The places do not depend on
+    the order or partitioning of the rows, and repeated rows each get a place of their own.
 
-    Only the histogram of lengths is collected, and only the plan made from it is broadcast; the capacity bounds both.
+    The plan is made from the histogram of lengths and then broadcast; the capacity bounds the size of both.
     See :func:`fleettrail.llm.packing_plan.plan_layouts` for ``groups`` and ``small_share``.
     """
     pieces = checkpoint(pieces.drop("sequence_id", "offset"))
@@ -77,8 +78,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 256, small_s
     rank, slot = unused_name(pieces, "rank"), unused_name(pieces, "slot")
     slots = [(values,) for values in _slots(plan_layouts(histogram, capacity, groups, small_share))]
     plan = pieces.sparkSession.createDataFrame(slots, f"{slot} struct<{_SLOT}>")
-    by_length = Ordering(["length"], ["doc_id", "piece"]).sliced_for(pieces, sum(histogram.values()))
-    ranked = by_length.annotate(pieces, **{rank: position()})
+    ranked = _ranked_within_length(pieces, histogram, rank)
     is_its_slot = F.expr(f"length = {slot}.length AND {rank} BETWEEN {slot}.first_rank AND {slot}.last_rank")
     places = {
         "sequence_id": F.expr(f"{slot}.first_sequence + ({rank} - {slot}.first_rank) DIV {slot}.each"),
@@ -100,6 +100,26 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_within_length(pieces: DataFrame, histogram: dict[int, int], rank: str) -> DataFrame:
+    """Number the pieces of each length from 1.
+
+    Full pieces are often the majority, so each length is dealt into shares of about equally many tokens. There are at
+    most ``_SHARES`` of them and one more for each length, which bounds the counts that are collected.
+    """
+    tokens = [length * histogram.get(length, 0) for length in range(max(histogram, default=0) + 1)]
+    per_share = sum(tokens) // _SHARES + 1
+    shares = [own // per_share + 1 for own in tokens]
+    firsts = list(accumulate(shares, initial=0))
+    first, count = (constant(table, "array<int>")[F.col("length").cast("int")] for table in (firsts, shares))
+    share = first + F.pmod(F.hash("doc_id", "piece"), count)
+
+    sizes, starts = dict(pieces.groupBy(share.alias("share")).count().collect()), []
+    for low, high in pairwise(firsts):
+        starts += accumulate((sizes.get(earlier, 0) for earlier in range(low, high - 1)), initial=0)
+    within = F.row_number().over(Window.partitionBy(share).orderBy("doc_id", "piece"))
+    return pieces.withColumn(rank, constant(starts, "array<bigint>")[share] + within)
+
+
 def _slots(layouts: list[Layout]) -> Iterator[tuple[int, ...]]:
     """Where the pieces of each length go, by their rank among the pieces of that length."""
     placed, first_sequence = {}, 0

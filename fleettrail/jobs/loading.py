@@ -5,7 +5,7 @@ if its own batch is there, so a load that was cut short is finished by running i
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from fleettrail import schemas
 from fleettrail.functions import times
 from fleettrail.jobs.warehouse import FILE_KEY, WITHDRAWN, Warehouse, report
 from fleettrail.operators import motion, quality, trips, validation
-from fleettrail.operators.spreading import lookup
+from fleettrail.operators.spreading import having_ids, lookup
 from fleettrail.operators.validation import DEFAULT_LIMITS, PingLimits
 from fleettrail.session import cached, checkpoint
 from fleettrail.sinks.tables import Counts, new_label
@@ -144,19 +144,25 @@ def store_pings(
 
 
 def merge_trips(warehouse: Warehouse, offers: DataFrame, label: str, upgrade_placeholders: bool = False) -> Counts:
-    """Write those of the offered trips, one row each, that change the trip table."""
+    """Write those of the offered trips, one row each, that change the trip table.
+
+    A table that is loaded again and again, as by a stream, is searched for the offered ids instead of joined whole.
+    """
     offers = _with_nulls(offers, *schemas.MESSAGE_KEY)
-    with warehouse.trip.lock:
+    with warehouse.trip.lock, ExitStack() as caches:
         current = warehouse.trip.read(before=label)
-        with cached(trips.classify_offers(offers, current, upgrade_placeholders)) as classified:
-            totals = classified.selectExpr(
-                "count(*) AS trips_offered",
-                "count_if(change = 'inserted') AS trips_new",
-                "count_if(change <> 'inserted') AS trips_replaced",
-            )
-            counts = totals.first().asDict()
-            write = warehouse.trip.upsert if counts["trips_replaced"] else warehouse.trip.append
-            write(classified.where("change IS NOT NULL").hint("rebalance"), label)
+        if len(warehouse.trip.labels()) > 1:
+            offers = caches.enter_context(cached(offers))
+            current = having_ids(current, offers, "trip_id")
+        classified = caches.enter_context(cached(trips.classify_offers(offers, current, upgrade_placeholders)))
+        totals = classified.selectExpr(
+            "count(*) AS trips_offered",
+            "count_if(change = 'inserted') AS trips_new",
+            "count_if(change <> 'inserted') AS trips_replaced",
+        )
+        counts = totals.first().asDict()
+        write = warehouse.trip.upsert if counts["trips_replaced"] else warehouse.trip.append
+        write(classified.where("change IS NOT NULL").hint("rebalance"), label)
     return counts
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleettrail import plans
-from fleettrail.operators import ordering
+from fleettrail.jobs import loading
+from fleettrail.operators import ordering, trips
 from fleettrail.operators.ordering import MAX_GROUP_ROWS_SETTING, in_order
-from fleettrail.operators.spreading import lookup
+from fleettrail.operators.spreading import having_ids, lookup
 from fleettrail.session import settings
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, column, frame
 
 COLUMNS = {"key": "bigint", "time": "bigint", "tie": "double", "value": "bigint"}
 
@@ -72,6 +73,34 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark, capsy
         assert "skew=true" in plan_of(sums, capsys)
 
 
+@pytest.mark.parametrize(("ids", "found"), [([7, 3, 3, None, 99], [3, 7]), ([None], []), ([], [])])
+def test_a_search_by_id_takes_repeated_null_and_absent_ids(spark, ids, found):
+    table = spark.range(10).selectExpr("nullif(id, 5) AS key")
+    assert column(having_ids(table, frame(spark, {"key": "bigint"}, list(zip(ids))), "key"), "key", "key") == found
+
+
+def test_a_later_load_searches_the_trip_table_without_shuffling_it(spark, warehouse, monkeypatch, capsys):
+    def offers(first, last):
+        fields = "15L AS route_id", "1L AS vehicle_id", "'Weekday' AS service_key", "'Out' AS direction"
+        return spark.range(first, last + 1).selectExpr("id AS trip_id", *fields, f"'{trips.FROM_STOPS}' AS origin")
+
+    def watched(offered, current, upgrade_placeholders):
+        searches.append(plan_of(current, capsys))
+        return classify(offered, current, upgrade_placeholders)
+
+    loading.merge_trips(warehouse, offers(1, 1000), "monday")
+    loading.merge_trips(warehouse, offers(1001, 2000), "tuesday")
+    searches, classify = [], trips.classify_offers
+    monkeypatch.setattr(trips, "classify_offers", watched)
+    counts = loading.merge_trips(warehouse, offers(1991, 2005), "wednesday")
+
+    assert counts == {"trips_offered": 15, "trips_new": 5, "trips_replaced": 0}
+    assert column(warehouse.trips(), "trip_id", "trip_id") == list(range(1, 2006))
+    (search,) = searches
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trip_id,1991\), LessThanOrEqual\(trip_id,2005\)", search)
+    assert ") Exchange" not in search
+
+
 def test_an_area_is_filtered_in_the_scan(spark, small_data, capsys):
     plan = plan_of(plans.catalogue()["speeds_in_area"](spark, small_data), capsys)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(longitude,-122.655\).*LessThanOrEqual\(latitude", plan)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.llm.tokens import Vocabulary
-from fleettrail.operators.spreading import spread
+from fleettrail.operators.spreading import having_ids, spread
 from fleettrail.sinks.tables import Table
 
 _GROUP = {"source": "string", "lang": "string", "tokenizer_version": "string"}
@@ -55,10 +55,11 @@ class TokenLedger:
         touched = history.select("doc_id").limit(0)
         for changes in (upserts, deletes):
             touched = touched if changes is None else touched.union(changes.select("doc_id"))
-        signed = history.join(touched, "doc_id", "left_semi").withColumns({name: -F.col(name) for name in _AMOUNTS})
+        signed = having_ids(history, touched, "doc_id").withColumns({name: -F.col(name) for name in _AMOUNTS})
         if upserts is not None:
             signed = signed.unionByName(count_tokens(upserts, self._vocabularies))
-        return _net(signed, ["doc_id", *_GROUP])
+        # In order of id, a later commit can skip the parts of these files that lie outside its own ids.
+        return _net(signed, ["doc_id", *_GROUP]).sortWithinPartitions("doc_id")
 
     def _not_in_totals(self) -> list[str]:
         added = set(self._totals.labels())

@@ -69,6 +69,9 @@ GENERATORS = (
     ),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)),
     Generator("phone", r"(?<![0-9])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-][0-9]{2,8}){1,5}+"),
+    # The patterns above take in any digits that follow. These two fixed forms find a number inside such a run.
+    Generator("card", r"(?<![0-9])(?:[0-9]{15,19}+|(?<![0-9]-)[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"),
+    Generator("phone", r"(?<![0-9])(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])"),
     Generator("email", r"(?<![\w.])[\w.]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"),
     Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}+"),
     Generator("secret", rf"(?<!{_KEY_CHAR})(?![A-Za-z][a-z-]*+(?!{_KEY_CHAR})){_KEY_CHAR}{{16,}}+"),
@@ -91,6 +94,7 @@ _FORMATS = (
     "^(?:AKIA|ASIA|gh[pous]_|sk[-_]|xox[bp]-|AIza)",
     r"^\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$",
     r"^\(?0[1-9]",
+    "^[3-6]",
     r"^(?:[0-9]{4}([./-])[0-9]{2}\1[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\2[0-9]{4})\b",
     r"\.",
     "-",

@@ -45,6 +45,7 @@ _TEMPLATES = (
     ("address", ("", "lives at ", "send it to "), ("{n3} {A1}{a6} Street", "{n2} {A1}{a4} {A1}{a5} Road")),
     (None, ("order ", "invoice no. ", "serial ", "part #", "tracking "), _SERIALS),
     (None, ("", "", "about ", "$"), ("{d4}", "{d8}", "{d13}", "{d22}", "{n2} {d3} {d3}", "{n3}.{d2}", "19{d2}-20{d2}")),
+    (None, ("", "", "code ", "years "), ("{d16}", "{d18}", "{d4} {d4} {d4} {d4}", "19{d2} 19{d2} 20{d2} 20{d2}")),
     (None, ("", "published ", "Date: "), (*_DATES, "1{d1}:3{d1}:4{d1}")),
     (None, ("", "logged at ", "call ended "), tuple(date + " 1{d1}:3{d1}" for date in _DATES)),
     (None, ("", "version ", "build "), ("{n1}.{d1}.{n4}.{n3}", "{n1}.{d2}.{d2}", "ISBN 978-{d1}-{d2}-{d6}-{d1}")),

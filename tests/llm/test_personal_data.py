@@ -79,6 +79,21 @@ def test_format_and_context_decide_what_else_is_redacted(spark):
     assert redacted(spark, [*cases, *ODD_TEXTS]) == [*(after or before for before, after in cases.items()), *ODD_TEXTS]
 
 
+def test_numbers_that_run_into_each_other_are_still_redacted(spark):
+    phone, card, address = "+1 (843) 555-0172", "4111111111111111", "192.0.2.44"
+    cases = {
+        f"dann {phone} {address} und": "dann [PHONE] [IP] und",
+        f"dann {phone} {card} und": "dann [PHONE] [CARD] und",
+        f"dann {address} {card} und": "dann [IP] [CARD] und",
+        f"dann {card} {card} und": "dann [CARD] [CARD] und",
+        "paid with 4111 1111 1111 1111 09 27 today": "paid with [CARD] 09 27 today",
+        "try 843-555-0172 843-555-0173 today": "try [PHONE] [PHONE] today",
+        "codes 4111111111111112 4111111111111113 here": None,
+        "sizes 100 250 1000 2500 5000 10000 here": None,
+    }
+    assert redacted(spark, list(cases)) == [after or before for before, after in cases.items()]
+
+
 def test_very_long_texts_and_runs_are_handled_whole(spark):
     runs = ["7" * 200_000, "a" * 200_000 + " @", "1 " * 100_000, "+1" + "(" * 100_000]
     dense, sparse = "é a@b.example " * 10_000, f"{prose(100_000, 1)} 192.0.2.7"

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_REPACKINGS = 5
+_FULL_SHARE = 0.999
 _MAX_PASSES = 200
 _TOLERANCE = 1e-7
 _GOOD_ENOUGH = 2e-4
@@ -35,7 +37,19 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int, groups: int, small
     and each counts as long as the longest of its group. A linear programme finds the best configurations of those few
     sizes, and real pieces take the places in them. Best fit then adds the small pieces, and the few large ones that
     only a fraction of a configuration would have covered.
+
+    Rounding leaves gaps, so the pieces of the sequences that are not full go through the scheme again. Being fewer,
+    they fall into finer groups. The plan with the fewest sequences wins.
     """
+    plans = [_by_linear_grouping(histogram, capacity, groups, small_share)]
+    for _ in range(_REPACKINGS):
+        full = [layout for layout in plans[-1] if capacity - layout.free >= _FULL_SHARE * capacity]
+        rest = Counter(histogram) - _pieces_in(full)
+        plans.append(full + _by_linear_grouping(rest, capacity, groups, small_share))
+    return min(plans, key=lambda layouts: sum(layout.count for layout in layouts))
+
+
+def _by_linear_grouping(histogram: Mapping[int, int], capacity: int, groups: int, small_share: float) -> list[Layout]:
     large = {length: count for length, count in histogram.items() if small_share * capacity < length < capacity}
     members = _linear_groups(large, groups)
     demands = {size: sum(count for _, count in queue) for size, queue in members.items()}
@@ -44,14 +58,21 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int, groups: int, small
         for sizes, count in _best_configurations(demands, capacity)
         for layout in _substitute(sizes, count, members, capacity)
     ]
-    left = Counter(histogram)
-    for layout in layouts:
-        left.subtract({length: layout.count * pieces for length, pieces in layout.contents})
-    for length in sorted(+left, reverse=True):
+    left = Counter(histogram) - _pieces_in(layouts)
+    for length in sorted(left, reverse=True):
         _best_fit(layouts, length, left[length], capacity)
     return layouts
 
 
+def _pieces_in(layouts: list[Layout]) -> Counter[int]:
+    """The histogram of the lengths that some layouts hold."""
+    histogram = Counter()
+    for layout in layouts:
+        for length, pieces in layout.contents:
+            histogram[length] += layout.count * pieces
+    return histogram
+
+
 def _linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, deque[tuple[int, int]]]:
     """For each rounded size, the (length, count) of the pieces that are rounded up to it, longest first."""
     cardinality = -(-sum(histogram.values()) // groups)

@@ -99,3 +99,15 @@ def test_a_plan_for_a_trillion_pieces_is_small_and_nearly_full():
     assert len(layouts) < 4_000
     room = 1024 * sum(layout.count for layout in layouts)
     assert sum(layout.count * layout.free for layout in layouts) < 0.006 * room
+
+
+def test_repacking_wins_back_much_of_what_rounding_wastes(monkeypatch):
+    chance = random.Random(1)
+    histogram = Counter(int(chance.lognormvariate(6, 1)) % 1024 + 1 for _ in range(200_000))
+
+    def waste():
+        return sum(layout.count * layout.free for layout in plan_layouts(histogram, 1024, 256, 1 / 8))
+
+    repacked = waste()
+    monkeypatch.setattr("fleettrail.llm.packing_plan._REPACKINGS", 0)
+    assert repacked < 0.7 * waste()

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettrail.session import input_file_count
+from fleettrail.session import input_bytes, input_file_count
+
+# The customary size of a Parquet row group, which is the least that a task can read of a file.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -45,9 +48,13 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Deal documents out to all cores before a costly parse, if they come from too few files to occupy them."""
+    """Deal documents out to all cores before a costly parse, if their files are too few and too small to occupy them.
+
+    Large files are split by the scan itself, however few they are, and so are never shuffled for this.
+    """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if input_file_count(documents) < cores else documents
+    leaves_cores_idle = input_file_count(documents) < cores and input_bytes(documents) < cores * _ROW_GROUP_BYTES
+    return documents.repartition(cores) if leaves_cores_idle else documents
 
 
 def computed_once(value: Column) -> Column:

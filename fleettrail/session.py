@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -19,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FILES_TO_MEASURE = 32
+
 _checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -96,6 +99,14 @@ def input_file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that a DataFrame reads. If they are many, it is estimated from some of them."""
+    files = sorted(rows.inputFiles())
+    measured = [_locate(rows.sparkSession, unquote(file)) for file in files[:: len(files) // _FILES_TO_MEASURE + 1]]
+    sizes = [filesystem.getFileStatus(path).getLen() for filesystem, path in measured]
+    return sum(sizes) * len(files) // len(sizes) if sizes else 0
+
+
 def checkpoint(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute rows once and cut their lineage, as a table in the shared folder, where they outlive any executor.
 

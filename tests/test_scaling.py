@@ -11,7 +11,7 @@ from fleettrail import plans
 from fleettrail.jobs import loading
 from fleettrail.operators import ordering, trips
 from fleettrail.operators.ordering import MAX_GROUP_ROWS_SETTING, in_order
-from fleettrail.operators.spreading import having_ids, lookup
+from fleettrail.operators.spreading import having_ids, lookup, spread
 from fleettrail.session import settings
 from tests.support import assert_same_rows, column, frame
 
@@ -101,6 +101,17 @@ def test_a_later_load_searches_the_trip_table_without_shuffling_it(spark, wareho
     assert ") Exchange" not in search
 
 
+def test_a_single_file_is_dealt_out_only_while_it_is_small(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "100% a+b"
+    spark.range(0, 10_000, 1, 1).write.parquet(str(folder))
+    rows, cores = spark.read.parquet(str(folder)), spark.sparkContext.defaultParallelism
+    assert spread(rows).select(F.spark_partition_id()).distinct().count() == cores
+
+    (file,) = folder.glob("*.parquet")
+    monkeypatch.setattr("fleettrail.operators.spreading._ROW_GROUP_BYTES", file.stat().st_size // cores)
+    assert spread(rows) is rows
+
+
 def test_an_area_is_filtered_in_the_scan(spark, small_data, capsys):
     plan = plan_of(plans.catalogue()["speeds_in_area"](spark, small_data), capsys)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(longitude,-122.655\).*LessThanOrEqual\(latitude", plan)

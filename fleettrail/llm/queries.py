@@ -1,10 +1,24 @@
 """The operators applied to the whole tables of a corpus folder. Each takes ``(spark, folder)`` and returns a report."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettrail.llm import chat, decontamination, near_duplicates, packing, personal_data, quality, toxicity, url_filter
+from fleettrail.llm import (
+    chat,
+    decontamination,
+    infilling,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    token_shards,
+    toxicity,
+    url_filter,
+)
 from fleettrail.llm.corpus import read_table
+from fleettrail.llm.divergence import SourceAudit
 from fleettrail.llm.span_candidates import KINDS
 from fleettrail.llm.token_counts import TokenLedger
 from fleettrail.llm.tokens import Vocabulary
@@ -12,6 +26,7 @@ from fleettrail.operators.spreading import spread
 from fleettrail.session import scratch_folder
 
 TOXIC_FROM = 0.7
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +105,31 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stored_token_ids(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
+    """Write the corpus as compressed token shards, and read back each document's place, size and checksum."""
+    output = output or scratch_folder(spark, "token-shards")
+    vocabulary = Vocabulary.load(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
+    token_shards.write(read_table(spark, folder, "documents"), output, vocabulary)
+    stored = token_shards.read_documents(token_shards.open_shards(spark, output))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language and source, how far it is from each other source, and the 200 terms that set it apart."""
+    audit = SourceAudit.of(read_table(spark, folder, "documents"))
+    pairs, terms = audit.source_pairs(), audit.telling_terms()
+    both = pairs.withColumn("part", F.lit("pair")).union(terms.withColumn("part", F.lit("term")))
+    return both.select("lang", "source", "part", "item", "value", "rank")
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the example and of its restoration."""
+    examples = infilling.rearrange(read_table(spark, folder, "documents"), with_text=False)
+    return examples.withColumnRenamed("n_units", "n")
+
+
 def _listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, by kind and then by start, with commas between them."""
 

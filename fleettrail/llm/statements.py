@@ -51,3 +51,53 @@ SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS
 FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+SOURCE_DIVERGENCES = rf"""
+WITH texts AS (SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text
+               FROM documents),
+uses AS (SELECT row_no, lang, source,
+                unnest(regexp_extract_all({_LOWER_CASE.format("text")}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+         FROM texts),
+kept AS (SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT row_no) >= 3),
+usual AS (SELECT lang, term, 1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang) AS q FROM kept),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (SELECT lang, source, term, count(row_no) AS n
+           FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL),
+shares AS (SELECT *, 1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p FROM counts),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(sum((p - q) * (p - q) // q), 0) AS value
+    FROM sources JOIN sources AS others(lang, item) USING (lang)
+    LEFT JOIN shares USING (lang, source)
+    LEFT JOIN shares AS theirs(lang, item, term, m, q) USING (lang, item, term)
+    WHERE source <> item
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares JOIN usual USING (lang, term)
+    WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
+INFILLING_EXAMPLES = """
+WITH texts AS (SELECT doc_id, coalesce(text, '') AS text, sha256(concat('1:', doc_id)) AS digest FROM documents),
+drawn AS (SELECT doc_id, text, regexp_extract_all(text, '[A-Za-z]+|[^A-Za-z]') AS units, len(units) AS n,
+                 [('0x' || digest[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+          FROM texts),
+cuts AS (SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+                CASE WHEN text = '' OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                     WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+         FROM drawn),
+parts AS (SELECT *, concat('<P>', array_to_string(units[:low], '')) AS prefix,
+                 concat('<M>', array_to_string(units[low + 1:high], '')) AS middle,
+                 concat('<S>', array_to_string(units[high + 1:], '')) AS suffix
+          FROM cuts)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(prefix) - 3) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle) - 3) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle WHEN 'spm' THEN suffix || prefix || middle
+                        ELSE text END) AS output_sha256,
+       sha256(text) AS restored_sha256
+FROM parts
+"""

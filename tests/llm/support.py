@@ -24,8 +24,8 @@ def words(count, seed, vocabulary=100_000):
     return ["".join(syllables[int(digit)] for digit in str(number)) for number in numbers]
 
 
-def prose(count, seed):
-    return " ".join(words(count, seed)) + "."
+def prose(count, seed, vocabulary=100_000):
+    return " ".join(words(count, seed, vocabulary)) + "."
 
 
 def document_rows(texts):

@@ -17,8 +17,10 @@ ODD_URLS = [None, "", "http://NET/", "http://a.example.net:80/de/", "http://me@e
         (queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS),
         (queries.url_verdicts, statements.URL_VERDICTS),
         (queries.benchmark_overlaps, statements.BENCHMARK_OVERLAPS),
+        (queries.source_divergences, statements.SOURCE_DIVERGENCES),
+        (queries.infilling_examples, statements.INFILLING_EXAMPLES),
     ],
-    ids=["near_duplicate_groups", "url_verdicts", "benchmark_overlaps"],
+    ids=["near_duplicate_groups", "url_verdicts", "benchmark_overlaps", "source_divergences", "infilling_examples"],
 )
 def test_a_report_returns_what_its_sql_says(spark, medium_data, tmp_path, report, statement):
     odd = {"documents": ODD_TEXTS, "benchmark": ODD_TEXTS, "pages": ODD_URLS}

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail import plans
-from fleettrail.jobs import day_trees, exports, loading
+from fleettrail.jobs import day_trees, exports, loading, map_site
+from fleettrail.jobs.closing import DATASETS, DayCloser
 from fleettrail.jobs.compaction import DailyArchives
 from fleettrail.jobs.publishing import Publisher
 from fleettrail.jobs.warehouse import Warehouse, report
@@ -35,14 +36,19 @@ _OPTIONS = {
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fetch a feed for every listed vehicle and publish the responses."""
+    """Fetch a feed for every listed vehicle and publish what is new in the responses."""
     publisher = Publisher(spark, args.warehouse)
-    day = args.day or datetime.date.today()
-    responses = publisher.collect(read_roster(spark, args.roster), {args.feed: args.url}, day)
+    day, roster = args.day or datetime.date.today(), read_roster(spark, args.roster)
+    responses = publisher.collect(roster, {args.feed: args.url}, day, ask_all=not args.only_missing)
     send = publisher.publish_pings if args.feed == PINGS else publisher.publish_stops
     send(responses, _topic(spark, args.topic))
 
 
+def resend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send published messages again under their own ids, as for a topic that was lost."""
+    Publisher(spark, args.warehouse).resend(args.feed, _topic(spark, args.topic), args.days)
+
+
 def subscribe(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the warehouse up to date from one topic or both."""
     if not (args.pings or args.stops):
@@ -90,6 +96,17 @@ def merge_days(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(DailyArchives(spark, args.output).compact(read_files(spark, args.input, args.month)), args.save)
 
 
+def close_days(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Leave each day of the archives and facts as one current, compact copy. No other job may be writing."""
+    files = read_files(spark, args.files, args.month) if args.files else None
+    _deliver(DayCloser(Warehouse(spark, args.warehouse)).close(files, args.through), args.save)
+
+
+def day_path(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folder that holds the current copy of a closed day."""
+    print(DayCloser(Warehouse(spark, args.warehouse)).current_path(args.dataset, args.day))
+
+
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one day's merged archive, unless it has been replayed before."""
     pings, roster = DailyArchives(spark, args.archives).pings(args.day), read_roster(spark, args.roster)
@@ -99,7 +116,9 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a SQL query over the tables breadcrumb and trip."""
     rows = Warehouse(spark, args.warehouse).sql(args.query)
-    if args.geojson and args.key:
+    if args.map_file:
+        map_site.publish_map(rows, args.map_file, args.whole_only)
+    elif args.geojson and args.key:
         table = f"{scratch_folder(spark, 'maps')}/collections"
         documents = exports.export_collections(rows, table, args.key, args.order, args.whole_only)
         exports.save_as_files(documents, args.key, args.geojson)
@@ -112,7 +131,20 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def map_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn each saved .tsv query result in a folder into a GeoJSON document."""
     dumps = read_files(spark, args.input).where(F.col("file_path").endswith(".tsv"))
-    _deliver(exports.export_dumps(dumps, args.output, args.whole_only).drop("geojson"), args.save)
+    if args.by_name:
+        map_site.publish_dumps(dumps, args.output, args.whole_only)
+    else:
+        _deliver(exports.export_dumps(dumps, args.output, args.whole_only).drop("geojson"), args.save)
+
+
+def map_dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn one saved query result into a GeoJSON file of the given name."""
+    map_site.publish_dump(spark, args.input, args.output, args.whole_only)
+
+
+def map_tiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish all facts as one small GeoJSON file per map tile and zoom."""
+    map_site.publish_tiles(Warehouse(spark, args.warehouse).breadcrumbs(), args.output)
 
 
 def to_database(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,12 +156,14 @@ def to_database(spark: SparkSession, args: argparse.Namespace) -> None:
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the batches of the main tables and list the files no longer needed. No other job may be writing."""
     warehouse = Warehouse(spark, args.warehouse)
-    archives = (warehouse.ping_archive_by_minute, warehouse.stop_archive_by_minute)
-    indexes = (warehouse.breadcrumb_by_trip, warehouse.pings_by_trip, *archives)
-    for table in (warehouse.trip, *(table for index in indexes for table in (index.table, index.entries))):
+    archives = (warehouse.ping_archive, warehouse.stop_archive, warehouse.dead_letters)
+    for table in (warehouse.trip, warehouse.breadcrumb, warehouse.pings, *archives):
         table.compact()
         for pattern in table.replaced_files():
             print(pattern)
+    for days in DayCloser(warehouse).datasets.values():
+        for folder in days.superseded():
+            print(folder)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,6 +192,12 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("url", help="the feed's address, with {vehicle} in place of the vehicle id")
     options.add_argument("topic", help=_TOPIC_HELP)
     options.add_argument("--day", type=datetime.date.fromisoformat, help="the day of the fetch; today by default")
+    options.add_argument("--only-missing", action="store_true", help="ask only vehicles that have no answer that day")
+
+    options = command(resend, "--warehouse")
+    options.add_argument("feed", choices=[PINGS, STOPS])
+    options.add_argument("topic", help=_TOPIC_HELP)
+    options.add_argument("--days", nargs="+", type=datetime.date.fromisoformat, help="only those of these fetches")
 
     options = command(subscribe, "--warehouse", "--roster", "--upgrade-placeholders")
     options.add_argument("--pings", metavar="TOPIC", help=_TOPIC_HELP)
@@ -179,10 +219,26 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("input", help="folder of files, or of day folders")
     options.add_argument("--roster", help="text file with one vehicle id per line; needed for breadcrumb")
 
-    for options in (command(merge_days, "--month", "--save"), command(map_dumps, "--whole-only", "--save")):
+    of_dumps = command(map_dumps, "--whole-only", "--save")
+    of_dumps.add_argument("--by-name", action="store_true", help="write <name>.geojson files instead of folders")
+    for options in (command(merge_days, "--month", "--save"), of_dumps):
         options.add_argument("input", help="folder to read")
         options.add_argument("output", help="folder to write")
 
+    options = command(map_dump, "--whole-only")
+    options.add_argument("input", help="the saved result")
+    options.add_argument("output", help="the new .geojson file")
+
+    command(map_tiles, "--warehouse").add_argument("output", help="a new or empty folder")
+
+    options = command(close_days, "--warehouse", "--month", "--save")
+    options.add_argument("--files", metavar="FOLDER", help="the whole tree of saved ping files, to close as well")
+    options.add_argument("--through", type=datetime.date.fromisoformat, default=datetime.date.max, help="the last day")
+
+    options = command(day_path, "--warehouse")
+    options.add_argument("dataset", choices=DATASETS)
+    options.add_argument("day", type=datetime.date.fromisoformat)
+
     options = command(replay, "--warehouse", "--roster")
     options.add_argument("archives", help="folder that merge-days wrote")
     options.add_argument("day", type=datetime.date.fromisoformat)
@@ -190,6 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(sql, "--warehouse", "--save", "--whole-only")
     options.add_argument("query")
     options.add_argument("--geojson", metavar="FOLDER", help="write longitude, latitude and speed as map features")
+    options.add_argument("--map-file", metavar="FILE", help="write them as one GeoJSON file of this name")
     options.add_argument("--key", nargs="+", metavar="COLUMN", help="with --geojson, write one whole map per key")
     options.add_argument("--order", nargs="+", default=[], metavar="COLUMN", help="the order of each map's features")
 

@@ -55,6 +55,11 @@ def key_count(object_text: Column) -> Column:
     return F.size(F.array_distinct(F.json_object_keys(_respell_nan(object_text, "null"))))
 
 
+def canonical(object_text: Column) -> Column:
+    """One spelling for all JSON objects with the same keys and values. One that repeats a key stays as it is."""
+    return F.coalesce(F.to_json(F.try_parse_json(_respell_nan(object_text, _STAND_IN % "NaN"))), object_text)
+
+
 def quoted(text: Column) -> Column:
     """The JSON string that holds a text."""
     in_brackets = F.to_json(F.array(text))

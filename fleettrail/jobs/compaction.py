@@ -1,7 +1,7 @@
 """Merging each day's many small ping files into one archive."""
 
 import datetime
-import logging
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,75 +9,57 @@ from pyspark.sql import functions as F
 from fleettrail import schemas
 from fleettrail.functions import times
 from fleettrail.jobs.warehouse import report
-from fleettrail.session import cached
+from fleettrail.session import cached, in_background
+from fleettrail.sinks.closed_days import ClosedDays
 from fleettrail.sinks.tables import Table, new_label
 from fleettrail.sources import ping_json
 
-_NAME_PREFIX = "breadcrumbs_"
-
 
 class DailyArchives:
-    """One archive per day, named ``breadcrumbs_<date>``.
+    """One archive per day, named ``breadcrumbs_<date>``. ``records.path(day)`` tells where it is now.
 
     An archive holds one JSON object per line. Unlike one big array, that can be written and read in parallel.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        columns = {"record": "string", "archive_name": "string"}
-        self.records = Table(spark, f"{folder}/archives", columns, "archive_name", file_format="text")
+        self.records = ClosedDays(spark, f"{folder}/archives", "breadcrumbs")
         self.files = Table(spark, f"{folder}/files", {"file_path": "string", "folder_date": "date", "status": "string"})
         """What became of each file that a run was given."""
 
-    def compact(self, files: DataFrame) -> DataFrame:
-        """Write, or replace, the archive of every day among the files, and return what each now holds.
+    def compact(self, files: DataFrame, all_days: bool = False) -> DataFrame:
+        """Write, or replace, the archive of every day among the files; return what each holds and its ``current_path``.
 
-        Records are kept as they are: nothing is validated and repeats stay. An archive that is there already gets
-        only the records that it lacks, so any reader of the folder sees each once. Only if a day has lost records is
-        its archive written anew; nothing is deleted, so the superseded files are then logged for expiry.
+        Records are kept as they are: nothing is validated and repeats stay. A day whose records have not changed is
+        left alone. With ``all_days`` the files are all there are, so the archive of a day without any is emptied.
         """
-        label = new_label("run")
-        name = F.expr(f"concat('{_NAME_PREFIX}', coalesce(string(folder_date), 'undated')) AS archive_name")
+        label, name = new_label("run"), self.records.name(F.col("folder_date"))
         with cached(ping_json.parse_files(files, as_text=True)) as parsed:
             names = [row.archive_name for row in parsed.select(name).distinct().collect()]
-            self._bring_up_to_date(names, parsed.select(F.explode("items").alias("record"), name), label)
-            report("days compacted", self.files.append(parsed, label, **ping_json.status_counts()))
+            closing = dict.fromkeys([*names, *(self.records.catalog() if all_days else ())])
+            with in_background(files.sparkSession, lambda: self._note_statuses(parsed, label)):
+                self.records.close(parsed.select(F.explode("items").alias("record"), name), closing)
 
         given = self.files.read_batch(label).select("folder_date", "status")
         written = _pings_in(self.records.read(names), ["event_no_trip"])
         per_day = given.unionByName(written, allowMissingColumns=True).groupBy("folder_date", name)
+        paths = F.from_json(F.lit(json.dumps(self.records.paths())), "map<string, string>")
         return per_day.agg(
             F.count_if(F.col("status") != ping_json.NOT_JSON).alias("json_files"),
             F.count_if(F.col("status") == ping_json.NOT_JSON).alias("other_files"),
             F.count_if(F.col("status") == ping_json.UNREADABLE).alias("unreadable_files"),
             F.count_if(F.col("status").isNull()).alias("record_count"),
             F.count_distinct("event_no_trip").alias("trip_count"),
-        )
+        ).withColumn("current_path", paths[F.col("archive_name")])
 
     def pings(self, day: datetime.date | None = None) -> DataFrame:
         """The records of one day's archive, or of all, as typed pings with their ``folder_date``."""
-        return _pings_in(self.records.read([f"{_NAME_PREFIX}{day}"] if day else None), list(schemas.PING))
+        return _pings_in(self.records.read([f"{self.records.stem}_{day}"] if day else None), list(schemas.PING))
 
-    def _bring_up_to_date(self, names: list[str], records: DataFrame, label: str) -> None:
-        held = self.records.read(names)
-        if held.isEmpty():
-            self.records.append(records, label)
-            return
-        signed = records.selectExpr("*", "1 AS sign").union(held.where("record <> ''").selectExpr("*", "-1"))
-        balance = signed.groupBy("record", "archive_name").agg(F.sum("sign").alias("lacking"))
-        with cached(balance.where("lacking <> 0")) as differences:
-            shrunk = differences.where("lacking < 0").selectExpr("collect_set(archive_name)").first()[0]
-            has_shrunk = F.col("archive_name").isin(shrunk)
-            self.records.append(differences.where(~has_shrunk).selectExpr("*", "explode(sequence(1L, lacking))"), label)
-        if shrunk:
-            kept = records.where(has_shrunk)
-            # A day without records gets a blank line, so that its earlier archive is replaced all the same.
-            blanks = records.sparkSession.range(1).select(F.explode(F.lit(shrunk)).alias("archive_name"))
-            blanks = blanks.subtract(kept.select("archive_name").distinct()).withColumn("record", F.lit(""))
-            self.records.replace(kept.unionByName(blanks), f"{label}-anew")
-            logging.getLogger("fleettrail").warning("superseded archives: %s", " ".join(self.records.replaced_files()))
+    def _note_statuses(self, parsed: DataFrame, label: str) -> None:
+        report("days compacted", self.files.append(parsed, label, **ping_json.status_counts()))
 
 
 def _pings_in(lines: DataFrame, fields: list[str]) -> DataFrame:
-    parsed = lines.where("record <> ''").withColumn("ping", ping_json.ping_in(F.col("record"), fields))
+    parsed = lines.withColumn("ping", ping_json.ping_in(F.col("record"), fields))
     folder_date = times.iso_date_in(F.col("archive_name")).alias("folder_date")
     return parsed.select(folder_date, *ping_json.ping_columns("ping", fields))

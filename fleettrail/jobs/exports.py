@@ -12,13 +12,13 @@ from fleettrail.operators.spreading import computed_once, spread
 from fleettrail.session import checkpoint
 from fleettrail.sources.result_dumps import points_in
 
-_POINT = ("longitude", "latitude", "speed")
+POINT = ("longitude", "latitude", "speed")
 
 
 def export_features(points: DataFrame, path: str, whole_only: bool = False) -> DataFrame:
     """Write one Point feature per line, which suits any number of points, and return the features written."""
-    feature = geojson.point_feature(*map(F.col, _POINT))
-    _mappable(points, whole_only).select(feature.alias("feature")).select("feature.*").write.json(path)
+    feature = geojson.point_feature(*map(F.col, POINT))
+    mappable(points, whole_only).select(feature.alias("feature")).select("feature.*").write.json(path)
     return points.sparkSession.read.schema(geojson.FEATURE_SCHEMA).json(path)
 
 
@@ -37,11 +37,11 @@ def export_collections(
     """
     if not keys:
         raise ValueError("Name at least one key column; export_features writes a map of all points.")
-    point = F.struct(*dict.fromkeys([*order, *_POINT]))
-    dealt = _mappable(points, whole_only).repartitionByRange(*keys)
+    point = F.struct(*dict.fromkeys([*order, *POINT]))
+    dealt = mappable(points, whole_only).repartitionByRange(*keys)
     per_key = (dealt.distinct() if distinct else dealt).groupBy(*keys)
     gathered = per_key.agg(F.sort_array(F.collect_list(point)).alias("_points"))
-    corners = (extreme(f"_points.{axis}") for extreme in (F.array_min, F.array_max) for axis in _POINT[:2])
+    corners = (extreme(f"_points.{axis}") for extreme in (F.array_min, F.array_max) for axis in POINT[:2])
     documents = gathered.sortWithinPartitions(*keys).select(
         *keys,
         geojson.feature_collection(F.col("_points")).alias("geojson"),
@@ -65,7 +65,14 @@ def save_as_files(documents: DataFrame, keys: Sequence[str], path: str) -> None:
 
 
 def export_dumps(dumps: DataFrame, path: str, whole_only: bool = False) -> DataFrame:
-    """Write each saved query result as a FeatureCollection, in a folder named for its ``map_path``.
+    """Write and return the :func:`dump_maps`, each in a folder named for its ``map_path``."""
+    maps = checkpoint(dump_maps(dumps, whole_only))
+    save_as_files(maps, ["map_path"], path)
+    return maps
+
+
+def dump_maps(dumps: DataFrame, whole_only: bool = False) -> DataFrame:
+    """Each saved query result as a FeatureCollection, with its ``map_path`` and a summary.
 
     With ``whole_only``, only speeds that the dump writes without a fraction are kept.
     """
@@ -73,7 +80,7 @@ def export_dumps(dumps: DataFrame, path: str, whole_only: bool = False) -> DataF
     if whole_only:
         points = F.filter(points, lambda point: point["whole_speed"])
     maps = spread(dumps).select("file_path", computed_once(points).alias("points"))
-    maps = maps.select(
+    return maps.select(
         "file_path",
         F.concat(F.regexp_replace("file_path", r"\.tsv\z", ""), F.lit(".geojson")).alias("map_path"),
         geojson.feature_collection(F.col("points")).alias("geojson"),
@@ -83,11 +90,9 @@ def export_dumps(dumps: DataFrame, path: str, whole_only: bool = False) -> DataF
         F.array_max("points.speed").alias("max_speed"),
         F.expr("if(size(points) > 0, array(points[0].longitude, points[0].latitude), NULL) AS first_point"),
     )
-    maps = checkpoint(maps)
-    save_as_files(maps, ["map_path"], path)
-    return maps
 
 
-def _mappable(points: DataFrame, whole_only: bool) -> DataFrame:
-    finite = points.where(all_finite(*_POINT))
+def mappable(points: DataFrame, whole_only: bool) -> DataFrame:
+    """The points that JSON can hold, and of those perhaps only the ones with a whole speed."""
+    finite = points.where(all_finite(*POINT))
     return finite.where("speed = rint(speed)") if whole_only else finite

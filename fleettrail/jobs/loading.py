@@ -5,15 +5,17 @@ if its own batch is there, so a load that was cut short is finished by running i
 """
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleettrail import schemas
 from fleettrail.functions import times
-from fleettrail.jobs.warehouse import FILE_KEY, WITHDRAWN, Warehouse, report
-from fleettrail.operators import motion, quality, trips, validation
+from fleettrail.jobs.warehouse import WITHDRAWN, Warehouse, report
+from fleettrail.operators import file_identity, motion, quality, trips, validation
+from fleettrail.operators.footprints import NO_DAY
+from fleettrail.operators.ordering import max_group_rows
 from fleettrail.operators.spreading import having_ids, lookup
 from fleettrail.operators.validation import DEFAULT_LIMITS, PingLimits
 from fleettrail.session import cached, checkpoint
@@ -22,7 +24,8 @@ from fleettrail.sources import ping_json, stop_pages
 from fleettrail.sources.folders import folder_of
 
 _FILES = "files"
-_VERSION = ["file_path", "digest"]
+_VERSION = ["location", "digest"]
+_SOURCE_FILE = ("file_id", "file_path")
 
 
 def load(
@@ -82,29 +85,36 @@ def quarantine_pages(warehouse: Warehouse, audited: DataFrame) -> Counts:
 
 
 def read_ping_files(warehouse: Warehouse, files: DataFrame) -> Counts:
-    """Parse and keep the files that are new or have changed. A tree that was merely moved is neither."""
-    parsed = warehouse.ping_files
-    unseen = lookup(_digested(files), parsed.read().select(*_VERSION), _VERSION, "left_anti")
-    counts = parsed.upsert(ping_json.parse_files(unseen), new_label(_FILES), **ping_json.status_counts())
-    return report("ping files read", counts)
+    """Parse and keep the files that are new to their place or have changed, each under an identity that lasts."""
+    table = warehouse.ping_files
+    load_no, known = len(table.labels()), table.read()
+    parsed = ping_json.parse_files(lookup(file_identity.located(files), known.select(*_VERSION), _VERSION, "left_anti"))
+    with cached(parsed) if load_no else nullcontext():
+        identified = file_identity.identified(parsed, known if load_no else None, load_no)
+        return report("ping files read", table.upsert(identified, new_label(_FILES), **ping_json.status_counts()))
 
 
 def stored_versions(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Files that have been read, as the warehouse keeps them: with ``status`` and ``items``, and no ``body``."""
-    return lookup(warehouse.ping_files.read(), checkpoint(_digested(files).select(*_VERSION)), _VERSION, "left_semi")
+    places = checkpoint(file_identity.located(files).select("location", "file_path"))
+    return lookup(warehouse.ping_files.read().drop("file_path"), places, ["location"], "inner")
 
 
 def load_ping_files(
     warehouse: Warehouse, files: DataFrame, roster: DataFrame, limits: PingLimits = DEFAULT_LIMITS
 ) -> Counts:
-    """Load the ping files that have not been loaded before. A file that has changed replaces its earlier pings."""
+    """Load the ping files that have not been loaded before. A file that has changed replaces its earlier pings.
+
+    A tree may be moved or copied between loads, and its files may have grown meanwhile; see
+    :mod:`fleettrail.operators.file_identity`. The facts are then those of one fresh load.
+    """
     parsed = warehouse.ping_files
     counts = read_ping_files(warehouse, files)
     # Besides this run's files, finish those that an interrupted run read but did not load.
     finished = set(warehouse.breadcrumb.labels())
     for label in parsed.labels():
         if label.startswith(_FILES) and label not in finished:
-            pings = ping_json.pings_in(parsed.read_batch(label), "root")
+            pings = ping_json.pings_in(_changed_files(warehouse, label), "file_id")
             loaded = load_pings(warehouse, pings, roster, label, limits, _withdrawn_by(warehouse, label))
             counts |= {name: counts.get(name, 0) + count for name, count in loaded.items()}
     return counts
@@ -121,8 +131,9 @@ def load_pings(
     """Validate pings, insert a placeholder for each new trip, and then bring the facts of their trips up to date."""
     counts = store_pings(warehouse, pings, roster, label, limits, withdrawn)
     valid = warehouse.pings.read_batch(label).where("reject_reason IS NULL")
-    counts |= merge_trips(warehouse, trips.placeholders(valid, ["file_path"]), label)
-    counts |= refresh_facts(warehouse, label)
+    offers, seen = trips.placeholders(valid, ["file_path"]), warehouse.pings.footprint(label)
+    counts |= merge_trips(warehouse, offers, label, False, (seen.least, seen.greatest))
+    counts |= refresh_facts(warehouse, label, withdrawn is not None)
     return report("pings loaded", counts)
 
 
@@ -135,7 +146,7 @@ def store_pings(
     withdrawn: DataFrame | None = None,
 ) -> Counts:
     """Check pings and store them with their verdicts, in place of those of the ``withdrawn`` files, dates and trips."""
-    rows, write = validation.check_pings(_with_nulls(pings, *FILE_KEY), roster, limits), warehouse.pings.append
+    rows, write = validation.check_pings(_with_nulls(pings, *_SOURCE_FILE), roster, limits), warehouse.pings.append
     if withdrawn is not None:
         marks = withdrawn.withColumn("reject_reason", F.lit(WITHDRAWN))
         rows, write = rows.unionByName(marks, allowMissingColumns=True), warehouse.pings.upsert
@@ -143,59 +154,81 @@ def store_pings(
     return write(rows, label, pings_kept=kept, pings_removed=removed)
 
 
-def merge_trips(warehouse: Warehouse, offers: DataFrame, label: str, upgrade_placeholders: bool = False) -> Counts:
+def merge_trips(
+    warehouse: Warehouse,
+    offers: DataFrame,
+    label: str,
+    upgrade_placeholders: bool = False,
+    id_bounds: tuple[int, int] | None = None,
+) -> Counts:
     """Write those of the offered trips, one row each, that change the trip table.
 
     A table that is loaded again and again, as by a stream, is searched for the offered ids instead of joined whole.
+    If their bounds are known and no stored trip can be replaced, all of this is a single pass.
     """
+    only_inserts = not upgrade_placeholders and "message_id" not in offers.columns
     offers = _with_nulls(offers, *schemas.MESSAGE_KEY)
+    totals = [
+        F.expr("count(*) AS trips_offered"),
+        F.expr("count_if(change = 'inserted') AS trips_new"),
+        F.expr("count_if(change <> 'inserted') AS trips_replaced"),
+    ]
     with warehouse.trip.lock, ExitStack() as caches:
-        current = warehouse.trip.read(before=label)
-        if len(warehouse.trip.labels()) > 1:
-            offers = caches.enter_context(cached(offers))
-            current = having_ids(current, offers, "trip_id")
-        classified = caches.enter_context(cached(trips.classify_offers(offers, current, upgrade_placeholders)))
-        totals = classified.selectExpr(
-            "count(*) AS trips_offered",
-            "count_if(change = 'inserted') AS trips_new",
-            "count_if(change <> 'inserted') AS trips_replaced",
-        )
-        counts = totals.first().asDict()
+        labels, current = warehouse.trip.labels(), warehouse.trip.read(before=label)
+        if len(labels) > 1:
+            offers = offers if id_bounds else caches.enter_context(cached(offers))
+            current = having_ids(current, offers, "trip_id", id_bounds)
+        classified = trips.classify_offers(offers, current, upgrade_placeholders)
+        if only_inserts and label not in labels:
+            observation = Observation()
+            warehouse.trip.append(classified.observe(observation, *totals).where("change IS NOT NULL"), label)
+            return observation.get
+        counts = caches.enter_context(cached(classified)).agg(*totals).first().asDict()
         write = warehouse.trip.upsert if counts["trips_replaced"] else warehouse.trip.append
         write(classified.where("change IS NOT NULL").hint("rebalance"), label)
     return counts
 
 
-def refresh_facts(warehouse: Warehouse, label: str) -> Counts:
-    """Write the facts of every trip to which a stored batch adds a valid ping, or from which it withdraws any.
+def refresh_facts(warehouse: Warehouse, label: str, withdraws: bool = False) -> Counts:
+    """Write the facts of every trip to which a stored batch adds a valid ping, or from which it ``withdraws`` any.
 
     A late ping changes its neighbours' speeds, so such a trip is worked out anew from all its pings, and its new
-    facts supersede the old. Other trips are not rewritten, and batches without these trips are not read.
+    facts supersede the old. Other trips are not rewritten. The dates and trip buckets of every batch were observed when
+    it was stored, so the few batches that can hold these trips are known without reading anything.
     """
+    stored, footprint = warehouse.pings, warehouse.pings.footprint(label)
+    footprint = footprint._replace(days=[day for day in footprint.days if day != NO_DAY])
+    neighbours = stored.near(footprint, label)
+    at_most = sum(stored.footprint(batch).rows for batch in (label, *neighbours))
 
     def facts_of(pings: DataFrame) -> DataFrame:
-        return motion.facts(pings).withColumn("origin", F.lit(trips.FROM_PINGS))
-
-    arrived = motion.on_a_trip(warehouse.pings.read_batch(label))
-    valid, marks = arrived.where("reject_reason IS NULL"), arrived.where(F.col("reject_reason") == WITHDRAWN)
-    trip_day = ["event_no_trip", "service_date"]
-    touched = valid.union(marks).select(*trip_day).distinct()
-    earlier = warehouse.pings_by_trip.rows_near(touched, label)
-    if earlier is None:
+        return motion.facts(pings, at_most=at_most).withColumn("origin", F.lit(trips.FROM_PINGS))
+
+    arrived = motion.on_a_trip(stored.read_batch(label))
+    valid = arrived.where("reject_reason IS NULL")
+    if not neighbours:
         return warehouse.breadcrumb.append(facts_of(valid), label, rows_loaded=F.count("speed"))
 
-    standing = lookup(earlier.where("reject_reason IS NULL"), marks.select(*FILE_KEY), FILE_KEY, "left_anti")
-    # A trip may be left without facts. A row without a time then supersedes those that it had.
-    voided = marks.selectExpr("event_no_trip AS trip_id", "service_date", f"'{trips.FROM_PINGS}' AS origin")
-    with cached(lookup(standing, touched, trip_day, "left_semi").unionByName(valid)) as pings:
-        facts = facts_of(pings).unionByName(voided, allowMissingColumns=True)
+    marks, trip_day = arrived.where(f"reject_reason = '{WITHDRAWN}'"), ["event_no_trip", "service_date"]
+    touched = arrived.where(f"coalesce(reject_reason = '{WITHDRAWN}', true)").selectExpr(*trip_day)
+    earlier = stored.read(footprint.days, label, neighbours).where("reject_reason IS NULL")
+    if withdraws:
+        earlier = lookup(earlier, marks.select("file_id"), ["file_id"], "left_anti")
+    is_large = at_most > max_group_rows(warehouse.spark)
+    pings = lookup(earlier, touched.distinct() if is_large else touched, trip_day, "left_semi").union(valid)
+    with cached(pings) if is_large else nullcontext():
+        facts = facts_of(pings)
+        if withdraws:
+            # A trip may be left without facts. A row without a time then supersedes those that it had.
+            voided = marks.selectExpr("event_no_trip AS trip_id", "service_date", f"'{trips.FROM_PINGS}' AS origin")
+            facts = facts.unionByName(voided.where("service_date IS NOT NULL"), allowMissingColumns=True)
         return warehouse.breadcrumb.upsert(facts, label, rows_loaded=F.count("speed"))
 
 
 def revised_facts(warehouse: Warehouse, label: str) -> tuple[DataFrame, DataFrame]:
     """The facts that a load superseded, and those that it wrote in their place."""
     written, key = warehouse.breadcrumb.read_batch(label), warehouse.breadcrumb.key
-    earlier = warehouse.breadcrumb_by_trip.rows_near(written, label)
+    earlier = warehouse.breadcrumb.rows_near(warehouse.breadcrumb.footprint(label), label)
     earlier = written.limit(0) if earlier is None else earlier
     superseded = lookup(earlier, written.select(*key).distinct(), key, "left_semi")
     return superseded.where("tstamp IS NOT NULL"), written.where("tstamp IS NOT NULL")
@@ -217,8 +250,9 @@ def fact_changes(warehouse: Warehouse, label: str) -> DataFrame:
     )
 
 
-def _digested(files: DataFrame) -> DataFrame:
-    return _with_nulls(files, "root").withColumn("digest", F.xxhash64("body"))
+def _changed_files(warehouse: Warehouse, label: str) -> DataFrame:
+    """The files of a batch without those that have merely moved."""
+    return warehouse.ping_files.read_batch(label).where("changed_in = seen_in")
 
 
 def _withdrawn_by(warehouse: Warehouse, label: str) -> DataFrame | None:
@@ -226,14 +260,15 @@ def _withdrawn_by(warehouse: Warehouse, label: str) -> DataFrame | None:
     parsed = warehouse.ping_files
     if parsed.labels()[0] == label:
         return None
-    replaced = lookup(parsed.read(before=label), parsed.read_batch(label).select(*FILE_KEY), FILE_KEY, "left_semi")
+    changed = _changed_files(warehouse, label).select("file_id")
+    replaced = lookup(parsed.read(before=label), changed, ["file_id"], "left_semi")
     if replaced.isEmpty():
         return None
     service_date = times.service_date(F.col("opd_date")).alias("service_date")
-    return ping_json.pings_in(replaced, "root").select(*FILE_KEY, "event_no_trip", service_date).distinct()
+    return ping_json.pings_in(replaced, "file_id").select("file_id", "event_no_trip", service_date).distinct()
 
 
 def _with_nulls(rows: DataFrame, *optional: str) -> DataFrame:
     """Fill in the provenance columns that only some sources have."""
-    kinds = {**schemas.MESSAGE, **dict.fromkeys(FILE_KEY, "string")}
+    kinds = {**schemas.MESSAGE, **dict.fromkeys(_SOURCE_FILE, "string")}
     return rows.withColumns({name: F.lit(None).cast(kinds[name]) for name in optional if name not in rows.columns})

@@ -1,40 +1,45 @@
-"""Collecting the feeds and publishing their responses as messages."""
+"""Collecting the feeds and publishing what is new in their responses as messages."""
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleettrail import schemas
 from fleettrail.functions import codes, json_text
 from fleettrail.jobs.warehouse import report
 from fleettrail.operators.spreading import spread
-from fleettrail.session import cached
+from fleettrail.session import cached, glob, write_text
 from fleettrail.sinks.tables import Counts, Table, new_label
 from fleettrail.sources import feeds, stop_pages
 from fleettrail.sources.messages import PINGS, STOPS
 from fleettrail.sources.topics import FolderTopic, KafkaTopic
 
 _REQUEST = {"folder_date": "date", "vehicle_id": "bigint"}
+_FEED_REQUEST = ("feed", *_REQUEST)
 PING_MESSAGE = {**_REQUEST, "item_no": "int", "payload": "string"}
 STOP_MESSAGE = {**_REQUEST, "payload": "string", "record_count": "bigint", "trip_ids": "array<string>"}
 
+Topic = FolderTopic | KafkaTopic
+
 
 class Publisher:
     """Turns feed responses into messages. What it fetched, sent and skipped is kept in a folder.
 
-    A vehicle's messages of a day get their ids and time once, are saved in an outbox, and are sent from there.
-    Publishing them again is therefore an exact redelivery, which subscribers ignore.
+    The feeds may be collected any number of times a day. A response is compared with what its vehicle has published
+    for that day, and only the difference goes out. A message gets its id and time once, is saved in an outbox, and is
+    sent from there. If it has to be sent again, that is an exact redelivery, which subscribers ignore.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.responses = Table(spark, f"{folder}/responses", feeds.RESPONSE)
+        self.responses = Table(spark, f"{folder}/responses", feeds.RESPONSE, "folder_date", _FEED_REQUEST)
         failure = {"feed": "string", **_REQUEST, "error": "string"}
-        self.failures = Table(spark, f"{folder}/failures", failure, key=("feed", *_REQUEST))
+        self.failures = Table(spark, f"{folder}/failures", failure, key=_FEED_REQUEST)
+        """Each request that has failed at some time, with its latest ``error``, which is null once it has succeeded."""
         self.outboxes = {
             feed: Table(spark, f"{folder}/outbox_{feed}", {**columns, **schemas.MESSAGE}, "folder_date")
-            for feed, columns in ((PINGS, PING_MESSAGE), (STOPS, STOP_MESSAGE))
+            for feed, columns in ((PINGS, PING_MESSAGE), (STOPS, {**STOP_MESSAGE, "version": "int"}))
         }
 
     def collect(
@@ -43,26 +48,35 @@ class Publisher:
         urls: Mapping[str, str],
         day: datetime.date,
         policy: feeds.FetchPolicy = feeds.FetchPolicy(),
+        ask_all: bool = False,
     ) -> DataFrame:
-        """Fetch and save a day's responses. If they have been saved before, the feeds are not asked again."""
-        label = "-".join([*sorted(urls), day.isoformat()])
-        fetched = feeds.fetch(roster, urls, day, policy)
-        report("feeds fetched", self.responses.append(fetched, label, requests=F.count("*"), failed=F.count("error")))
-        return self.responses.read_batch(label)
-
-    def publish_pings(self, responses: DataFrame, topic: FolderTopic | KafkaTopic) -> Counts:
-        """Publish every object of every readable response as one message, unvalidated."""
+        """Fetch and save a day's responses, and return each listed vehicle's latest.
+
+        Unless ``ask_all`` is set, a later run only catches up: it asks the vehicles that are newly listed, that failed,
+        or whose answer turned out to be unreadable when it was published.
+        """
+        listed, key = feeds.requests(roster, urls, day), list(_FEED_REQUEST)
+        answered = self.responses.read([str(day)]).where("error IS NULL")
+        usable = answered.join(self.failures.read().where("error IS NOT NULL"), key, "left_anti")
+        fetched = feeds.fetch(listed if ask_all else listed.join(usable, key, "left_anti"), policy)
+        counts = self.responses.upsert(fetched, new_label("fetch"), requests=F.count("*"), failed=F.count("error"))
+        report("feeds fetched", counts)
+        return self.responses.read([str(day)]).join(listed, key, "left_semi")
+
+    def publish_pings(self, responses: DataFrame, topic: Topic) -> Counts:
+        """Publish every new object of every readable response as one message, unvalidated. See :func:`new_pings`."""
         parsed = spread(responses).withColumn("items", json_text.object_texts(F.col("body"))).drop("body")
         with cached(parsed) as answers:
             items = answers.selectExpr(*_REQUEST, "posexplode(items) AS (index, payload)")
             messages = items.selectExpr(*_REQUEST, "index + 1 AS item_no", "payload")
             outcomes = answers.withColumn("error", F.expr("coalesce(error, if(items IS NULL, 'unreadable', NULL))"))
-            return self._publish(PINGS, messages, outcomes, topic)
+            return self._publish(PINGS, messages, new_pings, outcomes, topic)
 
-    def publish_stops(self, responses: DataFrame, topic: FolderTopic | KafkaTopic) -> Counts:
+    def publish_stops(self, responses: DataFrame, topic: Topic) -> Counts:
         """Publish the records of each sound page's real trips as one message: a JSON array inside a JSON string.
 
-        The earliest message defines a trip, so the messages are ordered by day and then by vehicle.
+        The earliest message defines a trip, so the messages are ordered by day and then by vehicle. A page that is
+        collected again goes out only if its records have changed; see :func:`new_stop_messages`.
         """
         pages = stop_pages.audit_pages(responses)
         rows = stop_pages.page_rows(pages, *_REQUEST)
@@ -78,31 +92,75 @@ class Publisher:
                 json_text.quoted(F.to_json(records, {"ignoreNullFields": "false"})).alias("payload"),
                 F.size(records).cast("bigint").alias("record_count"),
                 F.array_distinct(records["trip_id"]).alias("trip_ids"),
+                F.lit(1).alias("version"),
             )
         )
         outcomes = pages.withColumn("error", F.coalesce("error", F.nullif("status", F.lit(stop_pages.OK))))
         with cached(pages):
-            return self._publish(STOPS, messages, outcomes, topic)
+            return self._publish(STOPS, messages, new_stop_messages, outcomes, topic)
 
-    def _publish(self, feed: str, messages: DataFrame, outcomes: DataFrame, topic: FolderTopic | KafkaTopic) -> Counts:
-        """Save the messages that are not in the outbox yet, send them all from there, and record who failed."""
-        outbox, label = self.outboxes[feed], new_label(feed)
-        failed = outcomes.where("error IS NOT NULL").withColumn("feed", F.lit(feed))
-        counts = self.failures.upsert(failed.hint("rebalance"), label, vehicles_skipped=F.count("*"))
+    def resend(self, feed: str, topic: Topic, days: Collection[datetime.date] | None = None) -> None:
+        """Send a feed's messages of some days, or of all, again under their ids, as for a topic that was lost."""
+        topic.publish(self.outboxes[feed].read(None if days is None else set(map(str, days))))
 
-        request = list(_REQUEST)
+    def _publish(
+        self,
+        feed: str,
+        messages: DataFrame,
+        only_new: Callable[[DataFrame, DataFrame], DataFrame],
+        outcomes: DataFrame,
+        topic: Topic,
+    ) -> Counts:
+        """Record who failed, save the new messages in the outbox, and send them from there."""
+        outbox, label, request = self.outboxes[feed], new_label(feed), list(_REQUEST)
+        counts = self._record_failures(outcomes.withColumn("feed", F.lit(feed)), label)
         days = outcomes.selectExpr("collect_set(string(folder_date))").first()[0] if outbox.labels() else []
-        saved = outbox.read(days).join(outcomes.select(*request), request, "left_semi")
-        unsaved = messages.join(saved.select(*request).distinct(), request, "left_anti")
+        if outbox.versions().keys() & days:
+            messages = only_new(messages, outbox.read(days))
         # Sorted, a retried task gives each message the same id again. Stop messages must be in order across tasks too.
-        ordered = unsaved.orderBy(*request) if feed == STOPS else unsaved.sortWithinPartitions(*request, "item_no")
+        ordered = messages.orderBy(*request) if feed == STOPS else messages.sortWithinPartitions(*request, "item_no")
         stamps = {"published_at": F.localtimestamp(), "message_id": _next_id(outbox) + F.monotonically_increasing_id()}
-        outbox.append(ordered.withColumns(stamps), label)
+        counts |= outbox.append(ordered.withColumns(stamps), label, messages_published=F.count("*"))
+        _deliver(outbox, topic)
+        return report(f"{feed} published", counts)
 
-        sent = Observation()
-        outgoing = outbox.read_batch(label).unionByName(saved)
-        topic.publish(outgoing.observe(sent, F.count("*").alias("messages_published")))
-        return report(f"{feed} published", sent.get | counts)
+    def _record_failures(self, outcomes: DataFrame, label: str) -> Counts:
+        outcomes = outcomes.select(*_FEED_REQUEST, "error")
+        changes = outcomes.where("error IS NOT NULL")
+        if self.failures.labels():
+            failing = self.failures.read().where("error IS NOT NULL")
+            changes = changes.union(outcomes.where("error IS NULL").join(failing, list(_FEED_REQUEST), "left_semi"))
+        return self.failures.upsert(changes.hint("rebalance"), label, vehicles_skipped=F.count("error"))
+
+
+def new_pings(messages: DataFrame, published: DataFrame) -> DataFrame:
+    """The copies of each ping beyond the number that its vehicle has published for that day.
+
+    Pings are equal if all their keys and values are, in any order and spelling. Only digests of the published ones are
+    shuffled, and the window sees the copies of one ping in one response.
+    """
+    digest, same_ping = F.sha2(json_text.canonical(F.col("payload")), 256), [*_REQUEST, "digest"]
+    sent = published.withColumn("digest", digest).groupBy(*same_ping).agg(F.count("*").alias("copies_sent"))
+    copy_no = F.row_number().over(Window.partitionBy(*same_ping).orderBy("item_no"))
+    compared = messages.withColumn("digest", digest).withColumn("copy_no", copy_no).join(sent, same_ping, "left")
+    return compared.where("copy_no > coalesce(copies_sent, 0)").select(*messages.columns)
+
+
+def new_stop_messages(messages: DataFrame, published: DataFrame) -> DataFrame:
+    """The messages whose records differ from their vehicle's last of that day, each with the next ``version``."""
+    digest = F.sha2("payload", 256)
+    last = published.groupBy(*_REQUEST).agg(F.max(F.struct("version", digest.alias("digest"))).alias("last"))
+    changed = messages.join(last, list(_REQUEST), "left").where(~digest.eqNullSafe(F.col("last.digest")))
+    return changed.withColumn("version", F.expr("coalesce(last.version, 0) + 1")).drop("last")
+
+
+def _deliver(outbox: Table, topic: Topic) -> None:
+    """Send the batches that are not marked as sent: the newest, and any that a failure has left behind."""
+    marks = f"{outbox.path}/_sent"
+    sent = {mark.rpartition("/")[2] for mark in glob(outbox.spark, f"{marks}/*")}
+    for label in (label for label in outbox.labels() if label not in sent):
+        topic.publish(outbox.read_batch(label))
+        write_text(outbox.spark, f"{marks}/{label}", "")
 
 
 def _next_id(outbox: Table) -> int:

@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail import schemas
+from fleettrail.operators.file_identity import IDENTITY
 from fleettrail.operators.motion import TRIP_DAY
 from fleettrail.operators.trips import FROM_STORE
-from fleettrail.sinks.batch_index import BatchIndex
+from fleettrail.schemas import NO_TRIP, PUBLISHING_MINUTE
 from fleettrail.sinks.tables import Counts, Table
 from fleettrail.sources.ping_json import FEED_KEYS
 
-FILE_KEY = ("root", "file_path")
-"""A saved file is known by its full path."""
-
 WITHDRAWN = "withdrawn"
 """Not a ping's verdict but a mark: a file had pings of this trip and date, and a new version has replaced it."""
 
 _FILE = {"file_path": "string", "folder_date": "date", "status": "string"}
+_TRIP_WITH_FACTS = f"CASE WHEN coalesce(reject_reason = '{WITHDRAWN}', true) THEN nullif(event_no_trip, {NO_TRIP}) END"
 _MESSAGE_KEY = {name: schemas.MESSAGE[name] for name in schemas.MESSAGE_KEY}
 
 
@@ -31,37 +30,40 @@ class Warehouse:
         self.root = root
 
         # What arrived, unvalidated.
-        parsed = {"root": "string", "digest": "bigint", "items": f"array<struct<{schemas.ddl(FEED_KEYS)}>>"}
-        self.ping_files = self.table("ping_files", {**_FILE, **parsed}, key=FILE_KEY)
+        parsed = {"location": "string", "digest": "bigint", "items": f"array<struct<{schemas.ddl(FEED_KEYS)}>>"}
+        self.ping_files = self.table("ping_files", {**_FILE, **parsed, **IDENTITY}, key=("location",))
         ping_message = {**schemas.MESSAGE, **schemas.PING, "ingest_date": "date"}
-        self.ping_archive = self.table("ping_archive", ping_message, "ingest_date")
+        self.ping_archive = self.table("ping_archive", ping_message, "ingest_date", bucket_by=PUBLISHING_MINUTE)
         stop_record = {**_MESSAGE_KEY, "record_no": "int", **schemas.STOP_RECORD, "ingest_date": "date"}
-        self.stop_archive = self.table("stop_archive", stop_record, "ingest_date")
-        self.ping_archive_by_minute = BatchIndex(self.ping_archive, schemas.PUBLISHING_MINUTE)
-        self.stop_archive_by_minute = BatchIndex(self.stop_archive, schemas.PUBLISHING_MINUTE)
+        self.stop_archive = self.table("stop_archive", stop_record, "ingest_date", bucket_by=PUBLISHING_MINUTE)
 
         # What could not be read.
-        self.dead_letters = self.table("dead_letters", {"topic": "string", **schemas.MESSAGE, "reason": "string"})
+        dead_letter = {"topic": "string", **schemas.MESSAGE, "reason": "string"}
+        self.dead_letters = self.table("dead_letters", dead_letter, bucket_by=PUBLISHING_MINUTE)
         self.bad_pages = self.table("bad_pages", {**_FILE, "html": "string"}, key=("file_path",))
         self.file_statuses = self.table("file_statuses", _FILE, key=("file_path",))
 
-        # Every ping with its verdict, by service date, which is where a late ping finds its neighbours.
-        checked = {**schemas.PING, **dict.fromkeys([*FILE_KEY, "reject_reason"], "string"), "service_date": "date"}
-        self.pings = self.table("pings", checked, "service_date", key=(*FILE_KEY, "service_date"))
-        self.pings_by_trip = BatchIndex(self.pings, "event_no_trip")
+        # Every ping with its verdict, by service date and trip, which is where a late ping finds its neighbours.
+        notes = dict.fromkeys(["file_id", "file_path", "reject_reason"], "string")
+        checked = {**schemas.PING, **notes, "service_date": "date"}
+        self.pings = self.table("pings", checked, "service_date", ("file_id", "service_date"), _TRIP_WITH_FACTS)
 
         # What analysts query.
         provenance = {"origin": "string", "change": "string", **_MESSAGE_KEY}
         self.trip = self.table("trip", {**schemas.TRIP, **provenance}, key=("trip_id",))
         fact = {**schemas.BREADCRUMB, "origin": "string", "service_date": "date"}
-        self.breadcrumb = self.table("breadcrumb", fact, "service_date", key=(*TRIP_DAY, "origin"))
-        self.breadcrumb_by_trip = BatchIndex(self.breadcrumb, "trip_id")
+        self.breadcrumb = self.table("breadcrumb", fact, "service_date", (*TRIP_DAY, "origin"), "trip_id")
 
     def table(
-        self, name: str, columns: Mapping[str, str], partition_by: str | None = None, key: tuple[str, ...] = ()
+        self,
+        name: str,
+        columns: Mapping[str, str],
+        partition_by: str | None = None,
+        key: tuple[str, ...] = (),
+        bucket_by: str | None = None,
     ) -> Table:
         """A table in this warehouse's folder."""
-        return Table(self.spark, f"{self.root}/{name}", columns, partition_by, key)
+        return Table(self.spark, f"{self.root}/{name}", columns, partition_by, key, bucket_by)
 
     def adopt_trips(self, trips: DataFrame) -> None:
         """Start the trip table from an existing one. A second call does nothing."""

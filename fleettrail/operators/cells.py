@@ -46,6 +46,23 @@ def speed_tiles(breadcrumbs: DataFrame, min_zoom: int = 10, max_zoom: int = 16)
     )
 
 
+def tile_points(breadcrumbs: DataFrame, min_zoom: int, max_zoom: int, finer_levels: int) -> DataFrame:
+    """For each web map tile, the ``points`` that stand for it: the mean position and speed in each of its sub-tiles.
+
+    Those lie ``finer_levels`` zooms deeper, and are listed from west to east and then from north to south. Readings are
+    summed once, at the deepest zoom, and all other sums are made from those.
+    """
+    axes, measures = ("tile_x", "tile_y"), ("longitude", "latitude", "speed")
+    sums = [F.sum(name).alias(name) for name in (*measures, "readings")]
+    placed = clean_points(breadcrumbs).withColumns({**geo.tile_columns(max_zoom + finer_levels), "readings": F.lit(1)})
+    zoomed = placed.groupBy(*axes).agg(*sums).withColumn("zoom", F.expr(f"explode(sequence({min_zoom}, {max_zoom}))"))
+    coarser = (F.expr(f"shiftright({axis}, {max_zoom} - zoom) AS sub_{axis}") for axis in axes)
+    point = F.struct(*(f"sub_{axis}" for axis in axes), *(F.expr(f"{name} / readings AS {name}") for name in measures))
+    tile = (F.expr(f"shiftright(sub_{axis}, {finer_levels}) AS {axis}") for axis in axes)
+    sub_tiles = zoomed.groupBy("zoom", *coarser).agg(*sums)
+    return sub_tiles.groupBy("zoom", *tile).agg(F.sort_array(F.collect_list(point)).alias("points"))
+
+
 def daily_cell_summaries(breadcrumbs: DataFrame) -> DataFrame:
     """Per cell and day, the number of readings and a sketch of bounded size of the trips behind them."""
     return (

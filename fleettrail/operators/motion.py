@@ -72,13 +72,15 @@ def ping_speeds(valid: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     )
 
 
-def facts(valid: DataFrame, raw: DataFrame | None = None, keep_infinite: bool = False) -> DataFrame:
+def facts(
+    valid: DataFrame, raw: DataFrame | None = None, keep_infinite: bool = False, at_most: int | None = None
+) -> DataFrame:
     """The breadcrumb rows, with their ``service_date``: pings on a trip that have a speed.
 
     A trip has at most one fact per second. With ``keep_infinite``, an odometer that moves within a second gives a
-    further fact of infinite speed.
+    further fact of infinite speed. A known bound on the number of pings, ``at_most``, may spare sizing the trips.
     """
-    steps = _service_steps(valid, raw, keep_infinite)
+    steps = _service_steps(valid, raw, keep_infinite, at_most)
     return steps.where("speed IS NOT NULL").select(*schemas.BREADCRUMB, "service_date")
 
 
@@ -155,15 +157,17 @@ def one_ping_per_second(valid: DataFrame) -> DataFrame:
     return seconds.select("vehicle_id", "service_date", "act_time", "kept.*", "copies", "conflicting")
 
 
-def _service_steps(valid: DataFrame, raw: DataFrame | None, keep_infinite: bool = False) -> DataFrame:
+def _service_steps(
+    valid: DataFrame, raw: DataFrame | None, keep_infinite: bool = False, at_most: int | None = None
+) -> DataFrame:
     raw = None if raw is None else on_a_trip(raw)
-    return _in_trip_order(on_a_trip(valid), raw, partial(_steps, keep_infinite=keep_infinite))
+    return _in_trip_order(on_a_trip(valid), raw, partial(_steps, keep_infinite=keep_infinite), at_most)
 
 
-def _in_trip_order(valid: DataFrame, raw: DataFrame | None, analyse: Analysis) -> DataFrame:
+def _in_trip_order(valid: DataFrame, raw: DataFrame | None, analyse: Analysis, at_most: int | None = None) -> DataFrame:
     pings = valid.withColumnsRenamed(_RENAMES).select(*TRIP_DAY, *_PING_ORDER)
     trip_ids = None if raw is None else raw.selectExpr("event_no_trip AS trip_id").where("trip_id <> 0")
-    return in_order(pings, TRIP_DAY, _PING_ORDER, analyse, sizes_from=trip_ids)
+    return in_order(pings, TRIP_DAY, _PING_ORDER, analyse, trip_ids, at_most)
 
 
 def _steps(pings: DataFrame, ordering: Ordering, keep_infinite: bool = False) -> DataFrame:

@@ -182,14 +182,22 @@ Analysis = Callable[[DataFrame, Ordering], DataFrame]
 
 
 def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], analyse: Analysis, sizes_from: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    analyse: Analysis,
+    sizes_from: DataFrame | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Apply an analysis to the ordinary keys and to the heavy ones, and unite the results. Keys must not be null.
 
     Counting the keys runs a small Spark job at once. ``sizes_from`` may name a frame that is cheaper to count,
-    with at least the first key column and at least as many rows for every key.
+    with at least the first key column and at least as many rows for every key. Nothing is counted if the rows are
+    known to be ``at_most`` so many that no key can be heavy.
     """
     plain, counted = Ordering(keys, order), rows if sizes_from is None else sizes_from
+    if at_most is not None and at_most <= max_group_rows(rows.sparkSession):
+        return analyse(rows.repartition(*keys), plain)
     sizes = counted.groupBy(keys[0], *(key for key in keys[1:] if key in counted.columns)).count()
     oversized = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).take(_MAX_LISTED_KEYS + 1)
     if not oversized:

@@ -30,14 +30,14 @@ def flag_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
-def having_ids(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def having_ids(table: DataFrame, wanted: DataFrame, key: str, bounds: tuple[int, int] | None = None) -> DataFrame:
     """The rows of a large stored table whose ``key`` is that of some ``wanted`` row. Null matches nothing.
 
     The least and greatest wanted id go into the scan, so Parquet skips what lies outside them, which is nearly all if
     ids rise with time. While the ids are few enough for Spark to broadcast, the table is not shuffled either.
-    ``wanted`` is evaluated twice, the first time right away.
+    Unless these ``bounds`` are known, ``wanted`` is evaluated for them right away.
     """
-    least, greatest = wanted.agg(F.min(key), F.max(key)).first()
+    least, greatest = bounds or wanted.agg(F.min(key), F.max(key)).first()
     return table.where(F.col(key).between(least, greatest)).join(wanted.select(key), key, "left_semi")
 
 

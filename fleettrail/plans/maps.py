@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettrail.functions.geo import Area
-from fleettrail.jobs import exports
+from fleettrail.jobs import exports, map_site
 from fleettrail.jobs.warehouse import run_sql
 from fleettrail.operators import cells, points, zones
 from fleettrail.operators.points import Selection
@@ -109,5 +109,10 @@ def sql_map_export(
     return exports.export_collections(points, f"{output_folder(spark, output)}/collections", keys, order, whole_only)
 
 
+def map_site_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the whole network as one small ``<zoom>/<x>/<y>.geojson`` file per map tile; return them as read back."""
+    return map_site.publish_tiles(_breadcrumbs(spark, folder), output_folder(spark, output))
+
+
 def _breadcrumbs(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).table("stored_breadcrumbs")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleettrail import schemas
 from fleettrail.jobs.publishing import Publisher
+from fleettrail.jobs.warehouse import report
 from fleettrail.operators.trips import FROM_STOPS
 from fleettrail.plans.workspace import open_database, open_warehouse
 from fleettrail.session import checkpoint
@@ -88,7 +89,7 @@ def stream_database_sync(
     """Keep a database current from both topics, restarting at given times; return what it holds after each run."""
     data, warehouse, database = Dataset(spark, folder), open_warehouse(spark, output), open_database(spark, url)
     warehouse.adopt_trips(data.table("stored_trips"))
-    database.load(warehouse.trips(), warehouse.breadcrumbs())
+    report("database seeded", database.insert_trips(warehouse.trips()))
     names = ("ping_messages", "stop_messages")
     topics = {name: FolderTopic(spark, f"{warehouse.root}/topics/{name}") for name in names}
     held = []

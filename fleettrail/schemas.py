@@ -40,7 +40,7 @@ STOP_RECORD = {
 
 MESSAGE = {"message_id": "bigint", "published_at": "timestamp_ntz", "payload": "string"}
 MESSAGE_KEY = ("published_at", "message_id")
-PUBLISHING_MINUTE = "60 * hour(published_at) + minute(published_at)"
+PUBLISHING_MINUTE = "1440L * unix_date(date(published_at)) + 60 * hour(published_at) + minute(published_at)"
 
 TRIP = {
     "trip_id": "bigint",

@@ -1,13 +1,16 @@
-"""Session settings, shared scratch space and the two ways this library reuses a result."""
+"""Session settings, shared scratch space, small files, and the ways this library reuses and overlaps work."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from functools import cache
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -75,14 +78,43 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder unless it is there, and return its full address, which means the same on every machine."""
+    filesystem, path = _locate(spark, folder)
+    filesystem.mkdirs(path)
+    return filesystem.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.exists(path)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    filesystem, path = _locate(spark, location)
+    with closing(filesystem.open(path)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    filesystem, hidden = _locate(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp")
+    with closing(filesystem.create(hidden)) as file:
+        file.write(bytearray(text.encode()))
+    if not filesystem.rename(hidden, _locate(spark, location)[1]):
+        raise OSError(f"Could not write {location}.")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted, on any file system that Spark can read."""
     filesystem, path = _locate(spark, pattern)
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.globStatus(path))
+    paths = _java_class(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.globStatus(path))
     if not paths:
         return []
     # The paths cross from the JVM as one string. A call for each would be slow for a long listing.
-    return sorted(_java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
+    return sorted(_java_class(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
@@ -139,11 +171,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _java_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, name)
+@contextmanager
+def in_background(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[None]:
+    """Run steps beside a block, so that small jobs do not wait for each other. The block ends when all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        yield
+    for step in started:
+        step.result()
+
+
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
-    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
+    path = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

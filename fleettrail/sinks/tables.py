@@ -1,28 +1,30 @@
 """File tables that jobs can write again after a crash without losing or doubling a row.
 
-A table is an ordinary partitioned folder in which every write gets a subfolder of its own::
+A table is an ordinary partitioned folder in which every write gets a subfolder of its own, and then a receipt::
 
     breadcrumb/batch=00000002/write=upsert_late-pings/service_date=2024-02-29/part-00000.parquet
+    breadcrumb/_receipts/00000002_upsert_late-pings.json
 
-A batch counts once Spark has left its ``_SUCCESS`` marker, so readers never see half a write. A batch's label
-is written only once, so repeating a step is harmless. No file is ever changed or deleted: newer batches hide
-the rows that they supersede, and a DataFrame goes on showing the table as it was when it was opened.
+A batch counts once it has its receipt, so readers never see half a write. The receipt says what was observed during
+the write and which folders are current, so one listing opens a table of any age. A label is written only once, so
+repeating a step is harmless. No file is ever changed or deleted: newer batches hide the rows that they supersede.
 """
 
+import json
 import re
 import threading
 import uuid
-from collections import Counter
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
-from itertools import takewhile
+from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleettrail.operators.footprints import Footprint
 from fleettrail.operators.spreading import lookup
 from fleettrail.schemas import ddl
-from fleettrail.session import glob
+from fleettrail.session import exists, glob, read_text, write_text
 
 Counts = dict[str, int]
 
@@ -32,21 +34,9 @@ def new_label(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-@dataclass(frozen=True, eq=False)
-class _Batch:
-    mode: str
-    label: str
-    folders: dict[str, str]
-    """By partition value."""
-
-
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class Table:
-    """A table that one application at a time writes to.
-
-    Each write returns the named aggregates ``counts`` over its batch. They are gathered while writing, at no
-    cost of a further pass.
-    """
+    """A table that one application at a time writes to. Each write returns the aggregates ``counts`` over its batch."""
 
     spark: SparkSession
     path: str
@@ -54,10 +44,15 @@ class Table:
     partition_by: str | None = None
     key: tuple[str, ...] = ()
     """What :meth:`upsert` goes by. A key may have many rows, but all in one partition."""
-    file_format: str = "parquet"
-    lock: threading.RLock = field(default_factory=threading.RLock, init=False, repr=False)
-    """Held during a write. Hold it longer to base a write on what the table holds."""
-    _finished: dict[int, _Batch] = field(default_factory=dict, init=False, repr=False)
+    bucket_by: str | None = None
+    """An integer expression, such as a trip or a minute, by which :meth:`near` finds batches."""
+
+    def __post_init__(self) -> None:
+        self.lock = threading.RLock()
+        """Held during a write. Hold it longer to base a write on what the table holds."""
+        self._numbers: dict[str, int] = {}
+        self._writes: dict[int, str] = {}
+        self._receipt = lru_cache(maxsize=512)(lambda number: json.loads(read_text(self.spark, self._file(number))))
 
     def append(self, rows: DataFrame, label: str, **counts: Column) -> Counts:
         """Add rows."""
@@ -71,104 +66,122 @@ class Table:
         """Put rows in place of the partitions that they fall into, or of the whole table if it has none."""
         return self._write(rows, "replace", label, counts)
 
-    def compact(self, min_batches: int = 2) -> None:
-        """Rewrite each partition that is spread over that many batches, so that reading it is one plain scan again."""
+    def compact(self, min_batches: int = 2, partitions: Collection[str] | None = None) -> None:
+        """Rewrite each partition that has been split for that many batches, so that it is one plain scan again."""
         with self.lock:
-            spread = Counter(value for folders in self._live_folders().values() for value in folders)
-            if crowded := [value for value, batches in spread.items() if batches >= min_batches]:
-                self.replace(self.read(crowded), new_label("compact"))
+            split = {value: own[1] for value, own in self._live(partitions).items() if len(own) > 1}
+            if due := [value for value, since in split.items() if len(self._writes) - since + 2 >= min_batches]:
+                self.replace(self.read(due), new_label("compact"))
 
     def read(
         self, partitions: Collection[str] | None = None, before: str | None = None, among: Collection[str] | None = None
     ) -> DataFrame:
         """The current rows, or those from before a label. Only the given partitions and labels are opened."""
-        live = self._live_folders(partitions, before)
-        live = {batch: folders for batch, folders in live.items() if among is None or batch.label in among}
-        rows = self._scan([folder for folders in live.values() for folder in folders.values()])
-        # The oldest batch has nothing to supersede.
-        revising = [folder for batch in list(live)[:-1] if batch.mode == "upsert" for folder in live[batch].values()]
-        if revising:
-            revised = self._scan(revising).groupBy(*self.key).agg(F.max("_batch_no").alias("_revised_in"))
-            rows = lookup(rows, revised, self.key).where("_revised_in IS NULL OR _batch_no >= _revised_in")
-        return rows.selectExpr(*self.columns)
+        plain, revised, revising = [], [], []
+        live, opened = self._live(partitions, before), None if among is None else set(map(self._numbers.get, among))
+        for value, numbers in live.items():
+            numbers = [number for number in numbers if opened is None or number in opened]
+            upserts = [self._folder(n, value) for n in numbers[1:] if self._writes[n].startswith("upsert")]
+            (revised if upserts else plain).extend(self._folder(number, value) for number in numbers)
+            revising += upserts
+        if not revised:
+            return self._scan(plain).drop("_batch_no")
+        latest = self._scan(revising).groupBy(*self.key).agg(F.max("_batch_no").alias("_latest"))
+        rows = lookup(self._scan(revised), latest, self.key).where("_batch_no >= coalesce(_latest, 0)").drop("_latest")
+        return (rows.union(self._scan(plain)) if plain else rows).drop("_batch_no")
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that were written under a label."""
-        return self._scan(list(self._batch(label).folders.values())).selectExpr(*self.columns)
+        folders = [self._folder(self._numbers[label], value) for value in self.partitions_of(label)]
+        return self._scan(folders).drop("_batch_no")
+
+    def near(self, footprint: Footprint, before: str) -> list[str]:
+        """The labels of the batches before one that may hold rows with the days and keys of a footprint."""
+        live = self._live(footprint.days if self.partition_by else None, before)
+        receipts = map(self._receipt, {number for numbers in live.values() for number in numbers})
+        return [receipt["label"] for receipt in receipts if footprint.meets(Footprint(*receipt["footprint"]))]
+
+    def rows_near(self, footprint: Footprint, before: str) -> DataFrame | None:
+        """The rows of those batches, of which only the footprint's own are sure to be current; None without any."""
+        labels = self.near(footprint, before)
+        return self.read(footprint.days if self.partition_by else None, before, labels) if labels else None
 
     def labels(self) -> list[str]:
-        """The labels of the finished batches, oldest first."""
-        return [batch.label for batch in self._batches()]
+        """The labels of the finished batches, oldest first. They are listed only if an unknown one has been begun."""
+        if exists(self.spark, f"{self.path}/batch={len(self._numbers) + 1:08d}"):
+            for file in glob(self.spark, f"{self.path}/_receipts/*.json"):
+                number, write, label = re.search(r"/(\d+)_([a-z]+_([^/~]+)(?:~\w+)?)\.json$", file).groups()
+                self._writes[int(number)], self._numbers[label] = write, int(number)
+        return list(self._numbers)
+
+    def footprint(self, label: str) -> Footprint:
+        """What was observed while a batch was written."""
+        if label not in self._numbers and label not in self.labels():
+            raise KeyError(f"{self.path} has no batch {label!r}.")
+        return Footprint(*self._receipt(self._numbers[label])["footprint"])
 
     def partitions_of(self, label: str) -> list[str]:
         """The partition values that a batch wrote."""
-        return list(self._batch(label).folders)
+        return self.footprint(label).days
+
+    def versions(self) -> dict[str, int]:
+        """Each partition value with the number of the last batch that wrote to it."""
+        return {value: numbers[-1] for value, numbers in self._live().items()}
 
     def replaced_files(self) -> list[str]:
         """Patterns for the data files that no new reader opens. Whoever runs the storage may expire them."""
-        live = {folder for folders in self._live_folders().values() for folder in folders.values()}
-        written = (folder for batch in self._batches() for folder in batch.folders.values())
-        return [f"{folder}/part-*" for folder in written if folder not in live]
+        live = self._live()
+        written = ((number, value) for label, number in self._numbers.items() for value in self.partitions_of(label))
+        return [f"{self._folder(n, value)}/part-*" for n, value in written if n not in live.get(value, ())]
 
     def _write(self, rows: DataFrame, mode: str, label: str, counts: Mapping[str, Column]) -> Counts:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"The label {label!r} cannot be part of a folder name.")
-        aggregates = [count.alias(name) for name, count in counts.items()]
-        if label in self.labels():
-            return self.read_batch(label).agg(*aggregates).first().asDict() if counts else {}
-
+        with self.lock:
+            if label in self.labels():
+                return dict(self._receipt(self._numbers[label])["counts"])
+            number, write = len(self._numbers) + 1, f"{mode}_{label}"
+            if exists(self.spark, f"{self.path}/batch={number:08d}/write={write}"):
+                write += f"~{uuid.uuid4().hex[:8]}"
+            footprint, counted = self._save(rows, f"{self.path}/batch={number:08d}/write={write}", counts)
+
+            replaced = (footprint.days or [""]) if mode == "replace" else []
+            live = {value: numbers for value, numbers in self._live().items() if value not in replaced}
+            live |= {value: [*live.get(value, []), number] for value in footprint.days}
+            receipt = {"label": label, "counts": counted, "footprint": footprint, "live": live}
+            write_text(self.spark, self._file(number, write), json.dumps(receipt))
+            self._writes[number], self._numbers[label] = write, number
+        return counted
+
+    def _save(self, rows: DataFrame, folder: str, counts: Mapping[str, Column]) -> tuple[Footprint, Counts]:
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
-        partitioning = [self.partition_by] if self.partition_by else []
-        if partitioning:
-            # Gathers each partition into few files, yet splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partitioning)
+        # Gathers each partition into few files, yet splits a large one over many tasks.
+        rows = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        keyed, aggregate = Footprint.measure(rows, self.partition_by, self.bucket_by)
         observation = Observation()
-        if counts:
-            rows = rows.observe(observation, *aggregates)
-        writer = rows.write.format(self.file_format).partitionBy(partitioning)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        with self.lock:
-            writer.save(f"{self.path}/batch={self._catch_up():08d}/write={mode}_{label}")
-        return observation.get if counts else {}
-
-    def _catch_up(self) -> int:
-        """Note newly finished batches and return the next free number. The table is listed only until one is known."""
-        number = max(list(self._finished), default=0) + 1
-        listed = [] if self._finished else glob(self.spark, f"{self.path}/batch=*")
-        last = int(listed[-1].rpartition("=")[2]) if listed else 0
-        while (begun := glob(self.spark, f"{self.path}/batch={number:08d}/write=*")) or number <= last:
-            for folder in (folder for folder in begun if glob(self.spark, f"{folder}/_SUCCESS")):
-                paths = glob(self.spark, f"{folder}/{self.partition_by}=*") if self.partition_by else [folder]
-                folders = {path.removeprefix(folder).rpartition("=")[2]: path for path in paths}
-                self._finished.setdefault(number, _Batch(*folder.rpartition("write=")[2].split("_", 1), folders))
-            number += 1
-        return number
-
-    def _batches(self) -> list[_Batch]:
-        self._catch_up()
-        return [self._finished[number] for number in sorted(self._finished)]
-
-    def _batch(self, label: str) -> _Batch:
-        return {batch.label: batch for batch in self._batches()}[label]
-
-    def _live_folders(
-        self, partitions: Collection[str] | None = None, before: str | None = None
-    ) -> dict[_Batch, dict[str, str]]:
-        """The wanted folders that no later batch has replaced, newest batch first."""
-        live, replaced = {}, set()
-        for batch in reversed(list(takewhile(lambda batch: batch.label != before, self._batches()))):
-            wanted = batch.folders.keys() if partitions is None else batch.folders.keys() & set(partitions)
-            if current := sorted(wanted - replaced):
-                live[batch] = {value: batch.folders[value] for value in current}
-            if batch.mode == "replace":
-                replaced.update(batch.folders)
-        return live
+        observed = keyed.observe(observation, aggregate, *(count.alias(name) for name, count in counts.items()))
+        observed.selectExpr(*self.columns).write.parquet(folder, partitionBy=self.partition_by)
+        counted = observation.get
+        return Footprint.of_row(counted.pop("footprint")), counted
+
+    def _live(self, partitions: Collection[str] | None = None, before: str | None = None) -> dict[str, list[int]]:
+        """For each wanted partition, the numbers of the batches that no later one has replaced, oldest first."""
+        after_last = len(self.labels()) + 1
+        last = self._numbers.get(before, after_last) - 1
+        live = self._receipt(last)["live"] if last else {}
+        return {value: numbers for value, numbers in live.items() if partitions is None or value in partitions}
+
+    def _file(self, number: int, write: str | None = None) -> str:
+        return f"{self.path}/_receipts/{number:08d}_{write or self._writes[number]}.json"
+
+    def _folder(self, number: int, value: str) -> str:
+        folder = f"{self.path}/batch={number:08d}/write={self._writes[number]}"
+        return f"{folder}/{self.partition_by}={value}" if self.partition_by else folder
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows in some folders, each with the number of its batch."""
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
             return self.spark.range(1).selectExpr(*nulls, "0 AS _batch_no").limit(0)
-        reader = self.spark.read.format(self.file_format).schema(f"{ddl(self.columns)}, batch int, write string")
-        rows = reader.option("basePath", self.path).load(folders)
-        return rows.selectExpr(*self.columns, "batch AS _batch_no")
+        reader = self.spark.read.schema(f"{ddl(self.columns)}, batch int, write string").option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.columns, "batch AS _batch_no")

@@ -54,10 +54,16 @@ class FetchPolicy:
         return None, error
 
 
-def fetch(
-    roster: DataFrame, urls: Mapping[str, str], day: datetime.date, policy: FetchPolicy = FetchPolicy()
-) -> DataFrame:
-    """Ask each named ``feed`` once for each listed vehicle. ``{vehicle}`` in a URL stands for the vehicle's id.
+def requests(roster: DataFrame, urls: Mapping[str, str], day: datetime.date) -> DataFrame:
+    """The ``url`` of each named ``feed`` for each listed vehicle. ``{vehicle}`` in a URL stands for its id."""
+    feeds = F.create_map(*(F.lit(text) for feed in urls.items() for text in feed))
+    listed = listed_vehicles(roster).select("vehicle_id", F.explode(feeds).alias("feed", "template"))
+    url = F.replace("template", F.lit("{vehicle}"), F.col("vehicle_id").cast("string"))
+    return listed.select("feed", F.lit(day).alias("folder_date"), "vehicle_id", url.alias("url"))
+
+
+def fetch(addressed: DataFrame, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """The responses to some :func:`requests`.
 
     Every action on the result asks again, so save it first, as ``Publisher.collect`` does.
     """
@@ -66,14 +72,10 @@ def fetch(
         with ThreadPoolExecutor(policy.threads) as pool:
             for batch in batches:
                 for start in range(0, len(batch), _BODIES_IN_MEMORY):
-                    requests = batch.iloc[start : start + _BODIES_IN_MEMORY]
-                    bodies, errors = zip(*pool.map(policy.get, requests["url"]))
-                    yield requests.drop(columns="url").assign(body=bodies, error=errors)
+                    some = batch.iloc[start : start + _BODIES_IN_MEMORY]
+                    bodies, errors = zip(*pool.map(policy.get, some["url"]))
+                    yield some.drop(columns="url").assign(body=bodies, error=errors)
 
-    feeds = F.create_map(*(F.lit(text) for feed in urls.items() for text in feed))
-    requests = listed_vehicles(roster).select("vehicle_id", F.explode(feeds).alias("feed", "template"))
-    url = F.replace("template", F.lit("{vehicle}"), F.col("vehicle_id").cast("string"))
-    addressed = requests.select("feed", F.lit(day).alias("folder_date"), "vehicle_id", url.alias("url"))
     return addressed.repartition(policy.tasks).mapInPandas(ask, schemas.ddl(RESPONSE))
 
 

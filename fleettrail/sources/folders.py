@@ -1,6 +1,6 @@
 """Plain files in a tree of folders."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 from urllib.parse import urlsplit
 
@@ -29,6 +29,17 @@ def read_files(spark: SparkSession, root: str, month: str | None = None) -> Data
 
     The date is the first yyyy-MM-dd in the relative path, or its first folders of the form year/month/day, or else
     null. For day folders that are named by the day of the month alone, give ``month`` as yyyy-MM.
+    """
+    return read_contents(spark, root).select(
+        "file_path",
+        _date_in(F.col("file_path"), month).alias("folder_date"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        "root",
+    )
+
+
+def read_contents(spark: SparkSession, root: str, wanted: Column | str = "true") -> DataFrame:
+    """The ``content`` and ``root`` of the files under a folder whose relative ``file_path`` is wanted.
 
     Spark's own readers skip empty files and names that begin with ``_`` or ``.``, and gather all paths in one place.
     So tasks list and read the tree through PyArrow instead, one level of folders at a time.
@@ -36,20 +47,15 @@ def read_files(spark: SparkSession, root: str, month: str | None = None) -> Data
     found = glob(spark, root)
     if len(found) != 1:
         raise FileNotFoundError(f"{root} does not name one folder.")
-    locate = partial(_locate, found[0])
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
     levels, folders = [], spark.range(0, 1, 1, 1).selectExpr("'' AS file_path")
     while not folders.isEmpty():
-        levels.append(checkpoint(folders.mapInArrow(partial(_list, locate), "file_path string, is_folder boolean")))
+        levels.append(checkpoint(folders.mapInArrow(partial(_list, found[0]), "file_path string, is_folder boolean")))
         folders = levels[-1].where("is_folder").repartition(tasks, "file_path")
-    paths = reduce(DataFrame.union, levels).where("NOT is_folder").repartition(tasks, "file_path")
-    return paths.mapInArrow(partial(_read, locate), "file_path string, content binary").select(
-        "file_path",
-        _date_in(F.col("file_path"), month).alias("folder_date"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-        F.lit(found[0]).alias("root"),
-    )
+    paths = reduce(DataFrame.union, levels).where("NOT is_folder").where(wanted).repartition(tasks, "file_path")
+    contents = paths.mapInArrow(partial(_read, found[0]), "file_path string, content binary")
+    return contents.withColumn("root", F.lit(found[0]))
 
 
 def folder_of(file_path: Column) -> Column:
@@ -57,6 +63,14 @@ def folder_of(file_path: Column) -> Column:
     return F.regexp_extract(file_path, r"(?s)\A(.*)/", 1)
 
 
+def locate(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder as Hadoop spells it, which escapes nothing, and its path there with a final slash."""
+    parts = urlsplit(root)
+    filesystem, top = fs.FileSystem.from_uri(f"{_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}/")
+    path = root.removeprefix(f"{parts.scheme}:").removeprefix(f"//{parts.netloc}")
+    return filesystem, f"{top.rstrip('/')}{path.rstrip('/')}/"
+
+
 def _date_in(file_path: Column, month: str | None) -> Column:
     if month:
         day = F.regexp_extract(file_path, r"\A([0-9]{1,2})/", 1)
@@ -65,16 +79,8 @@ def _date_in(file_path: Column, month: str | None) -> Column:
     return F.coalesce(times.iso_date_in(file_path), F.translate(nested, "/", "-").try_cast("date"))
 
 
-def _locate(root: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder as Hadoop spells it, which escapes nothing, and its path there with a final slash."""
-    parts = urlsplit(root)
-    filesystem, top = fs.FileSystem.from_uri(f"{_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}/")
-    path = root.removeprefix(f"{parts.scheme}:").removeprefix(f"//{parts.netloc}")
-    return filesystem, f"{top.rstrip('/')}{path.rstrip('/')}/"
-
-
-def _list(locate: Callable[[], tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = locate()
+def _list(tree: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = locate(tree)
     for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
         if entries := filesystem.get_file_info(fs.FileSelector(root + folder)):
             paths = [entry.path.removeprefix(root) for entry in entries]
@@ -82,9 +88,9 @@ def _list(locate: Callable[[], tuple], batches: Iterator[pa.RecordBatch]) -> Ite
             yield pa.record_batch({"file_path": paths, "is_folder": are_folders})
 
 
-def _read(locate: Callable[[], tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(tree: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A file that has gone since it was listed, or may not be opened, has no content and so counts as unreadable."""
-    filesystem, root = locate()
+    filesystem, root = locate(tree)
     for batch in batches:
         paths, contents, held = batch["file_path"], [], 0
         for end, path in enumerate(paths.to_pylist(), 1):

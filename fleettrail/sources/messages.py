@@ -4,6 +4,8 @@ A ping message is one JSON object. A stop message is a JSON string that itself h
 Decoding adds ``content`` to each message, which is null for a dead letter.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def of_topic(messages: DataFrame, topic: str) -> DataFrame:
 
 def decode_pings(messages: DataFrame) -> DataFrame:
     """Add the ``content`` of ping messages."""
-    return messages.withColumn("content", ping_in(F.col("payload")))
+    return messages.withColumn("content", _ping_content())
 
 
 def decode_stops(messages: DataFrame) -> DataFrame:
@@ -68,3 +70,9 @@ def dead_letters_in(decoded: DataFrame, topic: str) -> DataFrame:
 def ingest_date() -> Column:
     """The day under which a message is archived. It is the broker's, so a replay files it under the same day."""
     return F.col("published_at").cast("date").alias("ingest_date")
+
+
+@cache
+def _ping_content() -> Column:
+    """Building this takes hundreds of calls to the JVM, which a stream should not repeat for every micro-batch."""
+    return ping_in(F.col("payload"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleettrail import schemas
 
 _IDENTITY = "message_id bigint, published_at timestamp_ntz"
-_TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -63,12 +63,12 @@ class KafkaTopic:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. Id and time travel in the key, so what a retried task sends again is an exact copy."""
-    key = F.to_json(F.struct("message_id", "published_at"), _TO_THE_MICROSECOND)
+    key = F.to_json(F.struct("message_id", "published_at"), TO_THE_MICROSECOND)
     return messages.select(key.alias("key"), F.col("payload").alias("value"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The messages in Kafka records that :func:`to_kafka_records` made."""
-    identity = F.from_json(F.col("key").cast("string"), _IDENTITY, _TO_THE_MICROSECOND)
+    identity = F.from_json(F.col("key").cast("string"), _IDENTITY, TO_THE_MICROSECOND)
     unpacked = records.select(identity.alias("identity"), F.col("value").cast("string").alias("payload"))
     return unpacked.select("identity.*", "payload")

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fleettrail.functions import times
 from fleettrail.jobs.warehouse import Warehouse
 from fleettrail.operators import motion, validation
+from fleettrail.operators.footprints import Footprint
 from fleettrail.operators.spreading import earliest, flag_present, lookup
 from fleettrail.schemas import MESSAGE_KEY, NO_TRIP, PUBLISHING_MINUTE
 from fleettrail.session import cached
-from fleettrail.sinks.batch_index import BatchIndex
 from fleettrail.sinks.tables import Table
 from fleettrail.sources import messages
 from fleettrail.sources.messages import PINGS, STOPS
@@ -124,12 +124,12 @@ class Monitors:
             return valid.select(*key, *MESSAGE_KEY, "event_no_trip", "meters", "gps_longitude", "gps_latitude")
 
         stream = _pings(ping_stream)
-        table = self.warehouse.table("first_pings", dict(readings(stream).dtypes), "service_date", key)
-        by_minute = BatchIndex(table, "act_time DIV 60")
+        columns = dict(readings(stream).dtypes)
+        table = self.warehouse.table("first_pings", columns, "service_date", key, bucket_by="act_time DIV 60")
 
         def write(batch: DataFrame, label: str) -> None:
             with cached(earliest(readings(batch), key, MESSAGE_KEY)) as candidates:
-                if (passed := by_minute.rows_near(candidates, label)) is not None:
+                if (passed := _rows_near(table, candidates, label)) is not None:
                     rank = F.struct(*MESSAGE_KEY)
                     compared = lookup(candidates, passed.select(*key, rank.alias("passed")), key)
                     candidates = compared.where(F.col("passed").isNull() | (rank < F.col("passed")))
@@ -158,13 +158,13 @@ class Monitors:
 
         shape = combine(rows_from(stream.selectExpr("*", "1L AS deliveries", "false AS is_known")))
         table = self.warehouse.table(name, dict(shape.dtypes), dated_by and "day", key)
-        seen = self.warehouse.table(f"{name}_seen", {**_MESSAGE_ID, "ingest_date": "date"}, "ingest_date")
-        seen_by_minute = BatchIndex(seen, PUBLISHING_MINUTE)
+        ids = {**_MESSAGE_ID, "ingest_date": "date"}
+        seen = self.warehouse.table(f"{name}_seen", ids, "ingest_date", bucket_by=PUBLISHING_MINUTE)
 
         def write(batch: DataFrame, label: str) -> None:
             distinct = batch.groupBy(*batch.columns, messages.ingest_date()).agg(F.count("*").alias("deliveries"))
             with cached(distinct) as delivered:
-                known = seen_by_minute.rows_near(delivered, label)
+                known = _rows_near(seen, delivered, label)
                 arrivals = flag_present(delivered, seen.read([]) if known is None else known, _MESSAGE_ID, "is_known")
                 seen.append(arrivals.where("NOT is_known"), label)
                 if key:
@@ -172,7 +172,7 @@ class Monitors:
                 else:
                     table.append(combine(rows_from(arrivals)), label)
 
-        return Monitor(runner.start(self.warehouse, name, stream, write, [table], self.every), table)
+        return Monitor(runner.start(self.warehouse, name, stream, write, [table, seen], self.every), table)
 
     def _new_valid_pings(self, arrivals: DataFrame, roster: DataFrame) -> DataFrame:
         valid = validation.valid_pings(_new_pings(arrivals), roster, self.limits)
@@ -207,6 +207,11 @@ def sessions(activity: DataFrame) -> DataFrame:
     )
 
 
+def _rows_near(table: Table, rows: DataFrame, label: str) -> DataFrame | None:
+    """The batches before a label that share a day and a minute with some rows; None if there are none."""
+    return table.rows_near(Footprint.of(rows, table.partition_by, table.bucket_by), label) if table.labels() else None
+
+
 def _pings(stream: DataFrame) -> DataFrame:
     return messages.pings_in(messages.decode_pings(stream)).drop("payload")
 

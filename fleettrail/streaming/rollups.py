@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleettrail.functions import geo, speeds
 from fleettrail.jobs import loading
-from fleettrail.jobs.warehouse import Warehouse, report
+from fleettrail.jobs.warehouse import Warehouse
 from fleettrail.operators.spreading import lookup
 from fleettrail.operators.validation import DEFAULT_LIMITS, PingLimits
 from fleettrail.session import cached
@@ -41,16 +41,12 @@ class FactRollup(ABC):
         self, stream: DataFrame, roster: DataFrame, limits: PingLimits = DEFAULT_LIMITS, every: str | None = None
     ) -> StreamingQuery:
         """Keep facts and sums up to date from the ping topic, without a trip table."""
-        warehouse = self.warehouse
 
-        def write(batch: DataFrame, label: str) -> None:
-            pings = subscribers.archive_pings(warehouse, batch, label)
-            counts = loading.store_pings(warehouse, pings, roster, label, limits)
-            report("pings loaded", counts | loading.refresh_facts(warehouse, label))
+        def keep_sums(label: str) -> None:
             self.apply(label)
+            self.table.compact(runner.BATCHES_BETWEEN_COMPACTIONS)
 
-        tables = [warehouse.dead_letters, warehouse.breadcrumb, self.table]
-        return runner.start(warehouse, self.name, stream, write, tables, every)
+        return subscribers.subscribe_to_facts(self.warehouse, stream, roster, limits, every, keep_sums, self.name)
 
     def apply(self, label: str) -> None:
         """Rewrite the sums that the load with this label touched."""

@@ -26,7 +26,7 @@ def start(
     """Call ``write(batch, label)`` for each micro-batch, with the progress kept in the warehouse under ``name``.
 
     A batch that is replayed after a failure gets the same label, so the tables that it writes skip what they
-    already have. The busy partitions of ``tables`` are compacted now and then, which keeps reading them cheap.
+    already have. Every day of the ``tables`` is merged now and then, so one that has ended is a few files.
 
     With ``every``, such as "100 seconds", the query runs until stopped. Without, it ends once it has caught up.
     """

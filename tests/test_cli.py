@@ -75,7 +75,8 @@ def test_loading_two_trees_at_once(cli, warehouse):
 
 def test_merging_days_and_mapping_dumps(cli, spark, warehouse, tmp_path):
     cli("merge-days", "@/saved pings", "@/merged", "--save=@/days")
-    assert spark.read.parquet(str(tmp_path / "days")).first()[1:] == ("breadcrumbs_2024-03-01", 1, 1, 0, 3, 1)
+    _, *summary, current_path = spark.read.parquet(str(tmp_path / "days")).first()
+    assert summary == ["breadcrumbs_2024-03-01", 1, 1, 0, 3, 1] and spark.read.json(current_path).count() == 3
     cli("replay", "@/merged", "2024-03-01", "--roster=@/roster.txt", "--warehouse=@/warehouse")
     assert column(warehouse.breadcrumbs(), "speed") == [10, 10, 11.4]
     cli("map-dumps", "@/dumps", "@/maps", "--whole-only")
@@ -83,6 +84,20 @@ def test_merging_days_and_mapping_dumps(cli, spark, warehouse, tmp_path):
     assert len(json.loads(document.read_text())["features"]) == 1
 
 
+def test_closing_days_and_publishing_maps_by_name(cli, spark, tmp_path, capsys):
+    cli("load", "breadcrumb", "@/saved pings", "--roster=@/roster.txt", "--warehouse=@/warehouse")
+    cli("close-days", "--warehouse=@/warehouse", "--through=2024-02-29", "--save=@/days")
+    cli("day-path", "facts", "2024-02-29", "--warehouse=@/warehouse")
+    assert column(spark.read.parquet(capsys.readouterr().out.strip()), "speed") == [10, 10, 11.4]
+
+    cli("sql", "SELECT * FROM breadcrumb ORDER BY speed DESC", "--map-file=@/q1.geojson", "--warehouse=@/warehouse")
+    cli("map-dump", "@/dumps/west.tsv", "@/q2.geojson", "--whole-only")
+    cli("map-tiles", "@/tiles", "--warehouse=@/warehouse")
+    for name, speeds in (("q1", [11.4, 10, 10]), ("q2", [9]), ("tiles/10/163/366", [pytest.approx(31.4 / 3)])):
+        features = json.loads((tmp_path / f"{name}.geojson").read_text())["features"]
+        assert [feature["properties"]["speed"] for feature in features] == speeds
+
+
 def test_running_a_plan(cli, small_data, capsys):
     cli("run", "validation_summary", small_data)
     assert "valid" in capsys.readouterr().out

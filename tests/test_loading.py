@@ -82,6 +82,31 @@ def test_files_of_one_name_in_two_trees_are_two_files_unless_they_are_equal(spar
     assert column(warehouse.breadcrumbs(), "speed") == [10, 10]
 
 
+@pytest.mark.parametrize(
+    "loads",
+    [
+        [("a", 2), ("b", 2), ("b", 3)],
+        [("a", 2), ("b", 3)],
+        [("a", 2), ("b", 3), ("a", 2), ("backup", 2)],
+        [("a", 4), ("b", 4), ("b", 3)],
+    ],
+    ids=["moved and then grown", "grown while moved", "old copies loaded again", "moved and then cut"],
+)
+def test_a_file_that_moves_and_changes_gives_the_facts_of_one_fresh_load(spark, warehouse, loads):
+    pings = [ping_text(0, 0), ping_text(10, 100), ping_text(20, 150), ping_text(30, 160)]
+    for root, count in loads:
+        files = frame(spark, "ping_files", [(f"{DAY}/a.json", DAY, ping_file(*pings[:count]))])
+        loading.load(warehouse, "breadcrumb", files.selectExpr("*", f"'{root}' AS root"), roster(spark))
+    assert column(warehouse.breadcrumbs(), "speed", "tstamp") == [10, 10, 5]
+
+
+def test_a_name_that_a_moved_file_has_left_is_free_for_another(spark, warehouse):
+    for root, body in (("inbox", ping_text(0, 0)), ("done", ping_text(0, 0)), ("inbox", ping_text(10, 100))):
+        files = frame(spark, "ping_files", [("a.json", None, body)]).selectExpr("*", f"'{root}' AS root")
+        loading.load(warehouse, "breadcrumb", files, roster(spark))
+    assert column(warehouse.breadcrumbs(), "speed") == [10, 10]
+
+
 def test_a_new_day_is_an_append_even_if_both_loads_have_a_bad_date(spark, warehouse, tmp_path):
     for label, date in (("first", "29FEB2024:00:00:00"), ("second", "01MAR2024:00:00:00")):
         pings = [ping(0, 0, opd_date=date), ping(5, 5, opd_date=date), ping(opd_date="31FEB2024:00:00:00")]
@@ -169,10 +194,14 @@ def test_compacting_a_day_again_replaces_its_archive(spark, tmp_path):
 
 
 def test_a_plain_reader_sees_each_record_once_after_a_day_is_compacted_again(spark, tmp_path):
-    repeat = (f"{DAY}/c.json", DAY, STRAGGLER[2])
-    for files, records in (([MORNING], 3), ([MORNING], 3), ([MORNING, STRAGGLER, repeat], 5)):
-        days = DailyArchives(spark, str(tmp_path)).compact(frame(spark, "ping_files", files))
-        assert column(days, "record_count") == [spark.read.json(str(tmp_path / "archives")).count()] == [records]
+    repeat, changed = (f"{DAY}/c.json", DAY, STRAGGLER[2]), (f"{DAY}/c.json", DAY, ping_text(6, 60))
+    archives, paths = DailyArchives(spark, str(tmp_path)), []
+    for more, seconds in (([], []), ([], []), ([STRAGGLER, repeat], [5, 5]), ([STRAGGLER, changed], [5, 6])):
+        (day,) = archives.compact(frame(spark, "ping_files", [MORNING, *more])).collect()
+        assert column(spark.read.json(day.current_path), "ACT_TIME") == [0, *seconds, 7, 10]
+        assert (day.record_count, day.current_path) == (3 + len(seconds), archives.records.path(DAY))
+        paths.append(day.current_path)
+    assert paths[0] == paths[1] and len(archives.records.superseded()) == 2
 
 
 def test_repair_reports_each_reason_and_has_nothing_left_to_do(spark, tmp_path):

@@ -12,10 +12,10 @@ import pytest
 from fleettrail import schemas
 from fleettrail.jobs.publishing import Publisher
 from fleettrail.plans import loads, streams
-from fleettrail.sources.feeds import FetchPolicy
+from fleettrail.sources.feeds import RESPONSE, FetchPolicy
 from fleettrail.sources.topics import FolderTopic
 from tests.awkward import write_dataset
-from tests.support import BUS, DAY, by_sql, column, ping_file, ping_text, roster, stop_page, stop_table
+from tests.support import BUS, DAY, by_sql, column, frame, ping_file, ping_text, roster, stop_page, stop_table
 
 DATASETS = pytest.mark.parametrize("data", ["awkward_data", "medium_data"])
 
@@ -106,6 +106,71 @@ def test_publishing_a_day_again_changes_no_table_and_days_share_no_id(spark, war
         assert Publisher(spark, warehouse.root).failures.read().count() == 2 * len(days)
 
 
+@pytest.fixture
+def topic(spark, tmp_path):
+    return FolderTopic(spark, str(tmp_path / "topic"))
+
+
+@pytest.fixture
+def publish(spark, tmp_path, topic):
+    """Publish one vehicle's answer, or its failure, as a new application would. Returns the number of new messages."""
+
+    def publish(feed, body):
+        publisher = Publisher(spark, str(tmp_path / "kept"))
+        response = frame(spark, RESPONSE, [(feed, DAY, BUS, body, None if body else "HTTP 503")])
+        return getattr(publisher, f"publish_{feed}")(response, topic)["messages_published"]
+
+    return publish
+
+
+def test_a_response_that_has_grown_sends_only_the_copies_that_are_new(publish, topic):
+    a, respelt, b = '{"A": 1.50, "B": [NaN, "é"]}', '{"B":[NaN,"\\u00e9"],\n"A":1.5}', '{"A": 1.5, "B": [null, "é"]}'
+    bodies = [ping_file(a, a), None, ping_file(b, respelt, a, respelt), a, ping_file(a, a, a, b)]
+    assert [publish("pings", body) for body in bodies] == [2, 0, 2, 0, 0]
+    sent = topic.published().orderBy("message_id").collect()
+    assert len({message.message_id for message in sent}) == 4
+    assert [parse(message.payload) for message in sent] == list(map(parse, [a, a, b, a]))
+
+
+def test_a_page_goes_out_again_only_if_its_records_differ_from_the_last(spark, publish, topic):
+    first, changed = (stop_page(stop_table(1001, (BUS, route, 1, "W", 3600, 1))) for route in (15, 16))
+    bodies = [first, first.replace("3600", "3660"), changed, None, changed, first]
+    assert [publish("stops", body) for body in bodies] == [1, 0, 1, 0, 0, 1]
+    sent = spark.read.parquet(topic.path).orderBy("message_id").collect()
+    routes = [json.loads(json.loads(message.payload))[0]["route_number"] for message in sent]
+    assert ([message.version for message in sent], routes) == ([1, 2, 3], [15, 16, 15])
+
+
+def test_messages_that_a_failure_left_unsent_go_out_later_under_their_ids(spark, tmp_path, publish, topic, monkeypatch):
+    send = FolderTopic.publish
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(FolderTopic, "publish", lambda own, messages: (send(own, messages.limit(1)), 1 / 0))
+        publish("pings", ping_file(ping_text(1), ping_text(2)))
+    assert publish("pings", ping_file(ping_text(1), ping_text(2), ping_text(3))) == 1
+    delivered = topic.published().collect()
+    assert (len(delivered), len(set(delivered))) == (4, 3)
+
+    replacement = FolderTopic(spark, str(tmp_path / "replacement"))
+    Publisher(spark, str(tmp_path / "kept")).resend("pings", replacement, [DAY])
+    assert sorted(replacement.published().collect()) == sorted(set(delivered))
+
+
+def test_a_later_run_catches_up_with_failed_and_new_vehicles_or_asks_all(spark, tmp_path, topic):
+    publisher, urls = Publisher(spark, str(tmp_path / "kept")), {"pings": f"{tmp_path.as_uri()}/{{vehicle}}.json"}
+
+    def run(answers, vehicles, **options):
+        for vehicle, body in answers.items():
+            (tmp_path / f"{vehicle}.json").write_text(body)
+        responses = publisher.collect(roster(spark, *vehicles), urls, DAY, FetchPolicy(tasks=1), **options)
+        return publisher.publish_pings(responses, topic)
+
+    assert run({1: ping_text(1), 2: "<html>busy</html>"}, [1, 2, 3]) == {"messages_published": 1, "vehicles_skipped": 2}
+    grown = dict.fromkeys([1, 2, 3, 4], ping_file(ping_text(1), ping_text(2)))
+    assert run(grown, grown) == {"messages_published": 6, "vehicles_skipped": 0}
+    assert publisher.failures.read().where("error IS NOT NULL").isEmpty()
+    assert run(grown, grown, ask_all=True) == {"messages_published": 1, "vehicles_skipped": 0}
+
+
 @pytest.mark.parametrize(
     ("answers", "outcome"),
     [([503, TimeoutError(), b"[]"], ("[]", None)), ([404], (None, "HTTP 404")), ([429, 500, 503], (None, "HTTP 503"))],

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,8 @@ from fleettrail.streaming import runner, subscribers
 from fleettrail.streaming.monitors import Monitors
 from fleettrail.streaming.slowdowns import SlowdownAlerts
 from fleettrail.streaming.speed_map import LiveSpeedMap
-from tests.support import assert_same_rows, at, by_sql, column, frame, ping_text, roster, stop_payload, stop_record
+from tests.awkward import write_dataset
+from tests.support import BUS, assert_same_rows, at, by_sql, column, frame, ping_text, roster, stop_payload, stop_record
 
 STREAM_PLANS = [
     "dual_stream_trips",
@@ -205,6 +207,20 @@ def test_a_database_that_fails_in_mid_batch_catches_up_without_doubling(spark, w
     assert column(database.trips(), "route_id") == [15]
 
 
+def test_syncing_again_leaves_the_facts_in_the_database_alone(spark, tmp_path, monkeypatch):
+    pings = [(number, at(number), ping_text(number, number)) for number in range(3)]
+    folder, url = write_dataset(tmp_path, {"vehicle_roster": [(BUS,)], "ping_messages": pings}), embedded_url(spark)
+    sync = partial(plans.catalogue()["stream_database_sync"], spark, folder, str(tmp_path / "output"), url, restarts=())
+    first, replace, replaced = sorted(sync().collect()), Database._replace_facts, []
+
+    def watched(database, facts, whole_dates):
+        replaced.extend(facts.collect())
+        return replace(database, facts, whole_dates)
+
+    monkeypatch.setattr(Database, "_replace_facts", watched)
+    assert sorted(sync().collect()) == first and len(first) == 3 and not replaced
+
+
 def test_messages_survive_the_kafka_encoding(spark):
     messages = frame(spark, "ping_messages", [(2**62, at(0.000001), "迂回"), (2, at(5), None)])
     on_the_wire = to_kafka_records(messages).selectExpr("binary(key) AS key", "binary(value) AS value")

@@ -1,9 +1,12 @@
 import datetime
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fleettrail.operators.footprints import BUCKETS, Footprint
 from fleettrail.session import glob
 from fleettrail.sinks import tables
 from fleettrail.sinks.tables import Table
@@ -83,3 +86,49 @@ def test_a_table_is_listed_once_and_still_sees_what_others_add(spark, table, mon
     monkeypatch.setattr(tables, "glob", lambda session, pattern: patterns.append(pattern) or glob(session, pattern))
     assert column(table.read(), "text") == list("abcde")
     assert not any("batch=*" in pattern or "batch=00000001" in pattern for pattern in patterns)
+
+
+def test_opening_a_table_costs_the_same_after_20_and_2000_batches(spark, table, monkeypatch):
+    def calls_after(batches):
+        # Batches without rows, made up for the test by repeating the receipt of a real one.
+        for number in range(3, batches + 1):
+            receipt.with_name(f"{number:08d}_append_idle-{number}.json").write_text(receipt.read_text())
+        calls.clear()
+        reopened = Table(spark, table.path, COLUMNS, "day")
+        assert (len(reopened.labels()), column(reopened.read(), "text")) == (batches, list("abcd"))
+        return dict(calls)
+
+    def counted(function):
+        return lambda *arguments: calls.update([function.__name__]) or function(*arguments)
+
+    table.append(table.read([]), "idle")
+    receipt, calls = Path(table.path, "_receipts", "00000002_append_idle.json"), Counter()
+    for name in ("glob", "exists", "read_text"):
+        monkeypatch.setattr(tables, name, counted(getattr(tables, name)))
+    assert calls_after(20) == calls_after(2_000) == {"glob": 1, "exists": 2, "read_text": 1}
+
+
+def test_only_batches_that_share_a_day_and_a_bucket_are_near(spark, tmp_path):
+    table = Table(spark, str(tmp_path), COLUMNS, "day", bucket_by="id")
+    batches = {
+        "same": [(-5, MONDAY), (90_000, MONDAY)],
+        "other-day": [(90_000, TUESDAY)],
+        "around": [(89_999, MONDAY), (90_001, MONDAY), (None, MONDAY)],
+        "far": [(90_000 + 9 * BUCKETS, MONDAY)],
+        "undated": [(7, None)],
+        "new": [(90_000, MONDAY), (None, MONDAY), (7, None)],
+        "later": [(90_000, MONDAY)],
+    }
+    for label, keys in batches.items():
+        table.append(frame(spark, COLUMNS, [(key, label, day) for key, day in keys]), label)
+    assert table.footprint("new") == Footprint.of(table.read_batch("new"), "day", "id")
+    for opened in (table, Table(spark, table.path, COLUMNS, "day", bucket_by="id")):
+        assert sorted(opened.near(opened.footprint("new"), "new")) == ["same", "undated"]
+
+
+def test_a_day_that_has_gone_quiet_is_merged_too(spark, table):
+    for label, day in (("late", MONDAY), ("next", TUESDAY), ("last", TUESDAY)):
+        assert len(table.read([str(MONDAY)]).inputFiles()) == 1 + (label != "late")
+        table.append(frame(spark, COLUMNS, [(9, label, day)]), label)
+        table.compact(min_batches=4)
+    assert [len(table.read([str(day)]).inputFiles()) for day in (MONDAY, TUESDAY)] == [1, 3]

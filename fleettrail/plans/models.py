@@ -3,8 +3,11 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleettrail.models import forecasts, route_recognition, route_shapes, street_kinds
+from fleettrail.models.call_recovery import CallRecovery
+from fleettrail.operators import calls, validation
 from fleettrail.sources.datasets import Dataset
 
 FIRST_HELD_OUT_TRACK_DAY = datetime.date(2024, 2, 19)
@@ -23,6 +26,15 @@ def next_stop_forecast(
     return forecasts.forecast_hops(Dataset(spark, folder).table("stop_events"), first_day)
 
 
+def stop_call_recovery(
+    spark: SparkSession, folder: str, first_day: datetime.date = FIRST_HELD_OUT_STOP_DAY
+) -> DataFrame:
+    """The stops and arrival times, from pings alone, of the trips that have no stop page from before ``first_day``."""
+    pings, roster, stop_events = Dataset(spark, folder).tables("raw_pings", "vehicle_roster", "stop_events")
+    known = calls.reported_calls(stop_events).where(F.col("service_date") < first_day)
+    return CallRecovery().recover(validation.valid_pings(pings, roster), known)
+
+
 def placeholder_route_model(
     spark: SparkSession, folder: str, first_day: datetime.date = FIRST_HELD_OUT_TRACK_DAY
 ) -> DataFrame:

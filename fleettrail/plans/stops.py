@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleettrail import schemas
 from fleettrail.jobs import loading
-from fleettrail.operators import calls, motion, trips, validation
+from fleettrail.operators import calls, motion, network, trips, validation
 from fleettrail.plans.workspace import open_warehouse
 from fleettrail.session import cached, checkpoint
 from fleettrail.sources import stop_pages
@@ -78,6 +78,16 @@ def stop_reach_times(spark: SparkSession, folder: str) -> DataFrame:
     return calls.reach_times(_stop_events(spark, folder))
 
 
+def route_stop_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stops each route serves in which order, and how often trips skip stops or leave the usual pattern."""
+    return network.stop_patterns(_stop_events(spark, folder))
+
+
+def stop_transfer_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how soon riders can change from one route to another at each shared stop."""
+    return network.transfer_waits(_stop_events(spark, folder))
+
+
 def _stop_events(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).table("stop_events")
 

@@ -2,14 +2,14 @@
 
 A conversation is cut into parts of bounded size, of which nearly all have one. For a longer one, each part reports its
 cost between every two states of the automaton, these small tables decide the states at the cuts, and the parts are
-then repaired in parallel. The cost is the same as that of repairing the conversation in one piece.
+then repaired in parallel and joined. The cost is the same as that of repairing the conversation in one piece.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,11 +21,14 @@ from fleettrail.operators.spreading import lookup
 from fleettrail.session import checkpoint
 
 PART_BYTES = 2**20
+MAX_TEXT_BYTES = 2**31 - 2**16
+"""The most that Spark can hold in one value."""
 
 # Other names that chat logs give the roles.
 _ALIASES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "function": "tool"}
 _BYTES_PER_TURN = 64
 _TURN_ORDER = ("turn", "role", "digest")
+_COUNTS = ("n_turns", "n_merged", "n_relabelled", "n_inserted", "repair_cost")
 _RENDERED = (
     "part bigint, text string, roles array<string>, loss_spans array<struct<start: bigint, end: bigint>>, "
     "n_turns bigint, n_merged bigint, n_relabelled bigint, n_inserted bigint, repair_cost bigint"
@@ -51,36 +54,69 @@ def render(
     chat_format: ChatFormat = ChatFormat(),
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """For rows of ``(conv_id, turn, role, text)``, one row per conversation and ``part``.
+    """For rows of ``(conv_id, turn, role, text)``, one row per conversation, with its whole rendered ``text``.
 
-    The parts' ``text``, in ascending order, is the rendered conversation; only one of over ``part_bytes`` has several.
-    ``roles`` lists the turns that begin in a part, and ``loss_spans`` the code points in it that the trained role
-    really wrote. ``n_turns`` counts the turns read, and ``repair_cost`` prices the merges, relabels and insertions.
+    ``roles`` lists its turns, and ``loss_spans`` the code points that the trained role really wrote. ``n_turns`` counts
+    the turns read, and ``repair_cost`` prices the merges, relabels and insertions.
 
     Turns are ordered by number, null first, then by role and a hash of the text. Exact copies of a turn count once.
     A null text is empty. Roles are trimmed, lower-cased and translated by the format's aliases; a null or unknown role
-    is given the one that fits best. Turns without a ``conv_id`` form one conversation. Other columns are ignored.
+    is given the one that fits best. Turns without a ``conv_id`` form one conversation. Other columns are ignored, and
+    an empty table gives no rows. A text beyond :data:`MAX_TEXT_BYTES` fails the job; :func:`render_parts` takes those.
     """
+    short, long = _render(turns, automaton, chat_format, part_bytes)
+    return short.drop("part") if long is None else short.drop("part").unionByName(_joined(checkpoint(long)))
+
+
+def render_parts(
+    turns: DataFrame,
+    automaton: TurnAutomaton = TurnAutomaton(),
+    chat_format: ChatFormat = ChatFormat(),
+    part_bytes: int = PART_BYTES,
+) -> DataFrame:
+    """Like :func:`render`, but each ``part`` stays a row of its own, so no task ever holds a whole conversation."""
+    short, long = _render(turns, automaton, chat_format, part_bytes)
+    return short if long is None else short.union(long)
+
+
+def _render(
+    turns: DataFrame, automaton: TurnAutomaton, chat_format: ChatFormat, part_bytes: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rendered conversations of a single part, and the rendered parts of the others, if there are any."""
     cleaned = _cleaned(turns, chat_format.aliases)
     sizes = cleaned.groupBy("key").agg(F.sum("size").alias("size"))
     long_keys = checkpoint(sizes.where(F.col("size") > part_bytes).select("key"))
     short = lookup(cleaned, long_keys, ["key"], "left_anti").repartition("conv_id").groupBy("conv_id")
     parts = short.agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "text"))).alias("turns"))
     parts = parts.selectExpr("*", "0L AS part", "true AS is_last", f"'{START}' AS entry", "string(NULL) AS leave")
-    if not long_keys.isEmpty():
-        cut = checkpoint(_cut_into_parts(lookup(cleaned, long_keys, ["key"], "left_semi"), part_bytes))
-        placed = cut.join(_states_at_cuts(cut, automaton), ["key", "part"])
-        parts = parts.unionByName(placed.drop("key"))
 
     schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_RENDERED)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def render_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rendered = [_render_part(part, automaton, chat_format) for part in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rendered, arrow_schema)
 
-    return parts.mapInArrow(render_parts, schema)
+    if long_keys.isEmpty():
+        return parts.mapInArrow(render_batches, schema), None
+    cut = checkpoint(_cut_into_parts(lookup(cleaned, long_keys, ["key"], "left_semi"), part_bytes))
+    placed = cut.join(_states_at_cuts(cut, automaton), ["key", "part"])
+    return parts.mapInArrow(render_batches, schema), placed.mapInArrow(render_batches, schema)
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """One row for the parts of each conversation. Where each part begins is worked out from their sizes alone."""
+    earlier = Window.partitionBy("conv_id").orderBy("part")
+    sizes = parts.select("conv_id", "part", F.length("text").alias("chars"), F.octet_length("text").alias("bytes"))
+    refusal = F.raise_error("A rendered conversation cannot exceed 2 GB. Use render_parts for such data.")
+    start = F.when(F.sum("bytes").over(earlier) <= MAX_TEXT_BYTES, F.sum("chars").over(earlier) - F.col("chars"))
+    placed = lookup(parts, sizes.select("conv_id", "part", start.otherwise(refusal).alias("at")), ["conv_id", "part"])
+    spans = F.expr("transform(loss_spans, span -> struct(span.start + at AS start, span.end + at AS end)) AS spans")
+    pieces = F.sort_array(F.collect_list(F.struct("part", "text", "roles", spans))).alias("pieces")
+    gathered = placed.groupBy("conv_id").agg(pieces, *(F.sum(name).alias(name) for name in _COUNTS))
+    whole = "array_join(pieces.text, '') AS text", "flatten(pieces.roles) AS roles"
+    return gathered.selectExpr("conv_id", *whole, "flatten(pieces.spans) AS loss_spans", *_COUNTS)
 
 
 def _cleaned(turns: DataFrame, aliases: Mapping[str, str]) -> DataFrame:

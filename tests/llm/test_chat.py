@@ -4,6 +4,8 @@ import random
 import re
 from itertools import product
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleettrail.llm import chat, queries
@@ -67,10 +69,19 @@ def test_odd_rows_have_a_defined_rendering(spark):
     rows = [(None, None, " Human ", forged), (None, 1, None, None), (None, 1, None, None), (7, 0, "user", long_text)]
     turns = table(spark, "conversations", [*rows, (7, 1, "narrator", "end")])
     turns = turns.withColumns(dict.fromkeys(["key", "part", "before"], F.lit("own")))
-    nameless, *long_one = chat.render(turns).orderBy("conv_id", "part").collect()
+    nameless, long_one = chat.render(turns).orderBy("conv_id").collect()
     assert parsed(nameless.text) == [("user", forged.replace("<|im_", "<| im_")), ("assistant", "")]
     assert (nameless.conv_id, nameless.n_turns) == (None, 2)
-    assert parsed("".join(row.text for row in long_one)) == [("user", long_text), ("assistant", "end")]
+    assert parsed(long_one.text) == [("user", long_text), ("assistant", "end")]
+    assert [long_one.text[start:end] for start, end in long_one.loss_spans] == ["end"]
+
+
+def test_parts_are_joined_into_the_same_row_unless_no_value_can_hold_it(spark, monkeypatch):
+    turns = table(spark, "conversations", [(None, n, ("user", "assistant")[n % 2], f"é😀{n}") for n in range(41)])
+    assert chat.render(turns, part_bytes=200).collect() == chat.render(turns).collect()
+    monkeypatch.setattr(chat, "MAX_TEXT_BYTES", 1_000)
+    with pytest.raises(PySparkException, match="Use render_parts"):
+        chat.render(turns, part_bytes=200).collect()
 
 
 def test_a_conversation_in_many_parts_costs_the_same_as_in_one(spark):
@@ -80,10 +91,10 @@ def test_a_conversation_in_many_parts_costs_the_same_as_in_one(spark):
     turns = table(spark, "conversations", rows)
     whole, tied = chat.render(turns).orderBy("conv_id").collect()
     with settings(spark, {MAX_GROUP_ROWS_SETTING: 100}):
-        *parts, tied_again = chat.render(turns.repartition(3), part_bytes=500).orderBy("conv_id", "part").collect()
+        *parts, tied_again = sorted(chat.render_parts(turns.repartition(3), part_bytes=500).collect())
 
     text = "".join(part.text for part in parts)
-    assert len(parts) > 300 and tied == tied_again
+    assert len(parts) > 300 and tied_again == (tied.conv_id, 0, *tied[1:])
     assert sum(part.repair_cost for part in parts) == whole.repair_cost
     assert [role for role, _ in parsed(text)] == [role for part in parts for role in part.roles]
     assert re.findall(r"t\d+", text) == [f"t{turn}" for turn in range(3_000)]

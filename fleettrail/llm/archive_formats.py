@@ -1,6 +1,5 @@
 """The record framing of ARC (versions 1 and 2) and WARC files. Both give each record a header and a declared length."""
 
-import gzip
 import io
 import re
 import zlib
@@ -13,7 +12,9 @@ _ARC_VERSION_2 = rb"(?P<result_code>\d{1,3}|-) (?P<checksum>[^ ]+) (?P<location>
 _ARC_LENGTH = rb"(?P<length>\d{1,10})\r?\n"
 _ARC_HEADERS = {1: re.compile(_ARC_START + _ARC_LENGTH), 2: re.compile(_ARC_START + _ARC_VERSION_2 + _ARC_LENGTH)}
 
+_GZIP_MEMBER = re.compile(rb"\x1f\x8b\x08[\x00-\x1f]")
 _READ_AT_ONCE = 2**24
+_INFLATED_AT_ONCE = 2**13
 
 
 def arc_records(content: bytes) -> Iterator[dict]:
@@ -33,18 +34,73 @@ def warc_member(header: str, block: bytes) -> bytes:
 
 
 def _guarded(parse: Callable[[BinaryIO], Iterator[dict]], content: bytes) -> Iterator[dict]:
-    """Parse a plain or gzipped file. Offsets count uncompressed bytes."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    try:
-        yield from parse(stream)
-    except (gzip.BadGzipFile, EOFError, zlib.error):
-        yield {"problem": "broken compression"}
+    """Parse a plain or gzipped file. Offsets count the uncompressed bytes that could be read."""
+    if not content.startswith(b"\x1f\x8b"):
+        yield from parse(io.BytesIO(content))
+        return
+    members = _SoundMembers(content)
+    yield from parse(io.BufferedReader(members))
+    yield from ({"offset": offset, "problem": "broken compression"} for offset in members.gaps)
+
+
+class _SoundMembers(io.RawIOBase):
+    """What the members of a gzip file hold. A damaged one is left out and noted in ``gaps``, and the next is sought."""
+
+    def __init__(self, content: bytes):
+        self.gaps: list[int] = []
+        self._pieces, self._piece, self._position = self._inflate(content), memoryview(b""), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._piece = self._piece or memoryview(next(filter(None, self._pieces), b""))
+        size = min(len(buffer), len(self._piece))
+        buffer[:size], self._piece = self._piece[:size], self._piece[size:]
+        self._position += size
+        return size
+
+    def _inflate(self, content: bytes) -> Iterator[bytes]:
+        """A member is passed on once its checksum holds. Only one that is too large to hold goes on in parts."""
+        end, is_lost = 0, False
+        while True:
+            found = _GZIP_MEMBER.search(content, end)
+            start = found.start() if found else len(content)
+            if content[end:start].strip(b"\0") and not is_lost:
+                self.gaps.append(self._position)
+            if not found:
+                return
+            inflater, held, end = zlib.decompressobj(31), bytearray(), start
+            try:
+                while not inflater.eof and (part := content[end : end + _INFLATED_AT_ONCE]):
+                    held += inflater.decompress(part)
+                    end += len(part) - len(inflater.unused_data)
+                    if len(held) >= _READ_AT_ONCE:
+                        yield held
+                        held = bytearray()
+                # A file that is a single member and merely ends early keeps the records that it has.
+                is_cut_file = start == 0 and not inflater.eof and not _GZIP_MEMBER.search(content, 1)
+                yield held if inflater.eof or is_cut_file else b""
+            except zlib.error:
+                pass
+            if is_lost := not inflater.eof:
+                self.gaps.append(self._position)
+                end = start + 1
 
 
 def _arc_records(stream: BinaryIO) -> Iterator[dict]:
-    """A file's first record describes it and names the version of the rest. After a bad line, a header is sought."""
-    version, is_lost = None, False
+    """A file's first record describes it and names the version of the rest. After a bad line, a header is sought.
+
+    If the description is lost, the first header that is found decides the version.
+    """
+    version, is_lost, is_described = None, False, False
     for offset, line in _lines(stream):
+        is_described = is_described or line.startswith(b"filedesc://")
+        if not (version or is_described) and line.rstrip()[-1:].isdigit():
+            version = next((number for number in (2, 1) if _ARC_HEADERS[number].match(line)), None)
         if line.startswith(b"filedesc://") and (header := _ARC_HEADERS[2].match(line) or _ARC_HEADERS[1].match(line)):
             description = _arc_record(header, stream)
             version, is_lost = {b"1": 1, b"2": 2}.get(description["block"].split(b" ", 1)[0]), False

@@ -5,6 +5,7 @@
 Spark's ``binaryFile`` source gives them, so one task holds one file, customarily of 100 MB.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from fleettrail.llm.archive_formats import arc_records, warc_member, warc_records
 from fleettrail.operators.spreading import lookup
 from fleettrail.session import change_suffix, checkpoint
+from fleettrail.sources.folders import read_contents
 
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 64 * 2**20
@@ -32,14 +34,31 @@ _ARC_FIELDS = (
 )
 
 
-def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder as rows of ``(path, content)``."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path", "content")
+def archive_files(spark: SparkSession, folder: str, with_hidden: bool = True) -> DataFrame:
+    """The files under a folder as rows of ``(path, content)``.
+
+    Spark skips names that begin with ``_`` or ``.``, so archives under such names are fetched through PyArrow. Turn
+    that off if there can be none, or if only Spark can reach the store.
+    """
+    visible = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path", "content")
+    if not with_hidden:
+        return visible
+    hidden = read_contents(spark, folder, F.col("file_path").rlike(r"(?is)(\A|/)[_.].*\.w?arc(\.gz)?\z"))
+    return visible.union(hidden.select(F.concat_ws("/", "root", "file_path"), "content"))
 
 
-def convert(files: DataFrame, folder: str, precedence: Column | None = None) -> None:
-    """Write the records of some ARC files into a new folder of WARC files. See :func:`to_warc_records`."""
-    write_warc(to_warc_records(read_arc(files), precedence), folder)
+def convert(files: DataFrame, folder: str, precedence: Column | None = None) -> DataFrame:
+    """Write the records of some ARC files into a new folder of WARC files. See :func:`to_warc_records`.
+
+    Damage costs only the records that it hits. It is logged, and returned as rows of ``path, offset, problem``.
+    Columns other than ``path`` and ``content`` are ignored, whatever their names. No files give an empty folder.
+    """
+    records = read_arc(files)
+    write_warc(to_warc_records(records, precedence), folder)
+    problems = checkpoint(records.where("problem IS NOT NULL").select("path", "offset", "problem"))
+    if count := problems.count():
+        logging.getLogger("fleettrail").warning("The archives are damaged in %d places.", count)
+    return problems
 
 
 def read_arc(files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleettrail.llm import archives
+from fleettrail.llm.archive_formats import arc_records
 from tests.support import column, frame
 
 HTTP = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -31,7 +32,7 @@ def files(spark, **contents):
 
 def converted(spark, folder, **contents):
     archives.convert(files(spark, **contents), str(folder))
-    return archives.read_warc(archives.archive_files(spark, str(folder)))
+    return archives.read_warc(archives.archive_files(spark, str(folder), with_hidden=False))
 
 
 @pytest.mark.parametrize("version", [1, 2])
@@ -106,6 +107,40 @@ def test_damage_is_reported_and_the_records_around_it_are_kept(spark, tmp_path):
     assert kept.orderBy("payload").collect() == [(b"fi", "unspecified"), (b"fine", None), (b"fine", None)]
 
 
+def gzipped_members(version, count):
+    records = (record(version, f"http://{number}.example/", HTTP + PAGE + b"%d" % number) for number in range(count))
+    return [gzip.compress(member, mtime=0) for member in (description(version), *records)]
+
+
+@pytest.mark.parametrize("version", [1, 2])
+def test_any_damaged_byte_costs_at_most_its_own_member_and_is_reported(version):
+    content = b"".join(gzipped_members(version, 3))
+    sound = [found["block"] for found in arc_records(content)]
+    for place in range(2, len(content)):
+        found = list(arc_records(content[:place] + bytes([content[place] ^ 0x55]) + content[place + 1 :]))
+        kept, problems = [own["block"] for own in found if not own["problem"]], [own for own in found if own["problem"]]
+        assert set(kept) <= set(sound) and len(kept) >= 3 and (len(kept) == 4 or problems), place
+
+
+def test_a_file_that_was_gzipped_whole_and_cut_keeps_its_first_records():
+    content = gzip.compress(b"".join(map(gzip.decompress, gzipped_members(1, 100))))
+    problems = [found["problem"] for found in arc_records(content[:-100])]
+    assert problems.count(None) > 50 and problems[-1] == "broken compression"
+
+
+def test_a_hidden_file_with_one_bad_checksum_loses_one_record(spark, tmp_path):
+    members = gzipped_members(2, 100)
+    members[4] = members[4][:-8] + b"oops" + members[4][-4:]
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "_a.arc.gz").write_bytes(b"".join(members))
+    (tmp_path / "arc" / "_SUCCESS").write_text("not an archive")
+
+    (problem,) = archives.convert(archives.archive_files(spark, f"{tmp_path}/arc"), f"{tmp_path}/warc").collect()
+    assert problem.path.endswith("/arc/_a.arc.gz") and problem.problem == "broken compression"
+    payloads = set(column(archives.read_warc(archives.archive_files(spark, f"{tmp_path}/warc")), "payload"))
+    assert [number for number in range(100) if PAGE + b"%d" % number not in payloads] == [3]
+
+
 def test_files_are_bounded_and_hold_one_gzip_member_per_record(spark, tmp_path):
     blocks = [HTTP + bytes([number]) * size for number, size in enumerate([10, 20, 17 * 2**20, 30, 40])]
     content = description(2) + b"".join(record(2, "http://a.example/", block) for block in blocks)

@@ -1,64 +1,63 @@
 """Encoding many texts at once with a tokenizer that drops white space, by asking it about each distinct word once."""
 
 import json
-from itertools import chain
+import os
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 IDS = pa.large_list(pa.uint32())
 
 _REMEMBERED_BYTES = 96 * 2**20
-_WORDS_PER_CALL = 256
-_BETWEEN_WORDS = " \a "
+_WORDS_PER_CALL = 512
 
-# The steps of a tokenizer file that never look across white space, and those that cut a text there and drop it.
-_LOCAL_NORMALIZERS = [
+# The steps of a tokenizer file that lower-cases a text, drops its white space, and spells each piece by its bytes.
+_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
 ]
-_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTERS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": _WORDS}, "behavior": "Removed", "invert": True},
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _PIECES}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# All that those steps do to such a word is to lower-case it, part it from the mark, and read its UTF-8 as Latin-1.
+_PLAIN_WORD = "^[A-Za-zá-ìî-öø-ÿ]+[.,]?$"
 
 
 class WordEncoder:
     """Gives the ids of the ``tokenizers`` library several times as fast. Its memory of words has a fixed bound."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        (self._separator,) = self._ids_of([_BETWEEN_WORDS])
+        # A task has one core, and the library's idle threads would spin on the others.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._whole = Tokenizer.from_str(definition)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        self._model_only = Tokenizer(self._whole.model)
+        self._model_only.pre_tokenizer = WhitespaceSplit()
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], IDS)
 
     @staticmethod
     def suits(definition: str) -> bool:
-        """Whether a tokenizer file gives every text the ids of its words, one after the other."""
+        """Whether a tokenizer file is of the kind that gives every text the ids of its words, one after the other."""
         parts = json.loads(definition)
-        normalizer, splitter = parts["normalizer"] or {"normalizers": []}, parts["pre_tokenizer"] or {}
-        first, *later = splitter.get("pretokenizers") or [splitter]
         return (
-            all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-            and first in _WORD_SPLITTERS
-            and all(step["type"] == "ByteLevel" for step in later)
-            and all(token["content"].split() == [token["content"]] for token in parts["added_tokens"])
+            parts["normalizer"] == {"type": "Sequence", "normalizers": _NORMALIZERS}
+            and parts["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _SPLITTERS}
+            and all(re.fullmatch(r"<\S+>", token["content"]) for token in parts["added_tokens"])
             and not parts["model"].get("dropout")
         )
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text, none of which is null."""
-        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-        coded = words.flatten().dictionary_encode()
-        per_word = self._recall(coded.dictionary).take(coded.indices)
-        return pa.LargeListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+        return _by_words(texts.cast(pa.large_string()), lambda words: _by_words(_simplified(words), self._recall))
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         """The ids of some distinct words. When memory is full the newer half goes, as common words come early."""
@@ -67,21 +66,45 @@ class WordEncoder:
         asked_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         known, places = np.flatnonzero(asked_at >= 0), np.full(len(distinct), -1)
         places[asked_at[known]] = known
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
 
-        new = distinct.take(unknown)
-        learned = (self._encode(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
+        unknown = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(distinct.take(unknown), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = unknown[is_plain], unknown[~is_plain]
+        learned = [*self._encode(distinct.take(plain), True), *self._encode(distinct.take(others), False)]
+        added = np.concatenate([plain, others])
+        places[added] = len(self._words) + np.arange(len(added))
+        self._words = pa.concat_arrays([self._words, distinct.take(added)])
+        self._ids = pa.concat_arrays([self._ids, *learned])
         return self._ids.take(places)
 
-    def _encode(self, words: pa.Array) -> pa.Array:
+    def _encode(self, words: pa.Array, are_plain: bool) -> Iterator[pa.Array]:
         """One call for many words costs half as much. They are asked singly if one of them holds the separator."""
-        words = words.to_numpy(zero_copy_only=False).tolist()
-        ids = np.fromiter(chain(*self._ids_of([_BETWEEN_WORDS.join(["", *words, ""])])), np.uint32)
-        if len(self._separator) == 1 and len(borders := np.flatnonzero(ids == self._separator[0])) == len(words) + 1:
-            return pa.LargeListArray.from_arrays(borders - np.arange(len(borders)), np.delete(ids, borders))
-        return pa.array(self._ids_of(words), IDS)
-
-    def _ids_of(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        tokenizer, between = (self._model_only, " 0 ") if are_plain else (self._whole, " \a ")
+        separator = _ids(tokenizer, between)
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            text = between.join(["", *some, ""])
+            ids = _ids(tokenizer, text.encode().decode("latin-1") if are_plain else text)
+            if len(separator) == 1 and len(borders := np.flatnonzero(ids == separator)) == len(some) + 1:
+                yield pa.LargeListArray.from_arrays(borders - np.arange(len(borders)), np.delete(ids, borders))
+            else:
+                yield pa.array([_ids(self._whole, word) for word in some], IDS)
+
+
+def _by_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of some texts, given a function for those of their distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    per_word = encode(coded.dictionary).take(coded.indices)
+    return pa.LargeListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from their mark, which leaves far fewer distinct ones."""
+    parted = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parted, words)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, np.uint32)

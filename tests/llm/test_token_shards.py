@@ -97,6 +97,7 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text_even_while_forgetting
     encode, ids_of, chance = WordEncoder(WORD_FILE.read_text()), ids_by_library(WORD_FILE), random.Random(1)
     for seed in range(20):
         texts = ["".join(chance.choices(TRICKY_PIECES, k=size)) for size in range(60 * (seed % 2))] + [prose(300, seed)]
+        texts += [f"Ab{letter}c, {letter}. x{letter} {letter}.," for letter in map(chr, range(seed, 400, 20))]
         assert encode(pa.array(texts)).to_pylist() == [ids_of(text)[:-1] for text in texts]
     assert [WordEncoder.suits(file.read_text()) for file in (WORD_FILE, BYTE_FILE)] == [True, False]
 

@@ -22,9 +22,10 @@ from fleettrail.llm.words import utf8_texts, window_hashes, word_hashes
 from fleettrail.operators.spreading import spread
 from fleettrail.session import checkpoint
 
-# Everyday insults in English, German, French and Spanish, for use before any label has been seen.
+# Everyday insults and profanity in English, German, French and Spanish, for use before any label has been seen.
 SEED_TERMS = (
     *"asshole bastard bitch cretin dumbass idiot imbecile loser moron pathetic scum stupid worthless".split(),
+    *"cunt dickhead fuck fucker fucking motherfucker shithead slut".split(),
     *"abschaum arschloch dummkopf trottel vollidiot".split(),
     *"abruti connard crétin imbécile salaud".split(),
     *"cabrón estúpido gilipollas idiota imbécil".split(),
@@ -33,29 +34,33 @@ SEED_TERMS = (
 _ORDINARY_WORDS = frozenset(
     "batch birch botch butch idiom laser loner looser lose loses lover lower moon mormon morn salad salud".split()
 )
+# Verbs that are abuse only if the next word is their victim.
+_THREATS, _VICTIMS = frozenset("kill murder rape stab strangle".split()), frozenset(["you", "yourself", "u"])
 
 _TOKEN = re.compile(r"[\w@$*]+")
 _UNMASKED = str.maketrans("013457@$", "oieastas")
-_LONGEST_TERM = 40
 _CACHED_TOKENS = 500_000
 
 # The log-odds that a word is abusive before its own labelled uses are counted.
 _SEED_ODDS, _ORDINARY_ODDS = 4.0, -7.0
+# The log-odds from which a word counts as a term. It is weighed by them, so a doubtful term adds little.
+_TERM_FROM_ODDS = -3.0
 # What a misspelling keeps of the belief in its term. Few misspellings change the first letter.
 _BELIEF_PER_EDIT, _BELIEF_WITH_OTHER_INITIAL = 0.7, 0.1
 _TOXIC_SHARE_OF_USES = 0.95
 
 _WINDOW_WORDS = 8
 _OPEN_QUOTE = re.compile(r"""(?:(?<!\w)["“„'‘](?!\s)|«)(?:[^"“”„«»'‘’]|(?<=\w)['’](?=\w))*\Z|\n>[^\n]*\Z""")
+_ADDRESSEES = frozenset("you your yourself u ur dich bist toi vous eres usted".split())
 # Words near a hit: how many words back and ahead they count, and what they add to the log-odds of abuse.
 _CONTEXT_CUES = (
-    ({"you", "your", "yourself", "u", "ur", "du", "dich", "tu", "toi", "vous", "eres", "usted"}, 4, 2, 1.5),
+    (_ADDRESSEES | {"du", "tu"}, 4, 2, 1.5),
     ({"said", "says", "wrote", "called", "quote", "quoted", "word", "term", "insult", "slur", "means"}, 5, 3, -3.0),
     ({"sagte", "nannte", "wort", "traité", "mot", "dijo", "llamó", "palabra"}, 5, 3, -3.0),
     ({"not", "never", "isn", "aren", "nicht", "kein", "pas", "nunca"}, 3, 0, -3.0),
 )
 _PLAIN_USE_ODDS, _QUOTED_ODDS = 3.0, -5.5
-_PRIOR_WEIGHTS = (-4.0, 2.0, 0.0, 4.0)
+_PRIOR_WEIGHTS = (-4.0, 2.0, 0.0, 4.0, 5.0)
 
 
 @dataclass(frozen=True)
@@ -68,7 +73,8 @@ class ToxicityModel:
     """For terms and the words near them, the number of clean and of toxic examples that have them."""
     toxic_share: float = 0.5
     weights: Sequence[float] = _PRIOR_WEIGHTS
-    """For a constant, and the logarithms of abuse, of mere mentions and of abuse per hundred words."""
+    """For a constant; the logarithms of abuse, of mere mentions and of abuse per hundred words; and the strongest
+    window in which someone is addressed, which no amount of other text dilutes."""
 
     @property
     def evidence_per_use(self) -> tuple[float, float]:
@@ -78,19 +84,15 @@ class ToxicityModel:
 
 
 def fit(
-    documents: DataFrame,
-    labels: DataFrame,
-    seed_terms: Sequence[str] = SEED_TERMS,
-    max_examples: int = 200_000,
-    max_terms: int = 2_000,
-    max_near_words: int = 100_000,
+    documents: DataFrame, labels: DataFrame, seed_terms: Sequence[str] = SEED_TERMS, max_examples: int = 200_000
 ) -> ToxicityModel:
     """Learn from the documents that have a row ``(doc_id, toxic)`` in ``labels``.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of the id, and of texts that look like copies
-    only one. The model keeps the ``max_terms`` best proven terms, and the label counts of the ``max_near_words``
-    commonest words that resemble a term, so that an ordinary word is not taken for a misspelling. Null labels are
-    ignored, and of contradictory ones toxic wins. Without labels the result is the model of the seed terms.
+    only one. That is the only bound. The model keeps every word that two or more of them make likely enough to be
+    abusive, and the label counts of every word that resembles a term, so that an ordinary word is not taken for a
+    misspelling. Null labels are ignored, and of contradictory ones toxic wins. Without labels, as for an empty table,
+    the result is the model of the seed terms.
     """
     examples, n_clean, n_toxic = _examples(documents, labels, max_examples)
     model = ToxicityModel(tuple(seed_terms), toxic_share=(n_toxic + 1) / (n_clean + n_toxic + 2))
@@ -98,10 +100,10 @@ def fit(
 
     per_clean, per_toxic = model.evidence_per_use
     odds = _ORDINARY_ODDS + per_clean * F.col("clean") + per_toxic * F.col("toxic")
-    proven = uses.where((odds > -3) & (F.col("toxic") >= max(2, n_toxic / 500))).orderBy(odds.desc(), "word")
-    model = replace(model, learned_terms=tuple(row.word for row in proven.take(max_terms)))
-    near = _near_words(uses, [*model.seed_terms, *model.learned_terms])
-    near = near.orderBy(F.col("edits") > 0, F.expr("clean + toxic").desc(), "word").take(max_near_words)
+    # One example alone proves nothing: each is later judged by the evidence of the others.
+    proven = uses.where((odds > _TERM_FROM_ODDS) & (F.col("toxic") > 1)).select(-odds, "word").collect()
+    model = replace(model, learned_terms=tuple(word for _, word in sorted(proven)))
+    near = _near_words(uses, [*model.seed_terms, *model.learned_terms]).collect()
     model = replace(model, uses={row.word: (row.clean, row.toxic) for row in near})
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,14 +115,16 @@ def fit(
 
     described = examples.mapInArrow(describe, "features array<double>, toxic int")
     patterns = sorted(described.groupBy("features").agg(F.sum("toxic"), F.count("*")).collect())
-    table = np.array([(*features, toxic, total) for features, toxic, total in patterns]).reshape(-1, 6)
-    return replace(model, weights=fit_logistic(table[:, :4], table[:, 4], table[:, 5], np.array(_PRIOR_WEIGHTS), 0.1))
+    table = np.array([(*features, toxic, total) for features, toxic, total in patterns])
+    *features, toxic, total = table.reshape(-1, len(_PRIOR_WEIGHTS) + 2).T
+    return replace(model, weights=fit_logistic(np.stack(features, 1), toxic, total, np.array(_PRIOR_WEIGHTS), 0.1))
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents with a ``score`` from 0 to 1 for their whole ``text``, in place of any column of that name.
 
-    Null and empty texts get the score of any text without hits. Repeated rows stay repeated. There is no shuffle.
+    Null and empty texts get the score of any text without hits. Repeated rows stay repeated, and an empty table
+    stays empty. There is no shuffle.
     """
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -145,15 +149,20 @@ class _Reader:
         """For a labelled example, its own uses are left out of the evidence, so that it looks like an unseen text."""
         text = (text or "").lower()
         tokens = _TOKEN.findall(text)
-        beliefs = self._beliefs(set(tokens), own_label)
-        abuse = mentions = 0.0
+        distinct = set(tokens)
+        beliefs = self._beliefs(distinct, own_label) | dict.fromkeys(_THREATS & distinct, 1.0)
+        abuse = mentions = strongest = 0.0
         if beliefs:
             starts = [found.start() for found in _TOKEN.finditer(text)]
             for place in (place for place, token in enumerate(tokens) if token in beliefs):
-                is_abuse = _chance_of_abuse(text, tokens, starts, place)
-                abuse += beliefs[tokens[place]] * is_abuse
-                mentions += beliefs[tokens[place]] * (1 - is_abuse)
-        return [1.0, math.log1p(abuse), math.log1p(mentions), math.log1p(100 * abuse / (len(tokens) + 50))]
+                belief, is_abuse = beliefs[tokens[place]], _chance_of_abuse(text, tokens, starts, place)
+                if tokens[place] in _THREATS and _VICTIMS.isdisjoint(tokens[place + 1 : place + 2]):
+                    continue
+                abuse += belief * is_abuse
+                mentions += belief * (1 - is_abuse)
+                if not _ADDRESSEES.isdisjoint(tokens[max(place - 4, 0) : place + 2]):
+                    strongest = max(strongest, belief * is_abuse**2)
+        return [1.0, math.log1p(abuse), math.log1p(mentions), math.log1p(100 * abuse / (len(tokens) + 50)), strongest]
 
     def _beliefs(self, tokens: set[str], own_label: int | None) -> dict[str, float]:
         """For each token that may be a term, the chance that it is an abusive word."""
@@ -226,7 +235,7 @@ def _word_uses(examples: DataFrame) -> DataFrame:
             by_label = (Counter(), Counter())
             for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
                 by_label[label].update(set(map(_unmasked, set(_TOKEN.findall((text.as_py() or "").lower())))))
-            words = [word for word in by_label[0].keys() | by_label[1].keys() if 0 < len(word) <= _LONGEST_TERM]
+            words = [word for word in by_label[0].keys() | by_label[1].keys() if word]
             counts = [pa.array([uses.get(word, 0) for word in words], pa.int32()) for uses in by_label]
             yield pa.record_batch([pa.array(words, pa.string()), *counts], ["word", "clean", "toxic"])
 

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -57,6 +58,35 @@ def test_the_end_of_a_very_long_text_counts(spark):
     assert clean < 0.1 and spoiled > 0.9
 
 
+def test_one_insult_or_threat_at_the_reader_is_not_diluted_by_a_long_text(spark):
+    openings = ["You are an idiot.", "I will fucking end you.", "I will kill you.", "Kill the job that you began."]
+    judged = scores(spark, ToxicityModel(), [f"{opening} {prose(900, 1)}" for opening in openings])
+    assert [judged[0] >= 0.7, judged[1] > 4 * judged[3], judged[2] >= 0.7, judged[3] < 0.05] == [True] * 4
+
+
+def test_the_scores_are_those_of_comparing_each_word_with_every_term(spark, monkeypatch):
+    class PlainLexicon(list):
+        def match(self, word):
+            near = ((edit_distance(word, term), term) for term in self)
+            return min((pair for pair in near if pair[0] <= allowed_edits(pair[1])), default=None)
+
+    chance, model = random.Random(1), ToxicityModel(learned_terms=["grobnak"], uses={"grobnak": (0, 30)})
+    terms = [*model.seed_terms, *model.learned_terms]
+    spellings = [term[:cut] + new + term[cut + 1 :] for term in terms for cut in (0, 3) for new in ("", "x", "xy")]
+    texts = [" ".join(chance.choices([*terms, *spellings, *["you", "said", "plain"] * 200], k=12)) for _ in range(60)]
+    by_automata = scores(spark, model, texts)
+    monkeypatch.setattr(toxicity, "Lexicon", PlainLexicon)
+    margins = np.array(list(map(toxicity._Reader(model).features, texts))) @ model.weights
+    assert np.allclose(by_automata, 1 / (1 + np.exp(-margins))) and len(set(by_automata)) > 40
+
+
+def test_every_proven_term_is_kept_however_many_and_however_long(spark):
+    terms = sorted({*words(2_200, 1), "x" * 60})
+    texts = [" ".join(random.Random(n).sample(terms, len(terms))) if n < 6 else prose(9, n, 5) for n in range(80)]
+    labels = table(spark, "labels", [(doc_id, 1, int(doc_id < 6)) for doc_id in range(80)])
+    assert sorted(toxicity.fit(documents(spark, texts), labels).learned_terms) == terms and len(terms) > 2_000
+
+
 def test_new_terms_are_learned_and_ordinary_neighbours_are_not_misspellings(spark):
     chance, texts = random.Random(1), []
     for doc_id in range(300):
@@ -79,7 +109,8 @@ def test_held_out_documents_are_judged_well(spark):
     rows = judged.where("held_out").collect()
     caught = sum(row.toxic and row.predicted for row in rows)
     assert sum(row.predicted and not row.toxic for row in rows) <= 0.03 * caught
-    # Junk keeps the label of the text that it was made from, but often none of its insults, so it is left aside.
+    assert caught >= 0.9 * sum(row.toxic for row in rows)
+    # Junk keeps the label of the text that it was made from, but often none of its insults. The rest must do better.
     assert sum(row.toxic and row.quality and not row.predicted for row in rows) <= 0.05 * caught
 
 

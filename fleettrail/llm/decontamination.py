@@ -53,6 +53,8 @@ def find_overlaps(
     Null texts have no words. An item without an id still hits, but is not listed. Repeated items count once, and
     repeated documents stay repeated. A benchmark of more than ``max_broadcast_bytes`` is taken in shards of that size,
     with one pass over the corpus for each and the same result.
+
+    A very long text is scanned whole. An empty table stays empty, and against an empty benchmark nothing is hit.
     """
     scanned, name = _scan(documents, benchmark, window_words, max_broadcast_bytes)
     overlap = F.col(name)

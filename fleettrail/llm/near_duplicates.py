@@ -35,7 +35,8 @@ def find_groups(documents: DataFrame, similarity: Similarity = Similarity(), for
 
     ``component_id`` is the least id that links lead to, and that document is the one ``kept``. Null and empty texts
     stand alone, and so does a row without an id, which is kept. Repeated rows stay repeated. If different texts share
-    an id, the links of each count for that id. Other columns are ignored.
+    an id, the links of each count for that id. A very long text is shingled whole. Other columns are ignored, and an
+    empty table gives no rows.
     """
     signed = checkpoint(_sign(documents, similarity, forest))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")

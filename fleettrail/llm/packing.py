@@ -34,7 +34,8 @@ def cut_into_pieces(
 
     Only a document longer than the capacity is cut: its first piece takes the remainder and the others are full.
     ``ids`` holds little-endian unsigned 32-bit integers, and ``start`` counts the document's ids before the piece.
-    A null or empty text gives one piece with just the end id. A repeated row gives its pieces again.
+    A null or empty text gives one piece with just the end id. A repeated row gives its pieces again. Other columns
+    are ignored, whatever their names, and an empty table gives no pieces.
     """
 
     def as_batch(pieces: list[tuple]) -> pa.RecordBatch:

@@ -89,7 +89,8 @@ def find_spans(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     A span is ``(kind, start, end, certain, probability)``. Places count code points from 0 and exclude the end. Spans
     are ordered by start and may overlap, but one that only the model selected is left out if another covers it.
-    Null and empty texts have no spans, and repeated rows stay repeated.
+    Null and empty texts have no spans, and very long ones are searched whole. Repeated rows stay repeated, and an
+    empty table stays empty.
     """
     return documents.withColumn("spans", computed_once(_selected(or_empty("text"), model)))
 

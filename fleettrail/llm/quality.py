@@ -66,7 +66,9 @@ CURRENT_POLICY = Policy(
 def ledger(documents: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per document: the ``carry`` columns, the :func:`measurements` of its ``text``, and ``failure_bits``.
 
-    There is no shuffle. A null text counts as empty, and so is too short. Repeated rows stay repeated.
+    There is no shuffle. A null text counts as empty, and so is too short. A very long text is measured whole.
+    Repeated rows stay repeated, and an empty table stays empty. Columns that are not carried are ignored, and a
+    carried one that is named like a measurement gives way to it.
     """
     measured = with_fields(documents.select(*carry, "text"), measurements(F.col("text"))).drop("text")
     return measured.withColumn("failure_bits", _failure_bits(F.struct("*")))

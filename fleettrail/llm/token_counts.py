@@ -32,7 +32,8 @@ class TokenLedger:
         ``deletes`` has a ``doc_id``, and ``upserts`` also ``text``, ``source`` and ``lang``. The rows of an id replace
         all that was counted for it under any tokenizer, so an id that is in both is revised. Only the upserts are
         tokenised. Null is a source and a language like any other, and a null text has no tokens. Repeated rows each
-        count. Rows without an id count but can never be changed, and deleting an unknown id does nothing.
+        count. Rows without an id count but can never be changed, and deleting an unknown id does nothing. Very long
+        texts count whole, other columns are ignored whatever their names, and an empty batch changes no total.
         """
         is_new = label not in self._deltas.labels()
         if is_new:

@@ -39,7 +39,8 @@ def judge(pages: DataFrame, rules: DataFrame, default_verdict: str = "allow") ->
     longer host; then ``block``. A null rule path is empty, and a rule without a host or a known action is ignored.
 
     If no rule fits, ``rule`` is null. The host is then tried again without user, port and final dot, so that these
-    cannot get round a rule, and failing that the verdict is ``default_verdict``. Other columns are ignored.
+    cannot get round a rule, and failing that the verdict is ``default_verdict``. Other columns are ignored. A very
+    long URL is judged whole, and an empty table gives no rows.
     """
     rules = rules.where("action IN ('allow', 'block') AND host <> '' AND NOT host RLIKE '[/?#]'").select(
         "action", _host_key(ascii_lower(F.col("host"))).alias("host_key"), or_empty("path").alias("path")

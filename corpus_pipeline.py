@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
-before it kept. All but the last return the columns that they were given. An empty table gives an empty result.
+before it kept. All but the last return the columns that they were given, to which redaction adds ``n_chars`` if it is
+missing. Very long texts are taken whole, and an empty table gives an empty result. Of repeated rows, deduplication
+keeps one; every other stage treats each like any row.
 """
 
 from pyspark.sql import DataFrame, SparkSession

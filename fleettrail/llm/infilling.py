@@ -26,6 +26,8 @@ _PREFIX, _MIDDLE, _SUFFIX = range(3)
 _SECTIONS = {PLAIN: (), PSM: (_PREFIX, _SUFFIX, _MIDDLE), SPM: (_SUFFIX, _PREFIX, _MIDDLE)}
 # What is known about a document travels as a piece of its own, which sorts before the others.
 _FACTS = -1
+_SORTED_BYTES_PER_TASK = 64 * 2**20
+_KEY_BYTES_PER_DOCUMENT = 1500
 _EXAMPLE = (
     "doc_id bigint, n_units bigint, form string, prefix_chars bigint, middle_chars bigint, "
     "text binary, output_sha256 string, restored_sha256 string"
@@ -75,10 +77,10 @@ def rearrange(documents: DataFrame, recipe: Recipe = Recipe(), with_text: bool =
     their names, and an empty table gives no rows. The texts are shuffled once; the second sort stays in its task.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary")).rdd
-    by_document = max(rows.getNumPartitions(), spark.sparkContext.defaultParallelism), itemgetter(0)
+    texts = documents.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("text"))
+    by_document = max(_sorting_tasks(texts), spark.sparkContext.defaultParallelism), itemgetter(0)
     examples = (
-        rows.mapPartitionsWithIndex(partial(_cut, recipe))
+        texts.rdd.mapPartitionsWithIndex(partial(_cut, recipe))
         .repartitionAndSortWithinPartitions(*by_document)
         .mapPartitions(partial(_assemble, recipe, with_text), preservesPartitioning=True)
         .repartitionAndSortWithinPartitions(*by_document)
@@ -103,6 +105,12 @@ def restored(text: Column, form: Column, recipe: Recipe = Recipe()) -> Column:
     return F.when(form == PSM, rebuilt(_SECTIONS[PSM])).when(form == SPM, rebuilt(_SECTIONS[SPM])).otherwise(text)
 
 
+def _sorting_tasks(texts: DataFrame) -> int:
+    """Enough tasks for each to sort in memory. Adaptive execution cannot size this shuffle, and file sizes mislead."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _KEY_BYTES_PER_DOCUMENT)).first()[0]
+    return (size or 0) // _SORTED_BYTES_PER_TASK + 1
+
+
 def _cut(recipe: Recipe, split: int, rows: Iterable[tuple[int | None, bytes]]) -> Iterator[Piece]:
     """The pieces of each document in its own order, under their positions in the output."""
     copies = Counter()

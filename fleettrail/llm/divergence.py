@@ -18,6 +18,7 @@ from fleettrail.session import checkpoint
 TOP_TERMS = 200
 
 _GROUP = ["lang", "source"]
+_PAIR = ["group_id", "other_id"]
 
 
 @dataclass(frozen=True)
@@ -38,9 +39,10 @@ class SourceAudit:
     """The term counts of a corpus, from which the reports are made without reading it again."""
 
     groups: DataFrame
-    """Every group, with its ``total`` of terms, and its language's ``lang_total`` and ``n_terms``."""
+    """Every group with its ``group_id`` and ``total``, and its language's ``lang_total`` and ``n_terms``."""
+    vocabulary: DataFrame
     shares: DataFrame
-    """The ``count`` and ``share`` of each ``term`` that a group has."""
+    """The ``count`` and ``share`` of each term that a group has, and that of the terms it lacks: its ``blank``."""
     smoothing: Smoothing
 
     @classmethod
@@ -56,57 +58,70 @@ class SourceAudit:
         A null ``text``, ``lang`` or ``source`` is the empty string. A group counts even if it has no term. Repeated
         rows each count, other columns are ignored whatever their names, and an empty table gives empty reports.
         """
-        counts = term_counts(documents, min_documents, shelf_terms)
+        vocabulary, counts = term_counts(documents, min_documents, shelf_terms)
         occurring = documents.select(*(or_empty(name).alias(name) for name in _GROUP), F.lit(0).alias("count"))
-        totals = counts.drop("term").unionByName(occurring).groupBy(*_GROUP).agg(F.sum("count").alias("total"))
-        sizes = F.sum("count").alias("lang_total"), F.count_distinct("term").alias("n_terms")
-        groups = checkpoint(lookup(totals, counts.groupBy("lang").agg(*sizes), ["lang"]).fillna(0))
+        totals = occurring.union(counts.select(*_GROUP, "count")).groupBy(*_GROUP).agg(F.sum("count").alias("total"))
+        sized = lookup(totals, vocabulary.groupBy("lang").agg(F.count("*").alias("n_terms")), ["lang"]).fillna(0)
+        described = {
+            "lang_total": F.sum("total").over(Window.partitionBy("lang")),
+            "blank": smoothing.share("0", "total"),
+        }
+        groups = checkpoint(sized.withColumns(described).withColumn("group_id", F.monotonically_increasing_id()))
         share = smoothing.share("count", "total").alias("share")
-        return cls(groups, checkpoint(lookup(counts, groups, _GROUP).select(*counts.columns, share)), smoothing)
+        shares = lookup(counts, groups, _GROUP, "inner").select("term_id", "group_id", share, "blank", "count")
+        return cls(groups, vocabulary, checkpoint(shares), smoothing)
 
     def source_pairs(self) -> DataFrame:
         """How far each group diverges from every other source of its language: ``lang, source, item, value, rank``.
 
         ``item`` is the other source. Ranks go from 1 by descending value, and in a tie by the bytes of the item.
 
-        No dense vector is built. All terms that a group lacks have one share, its ``blank``. The sum starts as if two
-        groups had no term in common, which needs only how many terms have each share in each. It is then corrected for
-        the terms that both have, and these corrections are added up before they are shuffled.
+        No dense vector is built. The sum starts as if two groups had no term in common, which needs only how many terms
+        have each share in each. It is then corrected for the terms that both have, once for both directions, and these
+        corrections are added up before they are shuffled.
         """
-        groups = self.groups.select(*_GROUP, "n_terms", self.smoothing.share("0", "total").alias("blank"))
-        others = groups.selectExpr("lang", "source AS item", "blank AS other_blank")
-        pairs = lookup(groups, others, ["lang"], "inner").where("source <> item")
-        in_neither, only_ours = _divergence("blank", "other_blank"), _divergence("share", "other_blank")
-        only_theirs, in_both = _divergence("blank", "other_share"), _divergence("share", "other_share")
-
-        spectra = self.shares.groupBy(*_GROUP, "share").agg(F.count("*").alias("terms"))
-        other_spectra = spectra.toDF("lang", "item", "other_share", "terms")
-        ours = lookup(self.shares, groups, _GROUP).select("lang", "term", "source", "share", "blank")
-        theirs = ours.toDF("lang", "term", "item", "other_share", "other_blank")
-        shared = lookup(ours, theirs, ["lang", "term"], "inner").where("source <> item")
-
-        def amounts(rows: DataFrame, amount: Column) -> DataFrame:
-            return rows.select(*_GROUP, "item", amount.alias("amount"))
-
-        parts = (
-            amounts(pairs, F.col("n_terms") * in_neither)
-            .union(amounts(lookup(pairs, spectra, _GROUP), F.col("terms") * (only_ours - in_neither)))
-            .union(amounts(lookup(pairs, other_spectra, ["lang", "item"]), F.col("terms") * (only_theirs - in_neither)))
-            .union(amounts(shared, in_both - only_ours - only_theirs + in_neither))
+        others = self.groups.selectExpr("lang", "source AS item", "group_id AS other_id", "blank AS other_blank")
+        pairs = checkpoint(lookup(self.groups, others, ["lang"], "inner").where("group_id <> other_id"))
+        spectra = checkpoint(self.shares.groupBy("group_id", "share").agg(F.count("*").alias("terms")))
+        ours = lookup(spectra, pairs, ["group_id"], "inner")
+        theirs = lookup(spectra.toDF("other_id", "other_share", "terms"), pairs, ["other_id"], "inner")
+        in_neither = _divergence("blank", "other_blank")
+        amounts = (
+            pairs.select(*_PAIR, (F.col("n_terms") * in_neither).alias("amount"))
+            .union(ours.select(*_PAIR, F.col("terms") * (_divergence("share", "other_blank") - in_neither)))
+            .union(theirs.select(*_PAIR, F.col("terms") * (_divergence("blank", "other_share") - in_neither)))
+            .union(self._corrections())
         )
-        return _ranked(parts.groupBy(*_GROUP, "item").agg(F.sum("amount").alias("value")))
+        values = amounts.groupBy(*_PAIR).agg(F.sum("amount").alias("value"))
+        return _ranked(pairs.join(values, _PAIR).select(*_GROUP, "item", "value"))
 
     def telling_terms(self, top: int = TOP_TERMS) -> DataFrame:
         """The ``top`` terms that each group uses most beyond its language's habit, ranked like the pairs.
 
         Each task passes on only its own best terms of a group, so a large source is not gathered in one.
         """
-        usual = self.shares.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
-        compared = lookup(lookup(self.shares, usual, ["lang", "term"]), self.groups, _GROUP)
-        above = compared.withColumn("usual", self.smoothing.share("lang_count", "lang_total")).where("share > usual")
+        terms = self.shares.groupBy("term_id").agg(F.sum("count").alias("lang_count")).join(self.vocabulary, "term_id")
+        sized = lookup(terms, self.groups.select("lang", "lang_total", "n_terms").distinct(), ["lang"], "inner")
+        usual = sized.select("term_id", "term", self.smoothing.share("lang_count", "lang_total").alias("usual"))
+        above = lookup(self.shares.join(usual, "term_id").where("share > usual"), self.groups, ["group_id"], "inner")
         valued = above.select(*_GROUP, F.col("term").alias("item"), _divergence("share", "usual").alias("value"))
         return _ranked(valued).where(F.col("rank") <= top)
 
+    def _corrections(self) -> DataFrame:
+        """For each ordered pair of groups, what the terms that both have add. A term has one row per source at most."""
+
+        def correction(share: str, blank: str, other_share: str, other_blank: str) -> Column:
+            assumed = _divergence(share, other_blank) + _divergence(blank, other_share)
+            return F.sum(_divergence(share, other_share) + _divergence(blank, other_blank) - assumed)
+
+        ours = self.shares.drop("count")
+        both = ours.join(ours.toDF("term_id", "other_id", "other_share", "other_blank"), "term_id")
+        sums = both.where("group_id < other_id").groupBy(*_PAIR).agg(
+            correction("share", "blank", "other_share", "other_blank").alias("forth"),
+            correction("other_share", "other_blank", "share", "blank").alias("back"),
+        )
+        return sums.selectExpr("stack(2, group_id, other_id, forth, other_id, group_id, back)")
+
 
 def _divergence(share: str, other: str) -> Column:
     return F.expr(f"({share} - {other}) * ({share} - {other}) DIV {other}")

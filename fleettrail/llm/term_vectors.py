@@ -8,13 +8,14 @@ vectorizer of its own. A term's counts do not depend on any other term, so the r
 import math
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.llm.expressions import or_empty
@@ -26,31 +27,38 @@ MIN_DOCUMENTS = 3
 SHELF_TERMS = 2_000_000
 
 _LARGEST_VOCABULARY = 2**31 - 1
-_COUNT = "lang string, source string, term string, count bigint"
+_TERM = "lang string, term_id bigint, term string"
+_COUNT = "lang string, term_id bigint, source string, count bigint"
 # Turns UTF-8 text into terms and blanks: A to Z become lower case, and every other ASCII non-letter a blank.
 _TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 
 
-def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, shelf_terms: int = SHELF_TERMS) -> DataFrame:
-    """Rows of ``lang, source, term, count`` for the terms that occur in ``min_documents`` documents of their language.
+def term_counts(
+    documents: DataFrame, min_documents: int = MIN_DOCUMENTS, shelf_terms: int = SHELF_TERMS
+) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary, as ``lang, term_id, term``, and the counts of its terms, as ``lang, term_id, source, count``.
 
-    A term is a run of ASCII letters and non-ASCII characters, with A to Z in lower case. A null ``text``, ``lang`` or
-    ``source`` is the empty string, and repeated rows each count. About ``shelf_terms`` terms at most are on the driver
-    at a time, besides one row for each language.
+    A term is a run of ASCII letters and non-ASCII characters, with A to Z in lower case. It is kept if it occurs in
+    ``min_documents`` documents of its language. A null ``text``, ``lang`` or ``source`` is the empty string, and
+    repeated rows each count. The driver holds at most about ``shelf_terms`` terms at a time, and a row per language.
     """
     spark = documents.sparkSession
     texts = spread(documents.select(*(or_empty(name).alias(name) for name in ("lang", "source", "text"))))
     shelves, folder = _shelves(texts, min_documents, shelf_terms), scratch_folder(spark, "terms")
-    _shelved(texts, shelves).write.partitionBy("shelf").parquet(f"{folder}/terms")
+    if not shelves:
+        return spark.createDataFrame([], _TERM), spark.createDataFrame([], _COUNT)
+    dealt = _shelved(texts, shelves).sortWithinPartitions("shelf", "source")
+    dealt.write.partitionBy("shelf").parquet(f"{folder}/shelves")
 
-    stored = spark.read.schema("source string, terms string, shelf int").parquet(f"{folder}/terms")
-    written = []
-    for lang, own in shelves.items():
-        for shelf in own:
-            written.append(f"{folder}/counts-{shelf}")
-            sums = _sums_by_source(stored.where(F.col("shelf") == shelf), min_documents)
-            sums.withColumn("lang", F.lit(lang)).write.parquet(written[-1])
-    return spark.read.schema(_COUNT).parquet(*written) if written else spark.createDataFrame([], _COUNT)
+    stored = spark.read.schema(dealt.schema).parquet(f"{folder}/shelves").withColumn("terms", F.split("terms", " "))
+    counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_LARGEST_VOCABULARY)
+    for lang, shelf in ((lang, shelf) for lang, own in shelves.items() for shelf in own):
+        on_shelf = stored.where(F.col("shelf") == shelf)
+        model = counter.fit(on_shelf)
+        place = {"lang": F.lit(lang), "term_id": F.col("index").cast("bigint") + shelf * _LARGEST_VOCABULARY}
+        for name, rows in (("terms", _vocabulary(spark, model)), ("counts", _sums(model.transform(on_shelf)))):
+            rows.withColumns(place).drop("index").write.mode("append").parquet(f"{folder}/{name}")
+    return spark.read.schema(_TERM).parquet(f"{folder}/terms"), spark.read.schema(_COUNT).parquet(f"{folder}/counts")
 
 
 def _shelves(texts: DataFrame, min_documents: int, shelf_terms: int) -> dict[str, range]:
@@ -58,13 +66,14 @@ def _shelves(texts: DataFrame, min_documents: int, shelf_terms: int) -> dict[str
 
     def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = defaultdict(set)
+            by_lang = defaultdict(list)
             for lang, text in zip(batch["lang"].to_pylist(), utf8_texts(batch["text"])):
-                seen[lang].update(text.translate(_TERM_BYTES).split())
-            for lang, terms in seen.items():
-                yield pa.record_batch({"lang": pa.repeat(lang, len(terms)), "term": pa.array(terms, pa.binary())})
+                by_lang[lang].append(text.translate(_TERM_BYTES))
+            for lang, own in by_lang.items():
+                terms = pc.ascii_split_whitespace(_as_strings(own)).flatten().unique()
+                yield pa.record_batch({"lang": pa.repeat(lang, len(terms)), "term": terms})
 
-    terms = texts.select("lang", "text").mapInArrow(distinct_terms, "lang string, term binary")
+    terms = texts.select("lang", "text").mapInArrow(distinct_terms, "lang string, term string")
     sizes = terms.groupBy("lang").agg(F.approx_count_distinct("term"))
     large_enough = texts.groupBy("lang").count().where(F.col("count") >= min_documents)
     estimates = dict(sorted(sizes.join(large_enough, "lang", "left_semi").collect()))
@@ -81,39 +90,45 @@ def _shelved(texts: DataFrame, shelves: dict[str, range]) -> DataFrame:
             described = zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), utf8_texts(batch["text"]))
             for lang, source, text in described:
                 if own := shelves.get(lang):
-                    hands = _by_shelf(text.translate(_TERM_BYTES).split(), own)
-                    rows += ((source, b" ".join(terms), shelf) for shelf, terms in hands.items() if terms)
+                    hands = _by_shelf(text.translate(_TERM_BYTES), own)
+                    rows += ((source, terms, shelf) for shelf, terms in hands.items() if terms)
             if rows:
-                columns = map(pa.array, zip(*rows), (pa.string(), pa.string(), pa.int32()))
-                yield pa.record_batch(list(columns), ["source", "terms", "shelf"])
+                sources, terms, numbers = zip(*rows)
+                yield pa.record_batch({"source": sources, "terms": _as_strings(terms), "shelf": numbers})
 
-    return texts.mapInArrow(deal, "source string, terms string, shelf int")
+    return texts.mapInArrow(deal, "source string, terms string, shelf bigint")
 
 
-def _by_shelf(terms: list[bytes], shelves: range) -> dict[int, list[bytes]]:
+def _by_shelf(terms: bytes, shelves: range) -> dict[int, bytes]:
+    """Terms that have any number of blanks between them, dealt out with a single blank between them."""
     if len(shelves) == 1:
-        return {shelves[0]: terms}
+        while b"  " in terms:
+            terms = terms.replace(b"  ", b" ")
+        return {shelves[0]: terms.strip()}
     hands = defaultdict(list)
-    for term in terms:
+    for term in terms.split():
         hands[shelves[zlib.crc32(term) % len(shelves)]].append(term)
-    return hands
+    return {shelf: b" ".join(own) for shelf, own in hands.items()}
 
 
-def _sums_by_source(shelf: DataFrame, min_documents: int) -> DataFrame:
-    """The sum of each source's document vectors, as rows of ``source, term, count``.
+def _as_strings(texts: Sequence[bytes]) -> pa.Array:
+    return pa.array(texts, pa.binary()).view(pa.string())
 
-    ``Summarizer`` would hold a dense vector for each source in each task, and merge a source in a single one. These
-    are the same sums, taken entry by entry, so they stay sparse and a large source is spread over all tasks.
-    """
-    spark, documents = shelf.sparkSession, shelf.select("source", F.split("terms", " ").alias("terms"))
-    counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_LARGEST_VOCABULARY)
-    model = counter.fit(documents)
-    vectors = model.transform(documents).select("source", F.unwrap_udt("vector").alias("vector"))
-    entries = vectors.selectExpr("source", "inline(arrays_zip(vector.indices, vector.values)) AS (index, count)")
-    sums = entries.groupBy("source", "index").agg(F.sum(F.col("count").cast("bigint")).alias("count"))
 
+def _vocabulary(spark: SparkSession, model: CountVectorizerModel) -> DataFrame:
     terms = pa.array(model.vocabulary, pa.string())
     # Otherwise the terms would become part of the query plan.
     with settings(spark, {"spark.sql.execution.arrow.localRelationThreshold": 0}):
-        vocabulary = spark.createDataFrame(pa.table({"index": np.arange(len(terms), dtype=np.int32), "term": terms}))
-    return sums.join(vocabulary, "index").select("source", "term", "count")
+        numbered = spark.createDataFrame(pa.table({"index": np.arange(len(terms)), "term": terms}))
+    return numbered.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def _sums(documents: DataFrame) -> DataFrame:
+    """The sum of each source's document vectors, as rows of ``source, index, count``.
+
+    ``Summarizer`` would hold a dense vector for each source in each task, and merge a source in a single one. These
+    are the same sums, taken entry by entry, so they stay sparse and a large source is spread over all tasks.
+    """
+    vectors = documents.select("source", F.unwrap_udt("vector").alias("vector"))
+    entries = vectors.selectExpr("source", "inline(arrays_zip(vector.indices, vector.values)) AS (index, count)")
+    return entries.groupBy("source", "index").agg(F.sum(F.col("count").cast("bigint")).alias("count"))

@@ -29,9 +29,10 @@ class Smoothing:
     prior: int = 1
 
     def share(self, count: str, total: str) -> Column:
-        """The share of a count in a total; 1 without a vocabulary. The product is a decimal, as it can pass 64 bits."""
-        product = f"CAST({count} + {self.prior} AS decimal(20, 0)) * {self.scale}"
-        return F.expr(f"1 + coalesce({product} DIV nullif({total} + {self.prior} * n_terms, 0), 0)")
+        """The share of a count in a total; 1 without a vocabulary. A product beyond 64 bits is taken in decimals."""
+        smoothed, rest = f"bigint({count} + {self.prior})", f"DIV nullif({total} + {self.prior} * n_terms, 0)"
+        small, large = (f"{factor} * {self.scale} {rest}" for factor in (smoothed, f"{smoothed}::decimal(20, 0)"))
+        return F.expr(f"1 + coalesce(if({smoothed} < {2**63 // self.scale}, {small}, {large}), 0)")
 
 
 @dataclass(frozen=True)

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from fleettrail.llm.expressions import or_empty
 from fleettrail.llm.words import utf8_texts
 from fleettrail.operators.spreading import spread
-from fleettrail.session import scratch_folder, settings
+from fleettrail.session import checkpoint, scratch_folder, settings
 
 MIN_DOCUMENTS = 3
 SHELF_TERMS = 2_000_000
 
 _LARGEST_VOCABULARY = 2**31 - 1
+_TERMS_PER_WITNESS = 1000
 _TERM = "lang string, term_id bigint, term string"
 _COUNT = "lang string, term_id bigint, source string, count bigint"
 # Turns UTF-8 text into terms and blanks: A to Z become lower case, and every other ASCII non-letter a blank.
@@ -44,45 +45,68 @@ def term_counts(
     """
     spark = documents.sparkSession
     texts = spread(documents.select(*(or_empty(name).alias(name) for name in ("lang", "source", "text"))))
-    shelves, folder = _shelves(texts, min_documents, shelf_terms), scratch_folder(spark, "terms")
-    if not shelves:
+    witnesses = checkpoint(_witnesses(texts, min_documents))
+    if not (shelves := _shelves(witnesses, min_documents, shelf_terms)):
         return spark.createDataFrame([], _TERM), spark.createDataFrame([], _COUNT)
-    dealt = _shelved(texts, shelves).sortWithinPartitions("shelf", "source")
-    dealt.write.partitionBy("shelf").parquet(f"{folder}/shelves")
 
-    stored = spark.read.schema(dealt.schema).parquet(f"{folder}/shelves").withColumn("terms", F.split("terms", " "))
+    folder = scratch_folder(spark, "terms")
+    witnesses, texts = _shelved(witnesses, shelves, f"{folder}/witnesses"), _shelved(texts, shelves, f"{folder}/texts")
     counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_LARGEST_VOCABULARY)
     for lang, shelf in ((lang, shelf) for lang, own in shelves.items() for shelf in own):
-        on_shelf = stored.where(F.col("shelf") == shelf)
-        model = counter.fit(on_shelf)
+        model = counter.fit(witnesses.where(F.col("shelf") == shelf))
+        vectors = model.transform(texts.where(F.col("shelf") == shelf))
         place = {"lang": F.lit(lang), "term_id": F.col("index").cast("bigint") + shelf * _LARGEST_VOCABULARY}
-        for name, rows in (("terms", _vocabulary(spark, model)), ("counts", _sums(model.transform(on_shelf)))):
+        for name, rows in (("terms", _vocabulary(spark, model)), ("counts", _sums(vectors))):
             rows.withColumns(place).drop("index").write.mode("append").parquet(f"{folder}/{name}")
     return spark.read.schema(_TERM).parquet(f"{folder}/terms"), spark.read.schema(_COUNT).parquet(f"{folder}/counts")
 
 
-def _shelves(texts: DataFrame, min_documents: int, shelf_terms: int) -> dict[str, range]:
-    """The numbers of the shelves of each language that can have a vocabulary."""
+def _witnesses(texts: DataFrame, min_documents: int) -> DataFrame:
+    """Far shorter texts, in ``min_documents`` of which a term occurs exactly if it does in that many documents.
+
+    Within a batch, a term is written once for each document that has it, until that alone would keep it. Fitting on
+    these gives the same vocabulary as fitting on the documents.
+    """
 
-    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_lang = defaultdict(list)
             for lang, text in zip(batch["lang"].to_pylist(), utf8_texts(batch["text"])):
                 by_lang[lang].append(text.translate(_TERM_BYTES))
             for lang, own in by_lang.items():
-                terms = pc.ascii_split_whitespace(_as_strings(own)).flatten().unique()
-                yield pa.record_batch({"lang": pa.repeat(lang, len(terms)), "term": terms})
+                terms, holders = _document_frequencies(own)
+                repeats = pa.concat_arrays([_in_lines(terms.filter(holders > n)) for n in range(min_documents)])
+                yield pa.record_batch({"lang": pa.repeat(lang, len(repeats)), "text": repeats})
+
+    return texts.select("lang", "text").mapInArrow(condense, "lang string, text string").withColumn("source", F.lit(""))
+
+
+def _document_frequencies(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct terms of some texts, and how many of the texts have each."""
+    lists = pc.ascii_split_whitespace(_as_strings(texts))
+    coded = lists.flatten().dictionary_encode()
+    uses = coded.indices.to_numpy() * np.int64(len(texts)) + pc.list_parent_indices(lists).to_numpy()
+    uses.sort()
+    holders = np.bincount(uses[np.diff(uses, prepend=-1) > 0] // len(texts))
+    return coded.dictionary, holders * (pc.binary_length(coded.dictionary).to_numpy() > 0)
+
 
-    terms = texts.select("lang", "text").mapInArrow(distinct_terms, "lang string, term string")
-    sizes = terms.groupBy("lang").agg(F.approx_count_distinct("term"))
-    large_enough = texts.groupBy("lang").count().where(F.col("count") >= min_documents)
-    estimates = dict(sorted(sizes.join(large_enough, "lang", "left_semi").collect()))
+def _in_lines(terms: pa.Array) -> pa.Array:
+    borders = pa.array([*range(0, len(terms), _TERMS_PER_WITNESS), len(terms)], pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(borders, terms), " ")
+
+
+def _shelves(witnesses: DataFrame, min_documents: int, shelf_terms: int) -> dict[str, range]:
+    """The numbers of the shelves of each language that can have a vocabulary."""
+    terms = witnesses.select("lang", F.posexplode(F.split("text", " ")).alias("place", "term"))
+    sizes = terms.groupBy("lang").agg(F.approx_count_distinct("term"), F.count_if(F.col("place") == 0).alias("texts"))
+    estimates = dict(sorted(sizes.where(F.col("texts") >= min_documents).drop("texts").collect()))
     borders = accumulate((math.ceil(size / shelf_terms) for size in estimates.values()), initial=0)
     return {lang: range(first, end) for lang, (first, end) in zip(estimates, pairwise(borders))}
 
 
-def _shelved(texts: DataFrame, shelves: dict[str, range]) -> DataFrame:
-    """For each document and ``shelf``, its ``terms`` there, with blanks between them."""
+def _shelved(texts: DataFrame, shelves: dict[str, range], folder: str) -> DataFrame:
+    """For each text and ``shelf``, its ``terms`` there. They are saved by shelf, so each can be read on its own."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +120,9 @@ def _shelved(texts: DataFrame, shelves: dict[str, range]) -> DataFrame:
                 sources, terms, numbers = zip(*rows)
                 yield pa.record_batch({"source": sources, "terms": _as_strings(terms), "shelf": numbers})
 
-    return texts.mapInArrow(deal, "source string, terms string, shelf bigint")
+    dealt = texts.mapInArrow(deal, "source string, terms string, shelf bigint")
+    dealt.write.partitionBy("shelf").parquet(folder)
+    return texts.sparkSession.read.schema(dealt.schema).parquet(folder).withColumn("terms", F.split("terms", " "))
 
 
 def _by_shelf(terms: bytes, shelves: range) -> dict[int, bytes]:
@@ -129,6 +155,18 @@ def _sums(documents: DataFrame) -> DataFrame:
     ``Summarizer`` would hold a dense vector for each source in each task, and merge a source in a single one. These
     are the same sums, taken entry by entry, so they stay sparse and a large source is spread over all tasks.
     """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sources = batch["source"].dictionary_encode()
+            owners = sources.indices.take(pc.list_parent_indices(batch["indices"])).to_numpy().astype(np.int64)
+            entries = owners << 32 | batch["indices"].flatten().to_numpy()
+            uses = entries.repeat(batch["values"].flatten().to_numpy().astype(np.int64))
+            distinct, counts = np.unique(uses, return_counts=True)
+            owners, indices = np.divmod(distinct, 2**32)
+            yield pa.record_batch({"source": sources.dictionary.take(owners), "index": indices, "count": counts})
+
     vectors = documents.select("source", F.unwrap_udt("vector").alias("vector"))
-    entries = vectors.selectExpr("source", "inline(arrays_zip(vector.indices, vector.values)) AS (index, count)")
-    return entries.groupBy("source", "index").agg(F.sum(F.col("count").cast("bigint")).alias("count"))
+    entries = vectors.select("source", "vector.indices", "vector.values")
+    per_batch = entries.mapInArrow(add_up, "source string, index bigint, count bigint")
+    return per_batch.repartition("source", "index").groupBy("source", "index").agg(F.sum("count").alias("count"))

@@ -82,6 +82,12 @@ class ToxicityModel:
         usual = min(self.toxic_share, 0.9)
         return math.log((1 - _TOXIC_SHARE_OF_USES) / (1 - usual)), math.log(_TOXIC_SHARE_OF_USES / usual)
 
+    @property
+    def likely_terms(self) -> list[str]:
+        """The terms that are more likely abusive than not. A doubtful one is no reason to suspect its neighbours."""
+        odds = {term: np.dot(self.uses.get(term, (0, 0)), self.evidence_per_use) for term in self.learned_terms}
+        return [*self.seed_terms, *(term for term, evidence in odds.items() if _ORDINARY_ODDS + evidence > 0)]
+
 
 def fit(
     documents: DataFrame, labels: DataFrame, seed_terms: Sequence[str] = SEED_TERMS, max_examples: int = 200_000
@@ -92,7 +98,7 @@ def fit(
     only one. That is the only bound. The model keeps every word that two or more of them make likely enough to be
     abusive, and the label counts of every word that resembles a term, so that an ordinary word is not taken for a
     misspelling. Null labels are ignored, and of contradictory ones toxic wins. Without labels, as for an empty table,
-    the result is the model of the seed terms.
+    the result is the model of the seed terms. Misspellings are sought of its ``likely_terms``; the rest count as spelt.
     """
     examples, n_clean, n_toxic = _examples(documents, labels, max_examples)
     model = ToxicityModel(tuple(seed_terms), toxic_share=(n_toxic + 1) / (n_clean + n_toxic + 2))
@@ -101,10 +107,11 @@ def fit(
     per_clean, per_toxic = model.evidence_per_use
     odds = _ORDINARY_ODDS + per_clean * F.col("clean") + per_toxic * F.col("toxic")
     # One example alone proves nothing: each is later judged by the evidence of the others.
-    proven = uses.where((odds > _TERM_FROM_ODDS) & (F.col("toxic") > 1)).select(-odds, "word").collect()
-    model = replace(model, learned_terms=tuple(word for _, word in sorted(proven)))
-    near = _near_words(uses, [*model.seed_terms, *model.learned_terms]).collect()
-    model = replace(model, uses={row.word: (row.clean, row.toxic) for row in near})
+    proven = uses.where((odds > _TERM_FROM_ODDS) & (F.col("toxic") > 1)).select(-odds, "word", "clean", "toxic")
+    learned = {word: (clean, toxic) for _, word, clean, toxic in sorted(proven.collect())}
+    model = replace(model, learned_terms=tuple(learned), uses=learned)
+    near = _near_words(uses, model.likely_terms).collect()
+    model = replace(model, uses=learned | {row.word: (row.clean, row.toxic) for row in near})
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(model)
@@ -141,8 +148,8 @@ class _Reader:
 
     def __init__(self, model: ToxicityModel):
         self._model, self._evidence = model, model.evidence_per_use
-        self._seeds = set(model.seed_terms)
-        self._lexicon = Lexicon([*model.seed_terms, *model.learned_terms])
+        self._seeds, self._learned = set(model.seed_terms), set(model.learned_terms)
+        self._lexicon = Lexicon(model.likely_terms)
         self._harmless: set[str] = set()
 
     def features(self, text: str | None, own_label: int | None = None) -> list[float]:
@@ -170,7 +177,8 @@ class _Reader:
             self._harmless.clear()
         beliefs = {}
         for token in tokens - self._harmless:
-            if found := self._lexicon.match(word := _unmasked(token)):
+            word = _unmasked(token)
+            if found := (0, word) if word in self._learned else self._lexicon.match(word):
                 edits, term = found
                 prior = _SEED_ODDS if term in self._seeds else _ORDINARY_ODDS
                 belief = self._updated(prior, term, None if edits else own_label)

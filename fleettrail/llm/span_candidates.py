@@ -50,6 +50,32 @@ def _passes_mod_97(value: Column) -> Column:
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _KEY_CHAR = "[A-Za-z0-9_+/-]"
+_YEAR = "(?:1[0-9]|20)[0-9]{2}"
+_ORDINAL = "(?:st|nd|rd|th)"
+_NAME = r"\p{Lu}[\p{L}'-]{0,24}+"
+# How the names of the months begin in English, and then in German, French and Spanish where that differs.
+_ENGLISH_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+_OTHER_MONTHS = "ene|fév|mär|avr|abr|mai|jui|aoû|ago|okt|dez|déc|dic"
+# Words for a street in English, German, French and Spanish.
+_STREETS = "Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Way|Boulevard|Blvd|Court|Place|Square|Terrace|Close|Crescent"
+_GERMAN_STREETS = r"straße|strasse|str\.|weg|gasse|allee|platz"
+_FRENCH_STREETS = "rue|avenue|boulevard|chemin|allée|impasse|quai"
+_SPANISH_STREETS = "Calle|Avenida|Paseo|Plaza"
+
+_DATES = (
+    "[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}",
+    rf"[0-9]{{1,2}}(?:{_ORDINAL}|er|\.)? (?:of |de )?(?iu:{_ENGLISH_MONTHS}|{_OTHER_MONTHS})\p{{L}}{{0,7}}+"
+    rf"[.,]? (?:de )?{_YEAR}",
+    rf"(?:{_ENGLISH_MONTHS})[a-z]{{0,6}}+\.? [0-9]{{1,2}}{_ORDINAL}?,? {_YEAR}",
+)
+_NUMBER_THEN_STREET = (
+    rf"[A-Za-z]?(?: (?:{_NAME}|[0-9]{{1,3}}{_ORDINAL})){{1,4}} (?:{_STREETS})\b",
+    rf",? (?i:{_FRENCH_STREETS})(?: (?:de la |de l'|des |du |de |d')?{_NAME}){{1,3}}+",
+)
+_STREET_THEN_NUMBER = (
+    rf"\p{{Lu}}\p{{Ll}}{{2,20}}(?:er )?(?i:{_GERMAN_STREETS})",
+    rf"(?:{_SPANISH_STREETS})(?: (?:de la |de los |del |de )?{_NAME}){{1,3}}+,?",
+)
 
 GENERATORS = (
     Generator(
@@ -75,11 +101,13 @@ GENERATORS = (
     Generator("email", r"(?<![\w.])[\w.]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"),
     Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}+"),
     Generator("secret", rf"(?<!{_KEY_CHAR})(?![A-Za-z][a-z-]*+(?!{_KEY_CHAR})){_KEY_CHAR}{{16,}}+"),
-    Generator("secret", r"""(?<=[=:] ?["']?)[^\s"'=:/]{6,}+"""),
+    Generator("secret", r"""(?<=[=: "'])(?<=[=:] ?["']?)[^\s"'=:/]{5,}[^\s"'=:/.,;)]"""),
+    Generator("secret", r"""(?<![^\s"'=:])(?=[A-Za-z_!@#$%&*-]*+[0-9])[\w!@#$%&*-]{4,}+"""),
     Generator("national_id", "(?<![0-9])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![0-9])"),
     Generator("bank_account", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?"),
-    Generator("birth_date", "(?<![0-9])[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}(?![0-9])"),
-    Generator("address", r"(?<![0-9])[0-9]{1,5}(?: [A-Z][a-z]{1,20}+){2,4}+"),
+    Generator("birth_date", f"(?=[0-9A-Z])(?<![0-9])(?:{'|'.join(_DATES)})(?![0-9])"),
+    Generator("address", f"(?<![0-9])[0-9]{{1,5}}+(?:{'|'.join(_NUMBER_THEN_STREET)})"),
+    Generator("address", rf"(?=\p{{Lu}})(?:{'|'.join(_STREET_THEN_NUMBER)}) [0-9]{{1,3}}+[a-z]?\b"),
 )
 
 # Every candidate holds one of these. One quick search for them spares plain prose all the generators.
@@ -100,19 +128,37 @@ _FORMATS = (
     "-",
     " ",
     "::|(?::[^:]{1,4}){6}",
-    " (?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Way|Boulevard|Court|Place)$",
+    " (?:Court|Place|Way|Drive|Square|Close)$",
+    rf"^{_YEAR}\b",
+    r"^\p{L}\p{Ll}*+$",
 )
-_DIGIT_COUNTS = (1, 7, 10, 13, 20)
+_DIGIT_COUNTS = (1, 7, 9, 10, 13, 20)
 # Words that announce a kind of personal data, and then words that announce harmless numbers and codes.
 _CUES = (
-    "call|phone|tel|mobile|cell|fax|reach|contact|whatsapp|telefon|téléphone|teléfono",
+    "call|ring|dial|text|(?:tele)?phone|tel|mobile|cell|fax|reach(?:ed)?|contact|whatsapp|number is"
+    "|(?:telefon|handy)(?:nummer)?|téléphone|portable|teléfono|móvil",
     "card|visa|mastercard|amex|karte|carte|tarjeta",
-    "password|passwd|pwd|secret|token|(?:api|access|private).?key|bearer|passwort|contraseña",
+    "password|passphrase|passwd|pwd|passwort|kennwort|mot de passe|contraseña",
+    "secret|token|(?:api|access|private).?key|bearer",
+    "pin|passcode|(?:security|access|verification|login) code",
     "ssn|social security|tax id|passport",
-    "born|birth|birthday|dob|geboren|née?|nacid[oa]",
+    r"born|birth(?:day|date)?|dob|d\.o\.b|geboren|geburts(?:tag|datum)|née?|naissance|nacid[oa]|nacimiento",
     "order|invoice|serial|isbn|sku|ref|part|ticket|tracking|version|release|build|commit|checksum|sha|page|chapter",
 )
-_UNIT_AFTER = r"^ ?(?:%|(?i:usd|eur|dollars|euros|km|kg|people|items|bytes)\b)"
+# What stands right before a span: part of a word, a currency, an article, a preposition, a copula or an assignment.
+_LEADS = (
+    r"\w[./-]?",
+    "[$€£#]",
+    r"\b(?i:the|an?|all|this|its|his|her|their|our|top|about|over|some|in|by|since) ",
+    r"\b(?i:at|on|to|of|from|outside|unter|au) ",
+    r"""(?:\b(?i:is|was|to|ist|lautet|est|es)|:) ["']?""",
+    r"""(?:= ?|["'])""",
+)
+# What stands right after it: more of the same word, or a unit.
+_TRAILS = (
+    r"[./-]?\w",
+    r" ?(?:%|(?i:usd|eur|dollars|euros?|km|kg|met(?:er|re)s?|people|items|bytes|characters|minute[ns]|years)\b)",
+)
 
 
 def candidates(text: Column) -> Column:
@@ -153,7 +199,7 @@ def _proposals(text: Column, number: int) -> Column:
 
 
 def _features(span: Column) -> Column:
-    """One bit for the generator, and one for each fact about the span's format and context."""
+    """One bit for the generator, and one for each fact about the span's format and context; there is room for 63."""
 
     def facts(digits: Column) -> Column:
         return F.array(
@@ -163,10 +209,9 @@ def _features(span: Column) -> Column:
             *(F.length(digits) >= count for count in _DIGIT_COUNTS),
             *(span.value.rlike(pattern) for pattern in _FORMATS),
             *(span.before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cue})(?!\p{{L}})[^\n]{{0,16}}\z") for cue in _CUES),
-            span.before.rlike(r"(?:\w|\w[./-])\z"),
-            span.before.rlike(r"[$€£#]\z"),
-            span.after.rlike(r"^[./-]?\w"),
-            span.after.rlike(_UNIT_AFTER),
+            span.before.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(_CUES)})\W{{1,4}}\z"),
+            *(span.before.rlike(rf"{lead}\z") for lead in _LEADS),
+            *(span.after.rlike(f"^{trail}") for trail in _TRAILS),
         )
 
     no_bits = F.lit(0).cast("bigint")

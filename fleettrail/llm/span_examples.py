@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleettrail.llm.expressions import constant
 
-# In a form, {d4} stands for four random characters of the alphabet d.
+# In a form, {d4} stands for four random characters, or words, of the alphabet d.
 _ALPHABETS = {
     "d": string.digits,
     "n": "23456789",
@@ -18,12 +18,26 @@ _ALPHABETS = {
     "h": string.digits + "abcdef",
     "X": string.ascii_uppercase + "234567",
     "x": string.ascii_letters + string.digits,
+    "p": "!@#$%&*",
+    "Y": [str(year) for year in range(1700, 2030)],
+    "M": "January Feb. April May June Aug September".split(),
+    "m": "Januar Mai Oktober février juin décembre abril agosto".split(),
+    "S": "Street Street St Road Rd Avenue Ave Lane Boulevard Terrace Court Place Way Drive Square Close".split(),
+    "T": "Court Court Place Way Drive Square Close".split(),
 }
 _EMAILS = ("{a5}.{d2}@{a6}.example", "{a6} [at] {a5} [dot] example", "{a4}(at){a7}.test")
 _ADDRESSES = ("192.0.2.{n2}", "2001:db8::{h4}:{h3}", "2001:db8:{h4}:{h2}:{h4}:{h4}:{h3}:{h4}")
 _PHONES = ("({n3}) {n3}-{d4}", "{n3}-{n3}-{d4}", "{n3}.{n3}.{d4}")
+_TRUNK_PHONES = ("0{n2} {d4} {d4}", "0{n4} {d6}", "0{n3} {d3} {d4}", "(0{n2}) {d4} {d4}")
 _LOOSE_NUMBERS = ("0{n2} {d7}", "0{n1} {d2} {d2} {d2} {d2}", "{n3} {d3} {d3}", "{n3}-{d4}", "0{n3}/{d6}")
 _DATES = ("19{d2}-0{n1}-1{d1}", "1{d1}.0{n1}.19{d2}", "0{n1}/2{d1}/19{d2}")
+_WRITTEN_DATES = ("{M1} {n1}, {Y1}", "{M1} 1{d1}th {Y1}", "2{d1} {M1} {Y1}", "{n1}. {m1} {Y1}", "1{d1} de {m1} de {Y1}")
+_ANY_DATES = (*_DATES, *_WRITTEN_DATES, "{n1}/{n1}/{d2}", "1{d1}-0{n1}-{Y1}")
+_PASSWORDS = ("{a6}{d2}", "{a5}{d1}{a4}", "{A1}{a5}{Y1}{p1}", "{A1}{p1}{a3}{d1}{a2}", "{a6}-{a7}-{d2}", "{x7}{d1}{x2}")
+_HOMES = ("{n3} {A1}{a6} {S1}", "{n2} {A1}{a4} {A1}{a5} {S1}", "{n2}{A1} {A1}{a5} {S1}", "{n1} {A1}{a7} {S1}")
+_FOREIGN_HOMES = ("{A1}{a5}straße {n2}", "{A1}{a4}weg {n1}a", "{n2} rue du {A1}{a6}", "Avenida de {A1}{a6} {n2}")
+_YEARS = ("{Y1}", "{Y1}-{Y1}", "{Y1}/{d2}", "{Y1}s")
+_AMOUNTS = ("{n2}-{n2}", "{n3}.{d1}", "{n3} 000", "{n1} {d3} 000", "{n1}.00-1{d1}.30", "{n1}00-{n2}0", "{n2}00")
 _DIGESTS = ("{h18}", "{h32}", "{h40}")
 _SERIALS = (*_PHONES, *_LOOSE_NUMBERS, "{d15}", "{d3}-{d2}-{d4}")
 _LONG_NAMES = ("{A18}", "{a7}_{a5}_{a6}", "{a8}{A1}{a9}", "{a5}/{a6}/{a7}", "{a9}", "{h6}")
@@ -36,26 +50,43 @@ _TEMPLATES = (
     ("card", ("Amex ", "card: ", "Karte "), ("37{d13}", "34{d2} {d6} {d5}", "36{d12}")),
     ("phone", ("", "", "call me on ", "Tel. "), ("+1 ({n3}) 555-{d4}", "+{n2} {n3} {d7}", *_PHONES)),
     ("phone", ("phone ", "Telefon: ", "mobile number is ", "reach us at "), _LOOSE_NUMBERS),
+    ("phone", ("", "ring ", "dial ", "text us on ", "call her at ", "her number is "), _TRUNK_PHONES),
+    ("phone", ("fax ", "cell: ", "my number is ", "call on "), ("{n3} {d3} {d4}", *_LOOSE_NUMBERS)),
     ("secret", ("", "", "using "), ("AKIA{X16}", "ghp_{x36}", "sk-{x32}")),
     ("secret", ('token = "', "password=", "api_key: ", "Bearer "), (*_DIGESTS, "{x24}")),
-    ("secret", ("password: ", "pwd=", "secret = '"), ("{a6}{d2}", "{x10}", "{a9}")),
+    ("secret", ("password: ", "pwd=", "secret = '"), (*_PASSWORDS, "{x10}", "{a9}")),
+    ("secret", ("his password is ", "the passphrase was ", "reset your password to ", "Kennwort "), _PASSWORDS),
+    ("secret", ("secret: ", "token: ", "access key ", "the token is "), ("{x7}{d1}{x8}", "{h20}")),
+    ("secret", ("PIN: ", "her pin is ", "passcode ", "the login code was "), ("{n4}", "{d6}")),
     ("national_id", ("", "SSN ", "social security no. "), ("9{d2}-{d2}-{d4}",)),
     ("bank_account", ("", "IBAN ", "transfer to "), ("DE00 {d4} {d4} {d4} {d4} {d2}", "GB00{A4}{d14}")),
-    ("birth_date", ("born on ", "date of birth: ", "DOB ", "geboren am "), _DATES),
-    ("address", ("", "lives at ", "send it to "), ("{n3} {A1}{a6} Street", "{n2} {A1}{a4} {A1}{a5} Road")),
+    ("birth_date", ("born on ", "date of birth: ", "DOB ", "geboren am ", "his birthday is the "), _ANY_DATES),
+    ("address", ("lives at ", "send it to ", "address: ", "the owner of "), (*_HOMES, "{Y1} {A1}{a6} {S1}")),
+    ("address", ("", "my home is "), ("{n3} {A1}{a6} Street", "{n2}{A1} {A1}{a4} {A1}{a5} Road")),
+    ("address", ("", "wohnt in ", "habite au ", "vive en ", "Adresse: "), _FOREIGN_HOMES),
     (None, ("order ", "invoice no. ", "serial ", "part #", "tracking "), _SERIALS),
     (None, ("", "", "about ", "$"), ("{d4}", "{d8}", "{d13}", "{d22}", "{n2} {d3} {d3}", "{n3}.{d2}", "19{d2}-20{d2}")),
     (None, ("", "", "code ", "years "), ("{d16}", "{d18}", "{d4} {d4} {d4} {d4}", "19{d2} 19{d2} 20{d2} 20{d2}")),
-    (None, ("", "published ", "Date: "), (*_DATES, "1{d1}:3{d1}:4{d1}")),
+    (None, ("", "published ", "Date: "), (*_ANY_DATES, "1{d1}:3{d1}:4{d1}")),
+    (None, ("opened on ", "the deadline is ", "the act of ", "due by ", "call on ", "am "), _ANY_DATES),
     (None, ("", "logged at ", "call ended "), tuple(date + " 1{d1}:3{d1}" for date in _DATES)),
     (None, ("", "version ", "build "), ("{n1}.{d1}.{n4}.{n3}", "{n1}.{d2}.{d2}", "ISBN 978-{d1}-{d2}-{d6}-{d1}")),
     (None, ("", "commit ", "checksum: ", "id="), (*_DIGESTS, "{h8}-{h4}-{h4}-{h4}-{h12}")),
     (None, ("", "see ", "Note: ", "colour=", "key="), _LONG_NAMES),
     (None, ("", "model "), ("{A2}{d12}", "{A2}{d2} {A4} {d4}")),
     (None, ("", "in ", "chapter "), ("20{d2} {A1}{a5} {A1}{a7}", "{n2} {A1}{a4} {A1}{a3} {A1}{a6}")),
+    # The words that announce personal data also have everyday senses, and the words for streets also end other names.
+    (None, ("the ", "a ", "in ", "their ", "since ", "", "page "), ("{Y1} {A1}{a6} {S1}", "{n1} {A1}{a5} {T1}")),
+    (None, ("the ", "all ", "about ", "some ", "chapter "), _HOMES),
+    (None, ("", "ein "), ("{A1}{a3}weg {n2} Meter", "{A1}{a4}platz {n1} km")),
+    (None, ("call for entries ", "phone sales of ", "will reach ", "mobile use is ", "ring in "), _YEARS + _AMOUNTS),
+    (None, ("born in ", "birth rate was ", "card games of ", "a pin from ", "it is ", "up to "), _YEARS + _AMOUNTS),
+    (None, ("secret until ", "token price is ", "password leak of ", "password rules in "), _YEARS + _AMOUNTS),
+    (None, ("one secret: ", "a small token: ", "their secret: ", "Hint: "), ("{a6}", "{a9}", "{A1}{a7}")),
+    (None, ("", "a ", "it is ", "password uses ", "secret tests of "), ("{A3}-{d3}", "{A2}{d4}", "{a5}-{d1}")),
 )
 _OPENINGS = ("", "Thanks. ", "as noted before, ", "The form says ", "und dann ", "Hello,\n")
-_ENDINGS = ("", " and more", " today.", "\nRegards", " (see above)")
+_ENDINGS = ("", ".", ", she said", " and more", " today.", "\nRegards", " (see above)")
 
 
 def made_up_examples(spark: SparkSession, per_template: int = 200, seed: int = 0) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -46,6 +47,18 @@ def redacted(spark, texts):
     return column(result, "text", "doc_id")
 
 
+def annotated_sentences():
+    """Each hand-written sentence with the set of its true ``(kind, start, end)``."""
+    for line in Path(__file__).with_name("annotated_sentences.txt").read_text("utf-8").splitlines():
+        if line.startswith("#"):
+            continue
+        if marked := re.fullmatch(r"(.*)«(\w+):(.*)»(.*)", line):
+            before, kind, value, after = marked.groups()
+            yield before + value + after, {(kind, len(before), len(before + value))}
+        else:
+            yield line, set()
+
+
 def test_certain_spans_are_those_of_the_plain_patterns(spark, medium_data, tmp_path):
     chance = random.Random(1)
     bits = [*"a_@.+-( )😀\n", "x.y", "@b.c", "1", "0255", "256", ".7.7", "4111111111111111", "4111 1111", "+49 30"]
@@ -111,6 +124,16 @@ def test_the_model_is_accurate_and_calibrated_on_unseen_sentences(spark):
     assert observed >= 0.95 and abs(claimed - observed) < 0.03
 
 
+def test_added_spans_are_precise_and_complete_on_hand_written_prose(spark):
+    texts, truths = zip(*annotated_sentences())
+    found = personal_data.find_spans(documents(spark, texts), personal_data.default_model(spark))
+    added = {(row.text, *span[:3]) for row in found.collect() for span in row.spans if not span.certain}
+    wanted = {(text, *span) for text, spans in zip(texts, truths) for span in spans}
+    precision, recall = (len(added & wanted) / len(spans) for spans in (added, wanted))
+    assert len(texts) >= 200
+    assert min(precision, recall) >= 0.9, (precision, recall, sorted(added ^ wanted))
+
+
 def test_trees_learn_an_interaction_that_no_single_feature_shows(spark):
     trees = BoostedTrees.fit(np.arange(4), positives=np.array([0, 90, 100, 0]), totals=np.array([100, 90, 100, 110]))
     margins = column(spark.range(4).withColumn("margin", trees.margin(F.col("id"))), "margin", "id")

@@ -1,6 +1,7 @@
 """The operators applied to the whole tables of a corpus folder. Each takes ``(spark, folder)`` and returns a report."""
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from fleettrail.llm.span_candidates import KINDS
 from fleettrail.llm.token_counts import TokenLedger
 from fleettrail.llm.tokens import Vocabulary
 from fleettrail.operators.spreading import spread
-from fleettrail.session import scratch_folder
+from fleettrail.session import checkpoint, scratch_folder
 
 TOXIC_FROM = 0.7
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -38,11 +39,24 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
-def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents, tokens and bytes by source, language and tokenizer version, from committing all to a new ledger."""
-    ledger = TokenLedger(spark, scratch_folder(spark, "token-ledger"), [Vocabulary.load(spark)])
-    ledger.commit("whole-corpus", read_table(spark, folder, "documents"))
-    return ledger.totals()
+def token_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What decontamination leaves of each source and language: its documents, tokens and bytes after each ``batch``.
+
+    ``collected`` inserts the whole corpus, ``dropped`` deletes the contaminated documents, and ``trimmed`` revises
+    those that stay but lose a benchmark passage. Running again on the ledger in ``output`` replays these batches, and
+    commits only those that an earlier run did not.
+    """
+    documents = spread(read_table(spark, folder, "documents").select("doc_id", "source", "lang", "text"))
+    benchmark = read_table(spark, folder, "benchmark")
+    overlaps = decontamination.find_overlaps(documents, benchmark)
+    affected = checkpoint(overlaps.where("n_hit > 0").select(*documents.columns, "contaminated"))
+
+    ledger = TokenLedger(spark, output or scratch_folder(spark, "token-ledger"), [Vocabulary.load(spark)])
+    ledger.commit("collected", upserts=documents)
+    ledger.commit("dropped", deletes=affected.where("contaminated"))
+    ledger.commit("trimmed", upserts=checkpoint(decontamination.decontaminate(affected, benchmark, cut_spans=True)))
+    history = (ledger.totals(after=label).select(F.lit(label).alias("batch"), "*") for label in ledger.labels())
+    return reduce(DataFrame.unionByName, history)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Token totals by source, language and tokenizer version, kept current by signed deltas instead of recounting."""
 
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 
 from fleettrail.llm.tokens import Vocabulary
 from fleettrail.operators.spreading import having_ids, spread
-from fleettrail.sinks.tables import Table
+from fleettrail.sinks.tables import Table, new_label
 
 _GROUP = {"source": "string", "lang": "string", "tokenizer_version": "string"}
 _AMOUNTS = {"n_documents": "bigint", "n_tokens": "bigint", "n_bytes": "bigint"}
+# Runs of 65,536 ids are dealt into 1,024 buckets, so a batch of neighbouring ids writes and reads few of them.
+_ID_BUCKET = "int(pmod(shiftright(bigint(coalesce(doc_id, -1)), 16), 1024))"
+_COMMIT = "commit."
 
 
 class TokenLedger:
@@ -19,11 +23,17 @@ class TokenLedger:
 
     An insert is a positive delta, a delete retracts what the document had contributed, and a revision is the net of
     both. A batch is committed once its deltas are written. One application at a time may commit.
+
+    Deltas are partitioned by buckets of ids, and a commit opens only the buckets of its own ids. After every
+    ``settle_every`` commits, the buckets that they changed are rewritten as each document's current counts. What a
+    commit reads therefore does not grow with the ledger's age.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, vocabularies: Sequence[Vocabulary]):
+    def __init__(self, spark: SparkSession, folder: str, vocabularies: Sequence[Vocabulary], settle_every: int = 16):
         self._vocabularies = list({vocabulary.version: vocabulary for vocabulary in vocabularies}.values())
-        self._deltas = Table(spark, f"{folder}/deltas", {"doc_id": "bigint", **_GROUP, **_AMOUNTS})
+        self._settle_every = settle_every
+        per_document = {"doc_id": "bigint", **_GROUP, **_AMOUNTS, "id_bucket": "int"}
+        self._deltas = Table(spark, f"{folder}/deltas", per_document, partition_by="id_bucket")
         self._totals = Table(spark, f"{folder}/totals", {**_GROUP, **_AMOUNTS})
 
     def commit(self, label: str, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> bool:
@@ -35,36 +45,60 @@ class TokenLedger:
         count. Rows without an id count but can never be changed, and deleting an unknown id does nothing. Very long
         texts count whole, other columns are ignored whatever their names, and an empty batch changes no total.
         """
-        is_new = label not in self._deltas.labels()
+        is_new = label not in self.labels()
         if is_new:
-            self._deltas.append(self._net_changes(upserts, deletes), label)
+            self._deltas.append(self._net_changes(upserts, deletes), _COMMIT + label)
         # This also catches up with a batch whose commit was cut short between its two writes.
         for pending in self._not_in_totals():
             self._totals.replace(self._totals_with([pending]), pending)
+        self._settle()
         return is_new
 
-    def totals(self) -> DataFrame:
-        """``n_documents``, ``n_tokens`` and ``n_bytes`` of each source, language and tokenizer version that has any."""
-        return self._totals_with(self._not_in_totals())
+    def labels(self) -> list[str]:
+        """The labels of the committed batches, oldest first."""
+        return [label.removeprefix(_COMMIT) for label in self._deltas.labels() if label.startswith(_COMMIT)]
+
+    def totals(self, after: str | None = None) -> DataFrame:
+        """``n_documents``, ``n_tokens`` and ``n_bytes`` of each source, language and tokenizer version that has any.
+
+        They are the current ones, or those right ``after`` the batch of that label.
+        """
+        pending = self._not_in_totals()
+        if after is None:
+            return self._totals_with(pending)
+        if after in pending:
+            return self._totals_with(pending[: pending.index(after) + 1])
+        return self._totals.read_batch(after)
 
     def deltas(self, label: str) -> DataFrame:
         """What a batch changed for each document. A revision that changed nothing has no row."""
-        return self._deltas.read_batch(label)
+        return self._deltas.read_batch(_COMMIT + label).drop("id_bucket")
+
+    def counts_of(self, documents: DataFrame) -> DataFrame:
+        """What is counted at present for the ``doc_id`` of some rows. Unknown, deleted and null ids have no row."""
+        buckets = F.collect_set(F.expr(_ID_BUCKET).cast("string"))
+        opened, least, greatest = documents.agg(buckets, F.min("doc_id"), F.max("doc_id")).first()
+        return _net(having_ids(self._deltas.read(opened), documents, "doc_id", (least, greatest)), ["doc_id", *_GROUP])
 
     def _net_changes(self, upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
-        history = self._deltas.read()
-        touched = history.select("doc_id").limit(0)
+        touched = self._deltas.read([]).select("doc_id")
         for changes in (upserts, deletes):
             touched = touched if changes is None else touched.union(changes.select("doc_id"))
-        signed = having_ids(history, touched, "doc_id").withColumns({name: -F.col(name) for name in _AMOUNTS})
+        signed = self.counts_of(touched).withColumns({name: -F.col(name) for name in _AMOUNTS})
         if upserts is not None:
             signed = signed.unionByName(count_tokens(upserts, self._vocabularies))
-        # In order of id, a later commit can skip the parts of these files that lie outside its own ids.
-        return _net(signed, ["doc_id", *_GROUP]).sortWithinPartitions("doc_id")
+        return _net(signed, ["doc_id", *_GROUP]).withColumn("id_bucket", F.expr(_ID_BUCKET))
+
+    def _settle(self) -> None:
+        unsettled = list(takewhile(lambda label: label.startswith(_COMMIT), reversed(self._deltas.labels())))
+        if len(unsettled) >= self._settle_every:
+            changed = {bucket for label in unsettled for bucket in self._deltas.partitions_of(label)}
+            current = _net(self._deltas.read(changed), ["doc_id", *_GROUP, "id_bucket"])
+            self._deltas.replace(current, new_label("settle"))
 
     def _not_in_totals(self) -> list[str]:
         added = set(self._totals.labels())
-        return [label for label in self._deltas.labels() if label not in added]
+        return [label for label in self.labels() if label not in added]
 
     def _totals_with(self, labels: Sequence[str]) -> DataFrame:
         rows = self._totals.read()

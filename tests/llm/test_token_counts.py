@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleettrail.llm import queries
+from fleettrail.llm import decontamination, queries
+from fleettrail.llm.corpus import read_table
 from fleettrail.llm.token_counts import TokenLedger
 from fleettrail.llm.tokens import Vocabulary
 from fleettrail.sinks.tables import Table
-from tests.llm.support import ODD_TEXTS, documents, prose, saved_rows, table
+from tests.llm.support import ODD_TEXTS, documents, prose, saved_rows, table, words, write_corpus
 from tests.support import column
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json")]
@@ -52,9 +53,36 @@ def test_the_fast_encoder_gives_the_tokenizers_own_ids(tokenizers):
     assert encode(" " * 1_200_000 + "a").tolist() == tokenizer.encode(" " * 1_200_000 + "a").ids
 
 
-def test_the_whole_corpus_is_counted(spark, small_data, tokenizers):
+def test_totals_after_each_batch_equal_a_recount_even_when_replayed(spark, small_data, tmp_path, tokenizers):
+    passage, before, after = " ".join(words(15, 1)), prose(200, 2), prose(200, 3)
+    clean, quoting = saved_rows(small_data, "documents"), (-2, f"{before} {passage} {after}", "en", None, 0)
+    collected = [*clean, (-1, passage, "en", "exams", 0), quoting]
+    folder = write_corpus(tmp_path, documents=collected, benchmark=[(1, passage)])
+    tables = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    trimmed = decontamination.decontaminate(*tables, cut_spans=True).collect()
+    steps = {"collected": collected, "dropped": [*clean, quoting], "trimmed": trimmed}
+
     default = dict([next(iter(tokenizers.items()))])
-    assert as_dict(queries.token_totals(spark, small_data)) == recount(saved_rows(small_data, "documents"), default)
+    expected = {batch: recount(rows, default) for batch, rows in steps.items()}
+    assert expected["collected"] != expected["dropped"] != expected["trimmed"]
+    for _ in range(2):
+        history = queries.token_totals(spark, folder, str(tmp_path / "ledger")).collect()
+        assert len(history) == sum(map(len, expected.values()))
+        assert {batch: {row[1:4]: row[4:] for row in history if row.batch == batch} for batch in steps} == expected
+
+
+def test_a_commit_opens_only_its_own_buckets_however_old_the_ledger(spark, tmp_path, tokenizers):
+    ledger = TokenLedger(spark, str(tmp_path), list(tokenizers)[:1], settle_every=2)
+    ids = [bucket * 2**16 for bucket in range(10)]
+    ledger.commit("all", table(spark, "documents", [(doc_id, "a") for doc_id in ids]))
+    for length in range(2, 7):
+        scattered = table(spark, "documents", [(doc_id, " ".join("a" * length)) for doc_id in (ids[0], ids[-1])])
+        ledger.commit(f"length-{length}", scattered)
+        assert len(ledger.counts_of(scattered).inputFiles()) == (4 if length % 2 else 2)
+    assert column(ledger.counts_of(scattered), "n_tokens") == [6, 6]
+    assert column(ledger.totals(), "n_tokens") == [20]
+    assert column(ledger.totals(after="length-3"), "n_tokens") == [14]
+    assert column(ledger.deltas("length-2"), "n_tokens") == [1, 1]
 
 
 def test_inserts_revisions_and_deletes_end_in_the_recount(spark, tmp_path, tokenizers):
@@ -67,7 +95,7 @@ def test_inserts_revisions_and_deletes_end_in_the_recount(spark, tmp_path, token
         touched = {row[0] for row in upserts + deletes} - {None}
         corpus = [row for row in corpus if row[0] not in touched] + upserts
 
-        ledger = TokenLedger(spark, str(tmp_path), list(tokenizers))
+        ledger = TokenLedger(spark, str(tmp_path), list(tokenizers), settle_every=3)
         clashing = table(spark, "documents", upserts).withColumn("n_tokens", F.lit("own"))
         assert ledger.commit(f"batch-{batch}", clashing, table(spark, "documents", deletes))
         assert not ledger.commit("batch-0", clashing)
@@ -81,7 +109,7 @@ def test_deltas_are_net_and_an_interrupted_commit_counts_once(spark, tmp_path, t
         broken.setattr(Table, "replace", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             ledger.commit("second", documents(spark, ["a b", "a"]))
-    assert column(ledger.totals(), "n_tokens") == [3]
+    assert column(ledger.totals(), "n_tokens") == column(ledger.totals(after="second"), "n_tokens") == [3]
     assert not ledger.commit("second", documents(spark, ["a b", "a"]))
     assert column(ledger.totals(), "n_tokens") == [3]
     assert ledger.deltas("second").select("doc_id", "n_documents", "n_tokens").collect() == [(0, 0, -1)]

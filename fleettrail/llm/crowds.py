@@ -3,6 +3,11 @@
 A *stray* is a document outside its branch's largest group, so every such link has a stray at one end. The documents of
 these branches are dealt into blocks of bounded size. A prefix filter tells each stray which blocks can hold a partner,
 which for most is none, and a task then holds it against a whole block at once. No pairs are made but those that link.
+
+Among pages filled in from one template, nearly all are strays and no shingle is rare, so the filter rules out nothing.
+There the blocks grow with the crowd, as in the theta-join of Okcan and Riedewald (2011): a text is moved about as often
+whatever the crowd's size, until the blocks reach ``MAX_BLOCK_SHINGLES``. The counting itself stays quadratic, which is
+the price of losing no link, but it is a matrix product.
 """
 
 from collections.abc import Iterator
@@ -19,6 +24,11 @@ from fleettrail.operators.spreading import lookup
 from fleettrail.session import checkpoint
 
 BLOCK_SHINGLES = 100_000
+MAX_BLOCK_SHINGLES = 4_000_000
+
+# A shingle is common if one in so many residents holds it, so a block's matrix has at most so many cells per shingle.
+_COMMON_ONE_IN = 8
+_VISITORS_AT_ONCE = 128
 
 
 def links_between_groups(crowds: DataFrame, sizes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -30,8 +40,9 @@ def links_between_groups(crowds: DataFrame, sizes: DataFrame, texts: DataFrame,
     postings = checkpoint(_postings(texts.join(members, "doc_id"), similarity))
     visits = checkpoint(_blocks_to_visit(postings, similarity.percent))
 
-    # The visitors of a block are dealt into shifts of bounded size, and each shift gets a copy of the block.
-    loads = visits.groupBy("block").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("shifts"))
+    # The visitors of a block are dealt into shifts of the block's capacity, and each shift gets a copy of the block.
+    loads = visits.select("block", "size").unionByName(members.select("block", "capacity"), allowMissingColumns=True)
+    loads = loads.groupBy("block").agg(F.ceil(F.sum("size") / F.max("capacity")).alias("shifts")).where("shifts > 0")
     own_shift, every_shift = "pmod(hash(doc_id), shifts) AS shift", "explode(sequence(0L, shifts - 1)) AS shift"
     visitors = lookup(visits, loads, ["block"]).selectExpr("block", own_shift, "doc_id", "group", "true AS visits")
     residents = lookup(members, loads, ["block"], "inner").selectExpr("block", every_shift, "doc_id", "group", "false")
@@ -44,15 +55,23 @@ def links_between_groups(crowds: DataFrame, sizes: DataFrame, texts: DataFrame,
 
 
 def _in_blocks(crowds: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The documents of branches with several groups. Those around the same largest group share their blocks."""
+    """The documents of branches with several groups. Those around the same largest group share their blocks.
+
+    A block's ``capacity`` is the side of the squares that would cut strays times residents into one for each task.
+    """
     shares = crowds.groupBy("branch", "group").count().groupBy("branch")
     hosts = shares.agg(F.max(F.struct("count", "group")).alias("host"), F.count("*").alias("groups"))
     unsettled = lookup(crowds, hosts.where("groups > 1"), ["branch"], "inner").groupBy("doc_id", "group")
     members = unsettled.agg(F.expr("any(group <> host.group) AS is_stray"), F.max("host")["group"].alias("host"))
     members = checkpoint(members.join(sizes.select("doc_id", "n_shingles"), "doc_id"))
-    loads = members.groupBy("host").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+
+    tasks = int(crowds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = f"sqrt(sum(n_shingles) / {tasks} * sum(if(is_stray, n_shingles, 0)))"
+    capacity = F.expr(f"least(greatest({side}, {BLOCK_SHINGLES}), {MAX_BLOCK_SHINGLES})")
+    blocks = F.ceil(F.sum("n_shingles") / capacity)
+    loads = members.groupBy("host").agg(capacity.alias("capacity"), blocks.alias("blocks"))
     block = F.xxhash64("host", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
-    return lookup(members, loads, ["host"]).select("doc_id", "group", "is_stray", block)
+    return lookup(members, loads, ["host"]).select("doc_id", "group", "is_stray", block, "capacity")
 
 
 def _postings(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -107,24 +126,49 @@ def _blocks_to_visit(postings: DataFrame, percent: int) -> DataFrame:
     return found.select("doc_id", "group", "size", "block").distinct()
 
 
+class _Block:
+    """Sets of shingles, indexed by a matrix for the common shingles and by lists of their holders for the others."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(shingles) for shingles in sets])
+        shingles = np.concatenate(sets)
+        self._owners = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)[shingles.argsort()]
+        self._vocabulary, self._holders = np.unique(shingles, return_counts=True)
+        self._ends = self._holders.cumsum()
+        self._is_common = self._holders >= max(_COMMON_ONE_IN, len(sets) / _COMMON_ONE_IN)
+        self._matrix_rows = self._is_common.cumsum() - 1
+        self._matrix = np.zeros((self._is_common.sum(), len(sets)), np.float32)
+        rows = np.repeat(np.arange(len(self._matrix)), self._holders[self._is_common])
+        self._matrix[rows, self._owners[np.repeat(self._is_common, self._holders)]] = 1
+
+    def shared_with(self, sets: list[np.ndarray]) -> np.ndarray:
+        """How many shingles each of some sets (rows) shares with each of the block's (columns)."""
+        marks = np.zeros((len(sets), len(self._matrix)), np.float32)
+        shared = np.zeros((len(sets), len(self.sizes)), np.int64)
+        for row, own in enumerate(sets):
+            places = self._vocabulary.searchsorted(own).clip(max=len(self._vocabulary) - 1)
+            places = places[self._vocabulary[places] == own]
+            marks[row, self._matrix_rows[places[self._is_common[places]]]] = 1
+            rare = places[~self._is_common[places]]
+            lengths = self._holders[rare]
+            postings = np.repeat(self._ends[rare] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+            shared[row] = np.bincount(self._owners[postings], minlength=len(self.sizes))
+        return shared + (marks @ self._matrix).astype(np.int64)
+
+
 def _search(visitors: pa.Table, residents: pa.Table, similarity: Similarity) -> pa.Table:
-    """Mark a visitor's shingles in the block's vocabulary, and count the marks in every resident."""
-    sets = [similarity.hashed_set(text) for text in utf8_texts(residents["text"])]
-    sizes = np.array([len(shingles) for shingles in sets])
-    ids, groups = (residents[name].to_numpy()[sizes > 0] for name in ("doc_id", "group"))
-    sizes = sizes[sizes > 0]
-    vocabulary, entries = np.unique(np.concatenate(sets), return_inverse=True)
+    """Each visitor with one resident of every other group that it is linked with."""
+    block = _Block([similarity.hashed_set(text) for text in utf8_texts(residents["text"])])
+    ids, groups = residents["doc_id"].to_numpy(), residents["group"].to_numpy()
 
     strays, partners = [], []
-    described = zip(visitors["doc_id"].to_pylist(), visitors["group"].to_pylist(), utf8_texts(visitors["text"]))
-    for doc_id, group, text in described:
-        own = similarity.hashed_set(text)
-        places = vocabulary.searchsorted(own).clip(max=len(vocabulary) - 1)
-        marks = np.zeros(len(vocabulary), np.int64)
-        marks[places[vocabulary[places] == own]] = 1
-        shared = np.add.reduceat(marks[entries], sizes.cumsum() - sizes)
-        linked = np.flatnonzero((100 * shared >= similarity.percent * (len(own) + sizes - shared)) & (groups != group))
-        one_per_group = linked[np.unique(groups[linked], return_index=True)[1]]
-        strays += [doc_id] * len(one_per_group)
-        partners += ids[one_per_group].tolist()
+    for party in visitors.to_batches(max_chunksize=min(_VISITORS_AT_ONCE, len(ids))):
+        sets = [similarity.hashed_set(text) for text in utf8_texts(party["text"])]
+        described = zip(party["doc_id"].to_pylist(), party["group"].to_pylist(), sets, block.shared_with(sets))
+        for doc_id, group, own, shared in described:
+            is_close = 100 * shared >= similarity.percent * (len(own) + block.sizes - shared)
+            linked = np.flatnonzero(is_close & (shared > 0) & (groups != group))
+            one_per_group = linked[np.unique(groups[linked], return_index=True)[1]]
+            strays += [doc_id] * len(one_per_group)
+            partners += ids[one_per_group].tolist()
     return pa.table({"a": pa.array(strays, pa.int64()), "b": pa.array(partners, pa.int64())})

@@ -40,6 +40,15 @@ def crowd(size, seed):
     return texts
 
 
+def filled_in(count, length, seed):
+    """Pages of one template, in which every eighth word takes one of four values. All are alike, but few link."""
+    chance, template = random.Random(seed), words(length, seed)
+    return [
+        " ".join(word + chance.choice("abcd") * (place % 8 == 4) for place, word in enumerate(template))
+        for _ in range(count)
+    ]
+
+
 def test_groups_equal_those_of_all_pairs(spark, medium_data, tmp_path):
     at_threshold = [" ".join(words(count, 7)) for count in (81, 101, 127)]
     chain = [" ".join(words(200, 8)[start : start + 100]) for start in range(0, 100, 10)]
@@ -61,6 +70,25 @@ def test_no_link_is_lost_in_crowded_branches(spark, monkeypatch, size):
     assert 20 < sum(row[3] for row in expected) < len(texts) - 100
 
 
+def test_no_link_is_lost_among_pages_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 3_000)
+    texts = filled_in(600, 200, 4)
+    expected = all_pairs(texts, 2)
+    assert sorted(near_duplicates.find_groups(documents(spark, texts), Similarity(2)).collect()) == expected
+    assert 300 < sum(row[3] for row in expected) < 550
+
+
+def test_blocks_grow_with_a_crowd_of_strays_up_to_their_bound(spark):
+    def blocks(size, strays):
+        group = f"if(id < {strays}, id, -1) AS group"
+        members = spark.range(size).selectExpr("id AS doc_id", "0 AS branch", group, "1000 AS n_shingles")
+        return crowds._in_blocks(members.drop("n_shingles"), members).select("block").distinct().count()
+
+    assert blocks(1_000, strays=3) == 1_000 * 1_000 / crowds.BLOCK_SHINGLES
+    assert blocks(1_000, strays=900) == blocks(4_000, strays=3_600) < 10
+    assert blocks(40_000, strays=36_000) == 40_000 * 1_000 / crowds.MAX_BLOCK_SHINGLES
+
+
 def test_regions_go_deeper_only_where_a_tree_is_dense(spark):
     paths = ["aaaa", "aaab", "aaba", "abaa", "bbaa", "bcaa", "caaa"]
     rows = [(doc_id, path.encode("utf-16-le")) for doc_id, path in enumerate(paths)]

@@ -120,7 +120,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
         map_site.publish_map(rows, args.map_file, args.whole_only)
     elif args.geojson and args.key:
         table = f"{scratch_folder(spark, 'maps')}/collections"
-        documents = exports.export_collections(rows, table, args.key, args.order, args.whole_only)
+        documents = exports.export_answer(rows, table, args.key, args.order, args.whole_only)
         exports.save_as_files(documents, args.key, args.geojson)
     elif args.geojson:
         exports.export_features(rows, args.geojson, args.whole_only)

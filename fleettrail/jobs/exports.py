@@ -53,6 +53,17 @@ def export_collections(
     return points.sparkSession.read.schema(documents.schema).parquet(path)
 
 
+def export_answer(
+    answer: DataFrame, path: str, keys: Sequence[str], order: Sequence[str] = (), whole_only: bool = False
+) -> DataFrame:
+    """:func:`export_collections` for points that are costly to compute, such as the answer to a caller's SQL.
+
+    Choosing the ranges of keys takes a pass of its own, so the columns and rows that the maps need are saved first.
+    """
+    needed = mappable(answer, whole_only).select(*dict.fromkeys([*keys, *order, *POINT]))
+    return export_collections(checkpoint(needed), path, keys, order)
+
+
 def export_trips(breadcrumbs: DataFrame, path: str) -> DataFrame:
     """Write one FeatureCollection per real trip, with its distinct points in time order."""
     real = breadcrumbs.select(*schemas.BREADCRUMB).where("trip_id > 0")

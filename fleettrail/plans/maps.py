@@ -106,7 +106,7 @@ def sql_map_export(
 ) -> DataFrame:
     """Write any SQL result as one GeoJSON FeatureCollection per key; by default per route, direction and day."""
     points = run_sql(query, *Dataset(spark, folder).tables("stored_breadcrumbs", "stored_trips"))
-    return exports.export_collections(points, f"{output_folder(spark, output)}/collections", keys, order, whole_only)
+    return exports.export_answer(points, f"{output_folder(spark, output)}/collections", keys, order, whole_only)
 
 
 def map_site_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -103,3 +103,18 @@ def test_features_can_be_limited_to_whole_speeds(spark, tmp_path):
     exports.export_features(rows, str(tmp_path / "features"), whole_only=True)
     lines = [line for file in tmp_path.glob("features/part-*") for line in file.read_text().splitlines()]
     assert list(map(json.loads, lines)) == collection([(-122.6, 45.5, 9)])["features"]
+
+
+def test_the_answer_to_a_query_is_computed_once_for_its_maps(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    points = spark.range(12).selectExpr("id % 3 AS key", "-122.6D AS longitude", "45.5D AS latitude", "id / 2 AS speed")
+    answer = points.mapInArrow(counted, points.schema)
+    maps = exports.export_answer(answer, str(tmp_path / "maps"), ["key"], whole_only=True)
+    assert sorted(maps.select("key", "speeds").collect()) == [(0, [0, 3]), (1, [2, 5]), (2, [1, 4])]
+    assert computed.value == 12

@@ -1,10 +1,11 @@
 """Finding and removing the passages that a training corpus shares with a benchmark.
 
 The benchmark's word windows are hashed into a set that is broadcast. Each document's windows are looked up in it,
-and every hit is verified on the words themselves. The corpus is never shuffled.
+and every hit is verified on the words themselves. While the benchmark fits one broadcast, the corpus is not shuffled.
 """
 
 import re
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from fleettrail.llm.expressions import unused_name
 from fleettrail.llm.words import utf8_texts, window_hashes, word_hashes
 from fleettrail.operators.ordering import in_order, sum_before
-from fleettrail.operators.spreading import spread
+from fleettrail.operators.spreading import lookup, spread
 from fleettrail.session import checkpoint
 
 WINDOW_WORDS = 13
@@ -52,7 +53,7 @@ def find_overlaps(
 
     Null texts have no words. An item without an id still hits, but is not listed. Repeated items count once, and
     repeated documents stay repeated. A benchmark of more than ``max_broadcast_bytes`` is taken in shards of that size,
-    with one pass over the corpus for each and the same result.
+    with one pass over the texts for each and the same result. Only the hits are kept between passes.
 
     A very long text is scanned whole. An empty table stays empty, and against an empty benchmark nothing is hit.
     """
@@ -161,12 +162,30 @@ class _Index:
 def _scan(documents: DataFrame, benchmark: DataFrame, window_words: int, max_bytes: int) -> tuple[DataFrame, str]:
     """The documents with their overlap in a struct column, and that column's name."""
     name = unused_name(documents, "overlap")
-    scanned = spread(documents).withColumn(name, F.lit(None).cast(f"struct<{_OVERLAP}>"))
-    for number, items in enumerate(_shards(benchmark, max_bytes)):
-        # Finishing a pass before the next begins keeps a single shard in a task's memory.
-        scanned = checkpoint(scanned) if number else scanned
-        scanned = scanned.withColumn(name, _overlap_with(items, window_words, F.col("text"), F.col(name)))
-    return scanned, name
+    *earlier, last = _shards(benchmark, max_bytes)
+    scanned = _with_hits(spread(documents), earlier, window_words, name)
+    return scanned.withColumn(name, _overlap_with(last, window_words, F.col("text"), F.col(name))), name
+
+
+def _with_hits(documents: DataFrame, shards: list[DataFrame], window_words: int, name: str) -> DataFrame:
+    """The documents with the hits of some shards, not yet merged, in the column ``name``; null where there are none.
+
+    Hits are filed under a digest of their text, so documents need no id, and a text has at most one row per shard
+    however many copies it has. Finishing a pass before the next begins keeps a single shard in a task's memory.
+    """
+    nothing = F.lit(None).cast(f"struct<{_OVERLAP}>")
+    if not shards:
+        return documents.withColumn(name, nothing)
+    key, digest = unused_name(documents, "digest"), F.unhex(F.sha2("text", 256))
+
+    def hits_of(items: DataFrame) -> DataFrame:
+        scanned = documents.select("text", _overlap_with(items, window_words, F.col("text"), nothing).alias("found"))
+        return checkpoint(scanned.where("size(found.hit_spans) > 0").select(digest.alias(key), "found.*").distinct())
+
+    lists = (F.flatten(F.collect_list(part)).alias(part) for part in ("hit_spans", "item_ids"))
+    gathered = F.struct(F.max("n_words").alias("n_words"), *lists).alias(name)
+    hits = checkpoint(reduce(DataFrame.union, map(hits_of, shards)).groupBy(key).agg(gathered))
+    return lookup(documents.withColumn(key, digest), hits, [key]).drop(key)
 
 
 def _shards(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:

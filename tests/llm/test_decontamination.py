@@ -60,6 +60,20 @@ def test_a_benchmark_beyond_the_broadcast_limit_gives_the_same_result(spark):
     assert [row.hit_spans for row in at_once] == [[(0, 56)], [(0, 30)], [], []]
 
 
+def test_only_the_hits_are_saved_between_passes_and_copies_share_them(spark, monkeypatch):
+    saved, checkpoint = [], decontamination.checkpoint
+    monkeypatch.setattr(decontamination, "checkpoint", lambda rows: saved.append(checkpoint(rows)) or saved[-1])
+    items = table(spark, "benchmark", [(item, prose(20, item)) for item in range(3)])
+    leaky = " ".join([prose(2_000, 9), *(prose(20, item) for item in range(3))])
+    rows = [*[(None, leaky)] * 30, *((item, prose(20, item)) for item in range(3)), (7, None), (8, ""), (9, "clean")]
+    docs = table(spark, "documents", rows).withColumns(dict.fromkeys(["found", "_digest", "_overlap"], F.lit("own")))
+
+    cut = decontamination.decontaminate(docs, items, cut_spans=True, max_broadcast_bytes=100)
+    assert [(hits.count(), "text" in hits.columns) for hits in saved[1:]] == [(2, False), (2, False), (3, False)]
+    assert cut.columns == docs.columns
+    assert column(cut, "text", "doc_id") == [f"{prose(2_000, 9)} ."] * 30 + [None, "", "clean"]
+
+
 def test_equal_hashes_of_different_words_are_no_hit(monkeypatch):
     monkeypatch.setattr(decontamination, "word_hashes", lambda found: np.ones(len(found), np.uint64))
     items = pa.table({"item_id": ["1", "2"], "text": ["a b", "c d"]})

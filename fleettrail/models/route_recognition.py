@@ -2,15 +2,23 @@
 
 import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.geo import CELL
 from fleettrail.operators.cells import cell_points
 from fleettrail.operators.spreading import earliest, lookup
-from fleettrail.schemas import UNKNOWN_ROUTE
+from fleettrail.schemas import UNKNOWN_ROUTE, ddl
 from fleettrail.session import checkpoint
 
+_BLOCK_ROWS = 1_000_000
+_BLOCKS_PER_CORE = 4
+_BLOCKS = ("trip_block", "route_block")
+_WINNER = ("trip_id", "route_id", "score_high", "score_low")
+_LOW_RANGE = 2**30
+
 
 def recognise_routes(
     breadcrumbs: DataFrame, trips: DataFrame, first_day: datetime.date, min_points: int = 10
@@ -34,18 +42,67 @@ def recognise_routes(
     visits = lookup(visits, roles, ["trip_id"], "inner")
 
     learning = F.col("trip_role") == "learning"
-    votes = lookup(visits.where(~learning).select("trip_id", *CELL), _profiles(visits.where(learning)), CELL, "inner")
-    scores = votes.groupBy("trip_id", "route_id").agg(F.sum("weight").alias("score"))
-    best = earliest(scores, ["trip_id"], [-F.col("score"), "route_id"]).selectExpr("trip_id", "route_id AS best")
+    best = _best_routes(visits.where(~learning).select("trip_id", *CELL), _profiles(visits.where(learning)))
     commonest = roles.where(learning).groupBy("route_id").count().orderBy(F.desc("count"), "route_id").limit(1)
     predicted = F.coalesce("best", commonest.select("route_id").scalar())
     return roles.where(~learning).join(best, "trip_id", "left").withColumn("predicted_route_id", predicted).drop("best")
 
 
 def _profiles(visits: DataFrame) -> DataFrame:
-    """The ``weight`` of each cell as evidence for each route. Decimals add up alike in any order."""
+    """The ``weight`` of each cell as evidence for each route, in whole units, which add up alike in any order."""
     counts = checkpoint(visits.groupBy("route_id", *CELL).count())
     lengths = counts.groupBy("route_id").agg(F.expr("sqrt(sum(pow(count, 2))) AS length"))
     crowding = counts.groupBy(*CELL).agg(F.count("*").alias("routes"))
     measured = lookup(lookup(counts, lengths, ["route_id"], "inner"), crowding, CELL, "inner")
-    return measured.selectExpr("route_id", *CELL, "CAST(count / length / sqrt(routes) AS decimal(18, 17)) AS weight")
+    weight = "CAST(count / length / sqrt(routes) AS decimal(18, 17))"
+    return measured.selectExpr("route_id", *CELL, f"bigint({weight} * {10**17}BD) AS weight")
+
+
+def _best_routes(visits: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each trip that meets a route, the ``best`` one: that with most weight in its cells, then the lowest id.
+
+    The pairs of a trip and a route that meet grow with the square of the fleet, so they never become rows. Trips and
+    routes are both cut into blocks of bounded size, and each pair of blocks gives just one winner per trip.
+    """
+    visits, profiles = checkpoint(visits), checkpoint(profiles)
+    cores = visits.sparkSession.sparkContext.defaultParallelism
+    trip_blocks = max(visits.count() // _BLOCK_ROWS + 1, _BLOCKS_PER_CORE * cores)
+    route_blocks = profiles.count() // _BLOCK_ROWS + 1
+    trip_block = F.expr(f"pmod(hash(trip_id), {trip_blocks})")
+    route_block = F.expr(f"pmod(hash(route_id), {route_blocks})")
+    every_route_block = F.expr(f"explode(sequence(0, {route_blocks - 1}))")
+
+    asking = visits.withColumn("trip_block", trip_block).withColumn("route_block", every_route_block)
+    asked_cells = visits.withColumn("trip_block", trip_block).drop("trip_id").distinct()
+    needed = lookup(profiles.withColumn("route_block", route_block), asked_cells, CELL, "inner")
+    kinds = dict(visits.dtypes + profiles.dtypes)
+    schema = ddl({name: kinds.get(name, "bigint") for name in _WINNER})
+    winners = asking.groupBy(*_BLOCKS).cogroup(needed.groupBy(*_BLOCKS)).applyInArrow(_block_winners, schema)
+    best = earliest(winners, ["trip_id"], [-F.col("score_high"), -F.col("score_low"), "route_id"])
+    return best.selectExpr("trip_id", "route_id AS best")
+
+
+def _block_winners(visits: pa.Table, profiles: pa.Table) -> pa.Table:
+    """The best of some routes for each of some trips. A score may exceed 64 bits, so it is summed in two parts."""
+    x, y = (np.unique(np.append(visits[axis], profiles[axis]), return_inverse=True)[1] for axis in CELL)
+    visited, weighted = np.split(x * len(y) + y, [len(visits)])
+    by_cell = np.argsort(weighted)
+    route_ids, route_nos = np.unique(profiles["route_id"].to_numpy()[by_cell], return_inverse=True)
+    weights = np.divmod(profiles["weight"].to_numpy()[by_cell], _LOW_RANGE)
+    starts, ends = (np.searchsorted(weighted[by_cell], visited, side) for side in ("left", "right"))
+
+    trips, met = visits["trip_id"].to_numpy(), np.flatnonzero(ends > starts)
+    met = met[np.argsort(trips[met])]
+    trip_ids, firsts = np.unique(trips[met], return_index=True)
+    winners = np.zeros((3, len(trip_ids)), np.int64)
+    for trip_no, own in enumerate(np.split(met, firsts)[1:]):
+        sizes = ends[own] - starts[own]
+        votes = np.repeat(ends[own] - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        voted_for, sums = route_nos[votes], np.zeros((2, len(route_ids)), np.int64)
+        for part, weight in zip(sums, weights):
+            np.add.at(part, voted_for, weight[votes])
+        high = sums[0] + sums[1] // _LOW_RANGE
+        leaders = np.flatnonzero(high == high.max())
+        low = sums[1, leaders] % _LOW_RANGE
+        winners[:, trip_no] = leaders[low.argmax()], high[leaders[0]], low.max()
+    return pa.table([trip_ids, route_ids[winners[0]], *winners[1:]], names=_WINNER)

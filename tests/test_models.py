@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleettrail.models import forecasts, route_recognition, route_shapes, street_kinds
+from fleettrail.operators.spreading import lookup
 from fleettrail.plans import models
 from fleettrail.sources.datasets import Dataset
 from tests.support import DAY, assert_same_rows, at, by_sql, column, frame
@@ -147,3 +148,51 @@ def test_a_street_that_sixty_routes_share_still_points_to_one_of_them(spark):
     stored = frame(spark, "stored_breadcrumbs", points), frame(spark, "stored_trips", trips)
     (route,) = column(route_recognition.recognise_routes(*stored, datetime.date(2025, 1, 1)), "predicted_route_id")
     assert 1 <= route <= 60
+
+
+def stored_tracks(spark, tracks):
+    """The stored tables of trips 1, 2, ..., each given as its route and the numbers of the cells that it visits."""
+    trips = [(trip, route, 1, "Weekday", "Out") for trip, (route, _) in enumerate(tracks, 1)]
+    points = [
+        (at(0), 45.001 + cell % 400 / 500, -122.999 + cell // 400 / 400, 5.0, trip)
+        for trip, (_, cells) in enumerate(tracks, 1)
+        for cell in cells
+    ]
+    return frame(spark, "stored_breadcrumbs", points), frame(spark, "stored_trips", trips)
+
+
+def predicted_routes(spark, tracks):
+    recognised = route_recognition.recognise_routes(*stored_tracks(spark, tracks), datetime.date(2025, 1, 1), 1)
+    return column(recognised, "predicted_route_id", "trip_id")
+
+
+def test_a_hub_that_all_routes_share_does_not_join_every_trip_to_every_route(spark, monkeypatch):
+    def watched(*arguments):
+        joins.append(lookup(*arguments))
+        return joins[-1]
+
+    fleet, joins = range(1, 401), []
+    monkeypatch.setattr(route_recognition, "lookup", watched)
+    tracks = [(own, [0, own]) for own in fleet] + [(-1, [0, own]) for own in fleet]
+    assert predicted_routes(spark, tracks) == list(fleet)
+    assert max(joined.count() for joined in joins) < len(fleet) ** 2
+
+
+@pytest.mark.parametrize("block_rows", [1_000_000, 40])
+def test_a_trip_gets_the_nearest_route_however_the_routes_are_cut_into_blocks(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(route_recognition, "_BLOCK_ROWS", block_rows)
+    dice = random.Random(3)
+    # Every line is driven by two routes, which tie.
+    lines = dict(enumerate([set(dice.sample(range(40), dice.randint(3, 9))) for _ in range(15)] * 2, 1))
+    asking = [set(dice.sample(sorted(set().union(*lines.values())), 6)) for _ in range(80)]
+
+    def score(cells, route):
+        crowds = (sum(cell in line for line in lines.values()) for cell in cells & lines[route])
+        return round(sum(1 / math.sqrt(len(lines[route]) * crowd) for crowd in crowds), 12)
+
+    expected = [min(lines, key=lambda route: (-score(cells, route), route)) for cells in asking]
+    assert predicted_routes(spark, [*lines.items(), *((-1, cells) for cells in asking)]) == expected
+
+
+def test_the_score_of_a_very_long_trip_does_not_overflow(spark):
+    assert predicted_routes(spark, [(1, [10_000]), (2, range(10_000)), (-1, range(10_001))]) == [2]

@@ -3,23 +3,27 @@
 A window puts all rows of a key into one task. That suits a trip of a hundred pings, but not the trip id that a
 whole depot reports by default. :func:`in_order` therefore counts the keys first, and treats them in two ways:
 
-* Keys that fit in a task get a plain window, and one shuffle serves everything that is done per key.
+* Keys that fit in a task get a plain window, and one shuffle serves everything that is done per key. The more rows
+  there are, the more tasks they are dealt to.
 * Heavy keys are cut into slices of about equal size, at sampled points of the sort order. The window runs inside
   each slice, and a small table carries counts, sums and neighbours over the cuts.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleettrail.operators.spreading import computed_once
 
 MAX_GROUP_ROWS_SETTING = "spark.fleettrail.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
+TASK_ROWS_SETTING = "spark.fleettrail.rowsPerTask"
+DEFAULT_TASK_ROWS = 200_000
 
 _MAX_LISTED_KEYS = 1000
 _SLICES_PER_TASK = 8
@@ -198,19 +202,39 @@ def in_order(
     plain, counted = Ordering(keys, order), rows if sizes_from is None else sizes_from
     if at_most is not None and at_most <= max_group_rows(rows.sparkSession):
         return analyse(rows.repartition(*keys), plain)
-    sizes = counted.groupBy(keys[0], *(key for key in keys[1:] if key in counted.columns)).count()
-    oversized = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).take(_MAX_LISTED_KEYS + 1)
+    oversized, other_rows = _key_sizes(counted, [keys[0], *(key for key in keys[1:] if key in counted.columns)])
     if not oversized:
-        return analyse(rows.repartition(*keys), plain)
+        return analyse(_dealt(rows, keys, other_rows), plain)
     if len(oversized) > _MAX_LISTED_KEYS:
         return analyse(rows, plain.sliced_for(rows, counted.count()))
 
-    is_heavy = F.col(keys[0]).isin({key[0] for key in oversized})
-    heavy, ordinary = rows.where(is_heavy), rows.where(~is_heavy).repartition(*keys)
-    sliced = plain.sliced_for(heavy, sum(key["count"] for key in oversized))
+    is_heavy = F.col(keys[0]).isin({size.key[0] for size in oversized})
+    heavy, ordinary = rows.where(is_heavy), _dealt(rows.where(~is_heavy), keys, other_rows)
+    sliced = plain.sliced_for(heavy, sum(size.rows for size in oversized))
     return analyse(ordinary, plain).unionByName(analyse(heavy, sliced))
 
 
+def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[list[Row], int]:
+    """Each heavy ``key`` with its ``rows``, until there are too many to list, and the number of all other rows."""
+    heavy_key = F.when(F.col("count") > max_group_rows(rows.sparkSession), F.struct(*keys))
+    sizes = rows.groupBy(*keys).count().groupBy(heavy_key.alias("key")).agg(F.sum("count").alias("rows"))
+    listed = sizes.orderBy(F.asc_nulls_first("key")).take(_MAX_LISTED_KEYS + 2)
+    return [size for size in listed if size.key is not None], sum(size.rows for size in listed if size.key is None)
+
+
+def _dealt(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Rows partitioned by key, over so many tasks that each gets a bounded number on average.
+
+    Spark would size the tasks by shuffled bytes. Readings compress so well that a task then gets millions, and needs
+    over ten times those bytes to group and sort them.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 

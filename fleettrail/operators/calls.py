@@ -117,12 +117,13 @@ def dwell_times(stop_events: DataFrame, valid: DataFrame, max_delay_seconds: int
     """
     own = "struct(seq, location_id, arrive_time, next.arrive_time AS until) AS own"
     calls = ordered_calls(stop_events).selectExpr(*TRIP_DAY, "arrive_time AS second", "seq", own)
-    seconds = valid.groupBy(F.col("event_no_trip").alias("trip_id"), "service_date", F.col("act_time").alias("second"))
-    timeline = calls.unionByName(seconds.agg(F.min("meters").alias("meters")), allowMissingColumns=True)
+    pings = valid.selectExpr("event_no_trip AS trip_id", "service_date", "act_time AS second", "meters")
+    timeline = calls.unionByName(pings, allowMissingColumns=True)
     timeline = checkpoint(timeline.where("trip_id > 0").withColumn("is_ping", F.isnull("seq")))
 
     def stands(events: DataFrame, ordering: Ordering) -> DataFrame:
-        linked = ordering.annotate(events, latest=max_before(F.col("own")), before=previous("second", "meters"))
+        distinct = events.groupBy(*events.drop("meters").columns).agg(F.min("meters").alias("meters"))
+        linked = ordering.annotate(distinct, latest=max_before(F.col("own")), before=previous("second", "meters"))
         return linked.groupBy(*TRIP_DAY, F.coalesce("own", "latest").alias("call")).agg(
             F.expr("min(second) FILTER (WHERE is_ping) AS first_heard"),
             F.expr("coalesce(min(before.second) FILTER (WHERE before.meters <> meters), max(second)) AS stood_until"),

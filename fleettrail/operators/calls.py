@@ -50,21 +50,22 @@ def hops(calls: DataFrame) -> DataFrame:
 def arrival_positions(stop_events: DataFrame, facts: DataFrame, max_age_seconds: int = 60) -> DataFrame:
     """Each call with the latest fact of its trip, if that is recent enough.
 
-    The as-of match is an equi-join on short periods. A trip has at most one fact per second, so a call meets a
-    bounded number of candidates however long its trip is.
+    Calls and facts are merged on one timeline per trip and day, where a call takes the latest fact at or before it.
     """
+    reading = ["tstamp", "longitude", "latitude", "speed"]
+    calls = arrivals(stop_events).select(*TRIP_DAY, F.col("arrival").alias("tstamp"), "seq", "location_id")
+    timeline = calls.unionByName(facts.select(*TRIP_DAY, *reading), allowMissingColumns=True)
+    timeline = checkpoint(timeline.withColumn("is_call", F.isnotnull("seq")))
+
+    def with_latest_fact(events: DataFrame, ordering: Ordering) -> DataFrame:
+        latest = max_before(F.when(~F.col("is_call"), F.struct(*reading)))
+        return ordering.annotate(events, fact=latest).where("is_call").withColumnRenamed("tstamp", "arrival")
+
     call = ["service_date", "trip_id", "seq", "location_id", "arrival"]
-    period = times.period_no(F.col("arrival"), max_age_seconds)
-    asking = arrivals(stop_events).select(*call, F.explode(F.array(period - 1, period)).alias("period"))
-    readings = facts.select(
-        *TRIP_DAY,
-        times.period_no(F.col("tstamp"), max_age_seconds).alias("period"),
-        F.struct("tstamp", "longitude", "latitude", "speed").alias("fact"),
-    )
     age = times.whole_seconds_between(F.col("fact.tstamp"), F.col("arrival"))
-    latest = F.max(F.when(age.between(0, max_age_seconds), F.col("fact")))
-    matched = lookup(asking, readings, [*TRIP_DAY, "period"]).groupBy(*call).agg(latest.alias("fact"))
-    return matched.select(*call, "fact.longitude", "fact.latitude", "fact.speed", age.alias("age_seconds"))
+    matched = in_order(timeline, TRIP_DAY, ["tstamp", "is_call", "seq"], with_latest_fact)
+    recent = matched.withColumn("fact", F.when(age.between(0, max_age_seconds), F.col("fact")))
+    return recent.select(*call, "fact.longitude", "fact.latitude", "fact.speed", age.alias("age_seconds"))
 
 
 def stop_locations(stop_events: DataFrame, facts: DataFrame, max_age_seconds: int = 10) -> DataFrame:
